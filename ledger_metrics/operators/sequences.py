@@ -1,0 +1,162 @@
+"""Looking back and ahead along each key's rows, even if one key holds most of the table.
+
+`Window.partitionBy(customer)` sorts all of a customer's rows in one task, which a reseller with a
+third of the ledger turns into the whole job. `Sequences` gives the same answers in four steps:
+
+1. A sample of bounded size shows which keys exceed a task's share, and where to cut them. Cuts are
+   positions in the sort order, so they also split rows that share an instant or are identical.
+2. One shuffle runs the window within each slice.
+3. Every slice of a cut key hands one summary to the slices after it.
+4. A broadcast of those summaries completes the rows whose answer lay in another slice.
+
+Without a large key only the plain window runs.
+"""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import functions as F
+
+from ledger_metrics.session import shuffle_partitions
+from ledger_metrics.sources.scratch import materialize
+
+# Several slices per task even out the slices that hash to the same one.
+SLICES_PER_TASK = 4
+MAX_SLICES = 32_768
+SAMPLES_PER_SLICE = 16
+
+
+@dataclass(frozen=True)
+class Scan:
+    """A figure over the rows on one side of each row; see `previous`, `following`, `count_before`.
+
+    `aggregate` reduces the values in a window frame. `merge` turns the aggregates of any number of
+    stretches of rows, nearest first, into the figure.
+    """
+
+    value: Column
+    aggregate: Callable[[Column], Column]
+    merge: Callable[..., Column]
+    descending: bool = False
+
+    def window(self, partition: Sequence[str], order: Sequence[str]) -> WindowSpec:
+        direction = F.desc if self.descending else F.asc
+        return Window.partitionBy(*partition).orderBy(*map(direction, order))
+
+    def over(self, value: Column, window: WindowSpec) -> Column:
+        return self.aggregate(value).over(window.rowsBetween(Window.unboundedPreceding, -1))
+
+
+def _nearest(value: Column) -> Column:
+    return F.last(value, ignorenulls=True)
+
+
+def previous(value: Column) -> Scan:
+    """The nearest non-null value among the earlier rows."""
+    return Scan(value, _nearest, F.coalesce)
+
+
+def following(value: Column) -> Scan:
+    """The nearest non-null value among the later rows."""
+    return Scan(value, _nearest, F.coalesce, descending=True)
+
+
+def count_before(condition: Column) -> Scan:
+    """How many earlier rows meet a condition."""
+    return Scan(condition.cast("long"), F.sum, lambda *counts: sum(map(F.zeroifnull, counts)))
+
+
+class Sequences:
+    """The rows of each key in a given order. Creating it counts and samples `rows`."""
+
+    def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
+        self.keys = keys
+        self.order = order
+        self._cuts, self.most_cuts = self._find_cuts(rows)
+
+    def scan(self, rows: DataFrame, keep: Column | None = None, **scans: Scan) -> DataFrame:
+        """Add a column for each scan, and return the rows that meet `keep`.
+
+        `rows` may be derived from the sampled ones, as cuts affect the balance and never the
+        result. `keep` may use the columns from `previous` and `following`, but not counts. Rows
+        that tie in the order come in any order.
+        """
+        keep = F.lit(True) if keep is None else keep
+        if not self.most_cuts:
+            whole = {
+                name: scan.merge(scan.over(scan.value, scan.window(self.keys, self.order)))
+                for name, scan in scans.items()
+            }
+            return rows.withColumns(whole).where(keep)
+        partial = materialize(self._scan_slices(rows, keep, scans))
+        completed = {n: s.merge(F.col(n), F.col(f"_carried_{n}")) for n, s in scans.items()}
+        return (
+            partial.join(F.broadcast(_carry(partial, scans)), ["_sequence", "_slice"], "left")
+            .withColumns(completed)
+            .where(keep)
+            .select(*rows.columns, *scans)
+        )
+
+    def _place(self) -> dict[str, Column]:
+        """A row's key and position. The source partition tells identical rows apart."""
+        position = F.struct(*self.order, F.spark_partition_id().alias("_source"))
+        return {"_key": F.struct(*self.keys), "_position": position}
+
+    def _find_cuts(self, rows: DataFrame) -> tuple[DataFrame, int]:
+        """The large keys with their sorted cuts, and the most cuts that any of them has.
+
+        The sample has a fixed ceiling, so there are at most MAX_SLICES cuts in all.
+        """
+        spark = rows.sparkSession
+        size = min(SLICES_PER_TASK * shuffle_partitions(spark), MAX_SLICES) * SAMPLES_PER_SLICE
+        fraction = min(1.0, size / max(rows.count(), 1))
+        sample = rows.sample(fraction=fraction, seed=0).withColumns(self._place()).limit(size)
+        positions = F.sort_array(F.collect_list("_position"))
+        evenly_spaced = F.filter(positions, lambda _, index: (index + 1) % SAMPLES_PER_SLICE == 0)
+        cuts = (
+            sample.groupBy("_key")
+            .agg(evenly_spaced.alias("_cuts"))
+            .where(F.size("_cuts") > 0)
+            .withColumn("_sequence", F.monotonically_increasing_id())
+        )
+        found = cuts.toArrow()
+        return spark.createDataFrame(found, cuts.schema), max(map(len, found["_cuts"]), default=0)
+
+    def _slice(self, rows: DataFrame) -> DataFrame:
+        """Add `_sequence`, set for cut keys, and `_slice`: the cuts passed, by binary search."""
+        sliced = rows.withColumns({**self._place(), "_slice": F.lit(0)})
+        sliced = sliced.join(F.broadcast(self._cuts), "_key", "left")
+        for bit in reversed(range(self.most_cuts.bit_length())):
+            ahead = F.col("_slice") + (1 << bit)
+            passed = F.get("_cuts", ahead - 1) <= F.col("_position")
+            sliced = sliced.withColumn("_slice", F.when(passed, ahead).otherwise(F.col("_slice")))
+        return sliced.drop("_key", "_position", "_cuts")
+
+    def _scan_slices(self, rows: DataFrame, keep: Column, scans: dict[str, Scan]) -> DataFrame:
+        """Scan within slices; keep wanted rows, undecided rows and those that close a slice."""
+        is_cut = F.col("_sequence").isNotNull()
+        within, summaries = {}, {}
+        for name, scan in scans.items():
+            window, closes = scan.window([*self.keys, "_slice"], self.order), f"_closes_{name}"
+            within[name] = scan.over(scan.value, window)
+            within[closes] = is_cut & F.lead("_slice").over(window).isNull()
+            summaries[f"_summary_{name}"] = F.when(
+                F.col(closes), scan.merge(scan.value, F.col(name))
+            )
+            keep = keep | F.col(closes) | (is_cut & F.col(name).isNull())
+        return self._slice(rows).withColumns(within).where(keep).withColumns(summaries)
+
+
+def _carry(partial: DataFrame, scans: dict[str, Scan]) -> DataFrame:
+    """What each slice of a cut key gets from the other slices: at most twice MAX_SLICES rows."""
+    summaries = (
+        partial.where(F.col("_sequence").isNotNull())
+        .groupBy("_sequence", "_slice")
+        .agg(*(F.first(f"_summary_{name}", ignorenulls=True).alias(name) for name in scans))
+    )
+    carried = [
+        scan.over(F.col(name), scan.window(["_sequence"], ["_slice"])).alias(f"_carried_{name}")
+        for name, scan in scans.items()
+    ]
+    return summaries.select("_sequence", "_slice", *carried)

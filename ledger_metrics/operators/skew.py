@@ -1,0 +1,55 @@
+"""Building blocks that stay balanced when one key holds a large share of the rows."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from ledger_metrics.session import shuffle_partitions
+
+COPIES_PER_BLOCK = 10_000
+
+
+def number_copies(rows: DataFrame, times: str, block_size: int = COPIES_PER_BLOCK) -> DataFrame:
+    """Each row as often as its column `times` says, with that column replaced by `copy`, from 0.
+
+    A count is first cut into blocks that are dealt out over the cluster, so a huge count needs
+    neither a huge array nor a single task.
+    """
+    last = F.col(times).cast("long") - 1
+    starts = F.sequence(F.lit(0).cast("long"), last, F.lit(block_size).cast("long"))
+    block = F.sequence("_start", F.least(F.col("_start") + (block_size - 1), last))
+    return (
+        rows.where(F.col(times) > 0)
+        .withColumn("_start", F.explode(starts))
+        .repartition(shuffle_partitions(rows.sparkSession))
+        .withColumn("copy", F.explode(block))
+        .drop(times, "_start")
+    )
+
+
+def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
+    """`number_copies` without the numbers."""
+    return number_copies(rows, times).drop("copy")
+
+
+def count_copies(rows: DataFrame) -> DataFrame:
+    """Each distinct row once, with how many `copies` it has.
+
+    The rows are grouped as one struct. Grouping by their columns after a join on one of them would
+    reuse the join's partitioning, and that stops adaptive execution from splitting a hot key.
+    """
+    counted = rows.groupBy(F.struct(*rows.columns).alias("row")).agg(F.count("*").alias("copies"))
+    return counted.select("row.*", "copies")
+
+
+def fingerprint(columns: Sequence[str]) -> Column:
+    """A 128-bit stand-in for a row, to shuffle in place of the row itself."""
+    # The hash skips nulls, so their positions are hashed as well.
+    values = [*map(F.col, columns), *(F.col(name).isNull() for name in columns)]
+    return F.struct(*(F.xxhash64(F.lit(half), *values).alias(half) for half in ("high", "low")))
+
+
+def in_time_order(transactions: DataFrame) -> DataFrame:
+    """Sort by timestamp. Ties go by source partition, so a crowded instant spans several tasks."""
+    return transactions.orderBy("timestamp", F.spark_partition_id())

@@ -1,0 +1,78 @@
+"""The few file operations the jobs need, on any file system that Spark can reach."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+class Location:
+    """A file or folder, accessed through the Hadoop configuration of a session."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = str(path).rstrip("/")
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self.spark, f"{self.path}/{name}")
+
+    def __str__(self) -> str:
+        return self.path
+
+    def exists(self) -> bool:
+        filesystem, path = self._resolve()
+        return filesystem.exists(path)
+
+    def is_file(self) -> bool:
+        filesystem, path = self._resolve()
+        return filesystem.isFile(path)
+
+    def qualified(self) -> "Location":
+        """The same place as an absolute path with a scheme."""
+        filesystem, path = self._resolve()
+        return Location(self.spark, filesystem.makeQualified(path).toString())
+
+    def names(self, pattern: str) -> list[str]:
+        """The entries of this folder that match a glob, in ascending order."""
+        return [status.getPath().getName() for status in self._matches(pattern)]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The last of `names`, without fetching the others."""
+        matches = self._matches(pattern)
+        return matches[-1].getPath().getName() if matches else None
+
+    def read_text(self) -> str:
+        filesystem, path = self._resolve()
+        stream = filesystem.open(path)
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, text: str) -> None:
+        """Create a file that appears whole or not at all. An existing file is an error."""
+        filesystem, path = self._resolve()
+        pending = path.suffix(f".{uuid.uuid4().hex}.pending")
+        stream = filesystem.create(pending, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        if filesystem.exists(path) or not filesystem.rename(pending, path):
+            raise FileExistsError(self.path)
+
+    def new_subfolder(self, label: str, *, temporary: bool = False) -> "Location":
+        """Make an empty folder with a unique name. A temporary one goes when the process ends."""
+        folder = self / f"{label}-{uuid.uuid4().hex}"
+        filesystem, path = folder._resolve()
+        filesystem.mkdirs(path)
+        if temporary:
+            filesystem.deleteOnExit(path)
+        return folder
+
+    def _matches(self, pattern: str):
+        filesystem, path = (self / pattern)._resolve()
+        return filesystem.globStatus(path) or []
+
+    def _resolve(self):
+        path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path

@@ -1,0 +1,44 @@
+"""Intermediate results in the cluster's shared folder, where they outlive any executor."""
+
+import tempfile
+from collections.abc import Iterable, Sequence
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+from ledger_metrics.session import is_local
+from ledger_metrics.sources.filesystem import Location
+
+
+def shared_folder(spark: SparkSession) -> Location:
+    """The folder named in `spark.checkpoint.dir`. Only a local session may leave it unset."""
+    context = spark.sparkContext
+    path = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    if not path:
+        if not is_local(spark):
+            raise ValueError("set spark.checkpoint.dir to a folder that every executor can reach")
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="ledger-metrics-"))
+        path = context.getCheckpointDir()
+    return Location(spark, path)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute rows once and read them back from Parquet, which lasts until the process ends.
+
+    Besides cutting lineage, this lets later steps prune columns and gives the planner the true
+    size, so it broadcasts the rows only if they are small.
+    """
+    spark = rows.sparkSession
+    folder = shared_folder(spark).new_subfolder("scratch", temporary=True)
+    rows.write.mode("append").parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
+    """A handful of rows, such as a model's parameters, as a table that needs no Python worker."""
+    schema = StructType.fromDDL(ddl)
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    columns = pa.Table.from_pylist(records, to_arrow_schema(schema))
+    return spark.createDataFrame(columns, schema).coalesce(1)
