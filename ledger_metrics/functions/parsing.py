@@ -39,14 +39,13 @@ def parse_timestamp(text: Column) -> Column:
     return F.when(text.rlike(_TIMESTAMP), zoned.try_cast("timestamp_ltz"))
 
 
-def split_csv_line(line: Column) -> Column:
-    """The fields of one CSV record, however many it has, with their quotes still on."""
-    quoted = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD_AND_COMMA), 1)
-    return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
-
-
-def unquote_csv_field(field: Column) -> Column:
-    """The text of a field from `split_csv_line`; null if it is empty, quoted or not."""
+def _unquote(field: Column) -> Column:
     is_quoted = field.startswith('"') & field.endswith('"') & (field != '"')
     inner = F.replace(field.substr(F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
-    return F.when(field.isin("", '""'), None).when(is_quoted, inner).otherwise(field)
+    return F.when(is_quoted, inner).otherwise(field)
+
+
+def split_csv_line(line: Column) -> Column:
+    """The unquoted fields of one CSV record, however many it has."""
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD_AND_COMMA), 1)
+    return F.when(line.contains('"'), F.transform(fields, _unquote)).otherwise(F.split(line, ","))

@@ -7,7 +7,7 @@ combination of signals, and the regression iterates over those few rows however
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledger_metrics.functions.periods import Instant, as_month, before, event_month
+from ledger_metrics.functions.periods import Instant, as_month, before
 from ledger_metrics.functions.predicates import (
     has_type,
     holds,
@@ -16,7 +16,7 @@ from ledger_metrics.functions.predicates import (
     is_subscription,
 )
 from ledger_metrics.models.linear import LinearModel
-from ledger_metrics.operators.timeline import month_by_month, months_away, with_month_number
+from ledger_metrics.operators.customer_history import customer_months, month_by_month, months_away
 from ledger_metrics.schema import FREE_PLAN, RECOGNITION_TERMS
 from ledger_metrics.sources.scratch import materialize, small_table
 
@@ -79,11 +79,9 @@ def subscriber_signals(transactions: DataFrame, month: Instant) -> DataFrame:
         "large_first_charge": F.col("large_charge") & gap.isNull(),
         "churned": F.when(F.col("month") < as_month(month), ~holds(months_away(billed, 1))),
     }
+    known = transactions.where(before(as_month(month, 1)) & (is_subscription() | is_revenue()))
     return (
-        transactions.where(before(as_month(month, 1)) & (is_subscription() | is_revenue()))
-        .groupBy("customer_id", event_month())
-        .agg(*(event.alias(name) for name, event in events.items()))
-        .transform(with_month_number)
+        customer_months(known, **events)
         .withColumns(history)
         .where(billed)
         .select("customer_id", "month", *SIGNALS, "churned")

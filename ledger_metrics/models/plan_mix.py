@@ -4,9 +4,9 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledger_metrics.functions.periods import Instant, as_month, before, event_month, month_number
+from ledger_metrics.functions.periods import Instant, as_month, before, month_number
+from ledger_metrics.operators.customer_history import customer_months, month_by_month
 from ledger_metrics.operators.plan_changes import tiered_subscriptions
-from ledger_metrics.operators.timeline import month_by_month, with_month_number
 from ledger_metrics.schema import PLANS
 from ledger_metrics.sources.scratch import small_table
 
@@ -29,8 +29,8 @@ def count_moves(transactions: DataFrame, month: Instant) -> DataFrame:
             moves.cast("long").alias("moves"),
         )
 
-    end = as_month(month, 1)
-    next_billed = F.coalesce(F.lead("month_number").over(month_by_month()), month_number(F.lit(end)))
+    end, in_order = as_month(month, 1), month_by_month()
+    next_billed = F.coalesce(F.lead("month_number").over(in_order), month_number(F.lit(end)))
     plan, next_plan, idle, inactive = F.col("tier"), F.col("next"), F.col("idle"), F.lit(_INACTIVE)
     path = F.array(
         move(plan, F.when(idle > 0, inactive).otherwise(next_plan), F.lit(1)),
@@ -38,15 +38,9 @@ def count_moves(transactions: DataFrame, month: Instant) -> DataFrame:
         move(inactive, next_plan, idle > 0),
     )
     return (
-        tiered_subscriptions(transactions.where(before(end)))
-        .groupBy("customer_id", event_month())
-        .agg(F.max("tier").alias("tier"))
-        .transform(with_month_number)
+        customer_months(tiered_subscriptions(transactions.where(before(end))), tier=F.max(plan))
         .withColumns(
-            {
-                "next": F.lead(plan).over(month_by_month()),
-                "idle": next_billed - F.col("month_number") - 1,
-            }
+            {"next": F.lead(plan).over(in_order), "idle": next_billed - F.col("month_number") - 1}
         )
         .select(F.inline(path))
         .where(F.col("moves") > 0)

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StringType, StructField, TimestampType
+from pyspark.sql.types import BooleanType, StructField, TimestampType
 
 from ledger_metrics.functions.parsing import is_blank, parse_amount, parse_timestamp
 from ledger_metrics.functions.periods import Instant, as_utc, fiscal_period
@@ -12,7 +12,6 @@ from ledger_metrics.functions.predicates import holds, is_subscription
 from ledger_metrics.schema import AUDIT_COLUMNS, EXTENDED, LOADER, MONEY, Profile
 
 _PARSERS = {
-    StringType(): lambda text: text,
     TimestampType(): parse_timestamp,
     MONEY: parse_amount,
     BooleanType(): lambda text: text.try_cast("boolean"),
@@ -24,42 +23,54 @@ def _text(raw: DataFrame, column: StructField) -> Column:
     return F.col(column.name) if column.name in raw.columns else F.lit(None).cast("string")
 
 
-def with_reject_reason(raw: DataFrame, profile: Profile = LOADER) -> DataFrame:
-    """Add `reject_reason`: the first column that is unreadable, or required and missing."""
+def _value(validated: DataFrame, column: StructField) -> Column:
+    is_parsed = column.dataType in _PARSERS
+    return F.col("parsed")[column.name] if is_parsed else _text(validated, column)
+
+
+def validate(raw: DataFrame, profile: Profile = LOADER) -> DataFrame:
+    """Add `parsed`, for `to_typed`, and `reject_reason`, which is null for a row that can load.
+
+    The reason is the name of the first column that is unreadable, or required and missing.
+    """
+    parsed = [
+        _PARSERS[column.dataType](_text(raw, column)).alias(column.name)
+        for column in profile.schema
+        if column.dataType in _PARSERS
+    ]
     reasons = []
     for column in profile.schema:
-        text = _text(raw, column)
-        unreadable = _PARSERS[column.dataType](text).isNull()
+        missing, unreadable = is_blank(_text(raw, column)), _value(raw, column).isNull()
         if column.name in profile.required:
-            reasons.append(F.when(is_blank(text) | unreadable, column.name))
-        elif column.dataType != StringType():
-            reasons.append(F.when(~is_blank(text) & unreadable, column.name))
-    return raw.withColumn("reject_reason", F.coalesce(*reasons))
+            reasons.append(F.when(missing | unreadable, column.name))
+        elif column.dataType in _PARSERS:
+            reasons.append(F.when(~missing & unreadable, column.name))
+    # Parsing in a generator keeps the optimizer from copying it into every later filter.
+    parsed_once = raw.withColumn("parsed", F.explode(F.array(F.struct(*parsed))))
+    return parsed_once.withColumn("reject_reason", F.coalesce(*reasons))
 
 
-def to_typed(raw: DataFrame, profile: Profile = LOADER, keep: Sequence[str] = ()) -> DataFrame:
+def to_typed(validated: DataFrame, profile: Profile = LOADER, keep: Sequence[str] = ()) -> DataFrame:
     """The `keep` columns, then the profile's, typed and described. Unreadable values are null."""
-    typed = [
-        _PARSERS[column.dataType](_text(raw, column)).alias(column.name, metadata=column.metadata)
-        for column in profile.schema
-    ]
-    return raw.select(*keep, *typed)
+    typed = [_value(validated, c).alias(c.name, metadata=c.metadata) for c in profile.schema]
+    return validated.select(*keep, *typed)
 
 
 def split_valid(
-    raw: DataFrame, profile: Profile = LOADER, keep: Sequence[str] = ()
+    validated: DataFrame, profile: Profile = LOADER, keep: Sequence[str] = ()
 ) -> tuple[DataFrame, DataFrame]:
     """The rows that load, typed, and those that do not, as they came with their `reject_reason`."""
-    checked, is_valid = with_reject_reason(raw, profile), F.col("reject_reason").isNull()
-    return to_typed(checked.where(is_valid), profile, keep), checked.where(~is_valid)
+    is_valid = F.col("reject_reason").isNull()
+    rejected = validated.where(~is_valid).drop("parsed")
+    return to_typed(validated.where(is_valid), profile, keep), rejected
 
 
 def conform(raw: DataFrame, profile: Profile = LOADER) -> DataFrame:
     """Typed rows for a load that must be perfect: the first bad row fails the query."""
     reason = F.col("reject_reason")
     failure = F.raise_error(F.concat(F.lit("missing or unreadable value in column "), reason))
-    checked = with_reject_reason(raw, profile)
-    return to_typed(checked.where(F.when(reason.isNull(), True).otherwise(failure)), profile)
+    validated = validate(raw, profile).where(F.when(reason.isNull(), True).otherwise(failure))
+    return to_typed(validated, profile)
 
 
 def with_reporting_columns(

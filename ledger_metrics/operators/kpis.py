@@ -4,16 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_metrics.functions.money import percent, ratio, total
-from ledger_metrics.functions.periods import event_month
 from ledger_metrics.functions.predicates import is_revenue, is_subscription
+from ledger_metrics.operators.customer_history import customer_months, month_by_month, months_away
 from ledger_metrics.operators.efficiency import monthly_financials
-from ledger_metrics.operators.timeline import (
-    active_last_month,
-    month_by_month,
-    months_away,
-    with_month_number,
-    with_previous_period,
-)
+from ledger_metrics.operators.timeline import with_previous_period
 
 
 def _subscriber_figures(transactions: DataFrame) -> DataFrame:
@@ -21,26 +15,23 @@ def _subscriber_figures(transactions: DataFrame) -> DataFrame:
     booked, year_ago = F.col("booked"), F.col("booked_year_ago")
     history = {
         "is_new": F.row_number().over(month_by_month()) == 1,
-        "stayed": active_last_month(),
-        "was_booked": F.lag(booked).over(month_by_month()).isNotNull(),
+        "arrived": months_away("amount", -1).isNull(),
+        "booked_again": booked.isNotNull() & months_away(booked, -1).isNotNull(),
         "booked_year_ago": months_away(booked, -12),
     }
-    booked_again = booked.isNotNull() & F.col("stayed") & F.col("was_booked")
+    subscriptions = transactions.where(is_subscription())
     monthly = (
-        transactions.where(is_subscription())
-        .groupBy("customer_id", event_month())
-        .agg(total().alias("amount"), total(where=is_revenue()).alias("booked"))
-        .transform(with_month_number)
+        customer_months(subscriptions, amount=total(), booked=total(where=is_revenue()))
         .withColumns(history)
         .groupBy("month")
         .agg(
             total().alias("mrr"),
             F.count("*").alias("active_customers"),
             F.count_if("is_new").alias("new_customers"),
-            F.count_if(~F.col("stayed")).alias("arrivals"),
+            F.count_if("arrived").alias("arrivals"),
             total(booked).alias("booked_mrr"),
             F.count(booked).alias("booked_customers"),
-            F.count_if(booked_again).alias("retained_customers"),
+            F.count_if("booked_again").alias("retained_customers"),
             total(booked, year_ago.isNotNull()).alias("kept_now"),
             total(year_ago, booked.isNotNull()).alias("kept_year_ago"),
         )

@@ -31,6 +31,7 @@ from ledger_metrics.functions.predicates import (
 )
 from ledger_metrics.operators.sequences import Sequences, following, previous
 from ledger_metrics.schema import RETRY_PREFIX
+from ledger_metrics.sources.scratch import materialize
 
 # A retry counts if it comes this many days after the failure, both ends included.
 MIN_RETRY_DAYS = 1
@@ -50,8 +51,10 @@ def is_successful_retry() -> Column:
 def _failures_with_recovery(transactions: DataFrame, max_days: int) -> DataFrame:
     """The failed rows, each with `recovered_at`, the time of its earliest timely retry."""
     at = F.col("timestamp")
+    # These few rows are stored once, so that sampling them does not scan the ledger again.
+    relevant = materialize(transactions.where(is_failed() | is_successful_retry()))
     # A failure stands at the first instant that a retry may come, just ahead of retries there.
-    timeline = transactions.where(is_failed() | is_successful_retry()).withColumns(
+    timeline = relevant.withColumns(
         {
             "retry_id": F.when(is_failed(), retry_id()).otherwise(F.col("transaction_id")),
             "due_at": F.when(is_failed(), plus_hours(at, 24 * MIN_RETRY_DAYS)).otherwise(at),

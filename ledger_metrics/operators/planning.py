@@ -1,6 +1,6 @@
 """Financial planning: budget against actual, and what-if pricing."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledger_metrics.functions.money import percent, ratio, total, total_or_zero
@@ -9,6 +9,8 @@ from ledger_metrics.functions.predicates import is_collected_subscription, is_co
 
 # Scenario names are parameters that become part of the query, so their number is checked.
 MAX_SCENARIOS = 10_000
+_SCENARIOS_PER_BITMAP = 60
+_CELL = ("month", "customer_type")
 
 
 def budget_vs_actual(transactions: DataFrame, budget_lines: DataFrame) -> DataFrame:
@@ -36,41 +38,54 @@ def pricing_scenarios(transactions: DataFrame, scenarios: DataFrame) -> DataFram
     """Collected MRR per month and customer type, restated under each scenario.
 
     A scenario gives some plans a price change and an assumed loss of customers; other plans keep
-    their revenue. Scenarios are applied to aggregates, so more of them cost no more shuffling.
+    their revenue. `repriced_customers` counts the customers with a charge on one of those plans.
     """
-    names = scenarios.select("scenario").distinct().take(MAX_SCENARIOS + 1)
-    if len(names) > MAX_SCENARIOS:
+    found = scenarios.select("scenario").distinct().take(MAX_SCENARIOS + 1)
+    if len(found) > MAX_SCENARIOS:
         raise ValueError(f"at most {MAX_SCENARIOS} scenarios can be compared in one run")
-    each_scenario = F.explode(F.lit([row.scenario for row in names]).cast("array<string>"))
+    names = F.lit([row.scenario for row in found]).cast("array<string>")
 
     charges = transactions.where(is_collected_subscription()).select("*", event_month())
-    cell = ("month", "customer_type")
     price, kept = 100 + F.zeroifnull("price_change_pct"), 100 - F.zeroifnull("customer_loss_pct")
     revenue = (
-        charges.groupBy(*cell, "subscription_plan")
+        charges.groupBy(*_CELL, "subscription_plan")
         .agg(total().alias("amount"))
-        .withColumn("scenario", each_scenario)
+        .withColumn("scenario", F.explode(names))
         .join(scenarios, ["scenario", "subscription_plan"], "left")
-        .select("scenario", *cell, "amount", (F.col("amount") * (price * kept)).alias("restated"))
-    )
-    # Customers with the same set of repriced plans are touched by the same scenarios.
-    audiences = (
-        charges.join(scenarios, "subscription_plan", "left_semi")
-        .groupBy(*cell, "customer_id")
-        .agg(F.sort_array(F.collect_set("subscription_plan")).alias("plans"))
-        .groupBy(*cell, "plans")
-        .agg(F.count("*").alias("customers"))
-        .withColumn("subscription_plan", F.explode("plans"))
-        .join(scenarios, "subscription_plan")
-        .select("scenario", *cell, "plans", "customers")
-        .distinct()
+        .select("scenario", *_CELL, "amount", (F.col("amount") * (price * kept)).alias("restated"))
     )
     return (
-        revenue.unionByName(audiences, allowMissingColumns=True)
-        .groupBy("scenario", *cell)
+        revenue.unionByName(_repriced(charges, scenarios, names), allowMissingColumns=True)
+        .groupBy("scenario", *_CELL)
         .agg(
             total().alias("baseline_mrr"),
             ratio(F.sum("restated"), 100 * 100).alias("scenario_mrr"),
             F.zeroifnull(F.sum("customers")).alias("repriced_customers"),
         )
     )
+
+
+def _repriced(charges: DataFrame, scenarios: DataFrame, names: Column) -> DataFrame:
+    """Disjoint groups of `customers` that each scenario reprices, per month and customer type.
+
+    A customer's scenarios are gathered as a bitmap, so they are shuffled once, not once for each.
+    """
+
+    def place(index: Column) -> tuple[Column, Column]:
+        return F.floor(index / _SCENARIOS_PER_BITMAP), F.pmod(index, _SCENARIOS_PER_BITMAP)
+
+    bitmap, bit = place(F.array_position(names, F.col("scenario")) - 1)
+    by_plan = scenarios.groupBy("subscription_plan", bitmap.alias("bitmap")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("scenarios")
+    )
+    bitmap, bit = place(F.col("index"))
+    return (
+        charges.join(by_plan, "subscription_plan")
+        .groupBy(*_CELL, "customer_id", "bitmap")
+        .agg(F.bit_or("scenarios").alias("scenarios"))
+        .groupBy(*_CELL, "bitmap", "scenarios")
+        .agg(F.count("*").alias("customers"))
+        .select("*", F.posexplode(names).alias("index", "scenario"))
+        .where((F.col("bitmap") == bitmap) & (F.getbit("scenarios", bit) == 1))
+        .select("scenario", *_CELL, "customers")
+    )

@@ -19,15 +19,13 @@ from ledger_metrics.functions.predicates import (
     is_revenue,
     is_subscription,
 )
-from ledger_metrics.operators.timeline import (
-    active_last_month,
+from ledger_metrics.operators.customer_history import (
     customer_months,
-    fill_months,
-    last_month,
     month_by_month,
-    with_month_number,
-    with_previous_period,
+    months_away,
+    per_customer,
 )
+from ledger_metrics.operators.timeline import fill_months, last_month, with_previous_period
 from ledger_metrics.schema import FREE_PLAN, SEGMENT_COLUMNS
 from ledger_metrics.sources.fact_table import during
 
@@ -120,15 +118,12 @@ def mrr_movements(transactions: DataFrame) -> DataFrame:
     """
     now, earlier = F.col("amount"), F.col("earlier")
     history = month_by_month().rowsBetween(Window.unboundedPreceding, -1)
-    compared = (
-        customer_months(transactions.where(is_booked_subscription()))
-        .transform(with_month_number)
-        .withColumns(
-            {
-                "earlier": or_zero(F.when(active_last_month(), F.lag(now).over(month_by_month()))),
-                "paid_before": F.count_if(now != 0).over(history) > 0,
-            }
-        )
+    booked = customer_months(transactions.where(is_booked_subscription()), amount=total())
+    compared = booked.withColumns(
+        {
+            "earlier": or_zero(months_away(now, -1)),
+            "paid_before": F.count_if(now != 0).over(history) > 0,
+        }
     )
     continues = (now != 0) & (earlier != 0)
     monthly = compared.groupBy("month").agg(
@@ -156,20 +151,18 @@ def paying_mrr(transactions: DataFrame) -> DataFrame:
     first paid row, if a trial came strictly before it.
     """
     is_trial = F.col("subscription_plan").eqNullSafe(FREE_PLAN)
-    customer = Window.partitionBy("customer_id")
-    converts = (F.col("first_paid") == F.min("first_paid").over(customer)) & (
-        F.min("first_trial").over(customer) < F.col("first_paid")
-    )
+    first_paid, at = F.col("first_paid"), F.col("timestamp")
+    is_first_ever = first_paid == F.min(first_paid).over(per_customer())
+    converts = is_first_ever & (F.min("first_trial").over(per_customer()) < first_paid)
     return (
-        transactions.where(is_booked_subscription())
-        .groupBy("customer_id", event_month())
-        .agg(
-            total(where=~is_trial).alias("amount"),
-            F.min(F.when(~is_trial, F.col("timestamp"))).alias("first_paid"),
-            F.min(F.when(is_trial, F.col("timestamp"))).alias("first_trial"),
+        customer_months(
+            transactions.where(is_booked_subscription()),
+            amount=total(where=~is_trial),
+            first_paid=F.min(F.when(~is_trial, at)),
+            first_trial=F.min(F.when(is_trial, at)),
         )
         .withColumn("converts", converts)
-        .where(F.col("first_paid").isNotNull())
+        .where(first_paid.isNotNull())
         .groupBy("month")
         .agg(
             total().alias("mrr"),
@@ -225,24 +218,28 @@ def subscription_metrics_by_segment(
     New and retained are judged across all segments, so a customer who moves is not new again.
     """
     earlier_months = month_by_month().rangeBetween(Window.unboundedPreceding, -1)
-    segments = [
-        F.struct(F.lit(name).alias("dimension"), F.col(name).alias("segment"))
-        for name in dimensions
-    ]
-    keys = ("dimension", "segment", "month")
-    # The window leaves rows partitioned by customer, so the next grouping needs no shuffle.
-    per_customer = (
-        customer_months(transactions.where(is_booked_subscription()), by=dimensions)
-        .transform(with_month_number)
-        .withColumn("gap", F.col("month_number") - F.max("month_number").over(earlier_months))
-        .select("customer_id", "month", "amount", "gap", F.inline(F.array(*segments)))
-        .groupBy("customer_id", *keys, "gap")
-        .agg(total().alias("amount"))
-    )
-    return per_customer.groupBy(*keys).agg(
-        total().alias("mrr"),
-        F.count("*").alias("active_customers"),
-        ratio(total(), F.count("*")).alias("arpu"),
-        F.count_if(F.col("gap").isNull()).alias("new_customers"),
-        F.count_if(F.col("gap") == 1).alias("retained_customers"),
+    standing = {
+        "gap": F.col("month_number") - F.max("month_number").over(earlier_months),
+        "rows": F.count("*").over(month_by_month().rangeBetween(0, 0)),
+    }
+    # Most customers have one row in a month. Only the others need their id to be counted once.
+    repeated_id = F.when(F.col("rows") > 1, F.col("customer_id")).alias("repeated_id")
+    keys, customers = ("dimension", "segment", "month"), F.col("customers")
+    return (
+        customer_months(transactions.where(is_booked_subscription()), dimensions, amount=total())
+        .withColumns(standing)
+        .unpivot(["month", "amount", "gap", repeated_id], list(dimensions), "dimension", "segment")
+        .groupBy(*keys, "gap", "repeated_id")
+        .agg(
+            total().alias("amount"),
+            F.when(F.col("repeated_id").isNull(), F.count("*")).otherwise(1).alias("customers"),
+        )
+        .groupBy(*keys)
+        .agg(
+            total().alias("mrr"),
+            F.sum(customers).alias("active_customers"),
+            ratio(total(), F.sum(customers)).alias("arpu"),
+            F.sum(F.when(F.col("gap").isNull(), customers).otherwise(0)).alias("new_customers"),
+            F.sum(F.when(F.col("gap") == 1, customers).otherwise(0)).alias("retained_customers"),
+        )
     )

@@ -9,16 +9,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledger_metrics.functions.money import percent, total, total_or_zero
-from ledger_metrics.functions.periods import event_month, months_apart, utc_date, utc_month
+from ledger_metrics.functions.periods import months_apart, utc_date, utc_month
 from ledger_metrics.functions.predicates import is_booked_subscription, is_subscription
-from ledger_metrics.operators.timeline import (
-    active_last_month,
-    customer_months,
-    last_month,
-    months_away,
-    with_month_number,
-    with_previous_period,
-)
+from ledger_metrics.operators.customer_history import active_months, customer_months, months_away
+from ledger_metrics.operators.timeline import last_month, with_previous_period
 
 
 def cohort_retention(
@@ -31,13 +25,10 @@ def cohort_retention(
     """
     if grain not in ("day", "month"):
         raise ValueError(f"grain must be day or month, not {grain!r}")
-    joined_at = F.min("first_billed_at").over(Window.partitionBy("customer_id"))
     by_offset = Window.partitionBy("cohort").orderBy("months_since_first")
     retention = (
-        transactions.where(is_subscription())
-        .groupBy("customer_id", event_month())
-        .agg(F.min("timestamp").alias("first_billed_at"))
-        .withColumn("cohort", utc_date(joined_at) if grain == "day" else utc_month(joined_at))
+        active_months(transactions.where(is_subscription()))
+        .withColumn("cohort", utc_date("first_at") if grain == "day" else utc_month("first_at"))
         .groupBy("cohort", months_apart("month", "cohort").alias("months_since_first"))
         .agg(F.count("*").alias("active_customers"))
         .where(F.col("months_since_first") <= max_months)
@@ -58,9 +49,7 @@ def cohort_retention(
 def _month_on_month(subscriptions: DataFrame, by: Sequence[str]) -> DataFrame:
     """Customers active in each month, in the calendar month before, and in both."""
     monthly = (
-        customer_months(subscriptions, by)
-        .transform(with_month_number)
-        .withColumn("retained", active_last_month(by))
+        active_months(subscriptions, by)
         .groupBy(*by, "month")
         .agg(
             F.count("*").alias("current_customers"),
@@ -131,11 +120,8 @@ def net_revenue_retention(
     """
     if horizon < 1:
         raise ValueError(f"horizon must be at least one month, not {horizon}")
-    paired = (
-        customer_months(transactions.where(is_booked_subscription()), by)
-        .transform(with_month_number)
-        .withColumn("later", months_away("amount", horizon, by))
-    )
+    booked = customer_months(transactions.where(is_booked_subscription()), by, amount=total())
+    paired = booked.withColumn("later", months_away("amount", horizon, by))
     if include_churned:
         members = paired.where(F.add_months("month", horizon) <= last_month(transactions))
         details = [

@@ -55,16 +55,19 @@ def revenue_breakdown(
 
     `grouping_id` has a bit set for each dimension that is totalled over, the first one highest,
     which tells a subtotal from a null label. Rows are reduced to one per customer and cell before
-    the cube multiplies them.
+    the cube multiplies them, and only customers in several cells go through the distinct count.
     """
+    cells = F.col("cells")
+    customers = F.count_if(cells == 1) + F.count_distinct(F.when(cells > 1, F.col("customer_id")))
     return (
         transactions.where(is_revenue())
         .groupBy(*dimensions, "customer_id")
         .agg(total().alias("amount"))
+        .withColumn("cells", F.count("*").over(Window.partitionBy("customer_id")))
         .cube(*dimensions)
         .agg(
             F.grouping_id().cast("int").alias("grouping_id"),
-            F.count_distinct("customer_id").alias("customer_count"),
+            customers.alias("customer_count"),
             total().alias("revenue"),
         )
     )

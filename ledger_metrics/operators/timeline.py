@@ -1,42 +1,11 @@
-"""Helpers for figures by calendar period and for each customer's months."""
+"""Helpers for tables with a row per calendar period, whose size the calendar bounds."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledger_metrics.functions.money import total
-from ledger_metrics.functions.periods import event_month, month_number, utc_month
-
-
-def customer_months(transactions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per customer and month, with the month's signed `amount`.
-
-    Whatever a customer's size, they have at most one row per calendar month here, so windows over
-    `month_by_month` cannot be skewed.
-    """
-    return transactions.groupBy(*by, "customer_id", event_month()).agg(total().alias("amount"))
-
-
-def month_by_month(by: Sequence[str] = ()) -> WindowSpec:
-    """A customer's months in order. Range frames count calendar months, so gaps stay gaps."""
-    return Window.partitionBy(*by, "customer_id").orderBy("month_number")
-
-
-def with_month_number(rows: DataFrame) -> DataFrame:
-    """Add the column that `month_by_month` is ordered by."""
-    return rows.withColumn("month_number", month_number("month"))
-
-
-def months_away(value: Column | str, offset: int, by: Sequence[str] = ()) -> Column:
-    """The customer's value exactly `offset` months from this row; null without a row there."""
-    return F.first(value).over(month_by_month(by).rangeBetween(offset, offset))
-
-
-def active_last_month(by: Sequence[str] = ()) -> Column:
-    """Whether a customer-month directly follows another."""
-    earlier = F.lag("month_number").over(month_by_month(by))
-    return earlier.eqNullSafe(F.col("month_number") - 1)
+from ledger_metrics.functions.periods import month_number, utc_month
 
 
 def last_month(transactions: DataFrame) -> Column:
@@ -51,10 +20,7 @@ def month_range(first: Column, last: Column) -> Column:
 
 
 def fill_months(monthly: DataFrame, through: Column | None = None) -> DataFrame:
-    """Add a row of nulls for each month missing between the first one and the last, or `through`.
-
-    The input has one row per month, so its size is bounded by the calendar.
-    """
+    """Add a row of nulls for each month missing between the first and the last, or `through`."""
     figures = F.struct(*(name for name in monthly.columns if name != "month"))
     packed = monthly.agg(
         F.min("month").alias("first"),

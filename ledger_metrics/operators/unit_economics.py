@@ -12,6 +12,7 @@ from ledger_metrics.functions.predicates import (
     is_sale,
     is_subscription,
 )
+from ledger_metrics.operators.customer_history import customer_months, per_customer
 from ledger_metrics.operators.timeline import last_month, month_range
 
 DAYS_PER_MONTH = 30
@@ -155,10 +156,12 @@ def cohort_payback(transactions: DataFrame) -> DataFrame:
     is_paid = is_revenue() & is_completed()
     first_month = F.min(F.when(F.col("subscribed"), F.col("month")))
     cohorts = (
-        transactions.where(is_subscription() | is_paid)
-        .groupBy("customer_id", event_month())
-        .agg(total(where=is_paid).alias("amount"), F.bool_or(is_subscription()).alias("subscribed"))
-        .withColumn("cohort_month", first_month.over(Window.partitionBy("customer_id")))
+        customer_months(
+            transactions.where(is_subscription() | is_paid),
+            amount=total(where=is_paid),
+            subscribed=F.bool_or(is_subscription()),
+        )
+        .withColumn("cohort_month", first_month.over(per_customer()))
         .where(F.col("month") >= F.col("cohort_month"))
         .groupBy("cohort_month", "month")
         .agg(total().alias("amount"), F.count("*").alias("customers"))

@@ -33,23 +33,30 @@ def latest_versions(rows: DataFrame, order: Sequence[str] = LEDGER_ORDER) -> Dat
     )
 
 
+def _repeated_ids(transactions: DataFrame) -> DataFrame:
+    """Found from the ids alone, so that whole rows are shuffled only where there is a choice."""
+    counts = transactions.groupBy("transaction_id").count()
+    return materialize(counts.where(F.col("count") > 1).drop("count"))
+
+
 def contested_versions(transactions: DataFrame) -> DataFrame:
     """The distinct rows of the ids that occur more than once, each with its `copies`."""
-    counts = transactions.groupBy("transaction_id").count()
-    repeated = materialize(counts.where(F.col("count") > 1).drop("count"))
+    repeated = _repeated_ids(transactions)
     return count_copies(transactions.join(repeated, "transaction_id", "left_semi"))
 
 
-def superseded_versions(transactions: DataFrame) -> DataFrame:
-    """The rows that `latest_versions` leaves out, surplus copies of the winner included."""
-    versions = materialize(contested_versions(transactions))
-    winners = latest_versions(versions.drop("copies")).withColumn("copies", F.lit(-1))
+def split_superseded(transactions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The `latest_versions`, and all the other rows, surplus copies of the latest included."""
+    repeated = _repeated_ids(transactions)
+    versions = materialize(count_copies(transactions.join(repeated, "transaction_id", "left_semi")))
+    winners = latest_versions(versions.drop("copies"))
     surplus = (
-        versions.unionByName(winners)
+        versions.unionByName(winners.withColumn("copies", F.lit(-1)))
         .groupBy(transactions.columns)
         .agg(F.sum("copies").alias("copies"))
     )
-    return repeat_rows(surplus, "copies")
+    latest = transactions.join(repeated, "transaction_id", "left_anti").unionByName(winners)
+    return latest.select(transactions.columns), repeat_rows(surplus, "copies")
 
 
 def effective_updates(

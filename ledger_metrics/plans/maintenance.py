@@ -112,3 +112,16 @@ def build_star_schema(
     return customers.join(totals, "customer_key").select(
         "customer_id", "customer_key", *described, "fact_rows", "net_amount"
     )
+
+
+# What `build_star_schema` returns, apart from the surrogate key, in DuckDB SQL for the tests.
+CUSTOMER_TOTALS_SQL = """
+SELECT customer_id,
+       last(customer_type ORDER BY timestamp, customer_type)
+         FILTER (customer_type IS NOT NULL) AS customer_type,
+       last(region ORDER BY timestamp, region) FILTER (region IS NOT NULL) AS region,
+       min(timestamp) AS first_seen, max(timestamp) AS last_seen,
+       count(*) AS fact_rows, sum(amount) AS net_amount
+FROM ledger
+GROUP BY customer_id
+"""

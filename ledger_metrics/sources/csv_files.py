@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ledger_metrics.functions.parsing import split_csv_line, unquote_csv_field
+from ledger_metrics.functions.parsing import split_csv_line
 from ledger_metrics.schema import LEDGER_COLUMNS
 from ledger_metrics.sources.filesystem import Location
 from ledger_metrics.sources.inputs import read_input
@@ -19,20 +19,20 @@ from ledger_metrics.sources.scratch import materialize
 from ledger_metrics.sources.warehouse import Layout
 
 # RFC 4180 quoting, with nothing trimmed and times in UTC to the microsecond.
-CSV_EXPORT = Layout(
-    file_format="csv",
-    options={
-        "header": "true",
-        "encoding": "UTF-8",
-        "escape": '"',
-        "multiLine": "true",
-        "lineSep": "\n",
-        "ignoreLeadingWhiteSpace": "false",
-        "ignoreTrailingWhiteSpace": "false",
-        "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
-        "timeZone": "UTC",
-    },
-)
+_DIALECT = {
+    "header": "true",
+    "encoding": "UTF-8",
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": "false",
+    "ignoreTrailingWhiteSpace": "false",
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timeZone": "UTC",
+}
+# Null is written as nothing and empty text as "". Spark only keeps the two apart on reading if its
+# null marker is something else, so it is given one that no export contains.
+_READ_BACK = {**_DIALECT, "multiLine": "true", "nullValue": "\0null\0", "mode": "FAILFAST"}
+CSV_EXPORT = Layout(file_format="csv", write_options=_DIALECT, read_options=_READ_BACK)
 
 
 @dataclass(frozen=True)
@@ -50,7 +50,7 @@ class Exports:
 
 def write_csv(rows: DataFrame, path: str) -> None:
     """Write a new folder of headered CSV files, whose names sort in the order of the rows."""
-    rows.write.options(**CSV_EXPORT.options).csv(path)
+    rows.write.options(**_DIALECT).csv(path)
 
 
 def read_exports(
@@ -142,7 +142,7 @@ def join_continued_lines(lines: DataFrame) -> DataFrame:
 
 def parse_lines(lines: DataFrame, columns: Sequence[str] = LEDGER_COLUMNS) -> Exports:
     """Bind the fields of numbered lines by exact name to the header, each file's lowest line."""
-    header = F.transform(split_csv_line(F.min_by("line_text", "line_no")), unquote_csv_field)
+    header = split_csv_line(F.min_by("line_text", "line_no"))
     files = materialize(
         lines.groupBy("file_name")
         .agg(F.min("line_no").alias("header_line"), header.alias("header"))
@@ -154,7 +154,7 @@ def parse_lines(lines: DataFrame, columns: Sequence[str] = LEDGER_COLUMNS) -> Ex
         )
     )
     named = [
-        unquote_csv_field(F.get("fields", F.col("indexes")[i].cast("int"))).alias(name)
+        F.nullif(F.get("fields", F.col("indexes")[i].cast("int")), F.lit("")).alias(name)
         for i, name in enumerate(columns)
     ]
     # Splitting in a generator keeps the optimizer from copying the split into every later filter.

@@ -1,0 +1,167 @@
+"""An invented ledger of any size, for demonstrations and load tests.
+
+Every random choice is a hash of the row's number, so the table is generated in parallel, comes out
+the same for a seed, and survives the loss of an executor.
+"""
+
+from collections.abc import Mapping
+from itertools import accumulate
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledger_metrics.functions.periods import (
+    SECONDS_PER_DAY,
+    SECONDS_PER_HOUR,
+    Instant,
+    as_utc,
+    utc_date,
+)
+from ledger_metrics.functions.predicates import has_type, is_failed, is_revenue, is_subscription
+from ledger_metrics.operators.payments import MAX_RETRY_DAYS, MIN_RETRY_DAYS, retry_id
+from ledger_metrics.operators.sampling import sample_exact
+from ledger_metrics.schema import CORE_COLUMNS, EXPENSE_CATEGORIES, MONEY
+from ledger_metrics.sources.scratch import materialize
+
+# The invented business: its mix of labels, its prices, and the ranges of its other amounts.
+CUSTOMER_TYPE_MIX = {"B2C": 0.6, "SMB": 0.25, "Mid-Market": 0.1, "Enterprise": 0.05}
+PLAN_MIX = {
+    "B2C": {"Free": 0.6, "Basic": 0.3, "Pro": 0.1},
+    "SMB": {"Basic": 0.7, "Pro": 0.3},
+    "Mid-Market": {"Pro": 0.7, "Enterprise": 0.3},
+    "Enterprise": {"Enterprise": 0.6, "Custom": 0.4},
+}
+TYPE_MIX = {
+    "Subscription": 0.9,
+    "Refund": 0.02,
+    "One-Time Purchase": 0.02,
+    "Upgrade": 0.02,
+    "Downgrade": 0.02,
+    "Add-on": 0.02,
+}
+REGION_MIX = {"US": 0.45, "EU": 0.25, "APAC": 0.15, "LATAM": 0.1, "MEA": 0.05}
+STATUS_MIX = {
+    "Completed": 0.9,
+    "Pending": 0.05,
+    "Failed": 0.03,
+    "Refunded": 0.015,
+    "Disputed": 0.005,
+}
+PRICES = {"Free": 0.0, "Basic": 19.99, "Pro": 49.99, "Enterprise": 199.99, "Custom": 499.99}
+SALE_RANGES = {"One-Time Purchase": (20, 500), "Upgrade": (10, 100), "Add-on": (5, 50)}
+EXPENSE_RANGES = {"Marketing Cost": (10, 5000), "Infrastructure Cost": (50, 2000)}
+OTHER_EXPENSE_RANGE = (20, 1000)
+REFUNDED_SHARE = (0.1, 1.0)
+BUSINESS_HOURS = (8, 21)
+MONTH_END_FROM_DAY = 25
+MONTH_END_UPLIFT = (1.0, 1.2)
+DECEMBER_UPLIFT = (1.1, 1.3)
+RETRY_CHANCE = 0.7
+ROWS_PER_CUSTOMER = 10
+
+
+class _Draws:
+    """Independent random columns for each value of `subject`, told apart by what they are for."""
+
+    def __init__(self, seed: int, subject: str):
+        self._inputs = (F.lit(seed), F.col(subject))
+
+    def between(self, purpose: str, low: float = 0.0, high: float = 1.0) -> Column:
+        bits = F.shiftrightunsigned(F.xxhash64(*self._inputs, F.lit(purpose)), 64 - 53)
+        return low + bits / 2.0**53 * (high - low)
+
+    def whole(self, purpose: str, low: int, high: int) -> Column:
+        """A whole number from `low` up to but not including `high`."""
+        return F.floor(self.between(purpose, low, high))
+
+    def one_of(self, purpose: str, mix: Mapping[str, float]) -> Column:
+        draw = self.between(purpose, 0, sum(mix.values()))
+        bounds = zip(mix, accumulate(mix.values()), strict=True)
+        return F.coalesce(*(F.when(draw <= bound, label) for label, bound in bounds))
+
+
+def _by_label(column: str, values: Mapping[str, Column | float]) -> Column:
+    return F.coalesce(*(F.when(F.col(column) == label, value) for label, value in values.items()))
+
+
+def _amount(row: _Draws) -> Column:
+    def sized(ranges: Mapping[str, tuple[int, int]]) -> dict[str, Column]:
+        return {label: row.between("size", *limits) for label, limits in ranges.items()}
+
+    price = _by_label("subscription_plan", PRICES)
+    expense = F.coalesce(
+        _by_label("category", sized(EXPENSE_RANGES)), row.between("size", *OTHER_EXPENSE_RANGE)
+    )
+    by_type = {
+        "Subscription": price,
+        "Refund": -price * row.between("size", *REFUNDED_SHARE),
+        "Downgrade": -expense,
+        **sized(SALE_RANGES),
+    }
+    at_month_end = is_subscription() & (F.dayofmonth(utc_date()) >= MONTH_END_FROM_DAY)
+    in_december = F.month(utc_date()) == 12
+    return (
+        _by_label("transaction_type", by_type)
+        * F.when(at_month_end, row.between("month end", *MONTH_END_UPLIFT)).otherwise(1)
+        * F.when(in_december, row.between("december", *DECEMBER_UPLIFT)).otherwise(1)
+    ).cast(MONEY)
+
+
+def synthesize_ledger(
+    spark: SparkSession,
+    rows: int = 15_000,
+    start: Instant = "2023-01-01",
+    end: Instant = "2025-05-20",
+    seed: int = 42,
+) -> DataFrame:
+    """Exactly `rows` transactions with the core columns, in time order.
+
+    Expenses are typed Downgrade. Most failed payments get a retry, after which the table is sampled
+    back to size, so a few retries lack their failure.
+    """
+    start, end = as_utc(start), as_utc(end)
+    days = (end - start).days
+    if days < 1:
+        raise ValueError("the ledger must span at least one day")
+    row, customer = _Draws(seed, "id"), _Draws(seed, "customer")
+
+    time_of_day = row.whole("time", *(hour * SECONDS_PER_HOUR for hour in BUSINESS_HOURS))
+    seconds = int(start.timestamp()) + row.whole("day", 0, days) * SECONDS_PER_DAY + time_of_day
+    plans = {kind: customer.one_of("plan", mix) for kind, mix in PLAN_MIX.items()}
+    expense_category = row.one_of("category", dict.fromkeys(EXPENSE_CATEGORIES, 1))
+    # Multiplying by an odd number permutes the 48-bit integers, so ids look random but never clash.
+    digits = F.pmod(F.col("id").cast("decimal(20,0)") * 0x9E3779B97F4B + seed, 2**48).cast("long")
+    prefix = F.when(is_revenue(), "REV").otherwise("EXP")
+    first_attempts = (
+        spark.range(rows)
+        .withColumn("customer", row.whole("customer", 1, max(rows // ROWS_PER_CUSTOMER, 1) + 1))
+        .withColumns(
+            {
+                "timestamp": F.timestamp_seconds(seconds),
+                "customer_id": F.format_string("CUST_%06d", "customer"),
+                "customer_type": customer.one_of("type", CUSTOMER_TYPE_MIX),
+                "transaction_type": row.one_of("kind", TYPE_MIX),
+                "region": row.one_of("region", REGION_MIX),
+                "payment_status": row.one_of("status", STATUS_MIX),
+            }
+        )
+        .withColumn("subscription_plan", _by_label("customer_type", plans))
+        .withColumn("category", F.when(has_type("Downgrade"), expense_category).otherwise("Revenue"))
+        .withColumn("transaction_id", F.format_string("%s_%012X", prefix, digits))
+        .withColumn("amount", _amount(row))
+        .transform(materialize)
+    )
+
+    delay = row.whole("delay", MIN_RETRY_DAYS, MAX_RETRY_DAYS + 1) * SECONDS_PER_DAY
+    retries = (
+        first_attempts.where(is_failed() & (row.between("retry") < RETRY_CHANCE))
+        .withColumns(
+            {
+                "transaction_id": retry_id(),
+                "timestamp": F.timestamp_seconds(F.unix_seconds("timestamp") + delay),
+                "payment_status": F.lit("Completed"),
+            }
+        )
+        .where(F.col("timestamp") <= end)
+    )
+    return sample_exact(first_attempts.union(retries).select(*CORE_COLUMNS), rows, seed)

@@ -34,7 +34,7 @@ log = logging.getLogger(__name__)
 TRIAL_NAMESPACE = "ledger_trial"
 
 # Spark's default encoding, INT96, carries no statistics for a time filter to use.
-_WRITE_OPTIONS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+_TIMESTAMP_ENCODING = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
 class Delivery(NamedTuple):
@@ -50,7 +50,8 @@ class Layout:
 
     month_column: str | None = None
     file_format: str = "parquet"
-    options: Mapping[str, str] = field(default_factory=dict)
+    write_options: Mapping[str, str] = field(default_factory=dict)
+    read_options: Mapping[str, str] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
@@ -88,7 +89,7 @@ class Version:
             nulls = [F.lit(None).cast(c.dataType).alias(c.name) for c in self.schema]
             return spark.range(0).select(nulls)
         reader = spark.read.format(self.layout.file_format).schema(self.schema)
-        reader = reader.options(basePath=(self.location / "data").path, **self.layout.options)
+        reader = reader.options(basePath=(self.location / "data").path, **self.layout.read_options)
         return reader.load(folders).drop("write")
 
     def publish(self) -> None:
@@ -181,8 +182,8 @@ class Table:
         schema, month_column = _widen(base.schema, rows.schema), self.layout.month_column
         name = f"write={uuid.uuid4()}"
         folder = self.location / "data" / name
-        with session_options(rows.sparkSession, _WRITE_OPTIONS):
-            writer = rows.write.format(self.layout.file_format).options(**self.layout.options)
+        with session_options(rows.sparkSession, _TIMESTAMP_ENCODING):
+            writer = rows.write.format(self.layout.file_format).options(**self.layout.write_options)
             writer.save(folder.path, partitionBy=month_column)
         months = None
         if month_column:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledger_metrics.operators.conform import to_typed, with_reject_reason
+from ledger_metrics.operators.conform import split_valid, validate
 from ledger_metrics.operators.versions import FEED_ORDER, latest_versions
 from ledger_metrics.schema import CORE_COLUMNS
 from ledger_metrics.sources.fact_table import MONTHLY, clustered, fact_table, write_transactions
@@ -26,20 +26,20 @@ def load_continuously(
     of each record.
     """
     facts, quarantine = fact_table(warehouse), warehouse.table(QUARANTINE)
-    is_valid = F.col("reject_reason").isNull()
+    is_rejected = F.col("reject_reason").isNotNull()
     # Every rejected row is kept for inspection, so its receipt number is part of its identity.
-    identity = F.struct(*CORE_COLUMNS, F.when(~is_valid, F.col("row_id")).alias("row_id"))
+    identity = F.struct(*CORE_COLUMNS, F.when(is_rejected, F.col("row_id")).alias("row_id"))
     records = (
-        with_reject_reason(staging)
+        validate(staging)
         .withColumn("_digest", F.unhex(F.sha2(F.to_json(identity), 256)))
         .transform(first_arrivals, ["_digest"])
         .drop("_digest")
     )
 
     def load(batch: DataFrame, delivery: Delivery) -> None:
-        rows = materialize(batch)
-        quarantine.append(rows.where(~is_valid), delivery)
-        facts.append(clustered(to_typed(rows.where(is_valid), keep=["row_id"])), delivery)
+        valid, rejected = split_valid(materialize(batch), keep=["row_id"])
+        quarantine.append(rejected, delivery)
+        facts.append(clustered(valid), delivery)
 
     run_stream(records, facts, load, large_state=True, interval=interval)
     return facts

@@ -7,12 +7,7 @@ from pyspark.sql import functions as F
 
 from ledger_metrics.errors import check_control_total
 from ledger_metrics.functions.periods import utc_month
-from ledger_metrics.operators.versions import (
-    LEDGER_ORDER,
-    effective_updates,
-    latest_versions,
-    superseded_versions,
-)
+from ledger_metrics.operators.versions import LEDGER_ORDER, effective_updates, split_superseded
 from ledger_metrics.sources.fact_table import MONTH_COLUMN, clustered, fact_table
 from ledger_metrics.sources.scratch import materialize
 from ledger_metrics.sources.warehouse import Table, Warehouse
@@ -22,8 +17,9 @@ REMOVED_DUPLICATES = "removed_duplicates"
 
 def deduplicate(transactions: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store each transaction's latest version as the fact table, and all other rows for audit."""
-    kept = fact_table(warehouse).stage(clustered(latest_versions(transactions)))
-    removed = warehouse.table(REMOVED_DUPLICATES).stage(superseded_versions(transactions))
+    latest, superseded = split_superseded(transactions)
+    kept = fact_table(warehouse).stage(clustered(latest))
+    removed = warehouse.table(REMOVED_DUPLICATES).stage(superseded)
     written = kept.read().unionByName(removed.read(), allowMissingColumns=True)
     check_control_total("rows kept or removed", transactions.count(), written.count())
     removed.publish()

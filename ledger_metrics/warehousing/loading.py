@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from ledger_metrics.errors import check_control_total
 from ledger_metrics.functions.money import or_zero, total
-from ledger_metrics.operators.conform import split_valid, to_typed, with_reject_reason
+from ledger_metrics.operators.conform import split_valid, to_typed, validate
 from ledger_metrics.schema import CRITICAL_COLUMNS, LOADER, Profile
 from ledger_metrics.sources.csv_files import Exports, read_exports
 from ledger_metrics.sources.fact_table import clustered, fact_table
@@ -109,7 +109,7 @@ def _check_records(records: DataFrame, profile: Profile) -> DataFrame:
     """Typed records with their file, whether they are `bad`, and which critical fields are null."""
     flags = {f"null_{name}": F.col(name).isNull() for name in CRITICAL_COLUMNS}
     flags["bad"] = F.col("surplus_fields") | F.col("reject_reason").isNotNull()
-    checked = with_reject_reason(records, profile).withColumns(flags)
+    checked = validate(records, profile).withColumns(flags)
     return to_typed(checked, profile, keep=["file_name", *flags])
 
 
@@ -136,7 +136,7 @@ def stage_load(
 
     Neither is published yet. Facts keep their `row_id`; rejected rows keep all their text.
     """
-    valid, rejected = split_valid(staging, profile, keep=["row_id"])
+    valid, rejected = split_valid(validate(staging, profile), profile, keep=["row_id"])
     facts = fact_table(warehouse).stage(clustered(valid))
     quarantine = warehouse.table(QUARANTINE).stage(rejected)
     written = facts.read().select("row_id").union(quarantine.read().select("row_id"))

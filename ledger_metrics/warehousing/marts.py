@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from ledger_metrics.functions.money import total
 from ledger_metrics.functions.periods import event_month
 from ledger_metrics.functions.predicates import is_subscription
+from ledger_metrics.operators.customer_history import customer_months
 from ledger_metrics.operators.recurring import monthly_metrics
 from ledger_metrics.operators.retention import cohort_retention
 from ledger_metrics.operators.segments import customer_segments
-from ledger_metrics.operators.timeline import customer_months
 from ledger_metrics.sources.warehouse import Delivery, Version, Warehouse
 
 MONTHLY_METRICS = "monthly_metrics"
@@ -43,14 +43,23 @@ def publish_marts(transactions: DataFrame, warehouse: Warehouse) -> None:
         version.publish()
 
 
-def _subscriber_months(transactions: DataFrame) -> DataFrame:
-    """Customer-months in month order, so that file statistics skip the months not asked for."""
-    return customer_months(transactions.where(is_subscription())).orderBy("month", "customer_id")
+def _subscriber_months(transactions: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
+    """A delivery's customer-months. Those that an `earlier` one had add an amount but no customer.
+
+    They are sorted by month, so that file statistics skip the months not asked for.
+    """
+    key = ["month", "customer_id"]
+    arrived = customer_months(transactions.where(is_subscription()), amount=total())
+    is_new = F.lit(True)
+    if earlier is not None:
+        known = earlier.where("is_new").select(*key, F.col("is_new").alias("known"))
+        arrived, is_new = arrived.join(known, key, "left"), F.col("known").isNull()
+    return arrived.select(*key, "amount", is_new.alias("is_new")).sortWithinPartitions("month")
 
 
 def _recount(subscriber_months: DataFrame) -> DataFrame:
     return subscriber_months.groupBy("month").agg(
-        total().alias("mrr"), F.count_distinct("customer_id").alias("active_customers")
+        total().alias("mrr"), F.count_if("is_new").alias("active_customers")
     )
 
 
@@ -73,12 +82,13 @@ def add_to_monthly_metrics(
     """
     history, metrics = warehouse.table(SUBSCRIBER_MONTHS), warehouse.table(MONTHLY_METRICS)
     if metrics.exists() and not history.exists():
-        raise ValueError(f"{metrics.location} has no {SUBSCRIBER_MONTHS} table to add deliveries to")
+        raise ValueError(f"{metrics.location} was published without {SUBSCRIBER_MONTHS}")
     touched = transactions.where(is_subscription()).select(event_month()).distinct()
     months = sorted(row.month for row in touched.collect())
     is_touched = F.col("month").isin(months)
 
-    history.append(_subscriber_months(transactions), delivery)
+    earlier = history.read().where(is_touched) if history.exists() else None
+    history.append(_subscriber_months(transactions, earlier), delivery)
     restated = _recount(history.read().where(is_touched))
     if metrics.exists():
         restated = restated.unionByName(metrics.read().where(~is_touched))

@@ -1,0 +1,77 @@
+from collections import Counter
+from datetime import timedelta
+
+import pytest
+
+from ledger_metrics.functions.periods import as_utc
+from ledger_metrics.operators.quality import check_id_formats
+from ledger_metrics.schema import LOADER
+from ledger_metrics.sources import synthetic
+from tests.building import records
+
+
+@pytest.fixture(scope="module")
+def ledger(spark):
+    return synthetic.synthesize_ledger(spark, rows=30_000)
+
+
+@pytest.fixture(scope="module")
+def rows(ledger):
+    return records(ledger)
+
+
+def test_rows_are_well_formed_and_in_time_order(ledger, rows):
+    assert ledger.schema.simpleString() == LOADER.schema.simpleString()
+    assert len({row["transaction_id"] for row in rows}) == len(rows) == 30_000
+    assert check_id_formats(ledger).isEmpty()
+    assert all(None not in row.values() for row in rows)
+    times = [row["timestamp"] for row in rows]
+    assert times == sorted(times)
+    assert as_utc("2023-01-01") <= times[0] and times[-1] <= as_utc("2025-05-20")
+    assert {time.hour for time in times} == set(range(8, 21))
+
+
+@pytest.mark.parametrize(
+    ("column", "mix"),
+    [
+        ("transaction_type", synthetic.TYPE_MIX),
+        ("region", synthetic.REGION_MIX),
+        ("payment_status", synthetic.STATUS_MIX),
+        ("customer_type", synthetic.CUSTOMER_TYPE_MIX),
+    ],
+)
+def test_labels_follow_their_mix(rows, column, mix):
+    shares = {label: n / len(rows) for label, n in Counter(row[column] for row in rows).items()}
+    assert shares == pytest.approx(mix, abs=0.025)
+
+
+def test_a_customer_keeps_a_type_and_a_plan_that_suits_it(rows):
+    customers = {(r["customer_id"], r["customer_type"], r["subscription_plan"]) for r in rows}
+    assert len(customers) == len({row["customer_id"] for row in rows}) > 2_900
+    assert all(plan in synthetic.PLAN_MIX[kind] for _, kind, plan in customers)
+
+
+def test_subscriptions_cost_their_price_except_at_busy_times(rows):
+    for row in rows:
+        if row["transaction_type"] == "Subscription":
+            price, at = synthetic.PRICES[row["subscription_plan"]], row["timestamp"]
+            low, high = (1.1, 1.3) if at.month == 12 else (1, 1)
+            high *= 1.2 if at.day >= 25 else 1
+            assert price * low - 0.01 <= float(row["amount"]) <= price * high + 0.01
+
+
+def test_most_failures_are_retried_within_a_week(rows):
+    retries = {r["transaction_id"][-12:]: r for r in rows if r["transaction_id"].startswith("RETRY")}
+    failures = [row for row in rows if row["payment_status"] == "Failed"]
+    delays = [
+        retries[digits]["timestamp"] - row["timestamp"]
+        for row in failures
+        if (digits := row["transaction_id"][-12:]) in retries
+    ]
+    assert len(delays) / len(failures) == pytest.approx(0.7, abs=0.06)
+    assert set(delays) == {timedelta(days=days) for days in range(1, 8)}
+
+
+def test_the_seed_decides_the_rows(spark):
+    first, again, other = (records(synthetic.synthesize_ledger(spark, 5, seed=s)) for s in (1, 1, 2))
+    assert first == again != other
