@@ -102,6 +102,11 @@ def before(cutoff: Instant) -> Column:
     return F.col("timestamp") < as_utc(cutoff)
 
 
+def in_months(origin: Instant, start: int, stop: int) -> Column:
+    """Whether a transaction's month is from `start` up to but not `stop` months after origin's."""
+    return ~before(as_month(origin, start)) & before(as_month(origin, stop))
+
+
 def enclosing_periods(month: Column | str, grains: tuple[str, ...]) -> Column:
     """A generator of one (`grain`, `period`) row for each period that contains a month."""
     if not grains or not set(grains) <= {"month", "quarter", "year"}:

@@ -5,7 +5,7 @@ partitioned. Here each iteration is one aggregate of exact sums over the distinc
 random choices are hashes, so the same rows always give the same centres.
 """
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from decimal import Decimal
 from fractions import Fraction
 
@@ -77,20 +77,17 @@ def fit_clusters(
     if k < 1:
         raise ValueError(f"k must be at least 1, not {k}")
     amounts = _failed_amounts(transactions)
-    values = _add_seeds(amounts, [], k, seed)
-    if not values:
+    seeds = _add_seeds(amounts, [], k, seed)
+    if not seeds:
         return {}
-    slack = tolerance * _standard_deviation(amounts, around=values[0])
+    slack = tolerance * _standard_deviation(amounts, around=seeds[0])
+    clusters = _iterate(amounts, numbered(seeds))
     while True:
-        centers = numbered(sorted(values))
+        occupied = [cluster.center for cluster in clusters.values() if cluster.member_count]
+        centers = numbered(sorted(_add_seeds(amounts, occupied, len(seeds), seed)))
         clusters = _iterate(amounts, centers)
         if all(c.member_count and abs(c.center - centers[i]) <= slack for i, c in clusters.items()):
-            return {
-                i: Cluster(centers[i], c.member_count, c.min_amount, c.max_amount)
-                for i, c in clusters.items()
-            }
-        occupied = [cluster.center for cluster in clusters.values() if cluster.member_count]
-        values = _add_seeds(amounts, occupied, len(centers), seed)
+            return {i: replace(cluster, center=centers[i]) for i, cluster in clusters.items()}
 
 
 def _add_seeds(amounts: DataFrame, values: list[Fraction], k: int, seed: int) -> list[Fraction]:

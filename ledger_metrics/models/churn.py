@@ -7,7 +7,7 @@ combination of signals, and the regression iterates over those few rows however
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledger_metrics.functions.periods import Instant, as_month, before
+from ledger_metrics.functions.periods import Instant, as_month, before, in_months
 from ledger_metrics.functions.predicates import (
     has_type,
     holds,
@@ -17,7 +17,7 @@ from ledger_metrics.functions.predicates import (
 )
 from ledger_metrics.models.linear import LinearModel
 from ledger_metrics.operators.customer_history import customer_months, month_by_month, months_away
-from ledger_metrics.schema import FREE_PLAN, RECOGNITION_TERMS
+from ledger_metrics.schema import FREE_PLAN, LARGE_CHARGE, RECOGNITION_TERMS
 from ledger_metrics.sources.scratch import materialize, small_table
 
 CHURN_MODEL = "churn_model"
@@ -39,10 +39,8 @@ SIGNALS = (
 )
 NEWCOMER_MONTHS = 3
 VETERAN_MONTHS = 12
-# A first charge of this size is usually a year paid in advance.
-LARGE_CHARGE = 1_500
-# Imagined customers per signal and outcome. They keep a rare or absent signal's weight finite.
-PRIOR_CUSTOMERS = 0.5
+# One imagined customer per signal has this chance, which keeps a rare signal's weight finite.
+PRIOR_CHURN = 0.1
 
 
 def subscriber_signals(transactions: DataFrame, month: Instant) -> DataFrame:
@@ -92,13 +90,14 @@ def fit_churn_model(signals: DataFrame) -> LinearModel:
     """Learn from every row of `subscriber_signals` whose outcome is known."""
     observed = (
         signals.where(F.col("churned").isNotNull())
-        .groupBy(*SIGNALS, F.col("churned").cast("double").alias("label"))
-        .agg(F.count("*").cast("double").alias("weight"))
+        .groupBy(*SIGNALS)
+        .agg(
+            F.avg(F.col("churned").cast("int")).alias("label"),
+            F.count("*").cast("double").alias("weight"),
+        )
     )
     imagined = [
-        (*(name == signal for name in SIGNALS), label, PRIOR_CUSTOMERS)
-        for signal in (None, *SIGNALS)
-        for label in (0.0, 1.0)
+        (*(name == signal for name in SIGNALS), PRIOR_CHURN, 1.0) for signal in (None, *SIGNALS)
     ]
     prior = small_table(signals.sparkSession, imagined, observed.schema.simpleString())
     return LinearModel.fit(materialize(observed.union(prior)), SIGNALS, family="binomial")
@@ -114,7 +113,7 @@ def score_churn(signals: DataFrame, model: LinearModel, month: Instant) -> DataF
 
 def with_churn_outcome(scores: DataFrame, transactions: DataFrame, month: Instant) -> DataFrame:
     """Add `churned`: whether a month's subscriber in fact went unbilled in the next one."""
-    in_next_month = before(as_month(month, 2)) & ~before(as_month(month, 1))
+    in_next_month = in_months(month, 1, 2)
     stayers = transactions.where(is_subscription() & in_next_month).select("customer_id").distinct()
     return scores.join(stayers.withColumn("churned", F.lit(False)), "customer_id", "left").fillna(
         True, "churned"

@@ -56,8 +56,6 @@ class SegmentModel:
         """
         deviations = behaviour.agg(*map(F.stddev_pop, _logarithms())).first()
         scales = [deviation or 1.0 for deviation in deviations]
-        if deviations[0] is None:
-            return cls(scales, {1: [0.0] * len(FIGURES)})
         cell = F.array(
             *(
                 F.rint(figure / scale * CELLS_PER_DEVIATION) / CELLS_PER_DEVIATION
@@ -67,10 +65,12 @@ class SegmentModel:
         # One sorted partition makes the seeding independent of how the ledger was split.
         cells = behaviour.groupBy(cell.alias("cell")).count()
         cells = materialize(cells.repartition(1).sortWithinPartitions("cell"))
-        estimator = KMeans(k=k, seed=seed, weightCol="count", maxIter=50, tol=0.01)
-        fitted = estimator.fit(cells.withColumn("features", array_to_vector(F.col("cell"))))
-        centers = sorted((c.tolist() for c in fitted.clusterCenters()), key=lambda c: -c[-1])
-        return cls(scales, dict(enumerate(centers, start=1)))
+        centers = [row.cell for row in cells.take(k + 1)] or [[0.0] * len(FIGURES)]
+        if len(centers) > k:
+            estimator = KMeans(k=k, seed=seed, weightCol="count", maxIter=50, tol=0.01)
+            fitted = estimator.fit(cells.withColumn("features", array_to_vector(F.col("cell"))))
+            centers = [center.tolist() for center in fitted.clusterCenters()]
+        return cls(scales, dict(enumerate(sorted(centers, key=lambda c: -c[-1]), start=1)))
 
     def assign(self, behaviour: DataFrame) -> DataFrame:
         """Add the `segment_id` of the nearest centre, for any customers."""

@@ -10,42 +10,45 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledger_metrics.functions.money import or_zero, total, total_or_zero
-from ledger_metrics.functions.periods import Instant, as_month, before
-from ledger_metrics.functions.predicates import holds, is_failed, is_revenue, is_subscription
+from ledger_metrics.functions.periods import Instant, as_month, before, in_months
+from ledger_metrics.functions.predicates import holds, is_retry, is_revenue, is_subscription
 from ledger_metrics.models.linear import LinearModel
 from ledger_metrics.sources.scratch import small_table
 
 VALUE_MODEL = "customer_value_model"
 
 HORIZON_MONTHS = 6
-FEATURES = ("steady_billing", "fresh_billing", "missed_billing", "renewals_due", "extras")
-
-
-def _between(start: date, end: date) -> Column:
-    return before(end) & ~before(start)
+FEATURES = ("steady_billing", "added_billing", "first_billing", "renewals_due", "extras")
+_MONTHLY_FEATURES = FEATURES[:3]
 
 
 def _features(origin: date) -> Column:
-    """A customer's features from the year before `origin`, as an aggregate of their rows."""
-    is_billing = holds(is_subscription()) & ~holds(is_failed())
-
-    def summed(condition: Column, since: int, until: int) -> Column:
-        period = _between(as_month(origin, -since), as_month(origin, -until))
-        return total_or_zero(where=condition & period).cast("double")
-
-    last, second_last = summed(is_billing, 1, 0), summed(is_billing, 2, 1)
-    steady = F.least(last, second_last)
-    # One charge in a year, more than a horizon ago, looks like a yearly plan about to renew.
-    charges = F.count_if(is_billing & _between(as_month(origin, -12), origin))
-    return F.struct(
-        steady.alias("steady_billing"),
-        (last - steady).alias("fresh_billing"),
-        (second_last - steady).alias("missed_billing"),
-        F.when(charges == 1, summed(is_billing, 12, 12 - HORIZON_MONTHS))
-        .otherwise(0.0)
-        .alias("renewals_due"),
-        summed(~holds(is_subscription()), HORIZON_MONTHS, 0).alias("extras"),
+    """A customer's features from the year before `origin`, as an aggregate of their rows.
+
+    Last month's billing is split into what the month before also had, what came on top, and what
+    was a first charge. A lone charge early in the year looks like a yearly plan that is due to
+    renew. Extras are the other revenue of those who are still billed.
+    """
+    is_billing = holds(is_subscription()) & ~is_retry()
+
+    def summed(condition: Column, start: int, stop: int) -> Column:
+        return total_or_zero(where=condition & in_months(origin, start, stop)).cast("double")
+
+    def only_if(condition: Column, value: Column) -> Column:
+        return F.when(condition, value).otherwise(0.0)
+
+    last = summed(is_billing, -1, 0)
+    steady = F.least(last, summed(is_billing, -2, -1))
+    charged_once = F.count_if(is_billing & in_months(origin, -12, 0)) == 1
+    still_billed = F.bool_or(is_billing & in_months(origin, -1, 0))
+    values = (
+        steady,
+        only_if(~charged_once, last - steady),
+        only_if(charged_once & (last < LARGE_CHARGE), last),
+        only_if(charged_once, summed(is_billing, -12, HORIZON_MONTHS - 12)),
+        only_if(still_billed, summed(~holds(is_subscription()), -HORIZON_MONTHS, 0)),
     )
+    return F.struct(*(value.alias(name) for name, value in zip(FEATURES, values, strict=True)))
 
 
 def value_history(transactions: DataFrame, cutoff: Instant) -> DataFrame:
@@ -82,7 +85,7 @@ def fit_value_model(history: DataFrame) -> LinearModel:
     imagined = [
         (
             *(float(name == feature) for name in FEATURES),
-            float(HORIZON_MONTHS if feature in ("steady_billing", "fresh_billing") else 0),
+            float(HORIZON_MONTHS if feature in _MONTHLY_FEATURES else 0),
             1.0,
         )
         for feature in FEATURES
@@ -100,9 +103,8 @@ def predict_value(history: DataFrame, model: LinearModel) -> DataFrame:
 
 def with_actual_value(forecast: DataFrame, transactions: DataFrame, cutoff: Instant) -> DataFrame:
     """Add `actual_revenue` over the horizon that starts with the cutoff month."""
-    horizon = _between(as_month(cutoff), as_month(cutoff, HORIZON_MONTHS))
     actuals = (
-        transactions.where(is_revenue() & horizon)
+        transactions.where(is_revenue() & in_months(cutoff, 0, HORIZON_MONTHS))
         .groupBy("customer_id")
         .agg(total().alias("actual_revenue"))
     )

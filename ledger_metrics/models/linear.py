@@ -12,6 +12,8 @@ from ledger_metrics.sources.scratch import small_table
 from ledger_metrics.sources.warehouse import Table
 
 _INTERCEPT = "(intercept)"
+# Later digits only reflect the order in which partitions were added up.
+_DECIMALS = 6
 
 
 @dataclass(frozen=True)
@@ -27,8 +29,8 @@ class LinearModel:
         vectors = VectorAssembler(inputCols=list(features), outputCol="features")
         estimator = GeneralizedLinearRegression(weightCol="weight", **params)
         fitted = estimator.fit(vectors.transform(examples))
-        coefficients = dict(zip(features, fitted.coefficients.toArray().tolist(), strict=True))
-        return cls(fitted.intercept, coefficients)
+        coefficients = fitted.coefficients.toArray().round(_DECIMALS).tolist()
+        return cls(round(fitted.intercept, _DECIMALS), dict(zip(features, coefficients)))
 
     def score(self) -> Column:
         """The linear predictor over the feature columns."""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledger_metrics.functions.money import total_or_zero
-from ledger_metrics.functions.periods import Instant, as_month, before, event_month, months_apart
+from ledger_metrics.functions.periods import Instant, as_month, event_month, in_months, months_apart
 from ledger_metrics.functions.predicates import is_revenue
 from ledger_metrics.schema import REGIONS
 from ledger_metrics.sources.scratch import small_table
@@ -31,9 +31,7 @@ def forecast_revenue(
         [(r, as_month(first_month, m)) for r in regions for m in range(-history_months, months)],
         "region string, month date",
     )
-    in_calendar = before(as_month(first_month, months)) & ~before(
-        as_month(first_month, -history_months)
-    )
+    in_calendar = in_months(first_month, -history_months, months)
     monthly = (
         transactions.where(is_revenue() & F.col("region").isin(*regions) & in_calendar)
         .select("region", event_month(), "amount")
@@ -42,13 +40,13 @@ def forecast_revenue(
         .agg(total_or_zero().alias("actual_revenue"))
         .withColumn("ahead", months_apart("month", F.lit(as_month(first_month))))
     )
-    ahead, region = F.col("ahead"), Window.partitionBy("region")
+    ahead = F.col("ahead")
+    in_order = Window.partitionBy("region").orderBy(ahead)
+    series = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     known = F.when(ahead < 0, F.col("actual_revenue").cast("double"))
-    line = F.regr_intercept(known, ahead).over(region) + ahead * F.regr_slope(known, ahead).over(
-        region
-    )
+    level, slope = (fit(known, ahead).over(series) for fit in (F.regr_intercept, F.regr_slope))
     return (
-        monthly.withColumn("forecast_revenue", line)
+        monthly.withColumn("forecast_revenue", level + slope * ahead)
         .where(ahead >= 0)
         .select("region", "month", "forecast_revenue", "actual_revenue")
     )

@@ -112,5 +112,8 @@ DIRECT_COST_CATEGORIES = ("Infrastructure Cost", "Customer Support", "Operationa
 # Months over which a plan's payment is earned. Any other plan is earned in one month.
 RECOGNITION_TERMS = {"Enterprise": 12, "Custom": 12}
 
+# The ledger has no billing period. A lone charge of this size is usually a year paid in advance.
+LARGE_CHARGE = 1_500
+
 FREE_PLAN = "Free"
 RETRY_PREFIX = "RETRY_"

@@ -66,17 +66,23 @@ def read_exports(
     location = Location(spark, source)
     if not location.exists():
         raise FileNotFoundError(f"no CSV exports at {source}")
-    if not location.is_file() and (location / "export_lines.parquet").exists():
-        lines = read_input(spark, source, "export_lines")
-    else:
-        lines = read_lines(spark, source)
-    return parse_lines(join_continued_lines(lines) if multiline else lines, columns)
+    landed = not location.is_file() and (location / "export_lines.parquet").exists()
+    lines = read_input(spark, source, "export_lines") if landed else read_lines(spark, source)
+    if multiline:
+        lines = join_continued_lines(lines)
+    if not landed:
+        # Only now, so that a carriage return inside a quoted field stays.
+        text = F.col("line_text")
+        bare = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+        lines = lines.withColumn("line_text", bare)
+    return parse_lines(lines, columns)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """Every line under a path: `file_name` relative to the path, `line_no` from 1, `line_text`.
 
-    Each split numbers its own lines, and the sizes of a file's earlier splits give the offset.
+    Lines end at a line feed. Each split numbers its own, and the sizes of the file's earlier splits
+    give the offset.
     """
     # Stored once, because another scan could cut the files differently.
     text = materialize(
@@ -84,7 +90,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
             F.col("_metadata.file_path").alias("url"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("row"),
-            F.col("value").alias("line"),
+            F.col("value").alias("line_text"),
         )
     )
     root = Location(spark, path).qualified()
@@ -101,12 +107,8 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
             (through_split - F.col("last_row")).alias("offset"),
         )
     )
-    line = F.col("line")
-    unterminated = F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
     return text.join(splits, ["url", "split"]).select(
-        "file_name",
-        (F.col("row") + F.col("offset")).alias("line_no"),
-        unterminated.alias("line_text"),
+        "file_name", (F.col("row") + F.col("offset")).alias("line_no"), "line_text"
     )
 
 

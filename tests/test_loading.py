@@ -36,7 +36,7 @@ def exports(tmp_path, files: dict[str, str], name: str = "exports") -> str:
 
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     lines = [f"line {number}" if number % 7 else "" for number in range(1, 3001)]
-    source = exports(tmp_path, {"a b+c%.csv": "\r\n".join(lines), "deep/er.csv.gz": "x\ny\n"})
+    source = exports(tmp_path, {"a b+c%.csv": "\n".join(lines), "deep/er.csv.gz": "x\ny\n"})
     with session_options(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
         found = sorted(tuples(read_lines(spark, source)))
     assert found == [
@@ -51,7 +51,7 @@ def test_fields_bind_by_each_files_own_header(spark, tmp_path):
         tmp_path,
         {
             "a.csv": '﻿amount,memo,"region"\n5,"x, y",NA\n\n6\n7,,"",extra\n',
-            "b.csv": "region,Amount\n EU ,1\nregion,Amount",
+            "b.csv": "Amount,region\r\n1, EU \r\nAmount,region\r\n\r\n",
         },
     )
     shown = ("file_name", "line_no", "amount", "region", "surplus_fields")

@@ -53,7 +53,8 @@ def test_a_customer_keeps_a_type_and_a_plan_that_suits_it(rows):
 
 def test_subscriptions_cost_their_price_except_at_busy_times(rows):
     for row in rows:
-        if row["transaction_type"] == "Subscription":
+        # A retry repeats the amount of an earlier day.
+        if row["transaction_type"] == "Subscription" and row["transaction_id"].startswith("REV_"):
             price, at = synthetic.PRICES[row["subscription_plan"]], row["timestamp"]
             low, high = (1.1, 1.3) if at.month == 12 else (1, 1)
             high *= 1.2 if at.day >= 25 else 1
