@@ -55,7 +55,9 @@ def _iterate(amounts: DataFrame, centers: Centers) -> Clusters:
     return {i: moved.get(i, Cluster(Fraction(center))) for i, center in centers.items()}
 
 
-def refine_clusters(transactions: DataFrame, centers: Centers, max_iterations: int = 30) -> Clusters:
+def refine_clusters(
+    transactions: DataFrame, centers: Centers, max_iterations: int = 30
+) -> Clusters:
     """Iterate from the given centres until none moves. Each keeps its id."""
     amounts = _failed_amounts(transactions)
     clusters = {i: Cluster(Fraction(center)) for i, center in centers.items()}

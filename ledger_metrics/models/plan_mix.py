@@ -17,8 +17,8 @@ _INACTIVE = STATES.index("Inactive")
 def count_moves(transactions: DataFrame, month: Instant) -> DataFrame:
     """How many month-to-month `moves` went from each `origin` state to each `destination`.
 
-    A customer's state is their highest plan in a month, or Inactive, from their first charge through
-    `month`. States are indexes into STATES; a null destination counts where customers stand in
+    From their first charge through `month`, a customer's state is their highest plan in a month, or
+    Inactive. States are indexes into STATES; a null destination counts where customers stand in
     `month`. Inactive stretches are counted by their length, never listed month by month.
     """
 

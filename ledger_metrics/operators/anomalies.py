@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledger_metrics.functions.predicates import is_failed
-from ledger_metrics.operators.skew import repeat_rows
+from ledger_metrics.operators.skew import look_up, repeat_rows
 from ledger_metrics.schema import MONEY_TOTAL
 from ledger_metrics.sources.scratch import materialize
 
@@ -86,4 +86,5 @@ def payment_anomalies(
     if match == "row":
         return failures
     per_amount = materialize(failures.groupBy("amount").agg(F.count("*").alias("failures")))
-    return repeat_rows(in_cluster.join(per_amount, "amount"), "failures").select(in_cluster.columns)
+    matched = look_up(in_cluster, per_amount, "amount")
+    return repeat_rows(matched, "failures").select(in_cluster.columns)

@@ -50,7 +50,9 @@ def validate(raw: DataFrame, profile: Profile = LOADER) -> DataFrame:
     return parsed_once.withColumn("reject_reason", F.coalesce(*reasons))
 
 
-def to_typed(validated: DataFrame, profile: Profile = LOADER, keep: Sequence[str] = ()) -> DataFrame:
+def to_typed(
+    validated: DataFrame, profile: Profile = LOADER, keep: Sequence[str] = ()
+) -> DataFrame:
     """The `keep` columns, then the profile's, typed and described. Unreadable values are null."""
     typed = [_value(validated, c).alias(c.name, metadata=c.metadata) for c in profile.schema]
     return validated.select(*keep, *typed)

@@ -19,11 +19,11 @@ def customer_months(
 ) -> DataFrame:
     """One row per customer and `month` with the given aggregates, ready for the windows below."""
     # Ids share their first bytes, which defeats Spark's prefix sort; a leading hash restores it.
-    window_keys = {"customer_hash": F.xxhash64("customer_id"), "month_number": month_number("month")}
+    sort_keys = {"customer_hash": F.xxhash64("customer_id"), "month_number": month_number("month")}
     return (
         transactions.groupBy(*by, "customer_id", event_month())
         .agg(*(figure.alias(name) for name, figure in figures.items()))
-        .withColumns(window_keys)
+        .withColumns(sort_keys)
     )
 
 

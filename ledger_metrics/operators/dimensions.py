@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledger_metrics.operators.plan_changes import plan_tier
+from ledger_metrics.operators.skew import look_up
 from ledger_metrics.schema import REGIONS
 from ledger_metrics.sources.scratch import materialize
 
@@ -38,7 +39,7 @@ def refer_to(
         return facts.withColumn(key, hashed).drop(natural_key)
     return (
         facts.select("*", natural)
-        .join(materialize(displaced), "_natural", "left")
+        .transform(look_up, materialize(displaced), "_natural", "left")
         .withColumn(key, F.coalesce(key, hashed))
         .drop("_natural", natural_key)
     )

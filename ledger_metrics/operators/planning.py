@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ledger_metrics.functions.money import percent, ratio, total, total_or_zero
 from ledger_metrics.functions.periods import event_month
 from ledger_metrics.functions.predicates import is_collected_subscription, is_completed
+from ledger_metrics.operators.skew import look_up
 
 # Scenario names are parameters that become part of the query, so their number is checked.
 MAX_SCENARIOS = 10_000
@@ -80,7 +81,7 @@ def _repriced(charges: DataFrame, scenarios: DataFrame, names: Column) -> DataFr
     )
     bitmap, bit = place(F.col("index"))
     return (
-        charges.join(by_plan, "subscription_plan")
+        look_up(charges, by_plan, "subscription_plan")
         .groupBy(*_CELL, "customer_id", "bitmap")
         .agg(F.bit_or("scenarios").alias("scenarios"))
         .groupBy(*_CELL, "bitmap", "scenarios")

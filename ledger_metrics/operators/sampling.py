@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledger_metrics.operators.skew import (
-    count_copies,
     fingerprint,
     in_time_order,
+    look_up,
     number_copies,
     repeat_rows,
 )
@@ -30,7 +30,7 @@ def sample_exact(transactions: DataFrame, n: int, seed: int = 42) -> DataFrame:
     tagged = transactions.withColumn("_row", fingerprint(transactions.columns))
     winners = _lowest_draws(tagged.groupBy("_row").count(), n, population, seed)
     picks = materialize(winners.groupBy("_row").agg(F.count("*").alias("_picks")))
-    picked = count_copies(tagged.join(picks, "_row").drop("_row")).drop("copies")
+    picked = look_up(tagged, picks, "_row").drop("_row").distinct()
     return in_time_order(repeat_rows(picked, "_picks"))
 
 

@@ -18,14 +18,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledger_metrics.session import shuffle_partitions
+from ledger_metrics.operators.skew import SAMPLES_PER_SLICE, skew_sample
 from ledger_metrics.sources.scratch import materialize
 
-# Several slices per task even out the slices that hash to the same one.
-SLICES_PER_TASK = 4
-MAX_SLICES = 32_768
-SAMPLES_PER_SLICE = 16
-
 
 @dataclass(frozen=True)
 class Scan:
@@ -106,12 +101,9 @@ class Sequences:
     def _find_cuts(self, rows: DataFrame) -> tuple[DataFrame, int]:
         """The large keys with their sorted cuts, and the most cuts that any of them has.
 
-        The sample has a fixed ceiling, so there are at most MAX_SLICES cuts in all.
+        The sample's ceiling leaves at most one cut per slice, `skew.MAX_SLICES` in all.
         """
-        spark = rows.sparkSession
-        size = min(SLICES_PER_TASK * shuffle_partitions(spark), MAX_SLICES) * SAMPLES_PER_SLICE
-        fraction = min(1.0, size / max(rows.count(), 1))
-        sample = rows.sample(fraction=fraction, seed=0).withColumns(self._place()).limit(size)
+        sample = skew_sample(rows.withColumns(self._place()))
         positions = F.sort_array(F.collect_list("_position"))
         evenly_spaced = F.filter(positions, lambda _, index: (index + 1) % SAMPLES_PER_SLICE == 0)
         cuts = (
@@ -121,7 +113,8 @@ class Sequences:
             .withColumn("_sequence", F.monotonically_increasing_id())
         )
         found = cuts.toArrow()
-        return spark.createDataFrame(found, cuts.schema), max(map(len, found["_cuts"]), default=0)
+        most_cuts = max(map(len, found["_cuts"]), default=0)
+        return rows.sparkSession.createDataFrame(found, cuts.schema), most_cuts
 
     def _slice(self, rows: DataFrame) -> DataFrame:
         """Add `_sequence`, set for cut keys, and `_slice`: the cuts passed, by binary search."""
@@ -149,7 +142,7 @@ class Sequences:
 
 
 def _carry(partial: DataFrame, scans: dict[str, Scan]) -> DataFrame:
-    """What each slice of a cut key gets from the other slices: at most twice MAX_SLICES rows."""
+    """What each slice of a cut key gets from the other slices: at most two rows per cut."""
     summaries = (
         partial.where(F.col("_sequence").isNotNull())
         .groupBy("_sequence", "_slice")

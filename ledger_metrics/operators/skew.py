@@ -5,10 +5,43 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledger_metrics.session import shuffle_partitions
+from ledger_metrics.session import fits_broadcast, shuffle_partitions
 
 COPIES_PER_BLOCK = 10_000
 
+# A slice is a fraction of one task's fair share of rows, and a key that fills one is hot.
+SLICES_PER_TASK = 4
+MAX_SLICES = 32_768
+SAMPLES_PER_SLICE = 16
+
+
+def skew_sample(rows: DataFrame) -> DataFrame:
+    """About SAMPLES_PER_SLICE rows for each slice, and never more. For planning only."""
+    slices = min(SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_SLICES)
+    size = slices * SAMPLES_PER_SLICE
+    return rows.sample(fraction=min(1.0, size / max(rows.count(), 1)), seed=0).limit(size)
+
+
+def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join rows, among which a key may be hot, to a table with few rows per key.
+
+    `how` is an inner or a left join of any kind. A table of a size that Spark broadcasts needs no
+    shuffle. Otherwise each hot key is salted: its rows are spread over the tasks and its entry is
+    copied to them. Adaptive execution is no substitute, as it goes by compressed size and so
+    overlooks a flood of identical rows.
+    """
+    if fits_broadcast(table):
+        return rows.join(F.broadcast(table), key, how)
+    sampled = skew_sample(rows.select(key)).groupBy(F.xxhash64(key).alias("hash")).count()
+    hot_hashes = [row.hash for row in sampled.where(F.col("count") >= SAMPLES_PER_SLICE).collect()]
+    if not hot_hashes:
+        return rows.join(table, key, how)
+    is_hot = F.xxhash64(key).isin(hot_hashes)
+    salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
+    spread = rows.withColumn("_salt", F.spark_partition_id() % salts)
+    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(copied, [key, "_salt"], how).drop("_salt")
+
 
 def number_copies(rows: DataFrame, times: str, block_size: int = COPIES_PER_BLOCK) -> DataFrame:
     """Each row as often as its column `times` says, with that column replaced by `copy`, from 0.
@@ -34,13 +67,8 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
 
 
 def count_copies(rows: DataFrame) -> DataFrame:
-    """Each distinct row once, with how many `copies` it has.
-
-    The rows are grouped as one struct. Grouping by their columns after a join on one of them would
-    reuse the join's partitioning, and that stops adaptive execution from splitting a hot key.
-    """
-    counted = rows.groupBy(F.struct(*rows.columns).alias("row")).agg(F.count("*").alias("copies"))
-    return counted.select("row.*", "copies")
+    """Each distinct row once, with how many `copies` it has."""
+    return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
 def fingerprint(columns: Sequence[str]) -> Column:

@@ -1,4 +1,4 @@
-"""What a customer costs to acquire (CAC), what they are worth (LTV), and when the cost is repaid."""
+"""What a customer costs to acquire (CAC), what they are worth (LTV), and when they pay back."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -84,7 +84,7 @@ def lifetime_value(transactions: DataFrame) -> DataFrame:
 
 
 def _compare_means(totals: DataFrame) -> DataFrame:
-    """Mean value against mean cost. The ratio comes from sums and counts, so it rounds exactly."""
+    """Mean value against mean cost. The ratio comes from sums and counts, so it is exact."""
     cross_value, cross_cost = F.col("value") * F.col("costed"), F.col("cost") * F.col("valued")
     return totals.select(
         "customer_type",

@@ -1,8 +1,7 @@
 """Choosing among the versions of a transaction.
 
 Winners come from an aggregate rather than a ranking window, so the rows of a much-repeated id
-collapse before the shuffle. What is joined back is materialized first: Spark then broadcasts it
-if it is small, and otherwise shuffles both sides afresh, which lets it split a hot id.
+collapse before the shuffle.
 """
 
 from collections.abc import Sequence
@@ -12,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ledger_metrics.functions.periods import event_month
 from ledger_metrics.functions.predicates import holds
-from ledger_metrics.operators.skew import count_copies, repeat_rows
+from ledger_metrics.operators.skew import count_copies, look_up, repeat_rows
 from ledger_metrics.sources.scratch import materialize
 
 LEDGER_ORDER = ("updated_at",)
@@ -41,21 +40,20 @@ def _repeated_ids(transactions: DataFrame) -> DataFrame:
 
 def contested_versions(transactions: DataFrame) -> DataFrame:
     """The distinct rows of the ids that occur more than once, each with its `copies`."""
-    repeated = _repeated_ids(transactions)
-    return count_copies(transactions.join(repeated, "transaction_id", "left_semi"))
+    return count_copies(look_up(transactions, _repeated_ids(transactions), "transaction_id"))
 
 
 def split_superseded(transactions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The `latest_versions`, and all the other rows, surplus copies of the latest included."""
     repeated = _repeated_ids(transactions)
-    versions = materialize(count_copies(transactions.join(repeated, "transaction_id", "left_semi")))
+    versions = materialize(count_copies(look_up(transactions, repeated, "transaction_id")))
     winners = latest_versions(versions.drop("copies"))
     surplus = (
         versions.unionByName(winners.withColumn("copies", F.lit(-1)))
         .groupBy(transactions.columns)
         .agg(F.sum("copies").alias("copies"))
     )
-    latest = transactions.join(repeated, "transaction_id", "left_anti").unionByName(winners)
+    latest = look_up(transactions, repeated, "transaction_id", "left_anti").unionByName(winners)
     return latest.select(transactions.columns), repeat_rows(surplus, "copies")
 
 
@@ -67,19 +65,18 @@ def effective_updates(
     `old_months` lists the months that hold the rows to replace; it is null for a new transaction.
     """
     winners = materialize(latest_versions(updates, FEED_ORDER))
-    offers = winners.select("transaction_id", "update_id", F.struct(*order).alias("offered"))
-    # An update's number identifies it. Grouping by the id would tie the join to its partitioning.
+    offers = winners.select("transaction_id", F.struct(*order).alias("offered"))
     found = (
         stored.select("transaction_id", event_month(), F.struct(*order).alias("held"))
-        .join(offers, "transaction_id")
-        .groupBy("update_id")
+        .transform(look_up, offers, "transaction_id")
+        .groupBy("transaction_id")
         .agg(
             F.bool_or(F.col("held") > F.col("offered")).alias("is_stale"),
             F.collect_set("month").alias("old_months"),
         )
     )
     return (
-        winners.join(found, "update_id", "left")
+        winners.join(found, "transaction_id", "left")
         .where(~holds(F.col("is_stale")))
         .select(*updates.columns, "old_months")
     )

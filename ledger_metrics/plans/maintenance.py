@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from ledger_metrics.functions.money import or_zero, total
 from ledger_metrics.functions.periods import Instant, as_utc
 from ledger_metrics.operators.conform import with_reporting_columns
+from ledger_metrics.operators.skew import look_up
 from ledger_metrics.schema import CORE_COLUMNS, LEDGER_COLUMNS
 from ledger_metrics.sources.fact_table import (
     MONTH_COLUMN,
@@ -45,7 +46,7 @@ def merge_ledger_updates(
     outcomes = changes.merge_updates(table, read_input(spark, data_dir, "ledger_updates"))
     return (
         table.read()
-        .join(outcomes, "transaction_id", "left")
+        .transform(look_up, outcomes, "transaction_id", "left")
         .select(*LEDGER_COLUMNS, F.coalesce("outcome", F.lit("unchanged")).alias("outcome"))
     )
 

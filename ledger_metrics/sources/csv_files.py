@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledger_metrics.functions.parsing import split_csv_line
+from ledger_metrics.operators.skew import look_up
 from ledger_metrics.schema import LEDGER_COLUMNS
 from ledger_metrics.sources.filesystem import Location
 from ledger_metrics.sources.inputs import read_input
@@ -164,7 +165,7 @@ def parse_lines(lines: DataFrame, columns: Sequence[str] = LEDGER_COLUMNS) -> Ex
     surplus = (F.size("fields") > F.col("width")).alias("surplus_fields")
     records = (
         lines.where(F.col("line_text") != "")
-        .join(files, "file_name")
+        .transform(look_up, files, "file_name")
         .where(F.col("line_no") > F.col("header_line"))
         .withColumn("fields", fields)
         .select("file_name", "line_no", *named, surplus)

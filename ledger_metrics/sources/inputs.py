@@ -1,4 +1,4 @@
-"""The input tables of the jobs. Each is `<name>.parquet`, a file or a folder, in one data folder."""
+"""The jobs' input tables. Each is `<name>.parquet`, a file or a folder, in one data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

@@ -128,7 +128,7 @@ def synthesize_ledger(
     time_of_day = row.whole("time", *(hour * SECONDS_PER_HOUR for hour in BUSINESS_HOURS))
     seconds = int(start.timestamp()) + row.whole("day", 0, days) * SECONDS_PER_DAY + time_of_day
     plans = {kind: customer.one_of("plan", mix) for kind, mix in PLAN_MIX.items()}
-    expense_category = row.one_of("category", dict.fromkeys(EXPENSE_CATEGORIES, 1))
+    expense_kind = row.one_of("category", dict.fromkeys(EXPENSE_CATEGORIES, 1))
     # Multiplying by an odd number permutes the 48-bit integers, so ids look random but never clash.
     digits = F.pmod(F.col("id").cast("decimal(20,0)") * 0x9E3779B97F4B + seed, 2**48).cast("long")
     prefix = F.when(is_revenue(), "REV").otherwise("EXP")
@@ -146,7 +146,7 @@ def synthesize_ledger(
             }
         )
         .withColumn("subscription_plan", _by_label("customer_type", plans))
-        .withColumn("category", F.when(has_type("Downgrade"), expense_category).otherwise("Revenue"))
+        .withColumn("category", F.when(has_type("Downgrade"), expense_kind).otherwise("Revenue"))
         .withColumn("transaction_id", F.format_string("%s_%012X", prefix, digits))
         .withColumn("amount", _amount(row))
         .transform(materialize)

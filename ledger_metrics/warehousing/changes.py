@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from ledger_metrics.errors import check_control_total
 from ledger_metrics.functions.periods import utc_month
+from ledger_metrics.operators.skew import look_up
 from ledger_metrics.operators.versions import LEDGER_ORDER, effective_updates, split_superseded
 from ledger_metrics.sources.fact_table import MONTH_COLUMN, clustered, fact_table
 from ledger_metrics.sources.scratch import materialize
@@ -44,7 +45,7 @@ def merge_updates(
     if months:
         merged = (
             stored.where(F.col(MONTH_COLUMN).isin(months))
-            .join(changes, "transaction_id", "left_anti")
+            .transform(look_up, changes.select("transaction_id"), "transaction_id", "left_anti")
             .unionByName(changes, allowMissingColumns=True)
             .select(stored.drop(MONTH_COLUMN).columns)
         )

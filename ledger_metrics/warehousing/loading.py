@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from ledger_metrics.errors import check_control_total
 from ledger_metrics.functions.money import or_zero, total
 from ledger_metrics.operators.conform import split_valid, to_typed, validate
+from ledger_metrics.operators.skew import look_up
 from ledger_metrics.schema import CRITICAL_COLUMNS, LOADER, Profile
 from ledger_metrics.sources.csv_files import Exports, read_exports
 from ledger_metrics.sources.fact_table import clustered, fact_table
@@ -75,13 +76,14 @@ def load_csv(
 
     rows_loaded, publish = 0, totals.accepted > 0 and not (strict and totals.rejected)
     if publish:
-        loadable = records.join(files.where("ok"), "file_name", "left_semi")
+        loadable = look_up(records, files.where("ok"), "file_name", "left_semi")
         staged = fact_table(warehouse).stage(clustered(loadable.select(*profile.columns)))
         rows_loaded = staged.read().count()
         check_control_total("rows loaded", totals.rows_loaded, rows_loaded)
         staged.publish()
     else:
-        files = files.withColumns({"rows_loaded": F.lit(0).cast("long"), "amount_loaded": or_zero(0)})
+        nothing = {"rows_loaded": F.lit(0).cast("long"), "amount_loaded": or_zero(0)}
+        files = files.withColumns(nothing)
 
     seconds = time.monotonic() - started
     report = LoadReport(files, publish, totals.rejected, totals.rows_read, rows_loaded, seconds)

@@ -127,13 +127,14 @@ class _Maker:
 
     def transaction(self) -> dict:
         timestamp = self.later(as_utc(self.pick(DAYS)))
+        early = timestamp - timedelta(seconds=1.5)
         return {
             "transaction_id": self.transaction_id(),
             "timestamp": timestamp,
             "customer_id": self.customer_id(),
             "amount": Decimal(self.pick(AMOUNTS)),
             **self.labels(),
-            "created_at": self.mostly([self.later(timestamp)], [None, timestamp - 1_500_000 * TICK]),
+            "created_at": self.mostly([self.later(timestamp)], [None, early]),
             "updated_at": self.mostly([as_utc(self.pick(DAYS))], [None]),
         }
 
@@ -147,7 +148,8 @@ class _Maker:
         }
 
     def with_repeats(self, rows: list[dict]) -> list[dict]:
-        repeated = rows + self.random.choices(rows, k=len(rows) // 10) + rows[:1] * (len(rows) // 20)
+        flood = rows[:1] * (len(rows) // 20)
+        repeated = rows + self.random.choices(rows, k=len(rows) // 10) + flood
         self.random.shuffle(repeated)
         return repeated
 
@@ -216,7 +218,7 @@ def awkward_tables(seed: int = 0, size: int = 1_200) -> dict[str, list[dict]]:
             *make.export("clean.csv", CORE_COLUMNS, 40, extra=["", ""]),
             *make.export("wide é+%.csv", (*CORE_COLUMNS, "memo", "created_at"), 10),
             *make.export("no_region.csv", [c for c in CORE_COLUMNS if c != "region"], 10),
-            *make.export("padded.csv", ("transaction_id", "timestamp", " customer_id", "amount"), 5),
+            *make.export("pad.csv", ("transaction_id", "timestamp", " customer_id", "amount"), 5),
             *make.export("dirty.csv", CORE_COLUMNS, 40, 0.1, extra=["REV_1,2025-05", " ", ","]),
             *make.export("surplus.csv", CORE_COLUMNS, 3, extra=["," * 10]),
             *make.export("", CORE_COLUMNS, 0),

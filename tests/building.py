@@ -13,7 +13,7 @@ from ledger_metrics.functions.periods import as_utc
 from ledger_metrics.sources.inputs import INPUT_SCHEMAS
 
 
-def txn(at: str | datetime, amount: str | int | Decimal = 10, customer: str = "A", **fields) -> dict:
+def txn(at: str, amount: str | int | Decimal = 10, customer: str = "A", **fields) -> dict:
     """A completed subscription charge, unless the fields say otherwise."""
     row = {
         "transaction_id": "REV_000000000001",
@@ -37,7 +37,8 @@ def txn(at: str | datetime, amount: str | int | Decimal = 10, customer: str = "A
 def staged(row_id: int, **fields) -> dict:
     """A staged row that loads, unless the fields say otherwise."""
     text = {"timestamp": "2024-01-05 09:00:00", "amount": "10.00"}
-    return txn("2024-01-05") | text | {"row_id": row_id, "received_at": as_utc("2024-02-01")} | fields
+    receipt = {"row_id": row_id, "received_at": as_utc("2024-02-01")}
+    return txn("2024-01-05") | text | receipt | fields
 
 
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:

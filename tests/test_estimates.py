@@ -75,7 +75,8 @@ def test_percentiles_are_amounts_of_nearly_the_right_rank(spark, request, tables
     for row in summaries:
         amounts = sorted(groups[row["category"], row["payment_status"]])
         n = len(amounts)
-        assert (row["row_count"], row["min_amount"], row["max_amount"]) == (n, amounts[0], amounts[-1])
+        assert row["row_count"] == n
+        assert (row["min_amount"], row["max_amount"]) == (amounts[0], amounts[-1])
         for name, q in QUANTILES.items():
             below, through = bisect_left(amounts, row[name]), bisect_right(amounts, row[name])
             assert below < through

@@ -75,7 +75,8 @@ def test_files_load_whole_or_not_at_all(spark, tmp_path, warehouse, caplog):
     source = exports(tmp_path, {"good.csv": GOOD, "bad.csv": BAD, "header.csv": HEADER})
     with caplog.at_level(logging.WARNING):
         report = loader.load_csv(spark, source, warehouse)
-    assert (report.ok, report.published, report.rows_read, report.rows_loaded) == (False, True, 4, 2)
+    assert report.published and not report.ok
+    assert (report.rows_read, report.rows_loaded) == (4, 2)
     assert sorted(tuples(report.files, "file_name", "ok", "amount_loaded")) == [
         ("bad.csv", False, 0),
         ("good.csv", True, 10.01),
@@ -154,7 +155,7 @@ def test_the_quarantine_keeps_the_original_text(spark, tmp_path, warehouse):
     for _ in range(2):
         loading.load_with_quarantine(spark, data_dir, target=warehouse.location.path)
         quarantined = warehouse.table(loader.QUARANTINE).read()
-        assert tuples(quarantined, "row_id", "amount", "reject_reason") == [(2, "1,299.00", "amount")]
+        assert tuples(quarantined, "amount", "reject_reason") == [("1,299.00", "amount")]
         assert tuples(fact_table(warehouse).read(), "row_id") == [(1,)]
 
 

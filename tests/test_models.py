@@ -45,7 +45,9 @@ def nearest(amount, centers: dict) -> int:
     return min(centers, key=lambda i: (abs(Fraction(amount) - Fraction(centers[i])), i))
 
 
-@pytest.mark.parametrize("centers", [{1: 0, 2: 1}, {2: 0, 1: 1}, {3: 0.51, 2: 0.51, 1: 0.48}, {7: 3}])
+@pytest.mark.parametrize(
+    "centers", [{1: 0, 2: 1}, {2: 0, 1: 1}, {3: 0.51, 2: 0.51, 1: 0.48}, {7: 3}]
+)
 def test_ties_between_centres_go_to_the_lowest_id(spark, centers):
     scored = assign_clusters(failures(spark, ["-9", "0.49", "0.50", "0.51", "9"]), centers)
     assert all(row.centroid_id == nearest(row.amount, centers) for row in scored.collect())
@@ -77,7 +79,8 @@ def test_obvious_clusters_are_found(spark, amounts, centers):
 
 def test_training_ignores_partitioning(spark, sample_dir):
     ledger = read_ledger(spark, sample_dir)
-    assert amount_clusters.fit_clusters(ledger) == amount_clusters.fit_clusters(ledger.repartition(5))
+    clusters = amount_clusters.fit_clusters(ledger)
+    assert clusters == amount_clusters.fit_clusters(ledger.repartition(5))
 
 
 @pytest.mark.parametrize("max_iterations", [2, 30])
@@ -100,7 +103,8 @@ def test_plan_mix_equals_a_walk_through_every_month(spark, data_dir):
     tiers = defaultdict(dict)
     for row in ledger_rows(spark, data_dir, "transaction_type = 'Subscription'"):
         if row["subscription_plan"] in PLANS and month_of(row) < "2025-05":
-            month, months = row["timestamp"].year * 12 + row["timestamp"].month, tiers[row["customer_id"]]
+            month = row["timestamp"].year * 12 + row["timestamp"].month
+            months = tiers[row["customer_id"]]
             months[month] = max(months.get(month, 0), PLANS.index(row["subscription_plan"]))
     moves, customers = defaultdict(Counter), Counter()
     for months in tiers.values():
@@ -127,7 +131,8 @@ def test_churn_is_predicted_on_the_held_out_month(spark, warehouse, large_sample
     assert area >= 0.68
     assert probability.mean() == pytest.approx(churned.mean(), abs=0.02)
     reported = warehouse.table(f"{churn.CHURN_MODEL}_accuracy").read().first()
-    assert tuple(reported) == pytest.approx((len(churned), area, probability.mean(), churned.mean()))
+    expected = (len(churned), area, probability.mean(), churned.mean())
+    assert tuple(reported) == pytest.approx(expected)
 
 
 @pytest.mark.parametrize("data_dir", SMALL_TABLES, indirect=True)
@@ -210,7 +215,8 @@ def test_segments_explain_most_of_the_variation(spark, sample_data, size):
     points, segment = np.log1p(np.maximum(table[:, :3], 0)), table[:, 3]
     points /= points.std(axis=0)
     assert set(segment) == {1, 2, 3, 4}
-    within = sum(points[segment == s].var(axis=0).sum() * (segment == s).mean() for s in range(1, 5))
+    members = [points[segment == number] for number in set(segment)]
+    within = sum(group.var(axis=0).sum() * len(group) for group in members) / len(points)
     assert within <= 0.45 * points.var(axis=0).sum()
 
 

@@ -62,7 +62,7 @@ def test_subscriptions_cost_their_price_except_at_busy_times(rows):
 
 
 def test_most_failures_are_retried_within_a_week(rows):
-    retries = {r["transaction_id"][-12:]: r for r in rows if r["transaction_id"].startswith("RETRY")}
+    retries = {r["transaction_id"][-12:]: r for r in rows if "RETRY_" in r["transaction_id"]}
     failures = [row for row in rows if row["payment_status"] == "Failed"]
     delays = [
         retries[digits]["timestamp"] - row["timestamp"]
@@ -74,5 +74,7 @@ def test_most_failures_are_retried_within_a_week(rows):
 
 
 def test_the_seed_decides_the_rows(spark):
-    first, again, other = (records(synthetic.synthesize_ledger(spark, 5, seed=s)) for s in (1, 1, 2))
+    first, again, other = (
+        records(synthetic.synthesize_ledger(spark, 5, seed=seed)) for seed in (1, 1, 2)
+    )
     assert first == again != other

@@ -115,7 +115,8 @@ def test_reports_on_a_range_never_open_other_months(spark, table, tmp_path):
     folder = str(tmp_path / "warehouse")
     assert amounts(scan_transactions(table, start="2024-02-01")) == [2, 3]
     assert tuples(revenue.mrr_by_plan(spark, folder, month="2024-02")) == [("Basic", 2)]
-    assert finance.monthly_revenue_in_range(spark, folder, start="2024-02-01", end=None).count() == 2
+    from_february = finance.monthly_revenue_in_range(spark, folder, start="2024-02-01", end=None)
+    assert tuples(from_february) == [("2024-02-01", 2), ("2024-03-01", 3)]
 
 
 def test_files_are_sorted_by_the_clustering_columns(spark, warehouse, sample_dir):
