@@ -46,6 +46,11 @@ def is_sale() -> Column:
     return is_revenue() & has_type(*SALE_TYPES)
 
 
+def is_refund() -> Column:
+    """Revenue given back, in any status."""
+    return is_revenue() & has_type("Refund")
+
+
 def is_payment_attempt() -> Column:
     """An attempt to collect money from a customer, whatever came of it."""
     return is_revenue() & (F.col("amount") > 0)

@@ -62,9 +62,8 @@ class SegmentModel:
                 for figure, scale in zip(_logarithms(), scales, strict=True)
             )
         )
-        # One sorted partition makes the seeding independent of how the ledger was split.
-        cells = behaviour.groupBy(cell.alias("cell")).count()
-        cells = materialize(cells.repartition(1).sortWithinPartitions("cell"))
+        # Sorted, so that the seeding does not depend on how the ledger was split.
+        cells = materialize(behaviour.groupBy(cell.alias("cell")).count().orderBy("cell"))
         centers = [row.cell for row in cells.take(k + 1)] or [[0.0] * len(FIGURES)]
         if len(centers) > k:
             estimator = KMeans(k=k, seed=seed, weightCol="count", maxIter=50, tol=0.01)

@@ -13,23 +13,29 @@ from ledger_metrics.functions.money import or_zero, percent, total, total_or_zer
 from ledger_metrics.functions.periods import (
     MICROS_PER_SECOND,
     SECONDS_PER_DAY,
+    Instant,
+    as_utc,
     elapsed,
     event_month,
+    in_range,
     micros_between,
     plus_hours,
+    utc_date,
 )
 from ledger_metrics.functions.predicates import (
-    has_type,
     holds,
     is_collected_subscription,
     is_completed,
     is_failed,
     is_payment_attempt,
+    is_refund,
     is_retry,
     is_revenue,
     is_subscription,
 )
 from ledger_metrics.operators.sequences import Sequences, following, previous
+from ledger_metrics.operators.skew import look_up
+from ledger_metrics.operators.versions import latest_versions
 from ledger_metrics.schema import RETRY_PREFIX
 from ledger_metrics.sources.scratch import materialize
 
@@ -37,6 +43,10 @@ from ledger_metrics.sources.scratch import materialize
 MIN_RETRY_DAYS = 1
 MAX_RETRY_DAYS = 7
 
+# Statuses in which money is still owed, and the ages in days at which the aging bands start.
+OPEN_STATUSES = ("Pending", "Disputed")
+AGING_BANDS = (0, 8, 31, 61, 91)
+
 
 def retry_id() -> Column:
     """The id that a retry of this row would have: it keeps the text after the last underscore."""
@@ -125,11 +135,10 @@ def double_charges(transactions: DataFrame, gap_seconds: int = 120) -> DataFrame
 
 def attribute_refunds(transactions: DataFrame) -> DataFrame:
     """Every refund with the customer's latest paid charge up to then, and whether another came."""
-    is_refund = is_revenue() & has_type("Refund")
     is_charge = is_collected_subscription() & (F.col("amount") > 0)
     payment = ("transaction_id", "timestamp", "amount")
-    timeline = transactions.where(is_refund | is_charge).select(
-        "customer_id", *payment, is_refund.alias("is_refund")
+    timeline = transactions.where(is_refund() | is_charge).select(
+        "customer_id", *payment, is_refund().alias("is_refund")
     )
     # At one instant charges come first, so they count as before the refund and not as after it.
     order = ["timestamp", "is_refund", "transaction_id", "amount"]
@@ -151,6 +160,28 @@ def attribute_refunds(transactions: DataFrame) -> DataFrame:
     )
 
 
+def open_payment_aging(transactions: DataFrame, as_of: Instant) -> DataFrame:
+    """Payments up to `as_of` that are still pending or disputed, by region and band of age.
+
+    Only a transaction's latest version counts, so one that has since completed is not open. Just
+    the ids that were ever open have their versions compared.
+    """
+    is_open = is_payment_attempt() & F.col("payment_status").isin(*OPEN_STATUSES)
+    ever_open = materialize(transactions.where(is_open).select("transaction_id").distinct())
+    age = elapsed(F.lit(as_utc(as_of)), "timestamp", SECONDS_PER_DAY)
+    band = F.greatest(*(F.when(age >= days, days) for days in AGING_BANDS))
+    return (
+        latest_versions(look_up(transactions, ever_open, "transaction_id"))
+        .where(is_open & in_range(end=as_of))
+        .groupBy("payment_status", "region", band.alias("min_age_days"))
+        .agg(
+            F.count("*").alias("payments"),
+            total().alias("open_amount"),
+            F.min("timestamp").alias("oldest_at"),
+        )
+    )
+
+
 def payment_reference() -> Column:
     """A transaction id without outer spaces and with a-z in upper case, as processors alter it."""
     text = F.trim("transaction_id")
@@ -160,14 +191,30 @@ def payment_reference() -> Column:
     return F.when(is_ascii, F.upper(text)).otherwise(by_letter).alias("reference")
 
 
-def reconcile_settlements(transactions: DataFrame, settlements: DataFrame) -> DataFrame:
-    """The payments on which completed revenue and the processor's report disagree.
+def _both_books(transactions: DataFrame, settlements: DataFrame) -> DataFrame:
+    """One row per payment with its completed revenue and what the processor reported for it.
 
     Split settlements are added up and redelivered ones count once. Both sides go through a single
     aggregation rather than a join, so a payment with many rows shrinks before the shuffle.
     """
     collected = transactions.where(is_revenue() & is_completed() & (F.col("amount") != 0))
-    reported = settlements.select("settlement_id", "transaction_id", "gross_amount").distinct()
+    reported = settlements.distinct().select("*", payment_reference())
+    return (
+        collected.select(payment_reference(), "timestamp", "amount")
+        .unionByName(reported, allowMissingColumns=True)
+        .groupBy("reference")
+        .agg(
+            total().alias("ledger_amount"),
+            F.min("timestamp").alias("timestamp"),
+            total("gross_amount").alias("settled_amount"),
+            total("fee_amount").alias("fees"),
+            F.max("settled_on").alias("settled_on"),
+        )
+    )
+
+
+def reconcile_settlements(transactions: DataFrame, settlements: DataFrame) -> DataFrame:
+    """The payments on which completed revenue and the processor's report disagree."""
     booked, settled = F.col("ledger_amount"), F.col("settled_amount")
     problem = (
         F.when(settled.isNull(), "not_settled")
@@ -175,10 +222,7 @@ def reconcile_settlements(transactions: DataFrame, settlements: DataFrame) -> Da
         .otherwise("amount_mismatch")
     )
     return (
-        collected.select(payment_reference(), "amount")
-        .unionByName(reported.select(payment_reference(), "gross_amount"), allowMissingColumns=True)
-        .groupBy("reference")
-        .agg(total().alias("ledger_amount"), total("gross_amount").alias("settled_amount"))
+        _both_books(transactions, settlements)
         .where(~booked.eqNullSafe(settled))
         .select(
             "reference",
@@ -188,3 +232,23 @@ def reconcile_settlements(transactions: DataFrame, settlements: DataFrame) -> Da
             (or_zero(settled) - or_zero(booked)).alias("difference"),
         )
     )
+
+
+def settlement_costs(transactions: DataFrame, settlements: DataFrame) -> DataFrame:
+    """Per month of payment, what the processor kept and how long it took to pay out in full.
+
+    Only payments that both books know count.
+    """
+    return (
+        _both_books(transactions, settlements)
+        .dropna(subset=["ledger_amount", "settled_amount"])
+        .groupBy(event_month())
+        .agg(
+            F.count("*").alias("payments"),
+            total("settled_amount").alias("settled_amount"),
+            total_or_zero("fees").alias("fees"),
+            F.avg(F.datediff("settled_on", utc_date())).alias("avg_days_to_settle"),
+        )
+        .withColumn("fee_pct", percent("fees", "settled_amount"))
+        .orderBy("month")
+    )

@@ -3,9 +3,16 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledger_metrics.functions.money import percent, total
+from ledger_metrics.functions.money import percent, total, total_or_zero
 from ledger_metrics.functions.periods import event_month
-from ledger_metrics.functions.predicates import is_booked_subscription, is_subscription
+from ledger_metrics.functions.predicates import (
+    has_type,
+    is_booked_subscription,
+    is_completed,
+    is_revenue,
+    is_subscription,
+)
+from ledger_metrics.operators.customer_history import customer_months
 from ledger_metrics.operators.sequences import Sequences, count_before, following, previous
 from ledger_metrics.schema import PLANS
 
@@ -16,6 +23,11 @@ def plan_tier() -> Column:
     return F.coalesce(*(F.when(plan == name, tier) for tier, name in enumerate(PLANS)))
 
 
+def plan_name(tier: Column) -> Column:
+    """The plan of a given rank."""
+    return F.get(F.lit(list(PLANS)), tier)
+
+
 def tiered_subscriptions(transactions: DataFrame) -> DataFrame:
     """The subscription charges on a known plan, with its `tier`."""
     known = is_subscription() & F.col("subscription_plan").isin(*PLANS)
@@ -34,6 +46,30 @@ def plan_distribution(transactions: DataFrame) -> DataFrame:
     )
 
 
+def addon_adoption(transactions: DataFrame) -> DataFrame:
+    """Per month and plan, the share of booked subscribers who also paid for an add-on.
+
+    A subscriber counts under the highest plan that they were billed for in the month, whatever plan
+    the add-on's own row names.
+    """
+    is_addon = is_revenue() & is_completed() & has_type("Add-on")
+    return (
+        customer_months(
+            transactions.where(is_booked_subscription() | is_addon),
+            tier=F.max(F.when(is_subscription(), plan_tier())),
+            addons=total(where=is_addon),
+        )
+        .where(F.col("tier").isNotNull())
+        .groupBy("month", plan_name(F.col("tier")).alias("subscription_plan"))
+        .agg(
+            F.count("*").alias("subscribers"),
+            F.count("addons").alias("adopters"),
+            total_or_zero("addons").alias("addon_revenue"),
+        )
+        .withColumn("adoption_pct", percent("adopters", "subscribers"))
+    )
+
+
 def plan_transitions(transactions: DataFrame) -> DataFrame:
     """How often consecutive charges of a customer go from one plan to another.
 
@@ -45,12 +81,11 @@ def plan_transitions(transactions: DataFrame) -> DataFrame:
     changes = Sequences(charges, ["customer_id"], order).scan(
         charges, earlier_tier=previous(new), keep=old != new
     )
-    names = F.lit(list(PLANS))
     return (
         changes.groupBy(old, new)
         .agg(
-            F.get(names, old).alias("from_plan"),
-            F.get(names, new).alias("to_plan"),
+            plan_name(old).alias("from_plan"),
+            plan_name(new).alias("to_plan"),
             F.when(new > old, "upgrade").otherwise("downgrade").alias("direction"),
             F.count("*").alias("transitions"),
             F.count_distinct("customer_id").alias("customer_count"),

@@ -125,6 +125,10 @@ def row_rules(as_of: Instant, max_lag_hours: float = MAX_LAG_HOURS) -> list[Rule
     ]
 
 
+def _rule_columns(rule: str, column: str) -> tuple[Column, Column]:
+    return F.lit(rule).alias("rule"), F.lit(column).alias("column_name")
+
+
 def quality_report(
     transactions: DataFrame,
     as_of: Instant,
@@ -134,12 +138,8 @@ def quality_report(
     """Rows checked and violations for every rule. All but uniqueness share a single pass."""
 
     def line(rule: str, column: str, checked: Column, violations: Column) -> list[Column]:
-        return [
-            F.lit(rule).alias("rule"),
-            F.lit(column).alias("column_name"),
-            checked.alias("checked_rows"),
-            violations.alias("violations"),
-        ]
+        counts = checked.alias("checked_rows"), violations.alias("violations")
+        return [*_rule_columns(rule, column), *counts]
 
     lines = [
         F.struct(*line(rule.name, rule.column, F.count_if(rule.applies), F.count_if(rule.broken)))
@@ -154,6 +154,22 @@ def quality_report(
     )
 
 
+def rule_violations(
+    transactions: DataFrame,
+    as_of: Instant,
+    domains: Domains = DOMAINS,
+    max_lag_hours: float = MAX_LAG_HOURS,
+) -> DataFrame:
+    """The rows behind `quality_report`: one per transaction and row rule that it breaks."""
+    rules = row_rules(as_of, max_lag_hours)
+    broken = [F.when(r.broken, F.struct(*_rule_columns(r.name, r.column))) for r in rules]
+    return (
+        mark_unlisted(transactions, domains)
+        .where(reduce(or_, (rule.broken for rule in rules)))
+        .select(*CRITICAL_COLUMNS, F.inline(F.array_compact(F.array(*broken))))
+    )
+
+
 def daily_quality(
     transactions: DataFrame, domains: Domains = DOMAINS, max_lag_hours: float = MAX_LAG_HOURS
 ) -> DataFrame:

@@ -9,8 +9,21 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledger_metrics.functions.money import percent, total, total_or_zero
-from ledger_metrics.functions.periods import months_apart, utc_date, utc_month
-from ledger_metrics.functions.predicates import is_booked_subscription, is_subscription
+from ledger_metrics.functions.periods import (
+    Instant,
+    as_month,
+    before,
+    months_apart,
+    utc_date,
+    utc_month,
+)
+from ledger_metrics.functions.predicates import (
+    holds,
+    is_booked_subscription,
+    is_failed,
+    is_refund,
+    is_subscription,
+)
 from ledger_metrics.operators.customer_history import active_months, customer_months, months_away
 from ledger_metrics.operators.timeline import last_month, with_previous_period
 
@@ -107,6 +120,58 @@ def churn_rate(transactions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     )
 
 
+def refund_adjusted_churn(transactions: DataFrame) -> DataFrame:
+    """Monthly churn of paying customers, in which getting the month's money back counts as leaving.
+
+    A customer pays in a month if their booked charges that did not fail exceed their refunds. Of
+    last month's payers, those not charged now have lapsed, and those refunded in full are refunded.
+    """
+    charged = total_or_zero(where=is_booked_subscription() & ~holds(is_failed()))
+    pays = charged > total_or_zero(F.abs("amount"), is_refund())
+    charged_next, pays_next = F.col("charged_next"), F.col("pays_next")
+    billing = transactions.where(is_booked_subscription() | is_refund())
+    return (
+        customer_months(billing, charged=charged > 0, pays=pays)
+        .withColumns({f"{name}_next": holds(months_away(name, 1)) for name in ("charged", "pays")})
+        .where(F.col("pays") & (F.col("month") < last_month(transactions)))
+        .groupBy(F.add_months("month", 1).alias("month"))
+        .agg(
+            F.count("*").alias("previous_customers"),
+            F.count_if(~charged_next).alias("lapsed_customers"),
+            F.count_if(charged_next & ~pays_next).alias("refunded_customers"),
+            percent(F.count_if(~pays_next), F.count("*")).alias("churn_rate_pct"),
+        )
+        .orderBy("month")
+    )
+
+
+def survival_curves(transactions: DataFrame, month: Instant) -> DataFrame:
+    """Per joining year, the Kaplan-Meier chance of outlasting each lifetime, as known in `month`.
+
+    A lifetime runs from the first month billed through the last. Average lifetimes treat current
+    customers as if they had just left; here they only count for as long as they have been seen.
+    """
+    first, last = utc_month(F.min("timestamp")), utc_month(F.max("timestamp"))
+    up_to_here = Window.partitionBy("cohort_year").orderBy("lifetime_months")
+    from_here_on = Window.partitionBy("cohort_year").orderBy(F.desc("lifetime_months"))
+    stays = 1 - F.col("left_customers") / F.col("customers_at_risk")
+    return (
+        transactions.where(is_subscription() & before(as_month(month, 1)))
+        .groupBy("customer_id")
+        .agg(
+            F.year(first).alias("cohort_year"),
+            (months_apart(last, first) + 1).alias("lifetime_months"),
+            (last < as_month(month)).alias("has_left"),
+        )
+        .groupBy("cohort_year", "lifetime_months")
+        .agg(F.count("*").alias("seen"), F.count_if("has_left").alias("left_customers"))
+        .withColumn("customers_at_risk", F.sum("seen").over(from_here_on))
+        .withColumn("survival", F.product(stays).over(up_to_here))
+        .drop("seen")
+        .orderBy("cohort_year", "lifetime_months")
+    )
+
+
 def net_revenue_retention(
     transactions: DataFrame,
     horizon: int = 12,

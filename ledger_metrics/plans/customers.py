@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from ledger_metrics.operators import plan_changes, retention, segments, unit_economics
+from ledger_metrics.plans.defaults import LAST_FULL_MONTH
 from ledger_metrics.sources.inputs import read_input, read_ledger
 
 
@@ -23,6 +24,18 @@ def churn_rate(spark: SparkSession, data_dir: str, *, by: tuple[str, ...] = ())
     return retention.churn_rate(read_ledger(spark, data_dir), by)
 
 
+def refund_adjusted_churn(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly churn of paying customers, counting a full refund as leaving."""
+    return retention.refund_adjusted_churn(read_ledger(spark, data_dir))
+
+
+def customer_survival(
+    spark: SparkSession, data_dir: str, *, month: str = LAST_FULL_MONTH
+) -> DataFrame:
+    """The chance that a subscriber outlasts each number of months, by the year they joined."""
+    return retention.survival_curves(read_ledger(spark, data_dir), month)
+
+
 def net_revenue_retention(
     spark: SparkSession, data_dir: str, *, horizon: int = 12, by: tuple[str, ...] = ()
 ) -> DataFrame:
@@ -43,6 +56,11 @@ def plan_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan_changes.plan_transitions(read_ledger(spark, data_dir))
 
 
+def addon_adoption(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each plan's subscribers who buy add-ons, by month."""
+    return plan_changes.addon_adoption(read_ledger(spark, data_dir))
+
+
 def customer_segments_by_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers and gross sales by customer type and region."""
     return segments.customer_segments(read_ledger(spark, data_dir))

@@ -6,7 +6,7 @@ from ledger_metrics.models import amount_clusters
 from ledger_metrics.operators import anomalies, payments
 from ledger_metrics.operators.anomalies import ANOMALOUS_CLUSTER
 from ledger_metrics.operators.payments import MAX_RETRY_DAYS
-from ledger_metrics.plans.defaults import ANOMALY_CENTERS
+from ledger_metrics.plans.defaults import ANOMALY_CENTERS, BOOKS_AS_OF
 from ledger_metrics.schema import LEDGER_COLUMNS
 from ledger_metrics.sources.inputs import read_input, read_ledger
 from ledger_metrics.sources.warehouse import Warehouse
@@ -44,6 +44,19 @@ def reconcile_settlements(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.reconcile_settlements(read_ledger(spark, data_dir), settlements)
 
 
+def settlement_costs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The processor's fees and the days that it takes to pay out, by month."""
+    settlements = read_input(spark, data_dir, "processor_settlements")
+    return payments.settlement_costs(read_ledger(spark, data_dir), settlements)
+
+
+def open_payment_aging(
+    spark: SparkSession, data_dir: str, *, as_of: str = BOOKS_AS_OF
+) -> DataFrame:
+    """Money that is still pending or disputed, by region and age."""
+    return payments.open_payment_aging(read_ledger(spark, data_dir), as_of)
+
+
 def payment_anomalies(
     spark: SparkSession,
     data_dir: str,

@@ -22,6 +22,18 @@ def data_quality_report(
     return quality.quality_report(read_ledger(spark, data_dir), as_of, domains, max_lag_hours)
 
 
+def list_rule_violations(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: str = BOOKS_AS_OF,
+    max_lag_hours: float = MAX_LAG_HOURS,
+) -> DataFrame:
+    """The transactions behind the quality report, one row for each rule that they break."""
+    domains = read_input(spark, data_dir, "field_domains")
+    return quality.rule_violations(read_ledger(spark, data_dir), as_of, domains, max_lag_hours)
+
+
 def critical_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, and warn of, the staged rows that lack a field which the load requires."""
     staging = read_input(spark, data_dir, "ledger_staging")

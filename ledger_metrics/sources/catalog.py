@@ -53,6 +53,4 @@ def replace_view(
     described = ", ".join(
         f"{_name(c.name)} COMMENT {_text(c.metadata.get('comment', ''))}" for c in schema
     )
-    namespace, name = view
-    ensure_namespace(spark, namespace)
-    spark.sql(f"CREATE OR REPLACE VIEW {_name(namespace)}.{_name(name)} ({described}) AS {body}")
+    spark.sql(f"CREATE OR REPLACE VIEW {'.'.join(map(_name, view))} ({described}) AS {body}")

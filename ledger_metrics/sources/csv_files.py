@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledger_metrics.functions.parsing import split_csv_line
+from ledger_metrics.operators.sequences import Sequences, count_before, following
 from ledger_metrics.operators.skew import look_up
 from ledger_metrics.schema import LEDGER_COLUMNS
 from ledger_metrics.sources.filesystem import Location
@@ -35,6 +36,9 @@ _DIALECT = {
 _READ_BACK = {**_DIALECT, "multiLine": "true", "nullValue": "\0null\0", "mode": "FAILFAST"}
 CSV_EXPORT = Layout(file_format="csv", write_options=_DIALECT, read_options=_READ_BACK)
 
+# A quote that stays open for longer is a stray one. Its lines stay apart and are judged one by one.
+MAX_LINES_PER_RECORD = 10_000
+
 
 @dataclass(frozen=True)
 class Exports:
@@ -121,17 +125,13 @@ def join_continued_lines(lines: DataFrame) -> DataFrame:
     """
     text = F.col("line_text")
     quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
-    in_file = Window.partitionBy("file_name").orderBy("line_no")
+    odd_lines = lines.where(quotes % 2 == 1).select("file_name", F.col("line_no").alias("first"))
+    first, last = F.col("first"), F.col("last")
     spans = materialize(
-        lines.where(quotes % 2 == 1)
-        .select(
-            "file_name",
-            F.col("line_no").alias("first"),
-            F.lead("line_no").over(in_file).alias("last"),
-            (F.row_number().over(in_file) % 2 == 1).alias("opens"),
-        )
-        .where("opens")
-        .select("file_name", "first", F.explode(F.sequence("first", "last")).alias("line_no"))
+        Sequences(odd_lines, ["file_name"], ["first"])
+        .scan(odd_lines, last=following(first), earlier=count_before(F.lit(True)))
+        .where((F.col("earlier") % 2 == 0) & (last - first < MAX_LINES_PER_RECORD))
+        .select("file_name", first, F.explode(F.sequence(first, last)).alias("line_no"))
     )
     pieces = F.sort_array(F.collect_list(F.struct("line_no", text)))["line_text"]
     merged = (

@@ -60,13 +60,11 @@ class Location:
         if filesystem.exists(path) or not filesystem.rename(pending, path):
             raise FileExistsError(self.path)
 
-    def new_subfolder(self, label: str, *, temporary: bool = False) -> "Location":
-        """Make an empty folder with a unique name. A temporary one goes when the process ends."""
+    def new_subfolder(self, label: str) -> "Location":
+        """Make an empty folder with a unique name."""
         folder = self / f"{label}-{uuid.uuid4().hex}"
         filesystem, path = folder._resolve()
         filesystem.mkdirs(path)
-        if temporary:
-            filesystem.deleteOnExit(path)
         return folder
 
     def _matches(self, pattern: str):
@@ -76,3 +74,17 @@ class Location:
     def _resolve(self):
         path = getattr(self.spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(self.spark._jsc.hadoopConfiguration()), path
+
+
+class TemporaryFolder(Location):
+    """A new, uniquely named folder that goes when it is removed or when the process ends."""
+
+    def __init__(self, parent: Location, label: str):
+        super().__init__(parent.spark, parent.new_subfolder(label).path)
+        filesystem, path = self._resolve()
+        filesystem.deleteOnExit(path)
+
+    def remove(self) -> None:
+        filesystem, path = self._resolve()
+        filesystem.delete(path, True)
+        filesystem.cancelDeleteOnExit(path)

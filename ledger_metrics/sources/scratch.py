@@ -1,7 +1,9 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +11,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledger_metrics.session import is_local
-from ledger_metrics.sources.filesystem import Location
+from ledger_metrics.sources.filesystem import Location, TemporaryFolder
+
+_scoped_folders: ContextVar[list[TemporaryFolder]] = ContextVar("scoped_folders")
 
 
 def shared_folder(spark: SparkSession) -> Location:
@@ -31,11 +35,25 @@ def materialize(rows: DataFrame) -> DataFrame:
     size, so it broadcasts the rows only if they are small.
     """
     spark = rows.sparkSession
-    folder = shared_folder(spark).new_subfolder("scratch", temporary=True)
+    folder = TemporaryFolder(shared_folder(spark), "scratch")
+    _scoped_folders.get([]).append(folder)
     rows.write.mode("append").parquet(folder.path)
     return spark.read.schema(rows.schema).parquet(folder.path)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free what `materialize` stores within a block, for work that returns no DataFrame."""
+    folders = []
+    token = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in folders:
+            folder.remove()
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A handful of rows, such as a model's parameters, as a table that needs no Python worker."""
     schema = StructType.fromDDL(ddl)

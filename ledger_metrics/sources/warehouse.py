@@ -15,7 +15,7 @@ import json
 import logging
 import re
 import uuid
-from collections.abc import Iterable, Mapping
+from collections.abc import Callable, Iterable, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from typing import NamedTuple
@@ -103,10 +103,10 @@ class Version:
         }
         (self.location / f"versions/{self.number:010d}.json").create_text(json.dumps(record))
         if self.view:
+            spark, warehouse_folder = self.location.spark, self.location.path.rpartition("/")[0]
             parts = [(f"{self.location}/data/{w.folder}", w.columns, w.months) for w in self.writes]
-            catalog.replace_view(
-                self.location.spark, self.view, self.schema, self.layout.month_column, parts
-            )
+            catalog.ensure_namespace(spark, self.view[0], warehouse_folder)
+            catalog.replace_view(spark, self.view, self.schema, self.layout.month_column, parts)
         log.info("published version %d of %s", self.number, self.location)
 
 
@@ -171,6 +171,11 @@ class Table:
         kept = [replace(w, months=sorted(set(w.months) - dropped)) for w in base.writes]
         self._stage(rows, replace(base, writes=kept)).publish()
 
+    def compact(self, arrange: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite many appends as one, laid out by `arrange`. Their deliveries stay on record."""
+        base = self.current()
+        self._stage(arrange(base.read()), replace(base, writes=[])).publish()
+
     def unused_folders(self) -> list[str]:
         """Writes that the current version no longer reads, for a retention policy to expire."""
         used, data = {write.folder for write in self.current().writes}, self.location / "data"

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_metrics.session import is_local, session_options, shuffle_partitions
+from ledger_metrics.sources.scratch import scratch_scope
 from ledger_metrics.sources.warehouse import Delivery, Table
 
 BatchHandler = Callable[[DataFrame, Delivery], object]
@@ -39,6 +40,11 @@ def run_stream(
     such as "5 minutes" it runs until it is stopped. After a stop the last batch may be handed over
     again, as the same delivery.
     """
+
+    def process(batch: DataFrame, number: int) -> None:
+        with scratch_scope():
+            handle(batch, Delivery("stream", number))
+
     spark = stream.sparkSession
     options = dict(LARGE_STATE) if large_state else {}
     if is_local(spark):
@@ -50,7 +56,7 @@ def run_stream(
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", (table.location / "checkpoint").path)
         .trigger(**trigger)
-        .foreachBatch(lambda batch, number: handle(batch, Delivery("stream", number)))
+        .foreachBatch(process)
     )
     with session_options(spark, options):
         query = writer.start()

@@ -58,8 +58,8 @@ def load_csv(
 ) -> LoadReport:
     """Replace the fact table with the CSV files at `source` that have no bad record.
 
-    A file loads whole or not at all; with `by_folder`, so do all the part files in one folder. The
-    table is left as it was if no file is loadable or, with `strict`, if any file is not.
+    A file loads whole or not at all; with `by_folder`, so does each folder of part files in the
+    source. The table is left as it was if no file is loadable or, with `strict`, if any is not.
     """
     started = time.monotonic()
     exports = read_exports(spark, source, multiline, profile.columns)
@@ -100,7 +100,7 @@ def load_csv(
 
 
 def _as_folders(exports: Exports) -> Exports:
-    folder = F.regexp_replace("file_name", r"/?[^/]*\z", "")
+    folder = F.substring_index("file_name", "/", 1)
     return Exports(
         exports.files.withColumn("file_name", folder),
         exports.records.withColumn("file_name", folder),

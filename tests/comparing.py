@@ -1,6 +1,7 @@
 """Comparing a Spark result with the result of a SQL statement."""
 
 import math
+import re
 from pathlib import Path
 
 import duckdb
@@ -38,11 +39,16 @@ def _same(actual, expected) -> bool:
 
 
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
-    """Fail unless both have the same columns and the same rows, in any order."""
+    """Fail unless both have the same columns and rows, in the same order if the SQL sets one."""
     with connect(data_dir) as connection:
         expected = connection.sql(statement).to_arrow_table()
     assert result.columns == expected.column_names
-    actual_rows, expected_rows = _sorted_rows(result.toArrow()), _sorted_rows(expected)
+    table = result.toArrow()
+    actual_rows, expected_rows = _sorted_rows(table), _sorted_rows(expected)
     assert len(actual_rows) == len(expected_rows), (len(actual_rows), len(expected_rows))
     for actual, wanted in zip(actual_rows, expected_rows):
         assert all(map(_same, actual, wanted)), f"got {actual}, expected {wanted}"
+    if ordering := re.search(r"^ORDER BY (.+)\n\Z", statement, re.MULTILINE):
+        for name in (term.split()[0] for term in ordering[1].split(",")):
+            in_order = map(_same, table[name].to_pylist(), expected[name].to_pylist())
+            assert all(in_order), f"rows are not ordered by {name}"

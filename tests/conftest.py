@@ -8,6 +8,9 @@ from ledger_metrics.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.building import write_tables
 
+# The queries are tiny, so fully optimizing their generated code would only cost time.
+QUICK_JIT = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,6 +20,9 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.driver.memory": "4g",
+            "spark.driver.extraJavaOptions": QUICK_JIT,
+            "spark.buffer.pageSize": "1m",
+            "spark.default.parallelism": "8",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.warehouse.dir": str(scratch / "catalog"),

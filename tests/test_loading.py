@@ -92,7 +92,7 @@ def test_files_load_whole_or_not_at_all(spark, tmp_path, warehouse, caplog):
     [
         ({"bad.csv": BAD}, {}),
         ({"good.csv": GOOD.replace("10", "99"), "bad.csv": BAD}, {"strict": True}),
-        ({"x/1.csv": GOOD.replace("10", "99"), "x/2.csv": BAD}, {"by_folder": True}),
+        ({"x/1.csv": GOOD.replace("10", "99"), "x/y/2.csv": BAD}, {"by_folder": True}),
     ],
 )
 def test_a_failed_load_leaves_the_earlier_table(spark, tmp_path, warehouse, files, options):

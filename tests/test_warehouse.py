@@ -82,6 +82,15 @@ def test_a_delivery_is_appended_once_and_may_add_columns(spark, table):
     assert old_files < set(table.read().inputFiles())
 
 
+def test_compaction_keeps_the_rows_and_the_record_of_deliveries(spark, table):
+    rows = clustered(frame(spark, [txn("2024-03-20", 9)]))
+    table.append(rows, Delivery("feed"))
+    table.compact(clustered)
+    assert not table.append(rows, Delivery("feed"))
+    assert amounts(table.read()) == [1, 2, 3, 9]
+    assert len(table.read().inputFiles()) == 3
+
+
 def test_a_stored_column_cannot_change_its_type(spark, table):
     rows = frame(spark, [txn("2024-03-20")]).withColumn("amount", F.lit("ten"))
     with pytest.raises(TypeError, match="amount"):
@@ -154,6 +163,14 @@ def test_scratch_goes_to_the_folder_that_the_cluster_names(spark, tmp_path):
     assert all(tmp_path in Path(urlparse(url).path).parents for url in files)
 
 
+def test_a_scope_frees_only_its_own_scratch(spark):
+    outside = scratch.materialize(spark.range(3))
+    with scratch.scratch_scope():
+        files = scratch.materialize(outside).inputFiles()
+    assert not any(Path(urlparse(url).path).exists() for url in files)
+    assert outside.count() == 3
+
+
 def test_jobs_leave_the_session_settings_alone(spark, table):
     before = spark.conf.getAll
     write_transactions(frame(spark, [txn("2024-02-20")]), table)
