@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ledger_metrics.functions.predicates import is_failed
 from ledger_metrics.operators.anomalies import Centers, nearest_center, numbered
-from ledger_metrics.sources.scratch import materialize, small_table
+from ledger_metrics.scaling.scratch import materialize, small_table
 from ledger_metrics.sources.warehouse import Warehouse
 
 ANOMALY_MODEL = "anomaly_model"

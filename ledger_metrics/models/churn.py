@@ -17,8 +17,8 @@ from ledger_metrics.functions.predicates import (
 )
 from ledger_metrics.models.linear import LinearModel
 from ledger_metrics.operators.customer_history import customer_months, month_by_month, months_away
+from ledger_metrics.scaling.scratch import materialize, small_table
 from ledger_metrics.schema import FREE_PLAN, LARGE_CHARGE, RECOGNITION_TERMS
-from ledger_metrics.sources.scratch import materialize, small_table
 
 CHURN_MODEL = "churn_model"
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledger_metrics.functions.money import total
 from ledger_metrics.functions.periods import Instant, as_utc, utc_date, utc_month
 from ledger_metrics.functions.predicates import is_sale
-from ledger_metrics.sources.scratch import materialize, small_table
+from ledger_metrics.scaling.scratch import materialize, small_table
 from ledger_metrics.sources.warehouse import Table
 
 SEGMENT_MODEL = "customer_segment_model"

@@ -13,8 +13,8 @@ from ledger_metrics.functions.money import or_zero, total, total_or_zero
 from ledger_metrics.functions.periods import Instant, as_month, before, in_months
 from ledger_metrics.functions.predicates import holds, is_retry, is_revenue, is_subscription
 from ledger_metrics.models.linear import LinearModel
+from ledger_metrics.scaling.scratch import small_table
 from ledger_metrics.schema import LARGE_CHARGE
-from ledger_metrics.sources.scratch import small_table
 
 VALUE_MODEL = "customer_value_model"
 

@@ -8,7 +8,7 @@ from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledger_metrics.sources.scratch import small_table
+from ledger_metrics.scaling.scratch import small_table
 from ledger_metrics.sources.warehouse import Table
 
 _INTERCEPT = "(intercept)"

@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from ledger_metrics.functions.periods import Instant, as_month, before, month_number
 from ledger_metrics.operators.customer_history import customer_months, month_by_month
 from ledger_metrics.operators.plan_changes import tiered_subscriptions
+from ledger_metrics.scaling.scratch import small_table
 from ledger_metrics.schema import PLANS
-from ledger_metrics.sources.scratch import small_table
 
 STATES = (*PLANS, "Inactive")
 _INACTIVE = STATES.index("Inactive")

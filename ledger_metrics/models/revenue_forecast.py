@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from ledger_metrics.functions.money import total_or_zero
 from ledger_metrics.functions.periods import Instant, as_month, event_month, in_months, months_apart
 from ledger_metrics.functions.predicates import is_revenue
+from ledger_metrics.scaling.scratch import small_table
 from ledger_metrics.schema import REGIONS
-from ledger_metrics.sources.scratch import small_table
 
 
 def forecast_revenue(

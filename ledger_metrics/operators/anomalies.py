@@ -13,9 +13,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledger_metrics.functions.predicates import is_failed
-from ledger_metrics.operators.skew import look_up, repeat_rows
+from ledger_metrics.scaling.scratch import materialize
+from ledger_metrics.scaling.skew import look_up, repeat_rows
 from ledger_metrics.schema import MONEY_TOTAL
-from ledger_metrics.sources.scratch import materialize
 
 Centers = Mapping[int, float | Fraction]
 

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledger_metrics.operators.plan_changes import plan_tier
-from ledger_metrics.operators.skew import look_up
+from ledger_metrics.scaling.scratch import materialize
+from ledger_metrics.scaling.skew import look_up
 from ledger_metrics.schema import REGIONS
-from ledger_metrics.sources.scratch import materialize
 
 RANK_BITS = 8
 

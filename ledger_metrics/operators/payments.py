@@ -33,11 +33,11 @@ from ledger_metrics.functions.predicates import (
     is_revenue,
     is_subscription,
 )
-from ledger_metrics.operators.sequences import Sequences, following, previous
-from ledger_metrics.operators.skew import look_up
 from ledger_metrics.operators.versions import latest_versions
+from ledger_metrics.scaling.scratch import materialize
+from ledger_metrics.scaling.sequences import Sequences, following, previous
+from ledger_metrics.scaling.skew import look_up
 from ledger_metrics.schema import RETRY_PREFIX
-from ledger_metrics.sources.scratch import materialize
 
 # A retry counts if it comes this many days after the failure, both ends included.
 MIN_RETRY_DAYS = 1

@@ -13,7 +13,7 @@ from ledger_metrics.functions.predicates import (
     is_subscription,
 )
 from ledger_metrics.operators.customer_history import customer_months
-from ledger_metrics.operators.sequences import Sequences, count_before, following, previous
+from ledger_metrics.scaling.sequences import Sequences, count_before, following, previous
 from ledger_metrics.schema import PLANS
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from ledger_metrics.functions.money import percent, ratio, total, total_or_zero
 from ledger_metrics.functions.periods import event_month
 from ledger_metrics.functions.predicates import is_collected_subscription, is_completed
-from ledger_metrics.operators.skew import look_up
+from ledger_metrics.scaling.skew import look_up
 
 # Scenario names are parameters that become part of the query, so their number is checked.
 MAX_SCENARIOS = 10_000

@@ -25,9 +25,8 @@ from ledger_metrics.operators.customer_history import (
     months_away,
     per_customer,
 )
-from ledger_metrics.operators.timeline import fill_months, last_month, with_previous_period
+from ledger_metrics.operators.timeline import during, fill_months, last_month, with_previous_period
 from ledger_metrics.schema import FREE_PLAN, SEGMENT_COLUMNS
-from ledger_metrics.sources.fact_table import during
 
 # The three definitions of MRR in use, from the widest to the narrowest.
 MRR_BASES = {

@@ -5,14 +5,14 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledger_metrics.operators.skew import (
+from ledger_metrics.scaling.scratch import materialize
+from ledger_metrics.scaling.skew import (
     fingerprint,
     in_time_order,
     look_up,
     number_copies,
     repeat_rows,
 )
-from ledger_metrics.sources.scratch import materialize
 
 
 def sample_exact(transactions: DataFrame, n: int, seed: int = 42) -> DataFrame:

@@ -1,11 +1,28 @@
-"""Helpers for tables with a row per calendar period, whose size the calendar bounds."""
+"""Time ranges of the ledger, and tables with a row per period, whose size the calendar bounds."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledger_metrics.functions.periods import month_number, utc_month
+from ledger_metrics.functions.periods import Instant, as_month, in_range, month_number, utc_month
+from ledger_metrics.schema import MONTH_COLUMN
+
+
+def during(
+    transactions: DataFrame, start: Instant | None = None, end: Instant | None = None
+) -> DataFrame:
+    """Transactions from `start` to `end`, both instants included; either may be left open.
+
+    Spark cannot prune partitions from a filter on the timestamp, so rows of a stored fact table
+    are filtered on their month as well.
+    """
+    if MONTH_COLUMN in transactions.columns:
+        if start is not None:
+            transactions = transactions.where(F.col(MONTH_COLUMN) >= as_month(start))
+        if end is not None:
+            transactions = transactions.where(F.col(MONTH_COLUMN) <= as_month(end))
+    return transactions.where(in_range(start, end))
 
 
 def last_month(transactions: DataFrame) -> Column:

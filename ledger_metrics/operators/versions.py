@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from ledger_metrics.functions.periods import event_month
 from ledger_metrics.functions.predicates import holds
-from ledger_metrics.operators.skew import count_copies, look_up, repeat_rows
-from ledger_metrics.sources.scratch import materialize
+from ledger_metrics.scaling.scratch import materialize
+from ledger_metrics.scaling.skew import count_copies, look_up, repeat_rows
 
 LEDGER_ORDER = ("updated_at",)
 FEED_ORDER = ("updated_at", "update_id")

@@ -8,8 +8,8 @@ from ledger_metrics.models import churn, customer_value, plan_mix, revenue_forec
 from ledger_metrics.models.customer_clusters import SEGMENT_MODEL, SegmentModel, buying_behaviour
 from ledger_metrics.models.linear import LinearModel
 from ledger_metrics.plans.defaults import BOOKS_AS_OF, LAST_FULL_MONTH
+from ledger_metrics.scaling.scratch import materialize
 from ledger_metrics.sources.inputs import read_ledger
-from ledger_metrics.sources.scratch import materialize
 from ledger_metrics.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)

@@ -1,5 +1,6 @@
 """Jobs that bring transactions into the warehouse or take them out."""
 
+import logging
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -9,14 +10,13 @@ from ledger_metrics.functions.money import total
 from ledger_metrics.operators import sampling
 from ledger_metrics.operators.conform import with_reporting_columns
 from ledger_metrics.operators.profiling import profile
-from ledger_metrics.operators.skew import in_time_order
 from ledger_metrics.plans.defaults import BOOKS_AS_OF
-from ledger_metrics.schema import CORE_COLUMNS, MONEY_TOTAL
+from ledger_metrics.scaling.skew import in_time_order
+from ledger_metrics.schema import CORE_COLUMNS, MONEY_TOTAL, MONTH_COLUMN
 from ledger_metrics.sources.csv_files import CSV_EXPORT, read_exports
 from ledger_metrics.sources.fact_table import (
     CLUSTER_COLUMNS,
     FACT_TABLE,
-    MONTH_COLUMN,
     fact_table,
     scan_transactions,
     write_transactions,
@@ -26,6 +26,8 @@ from ledger_metrics.sources.warehouse import Warehouse
 from ledger_metrics.warehousing import marts
 from ledger_metrics.warehousing.loading import load_csv, stage_load
 
+log = logging.getLogger(__name__)
+
 LEDGER_EXPORT = "ledger_export"
 
 
@@ -121,9 +123,14 @@ def scan_ledger_range(
     end: str | None = "2024-05-15",
     target: str | None = None,
 ) -> DataFrame:
-    """Store the ledger by month and extract a time range from it; either end may be open."""
-    table = fact_table(Warehouse(spark, target))
-    write_transactions(read_ledger(spark, data_dir), table)
+    """Extract a time range from the fact table without reading other months; an end may be open.
+
+    A ledger that is not a stored fact table yet is stored first.
+    """
+    table = fact_table(Warehouse(spark, data_dir))
+    if not table.exists():
+        table = fact_table(Warehouse(spark, target))
+        write_transactions(read_ledger(spark, data_dir), table)
     return scan_transactions(table, start, end).select(*CORE_COLUMNS)
 
 
@@ -132,7 +139,10 @@ def export_and_profile_ledger(
 ) -> DataFrame:
     """Export the ledger as CSV in time order, and summarise the files as read back."""
     records = in_time_order(read_ledger(spark, data_dir).select(*CORE_COLUMNS))
-    return profile(Warehouse(spark, target).table(LEDGER_EXPORT, CSV_EXPORT).replace(records))
+    export = Warehouse(spark, target).table(LEDGER_EXPORT, CSV_EXPORT).stage(records)
+    export.publish()
+    log.info("the current export is in %s", *export.folders())
+    return profile(export.read())
 
 
 def sample_exact(

@@ -6,14 +6,9 @@ from pyspark.sql import functions as F
 from ledger_metrics.functions.money import or_zero, total
 from ledger_metrics.functions.periods import Instant, as_utc
 from ledger_metrics.operators.conform import with_reporting_columns
-from ledger_metrics.operators.skew import look_up
-from ledger_metrics.schema import CORE_COLUMNS, LEDGER_COLUMNS
-from ledger_metrics.sources.fact_table import (
-    MONTH_COLUMN,
-    clustered,
-    fact_table,
-    write_transactions,
-)
+from ledger_metrics.scaling.skew import look_up
+from ledger_metrics.schema import CORE_COLUMNS, LEDGER_COLUMNS, MONTH_COLUMN
+from ledger_metrics.sources.fact_table import clustered, fact_table, write_transactions
 from ledger_metrics.sources.inputs import read_input, read_ledger
 from ledger_metrics.sources.warehouse import Delivery, Warehouse
 from ledger_metrics.warehousing import changes, marts, star

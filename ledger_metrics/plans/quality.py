@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from ledger_metrics.operators import profiling, quality, sketches
 from ledger_metrics.operators.quality import MAX_LAG_HOURS
 from ledger_metrics.plans.defaults import BOOKS_AS_OF
+from ledger_metrics.scaling.scratch import materialize
 from ledger_metrics.sources.inputs import read_input, read_ledger
-from ledger_metrics.sources.scratch import materialize
 from ledger_metrics.warehousing.loading import warn_of_nulls
 
 

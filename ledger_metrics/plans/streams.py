@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from ledger_metrics.functions.money import total
 from ledger_metrics.operators.anomalies import numbered
 from ledger_metrics.plans.defaults import ANOMALY_CENTERS
-from ledger_metrics.schema import LEDGER_COLUMNS
-from ledger_metrics.sources.fact_table import MONTH_COLUMN
+from ledger_metrics.schema import LEDGER_COLUMNS, MONTH_COLUMN
 from ledger_metrics.sources.inputs import read_input, stream_input
 from ledger_metrics.sources.warehouse import Warehouse
 from ledger_metrics.streaming import ingest, monitors

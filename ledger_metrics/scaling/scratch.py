@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from ledger_metrics.filesystem import Location, TemporaryFolder
 from ledger_metrics.session import is_local
-from ledger_metrics.sources.filesystem import Location, TemporaryFolder
 
 _scoped_folders: ContextVar[list[TemporaryFolder]] = ContextVar("scoped_folders")
 

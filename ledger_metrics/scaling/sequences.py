@@ -18,8 +18,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from ledger_metrics.operators.skew import SAMPLES_PER_SLICE, skew_sample
-from ledger_metrics.sources.scratch import materialize
+from ledger_metrics.scaling.scratch import materialize
+from ledger_metrics.scaling.skew import SAMPLES_PER_SLICE, skew_sample
 
 
 @dataclass(frozen=True)

@@ -48,6 +48,9 @@ CORE_COLUMNS = (*CRITICAL_COLUMNS, *LABEL_COLUMNS)
 LEDGER_COLUMNS = (*CORE_COLUMNS, *AUDIT_COLUMNS)
 EXTENDED_COLUMNS = (*CORE_COLUMNS, "is_recurring", "fiscal_period", *AUDIT_COLUMNS)
 
+# Present only in a stored fact table, which it partitions.
+MONTH_COLUMN = "txn_month"
+
 
 def typed_schema(columns: Iterable[str]) -> StructType:
     """The named ledger columns with their types, and their descriptions as comments."""

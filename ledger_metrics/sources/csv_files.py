@@ -11,13 +11,13 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ledger_metrics.filesystem import Location
 from ledger_metrics.functions.parsing import split_csv_line
-from ledger_metrics.operators.sequences import Sequences, count_before, following
-from ledger_metrics.operators.skew import look_up
+from ledger_metrics.scaling.scratch import materialize
+from ledger_metrics.scaling.sequences import Sequences, count_before, following
+from ledger_metrics.scaling.skew import look_up
 from ledger_metrics.schema import LEDGER_COLUMNS
-from ledger_metrics.sources.filesystem import Location
 from ledger_metrics.sources.inputs import read_input
-from ledger_metrics.sources.scratch import materialize
 from ledger_metrics.sources.warehouse import Layout
 
 # RFC 4180 quoting, with nothing trimmed and times in UTC to the microsecond.

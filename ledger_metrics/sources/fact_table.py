@@ -5,11 +5,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledger_metrics.functions.periods import Instant, as_month, in_range, utc_month
+from ledger_metrics.functions.periods import Instant, utc_month
+from ledger_metrics.operators.timeline import during
+from ledger_metrics.schema import AUDIT_COLUMNS, MONTH_COLUMN, typed_schema
 from ledger_metrics.sources.warehouse import Layout, Table, Warehouse
 
 FACT_TABLE = "fact_transactions"
-MONTH_COLUMN = "txn_month"
 CLUSTER_COLUMNS = ("region", "customer_type", "transaction_type")
 MONTHLY = Layout(month_column=MONTH_COLUMN)
 
@@ -38,20 +39,12 @@ def write_transactions(transactions: DataFrame, table: Table) -> DataFrame:
     return table.replace(clustered(transactions))
 
 
-def during(
-    transactions: DataFrame, start: Instant | None = None, end: Instant | None = None
-) -> DataFrame:
-    """Transactions from `start` to `end`, both instants included; either may be left open.
-
-    Spark cannot prune partitions from a filter on the timestamp, so rows of a stored fact table
-    are filtered on their month as well.
-    """
-    if MONTH_COLUMN in transactions.columns:
-        if start is not None:
-            transactions = transactions.where(F.col(MONTH_COLUMN) >= as_month(start))
-        if end is not None:
-            transactions = transactions.where(F.col(MONTH_COLUMN) <= as_month(end))
-    return transactions.where(in_range(start, end))
+def read_transactions(table: Table) -> DataFrame:
+    """A stored fact table. Audit times that it was loaded without read as null."""
+    stored = table.read()
+    absent = typed_schema(name for name in AUDIT_COLUMNS if name not in stored.columns)
+    nulls = [F.lit(None).cast(c.dataType).alias(c.name, metadata=c.metadata) for c in absent]
+    return stored.select("*", *nulls)
 
 
 def scan_transactions(

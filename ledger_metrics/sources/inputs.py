@@ -1,7 +1,6 @@
 """The jobs' input tables. Each is `<name>.parquet`, a file or a folder, in one data folder."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import (
     DataType,
     DateType,
@@ -13,11 +12,15 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from ledger_metrics.filesystem import Location
 from ledger_metrics.schema import CORE_COLUMNS, LEDGER_COLUMNS, MONEY, typed_schema
-from ledger_metrics.sources.fact_table import fact_table
-from ledger_metrics.sources.filesystem import Location
+from ledger_metrics.session import shuffle_partitions
+from ledger_metrics.sources.fact_table import fact_table, read_transactions
 from ledger_metrics.sources.warehouse import Warehouse
 
+# A backlog is streamed in batches of this much per shuffle partition, each committed on its own.
+BYTES_PER_TASK = 256 * 2**20
+
 _TEXT = StringType()
 
 
@@ -74,9 +77,7 @@ def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     table = fact_table(Warehouse(spark, data_dir))
     if not table.exists():
         raise FileNotFoundError(f"{data_dir} holds neither ledger.parquet nor a loaded fact table")
-    stored = table.read()
-    absent = [column for column in INPUT_SCHEMAS["ledger"] if column.name not in stored.columns]
-    return stored.select("*", *(F.lit(None).cast(c.dataType).alias(c.name) for c in absent))
+    return read_transactions(table)
 
 
 def stream_input(
@@ -86,6 +87,8 @@ def stream_input(
     reader = spark.readStream.schema(INPUT_SCHEMAS[name])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    else:
+        reader = reader.option("maxBytesPerTrigger", BYTES_PER_TASK * shuffle_partitions(spark))
     table = Location(spark, f"{data_dir}/{name}.parquet")
     # A file stream watches a folder, so a table that is one file is given as a glob in its folder.
     return reader.parquet(f"{data_dir}/{{{name}.parquet}}" if table.is_file() else table.path)

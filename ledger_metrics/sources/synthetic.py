@@ -20,8 +20,8 @@ from ledger_metrics.functions.periods import (
 from ledger_metrics.functions.predicates import has_type, is_failed, is_revenue, is_subscription
 from ledger_metrics.operators.payments import MAX_RETRY_DAYS, MIN_RETRY_DAYS, retry_id
 from ledger_metrics.operators.sampling import sample_exact
+from ledger_metrics.scaling.scratch import materialize
 from ledger_metrics.schema import CORE_COLUMNS, EXPENSE_CATEGORIES, MONEY
-from ledger_metrics.sources.scratch import materialize
 
 # The invented business: its mix of labels, its prices, and the ranges of its other amounts.
 CUSTOMER_TYPE_MIX = {"B2C": 0.6, "SMB": 0.25, "Mid-Market": 0.1, "Enterprise": 0.05}

@@ -16,18 +16,20 @@ import logging
 import re
 import uuid
 from collections.abc import Callable, Iterable, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import asdict, dataclass, field, replace
 from datetime import date
 from typing import NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledger_metrics.filesystem import Location
+from ledger_metrics.scaling.scratch import shared_folder
 from ledger_metrics.session import session_options
 from ledger_metrics.sources import catalog
-from ledger_metrics.sources.filesystem import Location
-from ledger_metrics.sources.scratch import shared_folder
 
 log = logging.getLogger(__name__)
 
@@ -101,11 +103,12 @@ class Version:
             "deliveries": self.deliveries,
             "view": self.view,
         }
+        spark = self.location.spark
+        if self.view:
+            catalog.ensure_namespace(spark, self.view[0], self.location.path.rpartition("/")[0])
         (self.location / f"versions/{self.number:010d}.json").create_text(json.dumps(record))
         if self.view:
-            spark, warehouse_folder = self.location.spark, self.location.path.rpartition("/")[0]
             parts = [(f"{self.location}/data/{w.folder}", w.columns, w.months) for w in self.writes]
-            catalog.ensure_namespace(spark, self.view[0], warehouse_folder)
             catalog.replace_view(spark, self.view, self.schema, self.layout.month_column, parts)
         log.info("published version %d of %s", self.number, self.location)
 
@@ -144,14 +147,15 @@ class Table:
             raise FileNotFoundError(f"no table has been published at {self.location}")
         return version.read()
 
-    def stage(self, rows: DataFrame) -> Version:
+    def stage(self, rows: DataFrame, delivery: Delivery | None = None) -> Version:
         """Write rows as a replacement for the whole table, to be checked and then published."""
-        emptied = replace(self.current(), schema=StructType(), writes=[], deliveries={})
+        deliveries = dict([delivery] if delivery else [])
+        emptied = replace(self.current(), schema=StructType(), writes=[], deliveries=deliveries)
         return self._stage(rows, emptied)
 
-    def replace(self, rows: DataFrame) -> DataFrame:
+    def replace(self, rows: DataFrame, delivery: Delivery | None = None) -> DataFrame:
         """Replace the whole table, and return its rows as read back."""
-        version = self.stage(rows)
+        version = self.stage(rows, delivery)
         version.publish()
         return version.read()
 
@@ -199,6 +203,17 @@ class Table:
         )
 
 
+def stage_together(*changes: tuple[Table, DataFrame]) -> list[Version]:
+    """`Table.stage` for several tables at once, so small writes fill the gaps of large ones."""
+    spark = changes[0][1].sparkSession
+    with session_options(spark, _TIMESTAMP_ENCODING), ThreadPoolExecutor(len(changes)) as pool:
+        staging = [
+            pool.submit(inheritable_thread_target(spark)(table.stage), rows)
+            for table, rows in changes
+        ]
+    return [write.result() for write in staging]
+
+
 def _widen(stored: StructType, incoming: StructType) -> StructType:
     """The stored columns followed by the new ones. A stored column cannot change its type."""
     for column in incoming:

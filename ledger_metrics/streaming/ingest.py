@@ -5,9 +5,9 @@ from pyspark.sql import functions as F
 
 from ledger_metrics.operators.conform import split_valid, validate
 from ledger_metrics.operators.versions import FEED_ORDER, latest_versions
+from ledger_metrics.scaling.scratch import materialize
 from ledger_metrics.schema import CORE_COLUMNS
 from ledger_metrics.sources.fact_table import MONTHLY, clustered, fact_table, write_transactions
-from ledger_metrics.sources.scratch import materialize
 from ledger_metrics.sources.warehouse import Delivery, Table, Warehouse
 from ledger_metrics.streaming.runner import first_arrivals, run_stream
 from ledger_metrics.warehousing.changes import merge_updates

@@ -9,8 +9,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ledger_metrics.scaling.scratch import scratch_scope
 from ledger_metrics.session import is_local, session_options, shuffle_partitions
-from ledger_metrics.sources.scratch import scratch_scope
 from ledger_metrics.sources.warehouse import Delivery, Table
 
 BatchHandler = Callable[[DataFrame, Delivery], object]

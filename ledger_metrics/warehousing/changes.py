@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from ledger_metrics.errors import check_control_total
 from ledger_metrics.functions.periods import utc_month
-from ledger_metrics.operators.skew import look_up
 from ledger_metrics.operators.versions import LEDGER_ORDER, effective_updates, split_superseded
-from ledger_metrics.sources.fact_table import MONTH_COLUMN, clustered, fact_table
-from ledger_metrics.sources.scratch import materialize
-from ledger_metrics.sources.warehouse import Table, Warehouse
+from ledger_metrics.scaling.scratch import materialize
+from ledger_metrics.scaling.skew import look_up
+from ledger_metrics.schema import MONTH_COLUMN
+from ledger_metrics.sources.fact_table import clustered, fact_table, read_transactions
+from ledger_metrics.sources.warehouse import Table, Warehouse, stage_together
 
 REMOVED_DUPLICATES = "removed_duplicates"
 
@@ -19,8 +20,10 @@ REMOVED_DUPLICATES = "removed_duplicates"
 def deduplicate(transactions: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store each transaction's latest version as the fact table, and all other rows for audit."""
     latest, superseded = split_superseded(transactions)
-    kept = fact_table(warehouse).stage(clustered(latest))
-    removed = warehouse.table(REMOVED_DUPLICATES).stage(superseded)
+    kept, removed = stage_together(
+        (fact_table(warehouse), clustered(latest)),
+        (warehouse.table(REMOVED_DUPLICATES), superseded),
+    )
     written = kept.read().unionByName(removed.read(), allowMissingColumns=True)
     check_control_total("rows kept or removed", transactions.count(), written.count())
     removed.publish()
@@ -37,7 +40,7 @@ def merge_updates(
     months that lose or gain a row are rewritten, and they are published together, so a transaction
     that moves is never in two months or in none. Applying the feed again changes no row.
     """
-    stored = table.read()
+    stored = read_transactions(table)
     changes = materialize(effective_updates(stored, updates, order))
     old_months = F.coalesce("old_months", F.array().cast("array<date>"))
     touched = changes.select(F.explode(F.array_append(old_months, utc_month())).alias("month"))

@@ -10,12 +10,12 @@ from pyspark.sql import functions as F
 from ledger_metrics.errors import check_control_total
 from ledger_metrics.functions.money import or_zero, total
 from ledger_metrics.operators.conform import split_valid, to_typed, validate
-from ledger_metrics.operators.skew import look_up
+from ledger_metrics.scaling.scratch import materialize
+from ledger_metrics.scaling.skew import look_up
 from ledger_metrics.schema import CRITICAL_COLUMNS, LOADER, Profile
 from ledger_metrics.sources.csv_files import Exports, read_exports
 from ledger_metrics.sources.fact_table import clustered, fact_table
-from ledger_metrics.sources.scratch import materialize
-from ledger_metrics.sources.warehouse import Version, Warehouse
+from ledger_metrics.sources.warehouse import Version, Warehouse, stage_together
 
 log = logging.getLogger(__name__)
 
@@ -139,8 +139,9 @@ def stage_load(
     Neither is published yet. Facts keep their `row_id`; rejected rows keep all their text.
     """
     valid, rejected = split_valid(validate(staging, profile), profile, keep=["row_id"])
-    facts = fact_table(warehouse).stage(clustered(valid))
-    quarantine = warehouse.table(QUARANTINE).stage(rejected)
+    facts, quarantine = stage_together(
+        (fact_table(warehouse), clustered(valid)), (warehouse.table(QUARANTINE), rejected)
+    )
     written = facts.read().select("row_id").union(quarantine.read().select("row_id"))
     check_control_total("rows loaded or rejected", staging.count(), written.count())
     return facts, quarantine

@@ -13,13 +13,16 @@ from ledger_metrics.operators.customer_history import customer_months
 from ledger_metrics.operators.recurring import monthly_metrics
 from ledger_metrics.operators.retention import cohort_retention
 from ledger_metrics.operators.segments import customer_segments
-from ledger_metrics.sources.warehouse import Delivery, Version, Warehouse
+from ledger_metrics.sources.warehouse import Delivery, Version, Warehouse, stage_together
 
 MONTHLY_METRICS = "monthly_metrics"
 COHORT_RETENTION = "cohort_retention"
 CUSTOMER_SEGMENTS = "customer_segments"
 SUBSCRIBER_MONTHS = "subscriber_months"
 
+# Marks a `monthly_metrics` that agrees with the side table. A plain rebuild clears the mark.
+_FROM_SIDE_TABLE = Delivery(SUBSCRIBER_MONTHS)
+
 MARTS = {
     MONTHLY_METRICS: monthly_metrics,
     COHORT_RETENTION: partial(cohort_retention, grain="month"),
@@ -34,7 +37,8 @@ def publish_mart(transactions: DataFrame, warehouse: Warehouse, name: str) -> Da
 
 def stage_marts(transactions: DataFrame, warehouse: Warehouse) -> dict[str, Version]:
     """Write the next version of every derived table without publishing any."""
-    return {name: warehouse.table(name).stage(build(transactions)) for name, build in MARTS.items()}
+    changes = [(warehouse.table(name), build(transactions)) for name, build in MARTS.items()]
+    return dict(zip(MARTS, stage_together(*changes), strict=True))
 
 
 def publish_marts(transactions: DataFrame, warehouse: Warehouse) -> None:
@@ -69,7 +73,7 @@ def restart_monthly_metrics(transactions: DataFrame, warehouse: Warehouse) -> Da
     Distinct customers cannot be added up, so the customer-months are kept in a side table.
     """
     history = warehouse.table(SUBSCRIBER_MONTHS).replace(_subscriber_months(transactions))
-    return warehouse.table(MONTHLY_METRICS).replace(_recount(history))
+    return warehouse.table(MONTHLY_METRICS).replace(_recount(history), _FROM_SIDE_TABLE)
 
 
 def add_to_monthly_metrics(
@@ -81,8 +85,8 @@ def add_to_monthly_metrics(
     finished, ends with the same table.
     """
     history, metrics = warehouse.table(SUBSCRIBER_MONTHS), warehouse.table(MONTHLY_METRICS)
-    if metrics.exists() and not history.exists():
-        raise ValueError(f"{metrics.location} was published without {SUBSCRIBER_MONTHS}")
+    if metrics.exists() and _FROM_SIDE_TABLE.feed not in metrics.current().deliveries:
+        raise ValueError(f"{metrics.location} needs restart_monthly_metrics before a delivery")
     touched = transactions.where(is_subscription()).select(event_month()).distinct()
     months = sorted(row.month for row in touched.collect())
     is_touched = F.col("month").isin(months)
@@ -92,5 +96,5 @@ def add_to_monthly_metrics(
     restated = _recount(history.read().where(is_touched))
     if metrics.exists():
         restated = restated.unionByName(metrics.read().where(~is_touched))
-    metrics.replace(restated)
+    metrics.replace(restated, _FROM_SIDE_TABLE)
     return months

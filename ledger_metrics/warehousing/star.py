@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from ledger_metrics.errors import check_control_total
 from ledger_metrics.operators import dimensions
 from ledger_metrics.sources.fact_table import MONTHLY, clustered
-from ledger_metrics.sources.warehouse import Warehouse
+from ledger_metrics.sources.warehouse import Warehouse, stage_together
 
 STAR_FACTS = "fact_ledger"
 DIM_CUSTOMER = "dim_customer"
@@ -26,10 +26,8 @@ def publish_star_schema(transactions: DataFrame, warehouse: Warehouse) -> None:
     Nothing is published unless every row arrived and every key finds exactly one dimension row.
     The facts keep `customer_type` as it was at the time; the dimension has the latest.
     """
-    staged = {
-        name: warehouse.table(name).stage(build(transactions))
-        for name, (build, _, _) in _DIMENSIONS.items()
-    }
+    builds = [(warehouse.table(n), build(transactions)) for n, (build, _, _) in _DIMENSIONS.items()]
+    staged = dict(zip(_DIMENSIONS, stage_together(*builds), strict=True))
     stored = {name: version.read() for name, version in staged.items()}
     facts = transactions
     for name, (_, natural_key, key) in _DIMENSIONS.items():

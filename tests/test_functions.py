@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ledger_metrics.functions import money, parsing, periods
-from ledger_metrics.sources.scratch import small_table
+from ledger_metrics.scaling.scratch import small_table
 from tests.awkward import BAD_AMOUNT_TEXTS, BAD_TIMESTAMP_TEXTS
 from tests.building import frame, tuples, txn
 

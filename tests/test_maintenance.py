@@ -6,10 +6,10 @@ from pyspark.sql import functions as F
 
 from ledger_metrics.operators import dimensions
 from ledger_metrics.plans import maintenance
-from ledger_metrics.schema import LEDGER_COLUMNS
+from ledger_metrics.scaling.scratch import small_table
+from ledger_metrics.schema import CORE_COLUMNS, LEDGER_COLUMNS
 from ledger_metrics.sources.fact_table import fact_table, write_transactions
 from ledger_metrics.sources.inputs import read_ledger
-from ledger_metrics.sources.scratch import small_table
 from ledger_metrics.sources.warehouse import Delivery, Table, Version
 from ledger_metrics.warehousing import changes, marts, star
 from tests.building import frame, tuples, txn
@@ -56,6 +56,16 @@ def test_a_merge_moves_rows_survives_a_stop_and_can_be_repeated(spark, warehouse
     assert march < set(table.read().inputFiles())
 
 
+def test_a_merge_adds_audit_times_to_a_table_without_them(spark, warehouse):
+    table = fact_table(warehouse)
+    stored = [txn("2024-01-10", 1), txn("2024-02-10", 2, transaction_id="other")]
+    write_transactions(frame(spark, stored).select(*CORE_COLUMNS), table)
+    feed = [txn("2024-01-10", 5, update_id=1, updated_at="2024-06-01")]
+    changes.merge_updates(table, frame(spark, feed, "ledger_updates"))
+    merged = sorted(tuples(table.read(), "amount", "updated_at"))
+    assert merged == [(2, None), (5, "2024-06-01 00:00:00")]
+
+
 def test_a_delivery_counts_once_even_if_its_first_attempt_stopped(spark, warehouse, monkeypatch):
     marts.restart_monthly_metrics(frame(spark, [txn("2024-01-10"), txn("2024-02-10")]), warehouse)
     late = frame(spark, [txn("2024-02-11", 5), txn("2024-02-12", 1, "B")])
@@ -68,6 +78,14 @@ def test_a_delivery_counts_once_even_if_its_first_attempt_stopped(spark, warehou
         assert sorted(tuples(metrics)) == [("2024-01-01", 10, 1), ("2024-02-01", 16, 2)]
 
 
+def test_deliveries_are_refused_after_a_plain_rebuild(spark, warehouse):
+    rows = frame(spark, [txn("2024-01-10")])
+    marts.restart_monthly_metrics(rows, warehouse)
+    marts.publish_mart(rows, warehouse, marts.MONTHLY_METRICS)
+    with pytest.raises(ValueError, match="restart_monthly_metrics"):
+        marts.add_to_monthly_metrics(rows, warehouse, Delivery("late"))
+
+
 def test_the_star_schema_joins_back_to_the_ledger(spark, warehouse, awkward_dir):
     customers = maintenance.build_star_schema(spark, awkward_dir, target=warehouse.location.path)
     assert_matches_sql(customers.drop("customer_key"), maintenance.CUSTOMER_TOTALS_SQL, awkward_dir)

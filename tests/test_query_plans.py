@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from ledger_metrics.operators.planning import pricing_scenarios
 from ledger_metrics.operators.quality import mark_unlisted
-from ledger_metrics.operators.skew import in_time_order, look_up
 from ledger_metrics.plans.registry import jobs
+from ledger_metrics.scaling.scratch import materialize, small_table
+from ledger_metrics.scaling.skew import in_time_order, look_up
 from ledger_metrics.session import session_options
 from ledger_metrics.sources.fact_table import clustered
 from ledger_metrics.sources.inputs import read_input, read_ledger
-from ledger_metrics.sources.scratch import materialize, small_table
 from tests.building import frame, tuples, txn
 
 JOBS = jobs()

@@ -4,9 +4,9 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from ledger_metrics.operators.sequences import Sequences, count_before, following, previous
-from ledger_metrics.operators.skew import fingerprint, number_copies
-from ledger_metrics.sources.scratch import materialize, small_table
+from ledger_metrics.scaling.scratch import materialize, small_table
+from ledger_metrics.scaling.sequences import Sequences, count_before, following, previous
+from ledger_metrics.scaling.skew import fingerprint, number_copies
 from tests.building import tuples
 
 SCHEMA = "key string, step int, value int"

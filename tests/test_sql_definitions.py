@@ -1,5 +1,7 @@
 """Every job whose result can be stated exactly, against the SQL that states it."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from ledger_metrics.plans.registry import jobs
@@ -9,8 +11,25 @@ from tests.comparing import assert_matches_sql
 DEFINITIONS = definitions()
 
 
+@pytest.fixture(scope="module")
+def comparisons(spark, request):
+    """The selected cases, run a few at a time since one tiny job leaves most cores idle."""
+
+    def compare(name: str, data_dir: str) -> None:
+        assert_matches_sql(jobs()[name](spark.newSession(), data_dir), DEFINITIONS[name], data_dir)
+
+    cases = [item.callspec.params for item in request.session.items if item.parent is request.node]
+    pool = ThreadPoolExecutor(max_workers=4)
+    yield {
+        (case["name"], case["tables"]): pool.submit(
+            compare, case["name"], request.getfixturevalue(case["tables"])
+        )
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("tables", ["sample_dir", "awkward_dir", "empty_dir"])
 @pytest.mark.parametrize("name", DEFINITIONS)
-def test_job_matches_its_definition(spark, request, name, tables):
-    data_dir = request.getfixturevalue(tables)
-    assert_matches_sql(jobs()[name](spark, data_dir), DEFINITIONS[name], data_dir)
+def test_job_matches_its_definition(comparisons, name, tables):
+    comparisons[name, tables].result()

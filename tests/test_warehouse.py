@@ -8,8 +8,8 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from ledger_metrics.plans import finance, revenue
+from ledger_metrics.scaling import scratch
 from ledger_metrics.session import session_options
-from ledger_metrics.sources import scratch
 from ledger_metrics.sources.fact_table import (
     CLUSTER_COLUMNS,
     clustered,
