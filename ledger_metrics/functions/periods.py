@@ -4,6 +4,7 @@ The books are kept in UTC. Dates are derived from epoch seconds rather than by a
 are the same whatever time zone the session has.
 """
 
+from collections.abc import Iterable
 from datetime import UTC, date, datetime, time
 
 from pyspark.sql import Column
@@ -107,6 +108,11 @@ def in_months(origin: Instant, start: int, stop: int) -> Column:
     return ~before(as_month(origin, start)) & before(as_month(origin, stop))
 
 
+def is_among(day: str, days: Iterable[date]) -> Column:
+    """`isin` for dates. They go as text, since PySpark cannot pass a year of under four digits."""
+    return F.col(day).isin([F.lit(value.isoformat()).cast("date") for value in days])
+
+
 def enclosing_periods(month: Column | str, grains: tuple[str, ...]) -> Column:
     """A generator of one (`grain`, `period`) row for each period that contains a month."""
     if not grains or not set(grains) <= {"month", "quarter", "year"}:

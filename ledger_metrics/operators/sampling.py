@@ -47,7 +47,7 @@ def _lowest_draws(counts: DataFrame, n: int, population: int, seed: int) -> Data
     while True:
         hopefuls = counts.where((F.col("count") > 1) | (draw(F.lit(0)) <= threshold))
         drawn = number_copies(hopefuls, "count").withColumn("draw", draw(F.col("copy")))
-        candidates = materialize(drawn.where(F.col("draw") <= threshold))
+        candidates = materialize(drawn.where(F.col("draw") <= threshold).hint("rebalance"))
         surplus = candidates.count() - n
         if surplus >= 0:
             losers = candidates.orderBy(F.desc("draw"), "_row", "copy").limit(surplus)

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledger_metrics.functions.money import or_zero, total
-from ledger_metrics.functions.periods import Instant, as_utc
+from ledger_metrics.functions.periods import Instant, as_utc, is_among
 from ledger_metrics.operators.conform import with_reporting_columns
 from ledger_metrics.scaling.skew import look_up
 from ledger_metrics.schema import CORE_COLUMNS, LEDGER_COLUMNS, MONTH_COLUMN
@@ -64,7 +64,7 @@ def refresh_metrics_for_late_rows(
             F.zeroifnull("customers_before").alias("customers_before"),
             "mrr",
             "active_customers",
-            F.col("month").isin(touched).alias("refreshed"),
+            is_among("month", touched).alias("refreshed"),
         )
     )
 

@@ -5,8 +5,8 @@ WITH collected AS (
   WHERE transaction_type = 'Subscription' AND category = 'Revenue' AND payment_status = 'Completed'
 )
 SELECT collection_month,
-       fsum(amount::DOUBLE * (term - 1) / term) AS deferred_revenue,
-       fsum(amount::DOUBLE / term) AS current_recognized_revenue
+       sum(amount::DECIMAL(38, 2) * (12 - 12 // term))::DOUBLE / 12 AS deferred_revenue,
+       sum(amount::DECIMAL(38, 2) * (12 // term))::DOUBLE / 12 AS current_recognized_revenue
 FROM collected
 GROUP BY ALL
 ORDER BY collection_month

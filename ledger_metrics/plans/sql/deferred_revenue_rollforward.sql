@@ -14,15 +14,18 @@ WITH collected AS (
 ), calendar AS (
   SELECT unnest(generate_series(min(month), max(month), INTERVAL 1 MONTH))::DATE AS month FROM flows
 ), monthly AS (
-  SELECT month, coalesce(sum(taken), 0) AS taken, coalesce(sum(earned), 0) AS earned
+  SELECT month, coalesce(sum(taken), 0)::HUGEINT AS taken,
+         coalesce(sum(earned), 0)::HUGEINT AS earned
   FROM calendar LEFT JOIN flows USING (month)
   GROUP BY ALL
 ), balances AS (
-  SELECT *, sum(taken - earned) OVER (ORDER BY month) AS balance FROM monthly
+  SELECT *, sum(taken - earned) OVER (ORDER BY month) AS closing,
+         closing - taken + earned AS opening
+  FROM monthly
 )
 SELECT month,
-       round((balance - taken + earned) / 12)::DECIMAL(36, 0) * 0.01 AS opening_balance,
-       round(taken / 12)::DECIMAL(36, 0) * 0.01 AS collected,
-       round(earned / 12)::DECIMAL(36, 0) * 0.01 AS recognized,
-       round(balance / 12)::DECIMAL(36, 0) * 0.01 AS closing_balance
+       ((opening + 6 * sign(opening)) // 12)::DECIMAL(36, 0) * 0.01 AS opening_balance,
+       ((taken + 6 * sign(taken)) // 12)::DECIMAL(36, 0) * 0.01 AS collected,
+       ((earned + 6 * sign(earned)) // 12)::DECIMAL(36, 0) * 0.01 AS recognized,
+       ((closing + 6 * sign(closing)) // 12)::DECIMAL(36, 0) * 0.01 AS closing_balance
 FROM balances

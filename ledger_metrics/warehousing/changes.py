@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_metrics.errors import check_control_total
-from ledger_metrics.functions.periods import utc_month
+from ledger_metrics.functions.periods import is_among, utc_month
 from ledger_metrics.operators.versions import LEDGER_ORDER, effective_updates, split_superseded
 from ledger_metrics.scaling.scratch import materialize
 from ledger_metrics.scaling.skew import look_up
@@ -22,7 +22,7 @@ def deduplicate(transactions: DataFrame, warehouse: Warehouse) -> DataFrame:
     latest, superseded = split_superseded(transactions)
     kept, removed = stage_together(
         (fact_table(warehouse), clustered(latest)),
-        (warehouse.table(REMOVED_DUPLICATES), superseded),
+        (warehouse.table(REMOVED_DUPLICATES), superseded.hint("rebalance")),
     )
     written = kept.read().unionByName(removed.read(), allowMissingColumns=True)
     check_control_total("rows kept or removed", transactions.count(), written.count())
@@ -47,7 +47,7 @@ def merge_updates(
     months = [row.month for row in touched.distinct().collect()]
     if months:
         merged = (
-            stored.where(F.col(MONTH_COLUMN).isin(months))
+            stored.where(is_among(MONTH_COLUMN, months))
             .transform(look_up, changes.select("transaction_id"), "transaction_id", "left_anti")
             .unionByName(changes, allowMissingColumns=True)
             .select(stored.drop(MONTH_COLUMN).columns)

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_metrics.functions.money import total
-from ledger_metrics.functions.periods import event_month
+from ledger_metrics.functions.periods import event_month, is_among
 from ledger_metrics.functions.predicates import is_subscription
 from ledger_metrics.operators.customer_history import customer_months
 from ledger_metrics.operators.recurring import monthly_metrics
@@ -89,7 +89,7 @@ def add_to_monthly_metrics(
         raise ValueError(f"{metrics.location} needs restart_monthly_metrics before a delivery")
     touched = transactions.where(is_subscription()).select(event_month()).distinct()
     months = sorted(row.month for row in touched.collect())
-    is_touched = F.col("month").isin(months)
+    is_touched = is_among("month", months)
 
     earlier = history.read().where(is_touched) if history.exists() else None
     history.append(_subscriber_months(transactions, earlier), delivery)

@@ -66,6 +66,14 @@ def test_a_merge_adds_audit_times_to_a_table_without_them(spark, warehouse):
     assert merged == [(2, None), (5, "2024-06-01 00:00:00")]
 
 
+def test_a_merge_corrects_a_mistyped_century(spark, warehouse):
+    table = fact_table(warehouse)
+    write_transactions(frame(spark, [txn("0224-01-10")]), table)
+    feed = [txn("2024-01-10", update_id=1, updated_at="2024-06-01")]
+    changes.merge_updates(table, frame(spark, feed, "ledger_updates"))
+    assert tuples(table.read(), "txn_month") == [("2024-01-01",)]
+
+
 def test_a_delivery_counts_once_even_if_its_first_attempt_stopped(spark, warehouse, monkeypatch):
     marts.restart_monthly_metrics(frame(spark, [txn("2024-01-10"), txn("2024-02-10")]), warehouse)
     late = frame(spark, [txn("2024-02-11", 5), txn("2024-02-12", 1, "B")])
