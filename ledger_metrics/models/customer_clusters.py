@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledger_metrics.functions.money import total
-from ledger_metrics.functions.periods import Instant, as_utc, utc_date, utc_month
+from ledger_metrics.functions.periods import Instant, as_utc, utc_date
 from ledger_metrics.functions.predicates import is_sale
+from ledger_metrics.operators.customer_history import month_bitmaps
 from ledger_metrics.scaling.scratch import materialize, small_table
 from ledger_metrics.sources.warehouse import Table
 
@@ -23,13 +24,13 @@ CELLS_PER_DEVIATION = 20
 
 def buying_behaviour(transactions: DataFrame, as_of: Instant) -> DataFrame:
     """Per customer: days since their last sale, months with a sale, and gross sales."""
-    recency = F.datediff(F.lit(as_utc(as_of).date()), utc_date(F.max("timestamp")))
+    recency = F.datediff(F.lit(as_utc(as_of).date()), utc_date(F.max("last_at")))
     return (
-        transactions.where(is_sale())
+        month_bitmaps(transactions.where(is_sale()), last_at=F.max("timestamp"), amount=total())
         .groupBy("customer_id")
         .agg(
             recency.cast("long").alias("recency_days"),
-            F.count_distinct(utc_month()).alias("active_months"),
+            F.sum(F.bit_count("months")).alias("active_months"),
             total().alias("total_revenue"),
         )
     )

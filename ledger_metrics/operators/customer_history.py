@@ -46,19 +46,28 @@ def months_away(value: Column | str, offset: int, by: Sequence[str] = ()) -> Col
     return F.when(adjacent, F.lead(value, offset).over(month_by_month(by)))
 
 
-def active_months(transactions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """One row per customer and `month` with a transaction, for metrics that need no amounts.
+def month_bitmaps(transactions: DataFrame, by: Sequence[str] = (), **figures: Column) -> DataFrame:
+    """One row per customer and five-year `era`, with a bit in `months` for each active month.
 
-    `first_at` is the customer's first transaction ever, and `retained` says whether they were also
-    active in the calendar month before. Months travel as bitmaps of five years each, so about one
-    row per customer is shuffled instead of one per month.
+    Where a metric needs to know in which months a customer was active, but not for how much, this
+    shuffles about one row per customer instead of one per customer and month.
     """
     number = month_number(utc_date())
+    era = F.floor(number / _MONTHS_PER_BITMAP).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(number, _MONTHS_PER_BITMAP))
-    bitmaps = transactions.groupBy(
-        *by, "customer_id", F.floor(number / _MONTHS_PER_BITMAP).cast("int").alias("era")
-    ).agg(F.bit_or(bit).alias("months"), F.min("timestamp").alias("first_at"))
+    return transactions.groupBy(*by, "customer_id", era.alias("era")).agg(
+        F.bit_or(bit).alias("months"),
+        *(figure.alias(name) for name, figure in figures.items()),
+    )
+
 
+def active_months(transactions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """One row per customer and `month` with a transaction, unpacked from `month_bitmaps`.
+
+    `first_at` is the customer's first transaction ever, and `retained` says whether they were also
+    active in the calendar month before.
+    """
+    bitmaps = month_bitmaps(transactions, by, first_at=F.min("timestamp"))
     eras, era = Window.partitionBy("customer_id", *by).orderBy("era"), F.col("era")
     earlier_months = F.when(F.lag(era).over(eras) == era - 1, F.lag("months").over(eras))
     carried_in = F.shiftright(F.zeroifnull(earlier_months), _MONTHS_PER_BITMAP - 1)

@@ -39,8 +39,12 @@ def monthly_financials(
         "gross_margin_pct": percent("gross_profit", "total_revenue"),
         "quick_ratio": rounded_ratio("growth_mrr", "loss_mrr"),
     }
+    # Rows of one kind and sign count alike in every component, so they are added up first.
+    kind = [name for name in ("category", "transaction_type") if name not in by]
     return (
-        transactions.groupBy(event_month(), *by)
+        transactions.groupBy(event_month(), *by, *kind, F.col("amount") < 0)
+        .agg(total().alias("amount"))
+        .groupBy("month", *by)
         .agg(*(component.alias(name) for name, component in components.items()))
         .withColumns(subtotals)
         .withColumns(ratios)
