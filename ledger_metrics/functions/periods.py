@@ -108,9 +108,10 @@ def in_months(origin: Instant, start: int, stop: int) -> Column:
     return ~before(as_month(origin, start)) & before(as_month(origin, stop))
 
 
-def is_among(day: str, days: Iterable[date]) -> Column:
+def is_among(day: Column | str, days: Iterable[date]) -> Column:
     """`isin` for dates. They go as text, since PySpark cannot pass a year of under four digits."""
-    return F.col(day).isin([F.lit(value.isoformat()).cast("date") for value in days])
+    column = F.col(day) if isinstance(day, str) else day
+    return column.isin([F.lit(value.isoformat()).cast("date") for value in days])
 
 
 def enclosing_periods(month: Column | str, grains: tuple[str, ...]) -> Column:

@@ -47,7 +47,8 @@ def subscriber_signals(transactions: DataFrame, month: Instant) -> DataFrame:
     """A row per subscriber and month through `month`, with the signals known at that month's end.
 
     `churned` says whether they went unbilled in the next month. It is null for `month` itself, as
-    no later transaction is read.
+    no later transaction is read. Only that month's rows keep their `customer_id`; the others are
+    just examples, and are tiny to store without it.
     """
 
     def happened(condition: Column) -> Column:
@@ -82,7 +83,8 @@ def subscriber_signals(transactions: DataFrame, month: Instant) -> DataFrame:
         customer_months(known, **events)
         .withColumns(history)
         .where(billed)
-        .select("customer_id", "month", *SIGNALS, "churned")
+        .withColumn("customer_id", F.when(F.col("churned").isNull(), F.col("customer_id")))
+        .select("customer_id", *SIGNALS, "churned")
     )
 
 
@@ -103,10 +105,10 @@ def fit_churn_model(signals: DataFrame) -> LinearModel:
     return LinearModel.fit(materialize(observed.union(prior)), SIGNALS, family="binomial")
 
 
-def score_churn(signals: DataFrame, model: LinearModel, month: Instant) -> DataFrame:
-    """Each of a month's subscribers with their `churn_probability`."""
+def score_churn(signals: DataFrame, model: LinearModel) -> DataFrame:
+    """Each subscriber whose outcome is still open, with their `churn_probability`."""
     probability = 1 / (1 + F.exp(-model.score()))
-    return signals.where(F.col("month") == as_month(month)).select(
+    return signals.where(F.col("churned").isNull()).select(
         "customer_id", probability.alias("churn_probability")
     )
 

@@ -5,13 +5,12 @@ Where an operator takes `by`, its figures are broken down by those label columns
 
 import math
 from collections.abc import Sequence
-from datetime import timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledger_metrics.functions.money import or_zero, ratio, total, total_or_zero
-from ledger_metrics.functions.periods import Instant, as_month, as_utc, event_month, utc_date
+from ledger_metrics.functions.periods import Instant, as_month, event_month, utc_date
 from ledger_metrics.functions.predicates import (
     has_type,
     is_booked_subscription,
@@ -25,7 +24,12 @@ from ledger_metrics.operators.customer_history import (
     months_away,
     per_customer,
 )
-from ledger_metrics.operators.timeline import during, fill_months, last_month, with_previous_period
+from ledger_metrics.operators.timeline import (
+    during_months,
+    fill_months,
+    last_month,
+    with_previous_period,
+)
 from ledger_metrics.schema import FREE_PLAN, SEGMENT_COLUMNS
 
 # The three definitions of MRR in use, from the widest to the narrowest.
@@ -99,10 +103,9 @@ def arpu(transactions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def mrr_by_plan(transactions: DataFrame, month: Instant) -> DataFrame:
-    """One month's MRR per plan. The month becomes a time range, which the scan can use."""
-    last_instant = as_utc(as_month(month, 1)) - timedelta(microseconds=1)
+    """One month's MRR per plan, on the widest basis."""
     return (
-        during(transactions, as_month(month), last_instant)
+        during_months(transactions, [as_month(month)])
         .where(is_subscription())
         .groupBy("subscription_plan")
         .agg(total().alias("mrr"))

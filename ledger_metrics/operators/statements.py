@@ -14,9 +14,8 @@ from ledger_metrics.functions.periods import (
     utc_midnight,
 )
 from ledger_metrics.functions.predicates import holds, is_revenue
-from ledger_metrics.operators.timeline import with_previous_period
+from ledger_metrics.operators.timeline import during, with_previous_period
 from ledger_metrics.schema import EXPENSE_CATEGORIES
-from ledger_metrics.sources.fact_table import during
 
 # The income statement's column for each category.
 STATEMENT_LINES = {

@@ -1,11 +1,20 @@
 """Time ranges of the ledger, and tables with a row per period, whose size the calendar bounds."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledger_metrics.functions.periods import Instant, as_month, in_range, month_number, utc_month
+from ledger_metrics.functions.periods import (
+    Instant,
+    as_month,
+    before,
+    in_range,
+    is_among,
+    month_number,
+    utc_month,
+)
 from ledger_metrics.schema import MONTH_COLUMN
 
 
@@ -25,6 +34,16 @@ def during(
     return transactions.where(in_range(start, end))
 
 
+def during_months(transactions: DataFrame, months: Sequence[date]) -> DataFrame:
+    """The transactions of some months, given by their first days, as a filter that prunes."""
+    if MONTH_COLUMN in transactions.columns:
+        return transactions.where(is_among(MONTH_COLUMN, months))
+    if not months:
+        return transactions.where(F.lit(False))
+    spanned = in_range(start=min(months)) & before(as_month(max(months), 1))
+    return transactions.where(spanned & is_among(utc_month(), months))
+
+
 def last_month(transactions: DataFrame) -> Column:
     """The month of the latest transaction, as a scalar subquery."""
     return transactions.select(utc_month(F.max("timestamp"))).scalar()

@@ -34,7 +34,7 @@ def predict_churn(
     signals = materialize(churn.subscriber_signals(ledger, month))
     if train:
         churn.fit_churn_model(signals).save(table)
-    scores = churn.score_churn(signals, LinearModel.load(table), month)
+    scores = churn.score_churn(signals, LinearModel.load(table))
     outcomes = warehouse.table("churn_scores").replace(
         churn.with_churn_outcome(scores, ledger, month)
     )

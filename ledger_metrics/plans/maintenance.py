@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledger_metrics.errors import check_control_total
 from ledger_metrics.functions.money import or_zero, total
 from ledger_metrics.functions.periods import Instant, as_utc, is_among
 from ledger_metrics.operators.conform import with_reporting_columns
@@ -13,6 +14,8 @@ from ledger_metrics.sources.inputs import read_input, read_ledger
 from ledger_metrics.sources.warehouse import Delivery, Warehouse
 from ledger_metrics.warehousing import changes, marts, star
 
+_MIGRATION = Delivery("extended schema")
+
 
 def _deliveries(ledger: DataFrame, cutoff: Instant) -> tuple[DataFrame, DataFrame]:
     """The rows loaded before the cutoff or at an unknown time, and those loaded from then on."""
@@ -49,14 +52,19 @@ def merge_ledger_updates(
 def refresh_metrics_for_late_rows(
     spark: SparkSession, data_dir: str, *, cutoff: str = "2025-03-01", target: str | None = None
 ) -> DataFrame:
-    """Publish monthly metrics as known at the cutoff, then restate them with the later rows."""
-    warehouse = Warehouse(spark, target)
-    earlier, later = _deliveries(read_ledger(spark, data_dir), cutoff)
-    before = marts.restart_monthly_metrics(earlier, warehouse)
-    touched = marts.add_to_monthly_metrics(later, warehouse, Delivery(f"loaded from {cutoff}"))
+    """Restate the published monthly metrics for the rows loaded since a cutoff; show the change.
+
+    A target without the table first gets it as it stood at the cutoff.
+    """
+    ledger, warehouse = read_ledger(spark, data_dir), Warehouse(spark, target)
+    table = warehouse.table(marts.MONTHLY_METRICS)
+    earlier, later = _deliveries(ledger, cutoff)
+    if not table.exists():
+        marts.publish_mart(earlier, warehouse, marts.MONTHLY_METRICS)
+    before = table.read()
+    touched = marts.restate_monthly_metrics(ledger, later, warehouse)
     return (
-        warehouse.table(marts.MONTHLY_METRICS)
-        .read()
+        table.read()
         .join(before.toDF("month", "mrr_before", "customers_before"), "month", "left")
         .select(
             "month",
@@ -72,14 +80,18 @@ def refresh_metrics_for_late_rows(
 def evolve_ledger_schema(
     spark: SparkSession, data_dir: str, *, cutoff: str = "2024-07-01", target: str | None = None
 ) -> DataFrame:
-    """Store rows loaded from the cutoff on with the extended schema, beside ten-column older rows.
+    """Extend a ten-column fact table with the rows loaded since a cutoff, in the extended schema.
 
-    The older files are not rewritten; their new columns read as null. Returns control totals.
+    The table must hold the rows loaded before the cutoff; a target without one gets them first.
+    Their files are not rewritten, and their new columns read as null. Returns control totals.
     """
     table = fact_table(Warehouse(spark, target))
     older, newer = _deliveries(read_ledger(spark, data_dir), cutoff)
-    write_transactions(older.select(*CORE_COLUMNS), table)
-    table.append(clustered(with_reporting_columns(newer)), Delivery(f"loaded from {cutoff}"))
+    if not table.exists():
+        write_transactions(older.select(*CORE_COLUMNS), table)
+    elif _MIGRATION.feed not in table.current().deliveries:
+        check_control_total("rows loaded before the cutoff", older.count(), table.read().count())
+    table.append(clustered(with_reporting_columns(newer)), _MIGRATION)
     return (
         table.read()
         .groupBy(F.col(MONTH_COLUMN).alias("month"), "fiscal_period", "is_recurring")

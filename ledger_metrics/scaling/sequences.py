@@ -101,7 +101,7 @@ class Sequences:
     def _find_cuts(self, rows: DataFrame) -> tuple[DataFrame, int]:
         """The large keys with their sorted cuts, and the most cuts that any of them has.
 
-        The sample's ceiling leaves at most one cut per slice, `skew.MAX_SLICES` in all.
+        The sample's ceiling bounds the cuts by twice `skew.MAX_SLICES`, so they can be broadcast.
         """
         sample = skew_sample(rows.withColumns(self._place()))
         positions = F.sort_array(F.collect_list("_position"))

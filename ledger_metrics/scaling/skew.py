@@ -1,4 +1,8 @@
-"""Building blocks that stay balanced when one key holds a large share of the rows."""
+"""Building blocks that stay balanced when one key holds a large share of the rows.
+
+Rows are salted with the number of their source partition. Unlike a random salt, it is the same when
+a lost task is run again, so a retry cannot lose or repeat rows.
+"""
 
 from collections.abc import Sequence
 
@@ -16,10 +20,10 @@ SAMPLES_PER_SLICE = 16
 
 
 def skew_sample(rows: DataFrame) -> DataFrame:
-    """About SAMPLES_PER_SLICE rows for each slice, and never more. For planning only."""
+    """About SAMPLES_PER_SLICE rows per slice, and at most twice that. For planning only."""
     slices = min(SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_SLICES)
     size = slices * SAMPLES_PER_SLICE
-    return rows.sample(fraction=min(1.0, size / max(rows.count(), 1)), seed=0).limit(size)
+    return rows.sample(fraction=min(1.0, size / max(rows.count(), 1)), seed=0).limit(2 * size)
 
 
 def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:

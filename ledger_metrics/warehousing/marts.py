@@ -13,6 +13,7 @@ from ledger_metrics.operators.customer_history import customer_months
 from ledger_metrics.operators.recurring import monthly_metrics
 from ledger_metrics.operators.retention import cohort_retention
 from ledger_metrics.operators.segments import customer_segments
+from ledger_metrics.operators.timeline import during_months
 from ledger_metrics.sources.warehouse import Delivery, Version, Warehouse, stage_together
 
 MONTHLY_METRICS = "monthly_metrics"
@@ -20,9 +21,6 @@ COHORT_RETENTION = "cohort_retention"
 CUSTOMER_SEGMENTS = "customer_segments"
 SUBSCRIBER_MONTHS = "subscriber_months"
 
-# Marks a `monthly_metrics` that agrees with the side table. A plain rebuild clears the mark.
-_FROM_SIDE_TABLE = Delivery(SUBSCRIBER_MONTHS)
-
 MARTS = {
     MONTHLY_METRICS: monthly_metrics,
     COHORT_RETENTION: partial(cohort_retention, grain="month"),
@@ -47,54 +45,51 @@ def publish_marts(transactions: DataFrame, warehouse: Warehouse) -> None:
         version.publish()
 
 
-def _subscriber_months(transactions: DataFrame, earlier: DataFrame | None = None) -> DataFrame:
-    """A delivery's customer-months. Those that an `earlier` one had add an amount but no customer.
+def restate_monthly_metrics(
+    transactions: DataFrame, arrived: DataFrame, warehouse: Warehouse
+) -> list[date]:
+    """Recount from `transactions` the months that their `arrived` rows touch, and return them.
 
-    They are sorted by month, so that file statistics skip the months not asked for.
+    Only those months are read, and repeating the work changes nothing.
     """
-    key = ["month", "customer_id"]
-    arrived = customer_months(transactions.where(is_subscription()), amount=total())
-    is_new = F.lit(True)
-    if earlier is not None:
-        known = earlier.where("is_new").select(*key, F.col("is_new").alias("known"))
-        arrived, is_new = arrived.join(known, key, "left"), F.col("known").isNull()
-    return arrived.select(*key, "amount", is_new.alias("is_new")).sortWithinPartitions("month")
-
-
-def _recount(subscriber_months: DataFrame) -> DataFrame:
-    return subscriber_months.groupBy("month").agg(
-        total().alias("mrr"), F.count_if("is_new").alias("active_customers")
-    )
+    months = _billed_months(arrived)
+    _replace_metrics(months, monthly_metrics(during_months(transactions, months)), warehouse)
+    return months
 
 
-def restart_monthly_metrics(transactions: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Rebuild `monthly_metrics` in a form that later deliveries can be added to; read it back.
+def add_to_monthly_metrics(arrived: DataFrame, warehouse: Warehouse, delivery: Delivery) -> None:
+    """Fold one of a series of deliveries into `monthly_metrics`, without the earlier ones at hand.
 
-    Distinct customers cannot be added up, so the customer-months are kept in a side table.
+    Distinct customers cannot be added up, so a side table keeps each delivery's customer-months and
+    marks those not seen before. Repeating a delivery, finished or not, ends with the same table.
     """
-    history = warehouse.table(SUBSCRIBER_MONTHS).replace(_subscriber_months(transactions))
-    return warehouse.table(MONTHLY_METRICS).replace(_recount(history), _FROM_SIDE_TABLE)
+    history, months = warehouse.table(SUBSCRIBER_MONTHS), _billed_months(arrived)
+    key, is_touched = ["month", "customer_id"], is_among("month", months)
+
+    added, is_new = customer_months(arrived.where(is_subscription()), amount=total()), F.lit(True)
+    if history.exists():
+        known = history.read().where(is_touched & F.col("is_new")).select(*key, "is_new")
+        added, is_new = added.join(known, key, "left"), F.col("is_new").isNull()
+    # Sorted by month, so that file statistics skip the months that a later delivery leaves alone.
+    added = added.select(*key, "amount", is_new.alias("is_new")).sortWithinPartitions("month")
+    history.append(added, delivery)
+
+    recounted = (
+        history.read()
+        .where(is_touched)
+        .groupBy("month")
+        .agg(total().alias("mrr"), F.count_if("is_new").alias("active_customers"))
+    )
+    _replace_metrics(months, recounted, warehouse)
 
 
-def add_to_monthly_metrics(
-    transactions: DataFrame, warehouse: Warehouse, delivery: Delivery
-) -> list[date]:
-    """Fold a delivery into `monthly_metrics`, and return the months that it touched.
+def _billed_months(transactions: DataFrame) -> list[date]:
+    months = transactions.where(is_subscription()).select(event_month()).distinct()
+    return sorted(row.month for row in months.collect())
 
-    Only those months are recounted. Repeating a delivery, whether or not the earlier attempt
-    finished, ends with the same table.
-    """
-    history, metrics = warehouse.table(SUBSCRIBER_MONTHS), warehouse.table(MONTHLY_METRICS)
-    if metrics.exists() and _FROM_SIDE_TABLE.feed not in metrics.current().deliveries:
-        raise ValueError(f"{metrics.location} needs restart_monthly_metrics before a delivery")
-    touched = transactions.where(is_subscription()).select(event_month()).distinct()
-    months = sorted(row.month for row in touched.collect())
-    is_touched = is_among("month", months)
-
-    earlier = history.read().where(is_touched) if history.exists() else None
-    history.append(_subscriber_months(transactions, earlier), delivery)
-    restated = _recount(history.read().where(is_touched))
-    if metrics.exists():
-        restated = restated.unionByName(metrics.read().where(~is_touched))
-    metrics.replace(restated, _FROM_SIDE_TABLE)
-    return months
+
+def _replace_metrics(months: list[date], rows: DataFrame, warehouse: Warehouse) -> None:
+    table = warehouse.table(MONTHLY_METRICS)
+    if table.exists():
+        rows = rows.unionByName(table.read().where(~is_among("month", months)))
+    table.replace(rows)

@@ -1,4 +1,4 @@
-"""Operators and their variants on a thirteen-row ledger whose answers were worked out by hand."""
+"""Operators and their variants on a small made-up ledger whose answers were worked out by hand."""
 
 import csv
 

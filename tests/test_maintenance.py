@@ -1,9 +1,9 @@
 from collections import Counter
-from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
 
+from ledger_metrics.errors import ControlTotalError
 from ledger_metrics.operators import dimensions
 from ledger_metrics.plans import maintenance
 from ledger_metrics.scaling.scratch import small_table
@@ -12,7 +12,7 @@ from ledger_metrics.sources.fact_table import fact_table, write_transactions
 from ledger_metrics.sources.inputs import read_ledger
 from ledger_metrics.sources.warehouse import Delivery, Table, Version
 from ledger_metrics.warehousing import changes, marts, star
-from tests.building import frame, tuples, txn
+from tests.building import frame, tuples, txn, write_tables
 from tests.comparing import assert_matches_sql
 
 
@@ -75,23 +75,48 @@ def test_a_merge_corrects_a_mistyped_century(spark, warehouse):
 
 
 def test_a_delivery_counts_once_even_if_its_first_attempt_stopped(spark, warehouse, monkeypatch):
-    marts.restart_monthly_metrics(frame(spark, [txn("2024-01-10"), txn("2024-02-10")]), warehouse)
+    first = frame(spark, [txn("2024-01-10"), txn("2024-02-10")])
+    marts.add_to_monthly_metrics(first, warehouse, Delivery("feed", 0))
     late = frame(spark, [txn("2024-02-11", 5), txn("2024-02-12", 1, "B")])
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
         patch.setattr(Table, "replace", stop)
-        marts.add_to_monthly_metrics(late, warehouse, Delivery("late"))
+        marts.add_to_monthly_metrics(late, warehouse, Delivery("feed", 1))
     for _ in range(2):
-        assert marts.add_to_monthly_metrics(late, warehouse, Delivery("late")) == [date(2024, 2, 1)]
+        marts.add_to_monthly_metrics(late, warehouse, Delivery("feed", 1))
         metrics = warehouse.table(marts.MONTHLY_METRICS).read()
         assert sorted(tuples(metrics)) == [("2024-01-01", 10, 1), ("2024-02-01", 16, 2)]
 
 
-def test_deliveries_are_refused_after_a_plain_rebuild(spark, warehouse):
-    rows = frame(spark, [txn("2024-01-10")])
-    marts.restart_monthly_metrics(rows, warehouse)
-    marts.publish_mart(rows, warehouse, marts.MONTHLY_METRICS)
-    with pytest.raises(ValueError, match="restart_monthly_metrics"):
-        marts.add_to_monthly_metrics(rows, warehouse, Delivery("late"))
+def test_late_rows_restate_only_their_months(spark, warehouse):
+    books = warehouse.location.path
+    known = [txn("2024-01-10"), txn("2024-02-10", created_at="2024-02-10")]
+    marts.publish_mart(frame(spark, known), warehouse, marts.MONTHLY_METRICS)
+    late = txn("2024-02-11", 5, created_at="2024-03-01")
+    # January's row is left out, so recounting that month would show.
+    write_transactions(frame(spark, [known[1], late]), fact_table(warehouse))
+    for before in (10, 15):
+        change = maintenance.refresh_metrics_for_late_rows(
+            spark, books, cutoff="2024-03-01", target=books
+        )
+        assert sorted(tuples(change)) == [
+            ("2024-01-01", 10, 1, 10, 1, False),
+            ("2024-02-01", before, 1, 15, 1, True),
+        ]
+
+
+def test_the_schema_is_extended_once_and_in_place(spark, warehouse, tmp_path):
+    rows = [txn("2024-01-10", 1), txn("2024-01-11", 2, created_at="2024-08-01")]
+    data_dir, table = write_tables(tmp_path, ledger=rows), fact_table(warehouse)
+
+    write_transactions(frame(spark, rows).select(*CORE_COLUMNS), table)
+    with pytest.raises(ControlTotalError):
+        maintenance.evolve_ledger_schema(spark, data_dir, target=warehouse.location.path)
+
+    older = write_transactions(frame(spark, rows[:1]).select(*CORE_COLUMNS), table)
+    for _ in range(2):
+        maintenance.evolve_ledger_schema(spark, data_dir, target=warehouse.location.path)
+    assert sorted(tuples(table.read(), "amount", "fiscal_period")) == [(1, None), (2, "Q1 2024")]
+    assert set(older.inputFiles()) < set(table.read().inputFiles())
 
 
 def test_the_star_schema_joins_back_to_the_ledger(spark, warehouse, awkward_dir):
