@@ -27,11 +27,13 @@ def clustered(transactions: DataFrame, by: Sequence[str] = CLUSTER_COLUMNS) -> D
     comes last in the range key, so a month or segment of any size is shared among tasks, even if
     its rows are identical.
     """
-    return (
-        transactions.withColumn(MONTH_COLUMN, utc_month())
-        .repartitionByRange(MONTH_COLUMN, *by, F.spark_partition_id())
-        .sortWithinPartitions(MONTH_COLUMN, *by, "timestamp")
-    )
+    dated = transactions.withColumn(MONTH_COLUMN, utc_month())
+    return in_file_order(dated.repartitionByRange(MONTH_COLUMN, *by, F.spark_partition_id()), by)
+
+
+def in_file_order(transactions: DataFrame, by: Sequence[str] = CLUSTER_COLUMNS) -> DataFrame:
+    """`clustered` without the shuffle, for rows from files that are clustered already."""
+    return transactions.sortWithinPartitions(MONTH_COLUMN, *by, "timestamp")
 
 
 def write_transactions(transactions: DataFrame, table: Table) -> DataFrame:

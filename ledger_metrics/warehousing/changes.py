@@ -6,12 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_metrics.errors import check_control_total
-from ledger_metrics.functions.periods import is_among, utc_month
+from ledger_metrics.functions.periods import utc_month
+from ledger_metrics.operators.timeline import during_months
 from ledger_metrics.operators.versions import LEDGER_ORDER, effective_updates, split_superseded
 from ledger_metrics.scaling.scratch import materialize
 from ledger_metrics.scaling.skew import look_up
 from ledger_metrics.schema import MONTH_COLUMN
-from ledger_metrics.sources.fact_table import clustered, fact_table, read_transactions
+from ledger_metrics.session import fits_broadcast
+from ledger_metrics.sources.fact_table import (
+    clustered,
+    fact_table,
+    in_file_order,
+    read_transactions,
+)
 from ledger_metrics.sources.warehouse import Table, Warehouse, stage_together
 
 REMOVED_DUPLICATES = "removed_duplicates"
@@ -46,12 +53,17 @@ def merge_updates(
     touched = changes.select(F.explode(F.array_append(old_months, utc_month())).alias("month"))
     months = [row.month for row in touched.distinct().collect()]
     if months:
-        merged = (
-            stored.where(is_among(MONTH_COLUMN, months))
-            .transform(look_up, changes.select("transaction_id"), "transaction_id", "left_anti")
-            .unionByName(changes, allowMissingColumns=True)
-            .select(stored.drop(MONTH_COLUMN).columns)
-        )
-        table.replace_months(clustered(merged), months)
+        table.replace_months(_apply(changes, during_months(stored, months)), months)
     outcome = F.when(F.col("old_months").isNull(), "inserted").otherwise("updated")
     return changes.select("transaction_id", outcome.alias("outcome"))
+
+
+def _apply(changes: DataFrame, stored: DataFrame) -> DataFrame:
+    """The stored rows with the changes made, arranged for writing."""
+    changed_ids = changes.select("transaction_id")
+    untouched = look_up(stored, changed_ids, "transaction_id", "left_anti")
+    incoming = changes.select(*(name for name in changes.columns if name in stored.columns))
+    if fits_broadcast(changed_ids):
+        # The untouched rows were not shuffled, so they still have the layout of their files.
+        return in_file_order(untouched.unionByName(clustered(incoming), allowMissingColumns=True))
+    return clustered(untouched.unionByName(incoming, allowMissingColumns=True))

@@ -10,12 +10,14 @@ from pyspark.sql import functions as F
 from ledger_metrics.operators.planning import pricing_scenarios
 from ledger_metrics.operators.quality import mark_unlisted
 from ledger_metrics.plans.registry import jobs
+from ledger_metrics.plans.sql import definitions
 from ledger_metrics.scaling.scratch import materialize, small_table
 from ledger_metrics.scaling.skew import in_time_order, look_up
 from ledger_metrics.session import session_options
 from ledger_metrics.sources.fact_table import clustered
 from ledger_metrics.sources.inputs import read_input, read_ledger
 from tests.building import frame, tuples, txn
+from tests.comparing import assert_matches_sql
 
 JOBS = jobs()
 REPORTS = [name for name, job in JOBS.items() if "target" not in inspect.signature(job).parameters]
@@ -101,6 +103,13 @@ def test_a_salted_lookup_equals_a_plain_join(spark, as_on_large_data, flooded, h
     assert largest_share(found) < 0.45
 
 
+@pytest.mark.parametrize(
+    "name", ["merge_ledger_updates", "deduplicate_ledger", "load_transactions", "payment_anomalies"]
+)
+def test_jobs_are_right_when_nothing_fits_a_broadcast(spark, as_on_large_data, awkward_dir, name):
+    assert_matches_sql(JOBS[name](spark, awkward_dir), definitions()[name], awkward_dir)
+
+
 def test_a_large_dictionary_is_joined_to_the_same_effect(spark, awkward_dir):
     ledger = read_ledger(spark, awkward_dir)
     domains = read_input(spark, awkward_dir, "field_domains")
