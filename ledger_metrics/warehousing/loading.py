@@ -25,13 +25,19 @@ _NULL_COUNTS = tuple(f"null_{name}" for name in CRITICAL_COLUMNS)
 
 @dataclass(frozen=True)
 class LoadReport:
-    """What a CSV load did. `files` has the figures for each file."""
+    """What a CSV load did. `files` has the figures for each file.
+
+    `null_counts` is the records without each critical field, and `absent_columns` the files whose
+    header lacks a column; both leave out zeros.
+    """
 
     files: DataFrame
     published: bool
     files_rejected: int
     rows_read: int
     rows_loaded: int
+    null_counts: dict[str, int]
+    absent_columns: dict[str, int]
     seconds: float
 
     @property
@@ -39,11 +45,20 @@ class LoadReport:
         return self.published and not self.files_rejected
 
 
-def warn_of_nulls(counts: Row) -> None:
-    """Log a warning for each critical column whose `null_<column>` count is above zero."""
-    for name in CRITICAL_COLUMNS:
-        if missing := counts.asDict().get(f"null_{name}"):
-            log.warning("%d rows have no %s", missing, name)
+def warn_of_nulls(counts: Row) -> dict[str, int]:
+    """Warn of the critical columns whose `null_<column>` count is above zero, and return them."""
+    missing = {name: counts[f"null_{name}"] for name in CRITICAL_COLUMNS if counts[f"null_{name}"]}
+    for name, rows in missing.items():
+        log.warning("%d rows have no %s", rows, name)
+    return missing
+
+
+def _warn_of_absent_columns(files: DataFrame, profile: Profile) -> dict[str, int]:
+    lacking = [F.count_if(~F.array_contains("header", c)).alias(c) for c in profile.columns]
+    absent = {name: n for name, n in files.agg(*lacking).first().asDict().items() if n}
+    for name, count in absent.items():
+        log.warning("%d files have no column %s", count, name)
+    return absent
 
 
 def load_csv(
@@ -72,7 +87,8 @@ def load_csv(
         F.count_if(~F.col("ok")).alias("rejected"),
         *(F.zeroifnull(F.sum(n)).alias(n) for n in ("rows_read", "rows_loaded", *_NULL_COUNTS)),
     ).first()
-    warn_of_nulls(totals)
+    null_counts = warn_of_nulls(totals)
+    absent_columns = _warn_of_absent_columns(exports.files, profile)
 
     rows_loaded, publish = 0, totals.accepted > 0 and not (strict and totals.rejected)
     if publish:
@@ -85,14 +101,22 @@ def load_csv(
         nothing = {"rows_loaded": F.lit(0).cast("long"), "amount_loaded": or_zero(0)}
         files = files.withColumns(nothing)
 
-    seconds = time.monotonic() - started
-    report = LoadReport(files, publish, totals.rejected, totals.rows_read, rows_loaded, seconds)
+    report = LoadReport(
+        files=files,
+        published=publish,
+        files_rejected=totals.rejected,
+        rows_read=totals.rows_read,
+        rows_loaded=rows_loaded,
+        null_counts=null_counts,
+        absent_columns=absent_columns,
+        seconds=round(time.monotonic() - started, 3),
+    )
     log.log(
         logging.INFO if report.ok else logging.WARNING,
         "loaded %d of %d rows in %.2f s; %d files rejected; table %s",
         rows_loaded,
         totals.rows_read,
-        seconds,
+        report.seconds,
         totals.rejected,
         "replaced" if publish else "left as it was",
     )

@@ -1,23 +1,38 @@
 """Storing the ledger as a star schema."""
 
+from collections.abc import Callable
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
 from ledger_metrics.errors import check_control_total
-from ledger_metrics.operators import dimensions
+from ledger_metrics.operators.dimensions import (
+    broken_keys,
+    customer_dimension,
+    plan_dimension,
+    refer_to,
+    region_dimension,
+)
 from ledger_metrics.sources.fact_table import MONTHLY, clustered
 from ledger_metrics.sources.warehouse import Warehouse, stage_together
 
 STAR_FACTS = "fact_ledger"
 DIM_CUSTOMER = "dim_customer"
 
-# Each dimension table with its builder, natural key and surrogate key.
-_DIMENSIONS = {
-    DIM_CUSTOMER: (dimensions.customer_dimension, "customer_id", "customer_key"),
-    "dim_plan": (dimensions.plan_dimension, "subscription_plan", "plan_key"),
-    "dim_region": (dimensions.region_dimension, "region", "region_key"),
-}
+
+class _Dimension(NamedTuple):
+    table: str
+    build: Callable[[DataFrame], DataFrame]
+    natural_key: str
+    key: str
+
+
+_DIMENSIONS = (
+    _Dimension(DIM_CUSTOMER, customer_dimension, "customer_id", "customer_key"),
+    _Dimension("dim_plan", plan_dimension, "subscription_plan", "plan_key"),
+    _Dimension("dim_region", region_dimension, "region", "region_key"),
+)
 
 
 def publish_star_schema(transactions: DataFrame, warehouse: Warehouse) -> None:
@@ -26,21 +41,19 @@ def publish_star_schema(transactions: DataFrame, warehouse: Warehouse) -> None:
     Nothing is published unless every row arrived and every key finds exactly one dimension row.
     The facts keep `customer_type` as it was at the time; the dimension has the latest.
     """
-    builds = [(warehouse.table(n), build(transactions)) for n, (build, _, _) in _DIMENSIONS.items()]
-    staged = dict(zip(_DIMENSIONS, stage_together(*builds), strict=True))
-    stored = {name: version.read() for name, version in staged.items()}
+    changes = [(warehouse.table(d.table), d.build(transactions)) for d in _DIMENSIONS]
+    staged = stage_together(*changes)
+    stored = [(d, version.read()) for d, version in zip(_DIMENSIONS, staged, strict=True)]
+
     facts = transactions
-    for name, (_, natural_key, key) in _DIMENSIONS.items():
-        facts = dimensions.refer_to(facts, stored[name], natural_key, key)
+    for dimension, rows in stored:
+        facts = refer_to(facts, rows, dimension.natural_key, dimension.key)
     layout = clustered(facts, by=("region_key", "customer_type", "transaction_type"))
-    staged[STAR_FACTS] = warehouse.table(STAR_FACTS, MONTHLY).stage(layout)
+    staged_facts = warehouse.table(STAR_FACTS, MONTHLY).stage(layout)
 
-    written = staged[STAR_FACTS].read()
-    broken = [
-        dimensions.broken_keys(written, stored[name], key)
-        for name, (_, _, key) in _DIMENSIONS.items()
-    ]
+    written = staged_facts.read()
+    broken = [broken_keys(written, rows, dimension.key) for dimension, rows in stored]
     check_control_total("fact rows", transactions.count(), written.count())
     check_control_total("broken keys", 0, reduce(DataFrame.union, broken).count())
-    for version in staged.values():
+    for version in (*staged, staged_facts):
         version.publish()

@@ -82,6 +82,7 @@ def test_files_load_whole_or_not_at_all(spark, tmp_path, warehouse, caplog):
         ("good.csv", True, 10.01),
         ("header.csv", True, 0),
     ]
+    assert report.null_counts == {"customer_id": 1} and report.absent_columns["region"] == 3
     assert "1 rows have no customer_id" in caplog.text
     stored = fact_table(warehouse).read()
     assert all(stored.schema[name].metadata["comment"] for name in CORE_COLUMNS)
