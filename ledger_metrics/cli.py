@@ -1,4 +1,4 @@
-"""The command line: `load`, `synthesize`, and one command for each job."""
+"""The command line: `load`, `compact`, `synthesize`, and one command for each job."""
 
 import argparse
 import inspect
@@ -16,6 +16,7 @@ from ledger_metrics.plans.registry import jobs
 from ledger_metrics.schema import PROFILES
 from ledger_metrics.session import build_session
 from ledger_metrics.sources.csv_files import write_csv
+from ledger_metrics.sources.fact_table import clustered, fact_table
 from ledger_metrics.sources.synthetic import synthesize_ledger
 from ledger_metrics.sources.warehouse import Warehouse
 from ledger_metrics.warehousing.loading import load_csv
@@ -46,14 +47,14 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master, if spark-submit does not set it")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    def add(name: str, run: Callable, documented_by: Callable) -> argparse.ArgumentParser:
-        description = inspect.getdoc(documented_by)
+    def add(name: str, run: Callable, job: Callable | None = None) -> argparse.ArgumentParser:
+        description = inspect.getdoc(job or run)
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(run=run)
         return command
 
-    load = add("load", _load, _load)
+    load = add("load", _load)
     load.add_argument("source", help="a CSV file or a folder of them")
     load.add_argument("target", help="the warehouse folder")
     load.add_argument("--namespace", help="catalog namespace; by default the target's name")
@@ -62,7 +63,9 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--by-folder", action="store_true", help="a folder of parts is one export")
     load.add_argument("--multiline", action="store_true", help="fields may hold line breaks")
 
-    synthesize = add("synthesize", _synthesize, _synthesize)
+    add("compact", _compact).add_argument("target", help="the warehouse folder")
+
+    synthesize = add("synthesize", _synthesize)
     synthesize.add_argument("output", help="a folder that does not exist yet")
     synthesize.add_argument("--format", choices=("csv", "parquet"), default="csv")
     for name, kind in (("rows", int), ("start", str), ("end", str), ("seed", int)):
@@ -131,6 +134,14 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> bool:
     return report.ok
 
 
+def _compact(spark: SparkSession, args: argparse.Namespace) -> bool:
+    """Recluster the fact table after many appends, and list the folders that it no longer uses."""
+    table = fact_table(Warehouse(spark, args.target))
+    table.compact(clustered)
+    print(*table.unused_folders(), sep="\n")
+    return True
+
+
 def _synthesize(spark: SparkSession, args: argparse.Namespace) -> bool:
     """Write an invented ledger to try the jobs on, and show its profile."""
     ledger = synthesize_ledger(spark, args.rows, args.start, args.end, args.seed)

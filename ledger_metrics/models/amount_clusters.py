@@ -5,11 +5,12 @@ partitioned. Here each iteration is one aggregate of exact sums over the distinc
 random choices are hashes, so the same rows always give the same centres.
 """
 
+from collections.abc import Iterable
 from dataclasses import dataclass, replace
 from decimal import Decimal
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledger_metrics.functions.predicates import is_failed
@@ -137,3 +138,8 @@ def save_model(clusters: Clusters, warehouse: Warehouse) -> DataFrame:
 def load_centers(warehouse: Warehouse) -> dict[int, float]:
     """The centres of the stored anomaly model."""
     return {row.centroid_id: row.center for row in warehouse.table(ANOMALY_MODEL).read().collect()}
+
+
+def choose_centers(spark: SparkSession, given: Iterable[float], model: str | None) -> Centers:
+    """The centres stored in the warehouse folder `model`, or without one the `given` values."""
+    return load_centers(Warehouse(spark, model)) if model else numbered(given)

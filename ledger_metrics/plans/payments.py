@@ -1,4 +1,7 @@
-"""Reports on failed, repeated, refunded and unusual payments."""
+"""Reports on failed, repeated, refunded and unusual payments.
+
+The anomaly jobs take the model as `centers`, or from the warehouse folder `model` if that is given.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -62,12 +65,14 @@ def payment_anomalies(
     data_dir: str,
     *,
     centers: tuple[float, ...] = ANOMALY_CENTERS,
+    model: str | None = None,
     centroid_id: int = ANOMALOUS_CLUSTER,
     match: str = "amount",
 ) -> DataFrame:
     """Transactions with the amount of a failed payment in the anomalous cluster."""
     ledger = read_ledger(spark, data_dir).select(*LEDGER_COLUMNS)
-    return anomalies.payment_anomalies(ledger, anomalies.numbered(centers), centroid_id, match)
+    chosen = amount_clusters.choose_centers(spark, centers, model)
+    return anomalies.payment_anomalies(ledger, chosen, centroid_id, match)
 
 
 def train_and_flag_anomalies(
@@ -93,11 +98,11 @@ def refine_amount_clusters(
     data_dir: str,
     *,
     centers: tuple[float, ...] = ANOMALY_CENTERS,
+    model: str | None = None,
     max_iterations: int = 30,
     target: str | None = None,
 ) -> DataFrame:
     """Retrain the anomaly model reproducibly from the given centres, and store it."""
-    clusters = amount_clusters.refine_clusters(
-        read_ledger(spark, data_dir), anomalies.numbered(centers), max_iterations
-    )
+    start = amount_clusters.choose_centers(spark, centers, model)
+    clusters = amount_clusters.refine_clusters(read_ledger(spark, data_dir), start, max_iterations)
     return amount_clusters.save_model(clusters, Warehouse(spark, target))

@@ -6,7 +6,7 @@ from ledger_metrics.operators import profiling, quality, sketches
 from ledger_metrics.operators.quality import MAX_LAG_HOURS
 from ledger_metrics.plans.defaults import BOOKS_AS_OF
 from ledger_metrics.scaling.scratch import materialize
-from ledger_metrics.sources.inputs import read_input, read_ledger
+from ledger_metrics.sources.inputs import read_domains, read_input, read_ledger
 from ledger_metrics.warehousing.loading import warn_of_nulls
 
 
@@ -18,7 +18,7 @@ def data_quality_report(
     max_lag_hours: float = MAX_LAG_HOURS,
 ) -> DataFrame:
     """Rows checked and violations for every quality rule, with `field_domains` as dictionary."""
-    domains = read_input(spark, data_dir, "field_domains")
+    domains = read_domains(spark, data_dir)
     return quality.quality_report(read_ledger(spark, data_dir), as_of, domains, max_lag_hours)
 
 
@@ -30,7 +30,7 @@ def list_rule_violations(
     max_lag_hours: float = MAX_LAG_HOURS,
 ) -> DataFrame:
     """The transactions behind the quality report, one row for each rule that they break."""
-    domains = read_input(spark, data_dir, "field_domains")
+    domains = read_domains(spark, data_dir)
     return quality.rule_violations(read_ledger(spark, data_dir), as_of, domains, max_lag_hours)
 
 
@@ -69,7 +69,7 @@ def check_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_domains(spark: SparkSession, data_dir: str) -> DataFrame:
     """Label values that `field_domains` does not allow, with how often and when they occur."""
-    domains = read_input(spark, data_dir, "field_domains")
+    domains = read_domains(spark, data_dir)
     return quality.check_domains(read_ledger(spark, data_dir), domains)
 
 
@@ -85,7 +85,7 @@ def check_id_formats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_plan_consistency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Subscription charges that carry no valid plan."""
-    domains = read_input(spark, data_dir, "field_domains")
+    domains = read_domains(spark, data_dir)
     return quality.check_plan_consistency(read_ledger(spark, data_dir), domains)
 
 

@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledger_metrics.functions.money import total
-from ledger_metrics.operators.anomalies import numbered
+from ledger_metrics.models.amount_clusters import choose_centers
 from ledger_metrics.plans.defaults import ANOMALY_CENTERS
 from ledger_metrics.schema import LEDGER_COLUMNS, MONTH_COLUMN
-from ledger_metrics.sources.inputs import read_input, stream_input
+from ledger_metrics.sources.inputs import read_domains, stream_input
 from ledger_metrics.sources.warehouse import Warehouse
 from ledger_metrics.streaming import ingest, monitors
 
@@ -92,14 +92,15 @@ def stream_score_failed_payments(
     data_dir: str,
     *,
     centers: tuple[float, ...] = ANOMALY_CENTERS,
+    model: str | None = None,
     target: str | None = None,
     interval: str | None = None,
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Score each failed payment against the anomaly model as it arrives."""
+    """Score each failed payment as it arrives, by the given centres or a stored `model`'s."""
     ledger = stream_input(spark, data_dir, "ledger", files_per_batch)
-    warehouse = Warehouse(spark, target)
-    return monitors.score_continuously(ledger, numbered(centers), warehouse, interval).read()
+    chosen = choose_centers(spark, centers, model)
+    return monitors.score_continuously(ledger, chosen, Warehouse(spark, target), interval).read()
 
 
 def stream_quality_monitor(
@@ -112,5 +113,5 @@ def stream_quality_monitor(
 ) -> DataFrame:
     """Score the quality of arriving transactions by the day on which they were loaded."""
     ledger = stream_input(spark, data_dir, "ledger", files_per_batch)
-    domains = read_input(spark, data_dir, "field_domains")
+    domains = read_domains(spark, data_dir)
     return monitors.watch_quality(ledger, domains, Warehouse(spark, target), interval).read()

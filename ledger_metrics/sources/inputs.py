@@ -1,5 +1,7 @@
 """The jobs' input tables. Each is `<name>.parquet`, a file or a folder, in one data folder."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import (
     DataType,
@@ -13,11 +15,13 @@ from pyspark.sql.types import (
 )
 
 from ledger_metrics.filesystem import Location
-from ledger_metrics.schema import CORE_COLUMNS, LEDGER_COLUMNS, MONEY, typed_schema
+from ledger_metrics.schema import CORE_COLUMNS, DOMAINS, LEDGER_COLUMNS, MONEY, typed_schema
 from ledger_metrics.session import shuffle_partitions
 from ledger_metrics.sources.fact_table import fact_table, read_transactions
 from ledger_metrics.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 # A backlog is streamed in batches of this much per shuffle partition, each committed on its own.
 BYTES_PER_TASK = 256 * 2**20
 
@@ -80,11 +84,20 @@ def read_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_transactions(table)
 
 
+def read_domains(spark: SparkSession, data_dir: str) -> DataFrame | dict[str, tuple[str, ...]]:
+    """The valid labels: the folder's `field_domains`, or else the built-in ones."""
+    if Location(spark, f"{data_dir}/field_domains.parquet").exists():
+        return read_input(spark, data_dir, "field_domains")
+    log.info("%s has no field_domains, so the built-in labels apply", data_dir)
+    return DOMAINS
+
+
 def stream_input(
     spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """An input table as a stream of the files that it has and that arrive later."""
-    reader = spark.readStream.schema(INPUT_SCHEMAS[name])
+    # By default Spark skips a file that is a week older than the newest, as a copied one may be.
+    reader = spark.readStream.schema(INPUT_SCHEMAS[name]).option("maxFileAge", "100000d")
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     else:

@@ -176,8 +176,7 @@ class Table:
 
     def compact(self, arrange: Callable[[DataFrame], DataFrame]) -> None:
         """Rewrite many appends as one, laid out by `arrange`. Their deliveries stay on record."""
-        base = self.current()
-        self._stage(arrange(base.read()), replace(base, writes=[])).publish()
+        self._stage(arrange(self.read()), replace(self.current(), writes=[])).publish()
 
     def unused_folders(self) -> list[str]:
         """Writes that the current version no longer reads, for a retention policy to expire."""

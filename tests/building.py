@@ -50,11 +50,13 @@ def frame(spark: SparkSession, rows: list[dict], name: str = "ledger") -> DataFr
     return spark.createDataFrame(arrow_table(name, rows), INPUT_SCHEMAS[name])
 
 
-def add_file(data_dir: Path, name: str, rows: list[dict]) -> None:
+def add_file(data_dir: Path, name: str, rows: list[dict]) -> Path:
     """Deliver one more Parquet file to an input table."""
     folder = data_dir / f"{name}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
-    pq.write_table(arrow_table(name, rows), folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    path = folder / f"part-{len(list(folder.iterdir()))}.parquet"
+    pq.write_table(arrow_table(name, rows), path)
+    return path
 
 
 def write_tables(data_dir: Path, files: int = 1, **tables: list[dict]) -> str:

@@ -14,6 +14,10 @@ def test_synthesize_load_and_report(spark, tmp_path, capsys):
     assert summary["ok"] and summary["rows_loaded"] == 300 and summary["seconds"] > 0
     assert spark.table("books.fact_transactions").count() == 300
 
+    assert main(["compact", books]) == 0
+    assert spark.table("books.fact_transactions").count() == 300
+    assert main(["data_quality_report", books, "--as-of", "2023-04-01"]) == 0
+
     options = ["--fill-missing", "--by", "region", "customer_type", "--output", report]
     assert main(["gross_margin", books, *options]) == 0
     assert spark.read.parquet(report).columns[:3] == ["month", "region", "customer_type"]

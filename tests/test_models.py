@@ -77,6 +77,13 @@ def test_obvious_clusters_are_found(spark, amounts, centers):
     assert amount_clusters.centers_of(clusters) == dict(enumerate(centers, start=1))
 
 
+def test_other_jobs_can_use_the_stored_anomaly_model(spark, warehouse, sample_dir):
+    books = warehouse.location.path
+    trained = payments.train_and_flag_anomalies(spark, sample_dir, target=books).where("is_anomaly")
+    flagged = payments.payment_anomalies(spark, sample_dir, model=books, match="row")
+    assert sorted(tuples(flagged, "transaction_id")) == sorted(tuples(trained, "transaction_id"))
+
+
 def test_training_ignores_partitioning(spark, sample_dir):
     ledger = read_ledger(spark, sample_dir)
     clusters = amount_clusters.fit_clusters(ledger)

@@ -1,5 +1,7 @@
 """Streams give the batch answer however rows are batched and wherever a run is stopped."""
 
+import os
+
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -12,7 +14,7 @@ from ledger_metrics.sources.inputs import read_input
 from ledger_metrics.sources.warehouse import Version
 from ledger_metrics.warehousing.loading import QUARANTINE
 from tests.awkward import awkward_tables
-from tests.building import add_file, tuples, write_tables
+from tests.building import add_file, tuples, txn, write_tables
 from tests.comparing import assert_matches_sql
 
 STREAMS = {name: job for name, job in jobs().items() if name.startswith("stream_")}
@@ -58,3 +60,13 @@ def test_every_invalid_row_is_quarantined_once(spark, warehouse, awkward_dir):
         )
     _, rejected = split_valid(validate(read_input(spark, awkward_dir, "ledger_staging")))
     assert sorted(tuples(warehouse.table(QUARANTINE).read())) == sorted(tuples(rejected))
+
+
+def test_a_file_that_arrives_with_an_old_modification_time_is_read(spark, tmp_path):
+    def run():
+        return streams.stream_monthly_metrics(spark, str(tmp_path), target=str(tmp_path / "out"))
+
+    add_file(tmp_path, "ledger", [txn("2024-01-10")])
+    run()
+    os.utime(add_file(tmp_path, "ledger", [txn("2024-01-11", 5, "B")]), (0, 0))
+    assert tuples(run()) == [("2024-01-01", 15, 2)]
