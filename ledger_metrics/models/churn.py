@@ -4,6 +4,7 @@ Every signal is yes or no. The history therefore reduces, in one aggregation, to
 combination of signals, and the regression iterates over those few rows however large the ledger is.
 """
 
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ SIGNALS = (
     "downgraded",
     "bought_more",
     "on_free_plan",
-    "on_contract_plan",
+    "on_top_plan",
     "is_consumer",
     "failed_last_month",
     "is_newcomer",
@@ -63,7 +64,7 @@ def subscriber_signals(transactions: DataFrame, month: Instant) -> DataFrame:
         "downgraded": happened(has_type("Downgrade")),
         "bought_more": happened(has_type("Upgrade", "Add-on", "One-Time Purchase")),
         "on_free_plan": happened(is_subscription() & (plan == FREE_PLAN)),
-        "on_contract_plan": happened(is_subscription() & plan.isin(*RECOGNITION_TERMS)),
+        "on_top_plan": happened(is_subscription() & plan.isin(*RECOGNITION_TERMS)),
         "is_consumer": happened(F.col("customer_type") == "B2C"),
     }
     past = month_by_month().rowsBetween(Window.unboundedPreceding, -1)
@@ -92,17 +93,18 @@ def fit_churn_model(signals: DataFrame) -> LinearModel:
     """Learn from every row of `subscriber_signals` whose outcome is known."""
     observed = (
         signals.where(F.col("churned").isNotNull())
-        .groupBy(*SIGNALS)
-        .agg(
-            F.avg(F.col("churned").cast("int")).alias("label"),
-            F.count("*").cast("double").alias("weight"),
-        )
+        .groupBy(*SIGNALS, F.col("churned").cast("double").alias("label"))
+        .agg(F.count("*").cast("double").alias("weight"))
     )
     imagined = [
-        (*(name == signal for name in SIGNALS), PRIOR_CHURN, 1.0) for signal in (None, *SIGNALS)
+        (*(name == signal for name in SIGNALS), label, weight)
+        for signal in (None, *SIGNALS)
+        for label, weight in ((1.0, PRIOR_CHURN), (0.0, 1 - PRIOR_CHURN))
     ]
     prior = small_table(signals.sparkSession, imagined, observed.schema.simpleString())
-    return LinearModel.fit(materialize(observed.union(prior)), SIGNALS, family="binomial")
+    # Sorted, so that the same history always takes the solver along the same path.
+    examples = materialize(observed.union(prior).orderBy(observed.columns))
+    return LinearModel.fit(LogisticRegression(weightCol="weight"), examples, SIGNALS)
 
 
 def score_churn(signals: DataFrame, model: LinearModel) -> DataFrame:
@@ -115,11 +117,9 @@ def score_churn(signals: DataFrame, model: LinearModel) -> DataFrame:
 
 def with_churn_outcome(scores: DataFrame, transactions: DataFrame, month: Instant) -> DataFrame:
     """Add `churned`: whether a month's subscriber in fact went unbilled in the next one."""
-    in_next_month = in_months(month, 1, 2)
-    stayers = transactions.where(is_subscription() & in_next_month).select("customer_id").distinct()
-    return scores.join(stayers.withColumn("churned", F.lit(False)), "customer_id", "left").fillna(
-        True, "churned"
-    )
+    billed_next = transactions.where(is_subscription() & in_months(month, 1, 2))
+    stayers = billed_next.select("customer_id", F.lit(False).alias("churned")).distinct()
+    return scores.join(stayers, "customer_id", "left").fillna(True, "churned")
 
 
 def churn_accuracy(outcomes: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@ that to the months before the cutoff.
 
 from datetime import date
 
+from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -92,7 +93,8 @@ def fit_value_model(history: DataFrame) -> LinearModel:
         for feature in FEATURES
     ]
     prior = small_table(history.sparkSession, imagined, observed.schema.simpleString())
-    return LinearModel.fit(observed.union(prior), FEATURES, fitIntercept=False)
+    estimator = GeneralizedLinearRegression(weightCol="weight", fitIntercept=False)
+    return LinearModel.fit(estimator, observed.union(prior), FEATURES)
 
 
 def predict_value(history: DataFrame, model: LinearModel) -> DataFrame:

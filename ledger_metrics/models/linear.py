@@ -3,8 +3,8 @@
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
+from pyspark.ml import Estimator
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import GeneralizedLinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -24,10 +24,11 @@ class LinearModel:
     coefficients: Mapping[str, float]
 
     @classmethod
-    def fit(cls, examples: DataFrame, features: Sequence[str], **params) -> "LinearModel":
-        """Fit MLlib's generalized linear regression to rows with a `label` and a `weight`."""
+    def fit(
+        cls, estimator: Estimator, examples: DataFrame, features: Sequence[str]
+    ) -> "LinearModel":
+        """Fit one of MLlib's linear estimators to rows with the feature columns and a `label`."""
         vectors = VectorAssembler(inputCols=list(features), outputCol="features")
-        estimator = GeneralizedLinearRegression(weightCol="weight", **params)
         fitted = estimator.fit(vectors.transform(examples))
         coefficients = fitted.coefficients.toArray().round(_DECIMALS).tolist()
         return cls(round(fitted.intercept, _DECIMALS), dict(zip(features, coefficients)))

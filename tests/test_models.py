@@ -8,6 +8,7 @@ from statistics import mean, pstdev
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ledger_metrics.functions.periods import as_utc
 from ledger_metrics.models import amount_clusters, churn, customer_value
@@ -16,6 +17,7 @@ from ledger_metrics.models.plan_mix import STATES
 from ledger_metrics.models.revenue_forecast import forecast_revenue
 from ledger_metrics.operators.anomalies import assign_clusters
 from ledger_metrics.plans import forecasting, payments
+from ledger_metrics.scaling.skew import repeat_rows
 from ledger_metrics.schema import PLANS, SALE_TYPES
 from ledger_metrics.sources.inputs import read_ledger
 from tests.awkward import awkward_tables
@@ -142,6 +144,13 @@ def test_churn_is_predicted_on_the_held_out_month(spark, warehouse, large_sample
     assert tuple(reported) == pytest.approx(expected)
 
 
+def test_the_churn_fit_is_stable_when_large_groups_all_behave_alike(spark):
+    ledger = frame(spark, awkward_tables(seed=5, size=40)["ledger"])
+    signals = churn.subscriber_signals(ledger, "2025-03").withColumn("times", F.lit(1000))
+    model = churn.fit_churn_model(repeat_rows(signals, "times"))
+    assert max(map(abs, model.coefficients.values())) < 100
+
+
 @pytest.mark.parametrize("data_dir", SMALL_TABLES, indirect=True)
 def test_every_subscriber_gets_one_churn_score(spark, data_dir):
     billed = defaultdict(set)
