@@ -162,11 +162,15 @@ def rule_violations(
 ) -> DataFrame:
     """The rows behind `quality_report`: one per transaction and row rule that it breaks."""
     rules = row_rules(as_of, max_lag_hours)
-    broken = [F.when(r.broken, F.struct(*_rule_columns(r.name, r.column))) for r in rules]
+    names = F.array(*(F.struct(*_rule_columns(rule.name, rule.column)) for rule in rules))
+    verdicts = [rule.broken for rule in rules]
     return (
         mark_unlisted(transactions, domains)
-        .where(reduce(or_, (rule.broken for rule in rules)))
-        .select(*CRITICAL_COLUMNS, F.inline(F.array_compact(F.array(*broken))))
+        .where(reduce(or_, verdicts))
+        .select(*CRITICAL_COLUMNS, F.posexplode(F.array(*verdicts)).alias("index", "broken"))
+        .where("broken")
+        .withColumn("name", F.get(names, "index"))
+        .select(*CRITICAL_COLUMNS, "name.*")
     )
 
 

@@ -79,11 +79,7 @@ class Sequences:
         """
         keep = F.lit(True) if keep is None else keep
         if not self.most_cuts:
-            whole = {
-                name: scan.merge(scan.over(scan.value, scan.window(self.keys, self.order)))
-                for name, scan in scans.items()
-            }
-            return rows.withColumns(whole).where(keep)
+            return self._scan_whole(rows, scans).where(keep)
         partial = materialize(self._scan_slices(rows, keep, scans))
         completed = {n: s.merge(F.col(n), F.col(f"_carried_{n}")) for n, s in scans.items()}
         return (
@@ -93,6 +89,14 @@ class Sequences:
             .select(*rows.columns, *scans)
         )
 
+    def _scan_whole(self, rows: DataFrame, scans: dict[str, Scan]) -> DataFrame:
+        rows, partition = _hashed_first(rows, self.keys)
+        figures = {
+            name: scan.merge(scan.over(scan.value, scan.window(partition, self.order)))
+            for name, scan in scans.items()
+        }
+        return rows.withColumns(figures).drop("_hash")
+
     def _place(self) -> dict[str, Column]:
         """A row's key and position. The source partition tells identical rows apart."""
         position = F.struct(*self.order, F.spark_partition_id().alias("_source"))
@@ -128,17 +132,23 @@ class Sequences:
 
     def _scan_slices(self, rows: DataFrame, keep: Column, scans: dict[str, Scan]) -> DataFrame:
         """Scan within slices; keep wanted rows, undecided rows and those that close a slice."""
+        sliced, partition = _hashed_first(self._slice(rows), [*self.keys, "_slice"])
         is_cut = F.col("_sequence").isNotNull()
         within, summaries = {}, {}
         for name, scan in scans.items():
-            window, closes = scan.window([*self.keys, "_slice"], self.order), f"_closes_{name}"
+            window, closes = scan.window(partition, self.order), f"_closes_{name}"
             within[name] = scan.over(scan.value, window)
             within[closes] = is_cut & F.lead("_slice").over(window).isNull()
             summaries[f"_summary_{name}"] = F.when(
                 F.col(closes), scan.merge(scan.value, F.col(name))
             )
             keep = keep | F.col(closes) | (is_cut & F.col(name).isNull())
-        return self._slice(rows).withColumns(within).where(keep).withColumns(summaries)
+        return sliced.withColumns(within).where(keep).withColumns(summaries).drop("_hash")
+
+
+def _hashed_first(rows: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, list[str]]:
+    """Window keys led by their hash, which sorts faster than ids that all start alike."""
+    return rows.withColumn("_hash", F.xxhash64(*keys)), ["_hash", *keys]
 
 
 def _carry(partial: DataFrame, scans: dict[str, Scan]) -> DataFrame:

@@ -81,7 +81,8 @@ def test_the_ledger_is_scanned_once_and_never_joined(plan_of, name):
 
 def test_filters_and_column_choices_reach_the_scan(plan_of):
     plan = plan_of("mrr_by_plan")
-    assert "EqualTo(transaction_type,Subscription)" in plan and "LessThanOrEqual(timestamp" in plan
+    assert "EqualTo(transaction_type,Subscription)" in plan
+    assert "GreaterThanOrEqual(timestamp" in plan and "LessThan(timestamp" in plan
     assert "customer_id" not in plan and "region" not in plan
 
 
