@@ -4,6 +4,7 @@ import tempfile
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
+from dataclasses import dataclass
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from ledger_metrics.filesystem import Location, TemporaryFolder
-from ledger_metrics.session import is_local
+from ledger_metrics.session import is_local, session_options
+
+_FREE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _scoped_folders: ContextVar[list[TemporaryFolder]] = ContextVar("scoped_folders")
 
@@ -32,28 +35,44 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute rows once and read them back from Parquet, which lasts until the process ends.
 
     Besides cutting lineage, this lets later steps prune columns and gives the planner the true
-    size, so it broadcasts the rows only if they are small.
+    size, so it broadcasts the rows only if they are small. The shuffles behind the rows are freed.
     """
-    spark = rows.sparkSession
-    folder = TemporaryFolder(shared_folder(spark), "scratch")
-    _scoped_folders.get([]).append(folder)
-    rows.write.mode("append").parquet(folder.path)
-    return spark.read.schema(rows.schema).parquet(folder.path)
+    return _store(rows, _scoped_folders.get([]))
+
+
+@dataclass(frozen=True)
+class ScratchScope:
+    """A block of work whose intermediate results are freed at its end."""
+
+    outer_folders: list[TemporaryFolder]
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """`materialize` the block's result, so that it outlasts the block."""
+        return _store(rows, self.outer_folders)
 
 
 @contextmanager
-def scratch_scope() -> Iterator[None]:
-    """Free what `materialize` stores within a block, for work that returns no DataFrame."""
-    folders = []
+def scratch_scope() -> Iterator[ScratchScope]:
+    """Free what `materialize` stores within a block."""
+    scope, folders = ScratchScope(_scoped_folders.get([])), []
     token = _scoped_folders.set(folders)
     try:
-        yield
+        yield scope
     finally:
         _scoped_folders.reset(token)
         for folder in folders:
             folder.remove()
 
 
+def _store(rows: DataFrame, owner: list[TemporaryFolder]) -> DataFrame:
+    spark = rows.sparkSession
+    folder = TemporaryFolder(shared_folder(spark), "scratch")
+    owner.append(folder)
+    with session_options(spark, _FREE_SHUFFLES):
+        rows.write.mode("append").parquet(folder.path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
 def small_table(spark: SparkSession, rows: Iterable[Sequence], ddl: str) -> DataFrame:
     """A handful of rows, such as a model's parameters, as a table that needs no Python worker."""
     schema = StructType.fromDDL(ddl)

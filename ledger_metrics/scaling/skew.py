@@ -6,10 +6,10 @@ a lost task is run again, so a retry cannot lose or repeat rows.
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledger_metrics.session import fits_broadcast, shuffle_partitions
+from ledger_metrics.session import estimated_source_rows, fits_broadcast, shuffle_partitions
 
 COPIES_PER_BLOCK = 10_000
 
@@ -18,35 +18,59 @@ SLICES_PER_TASK = 4
 MAX_SLICES = 32_768
 SAMPLES_PER_SLICE = 16
 
+# Drawing more rows than needed allows for filters between a table and the rows being sampled.
+_OVERSAMPLING = 8
 
-def skew_sample(rows: DataFrame) -> DataFrame:
-    """About SAMPLES_PER_SLICE rows per slice, and at most twice that. For planning only."""
-    slices = min(SLICES_PER_TASK * shuffle_partitions(rows.sparkSession), MAX_SLICES)
-    size = slices * SAMPLES_PER_SLICE
-    return rows.sample(fraction=min(1.0, size / max(rows.count(), 1)), seed=0).limit(2 * size)
+
+def slice_count(spark: SparkSession) -> int:
+    """Into how many slices a shuffle's rows are divided."""
+    return min(SLICES_PER_TASK * shuffle_partitions(spark), MAX_SLICES)
 
 
-def look_up(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
+def skew_sample(rows: DataFrame) -> DataFrame:
+    """A uniform sample of at most SAMPLES_PER_SLICE rows per slice, in one pass. For planning."""
+    size = slice_count(rows.sparkSession) * SAMPLES_PER_SLICE
+    fraction = min(1.0, _OVERSAMPLING * size / max(estimated_source_rows(rows), 1))
+    drawn = rows.withColumn("_draw", F.rand(seed=0)).where(F.col("_draw") < fraction)
+    return drawn.orderBy("_draw").limit(size).drop("_draw")
+
+
+def look_up(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "inner",
+    hot: Sequence[int] | None = None,
+) -> DataFrame:
     """Join rows, among which a key may be hot, to a table with few rows per key.
 
     `how` is an inner or a left join of any kind. A table of a size that Spark broadcasts needs no
     shuffle. Otherwise each hot key is salted: its rows are spread over the tasks and its entry is
     copied to them. Adaptive execution is no substitute, as it goes by compressed size and so
-    overlooks a flood of identical rows.
+    overlooks a flood of identical rows. The rows are sampled for hot keys unless `hot` has them
+    from `hot_keys`.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
-    sampled = skew_sample(rows.select(key)).groupBy(F.xxhash64(key).alias("hash")).count()
-    hot_hashes = [row.hash for row in sampled.where(F.col("count") >= SAMPLES_PER_SLICE).collect()]
-    if not hot_hashes:
+    if hot is None:
+        sampled = skew_sample(rows.select(key)).groupBy(key).count()
+        hot = hot_keys(sampled, key, "count", at_least=SAMPLES_PER_SLICE)
+    if not hot:
         return rows.join(table, key, how)
-    is_hot = F.xxhash64(key).isin(hot_hashes)
+    is_hot = F.xxhash64(key).isin(hot)
     salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
     spread = rows.withColumn("_salt", F.spark_partition_id() % salts)
     copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return spread.join(copied, [key, "_salt"], how).drop("_salt")
 
 
+def hot_keys(counts: DataFrame, key: str, count: str, at_least: int) -> list[int]:
+    """The hashes of the commonest keys with `at_least` rows: as many as could each fill a slice."""
+    commonest = counts.where(F.col(count) >= at_least).orderBy(F.desc(count), key)
+    hashes = commonest.limit(slice_count(counts.sparkSession)).select(F.xxhash64(key))
+    return [row[0] for row in hashes.collect()]
+
+
 def number_copies(rows: DataFrame, times: str, block_size: int = COPIES_PER_BLOCK) -> DataFrame:
     """Each row as often as its column `times` says, with that column replaced by `copy`, from 0.
 

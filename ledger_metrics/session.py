@@ -41,6 +41,22 @@ def fits_broadcast(table: DataFrame) -> bool:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
 
 
+def estimated_source_rows(rows: DataFrame) -> int:
+    """A low estimate of the rows in the largest table behind a DataFrame, without reading any.
+
+    It divides the table's stored, and so compressed, size by the width of an uncompressed row. A
+    source of unknown size counts as empty.
+    """
+    unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    leaves = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    estimates = [0]
+    for leaf in map(leaves.apply, range(leaves.size())):
+        size = int(str(leaf.stats().sizeInBytes()))
+        if size < unknown:
+            estimates.append(size // max(leaf.schema().defaultSize(), 1))
+    return max(estimates)
+
+
 @contextmanager
 def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then give the caller's settings back."""
