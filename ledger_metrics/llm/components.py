@@ -27,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         labels = rounds.pop()
         while rounds:
             labels = materialize(_relabel(rounds.pop(), "label", labels))
-        return scope.keep(labels)
+        return scope.keep(labels.select("node", "label"))
 
 
 def _merges(edges: DataFrame, round_number: int) -> DataFrame:

@@ -115,15 +115,18 @@ def _buckets(nodes: DataFrame, scheme: MinHashScheme) -> DataFrame:
 def _groups(nodes: DataFrame, scheme: MinHashScheme) -> DataFrame:
     """Rows of `group` and `node`, such that every bucket lies wholly within one group.
 
-    A bucket joins the lowest pivot that any of its members has. That is done once and not
-    repeated, so loosely related texts cannot chain into one giant group.
+    Each pivot's buckets join those of the largest pivot that any of their members has. That is done
+    once and not repeated, so loosely related texts cannot chain into one giant group.
     """
     buckets = materialize(_buckets(nodes, scheme))
+    sized = look_up(buckets, materialize(buckets.groupBy("pivot").count()), "pivot")
     # A node has at most one row per probe key, which bounds this window.
-    homes = buckets.withColumn("home", F.min("pivot").over(Window.partitionBy("node")))
-    owners = materialize(homes.groupBy("pivot").agg(F.min("home").alias("group")))
-    united = look_up(buckets, owners, "pivot").groupBy("group", "node")
-    return united.agg(F.sum("buckets").alias("buckets"))
+    home = F.max(F.struct("count", "pivot")).over(Window.partitionBy("node"))
+    owners = sized.withColumn("home", home).groupBy("pivot").agg(F.max("home").alias("home"))
+    united = look_up(buckets, materialize(owners), "pivot")
+    return united.groupBy(F.col("home.pivot").alias("group"), "node").agg(
+        F.sum("buckets").alias("buckets")
+    )
 
 
 def _with_sets(
