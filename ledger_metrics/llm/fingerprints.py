@@ -41,10 +41,14 @@ class Fingerprinter:
         has its whole sequence as one. So texts without words, null included, all have the same
         fingerprint, which resembles no other.
         """
-        digits = self.bits // 4
-        values = _let(self.bin_minima(self.shingle_hashes(text)), self._densified)
-        low_bits = F.transform(values, lambda value: F.hex(value.bitwiseAND(2**self.bits - 1)))
-        return F.array_join(F.transform(low_bits, lambda value: F.lpad(value, digits, "0")), "")
+
+        def packed(value: Column, bin_number: Column) -> Column:
+            # Mixing in the bin keeps bins with the same donor from all agreeing by one chance.
+            low_bits = F.xxhash64(bin_number, value).bitwiseAND(2**self.bits - 1)
+            return F.lpad(F.hex(low_bits), self.bits // 4, "0")
+
+        values = _let(self.bin_minima(self.shingle_hashes(text)), self.densified)
+        return F.array_join(F.transform(values, packed), "")
 
     def similarity(self, one: Column, other: Column) -> Column:
         """The Jaccard similarity of two fingerprints' shingle sets, estimated from 0 to 1."""
@@ -97,7 +101,9 @@ class Fingerprinter:
         lowest = _let(F.sort_array(F.concat(hashes, markers)), firsts)
         return F.transform(lowest, lambda value: F.when(~is_marker(value), value))
 
-    def _densified(self, minima: Column) -> Column:
+    def densified(self, minima: Column) -> Column:
+        """The minima, with each null replaced by the first filled bin in its own probe order."""
+
         def fill(filled: Column) -> Column:
             def borrow(own: Column, bin_number: Column) -> Column:
                 probes = (
