@@ -85,8 +85,9 @@ class Page:
     @classmethod
     def parse(cls, html: str) -> "Page":
         builder = _TreeBuilder()
-        # The standard parser rejects unknown marked sections, which browsers take for comments.
-        builder.feed(html.replace("<![", "<!-["))
+        # The standard parser fails on unknown marked sections, which browsers take for comments,
+        # and on character references with thousands of digits.
+        builder.feed(re.sub("&#0*([0-9]{1,8})[0-9]*", r"&#\1", html).replace("<![", "<!-["))
         builder.close()
         for node in reversed(builder.nodes[1:]):
             parent = builder.nodes[node.parent]

@@ -219,7 +219,7 @@ LEARNED_KINDS = (
     ),
     Kind(
         "secret",
-        rf"""{_ASSIGNMENT} ?["']?([^\s"']{{6,}})|({_KEY})""",
+        rf"""{_ASSIGNMENT} ?["']?([^\s"']{{5,}}[^\s"'.,;])|({_KEY})""",
         trigger=f"{_ASSIGNMENT}|{_KEY}",
         is_well_formed=_looks_random,
         is_known=lambda value: _for_if(value.startswith(KEY_PREFIXES)),
