@@ -8,6 +8,7 @@ The corpus is split into ranges of ids that are packed independently, so the tex
 and only the last sequence of each range is padded more than it might be.
 """
 
+import math
 from collections import deque
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -34,7 +35,10 @@ PIECE_SCHEMA = (
 
 # A range with more tokens is packed in several runs, which bounds a task's memory.
 _RUN_TOKENS = 2**23
+_ENCODED_BYTES = 2**23
 _SEQUENCES_PER_RANGE = 2**32
+# A long sentence offers a cut after every so many tokens.
+_TOKEN_CUT_STRIDE = 8
 
 
 @dataclass(frozen=True)
@@ -62,8 +66,10 @@ class Windows:
         penalties[document_ends] = penalties[0] = 0
         boundaries = np.flatnonzero(penalties >= 0)
         longest_whole = min(self.length, self.token_cut_penalty)
+        stride = math.gcd(self.length, _TOKEN_CUT_STRIDE)
         for before in np.flatnonzero(np.diff(boundaries) > longest_whole):
-            penalties[boundaries[before] + 1 : boundaries[before + 1]] = self.token_cut_penalty
+            start, end = boundaries[before : before + 2]
+            penalties[start + stride : end : stride] = self.token_cut_penalty
         positions = np.flatnonzero(penalties >= 0)
         return positions, penalties[positions]
 
@@ -110,9 +116,11 @@ def pack(
     expose_library(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
     ranges = IdRanges.of(docs, range_bytes)
+    # A worker unpacks a broadcast once, so its tasks share the words that the encoder remembers.
+    shared_encoder = docs.sparkSession.sparkContext.broadcast(Encoder(vocabulary))
 
     def pack_ranges(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = Encoder(vocabulary)
+        encoder = shared_encoder.value
         for number, documents in groupby(_encoded(batches, encoder), key=itemgetter(0)):
             sequence_id = number * _SEQUENCES_PER_RANGE
             for run in _runs(documents):
@@ -131,7 +139,7 @@ def pack(
 def _encoded(batches: Iterable[pa.RecordBatch], encoder: Encoder) -> Iterator[tuple]:
     """The range, id and token ids of each document."""
     for batch in batches:
-        parts = (part.cast(pa.large_binary()).to_pylist() for part in slices(batch["text"]))
+        parts = slices(batch["text"], _ENCODED_BYTES)
         ids = (one for texts in parts for one in encoder.encode(texts))
         yield from zip(batch["range"].to_pylist(), batch["doc_id"].to_pylist(), ids, strict=True)
 

@@ -1,20 +1,27 @@
 """Turning texts into token ids with a vocabulary file of the `tokenizers` library."""
 
 import os
+from array import array
 from dataclasses import dataclass
+from functools import cached_property
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from ledger_metrics.llm.workers import decoded, lists
+
 TOKEN_TYPE = np.dtype("<u4")
 
 # Marks that end a sentence, and the closing quotes and brackets that may follow them.
 SENTENCE_MARKS = (".", "!", "?", "\n", "…", "。", "！", "？")
 CLOSERS = "\"')]’”» "
 
-_CACHED_WORDS = 400_000
-_WORDS_PER_CALL = 256
+_CACHED_WORDS = 2_000_000
+_WORDS_PER_CALL = 32
+_SEPARATOR = "~"
 
 
 @dataclass(frozen=True)
@@ -32,51 +39,88 @@ class Vocabulary:
 
 
 class Encoder:
-    """One task's tokenizer. It adds no special tokens but the vocabulary's end of a document."""
+    """A tokenizer that adds no special token but the end of a document, and is built on first use.
+
+    A vocabulary that marks word ends and drops white space encodes each word on its own. With such
+    a one, each distinct word is tokenized once and remembered.
+    """
 
     def __init__(self, vocabulary: Vocabulary):
-        self._tokenizer = Tokenizer.from_str(vocabulary.definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        self._end = np.array([vocabulary.end_id], TOKEN_TYPE).tobytes()
-        self._word_end = getattr(self._tokenizer.model, "end_of_word_suffix", None) or ""
-        self._known_words: dict[bytes, bytes] = {}
-        # A vocabulary that marks word ends and drops white space encodes each word on its own.
-        self._by_word = bool(self._word_end) and not self._ids(" \t\n\v\f\r")
-        self.ends_sentence = self._sentence_enders(vocabulary.end_id)
-
-    def encode(self, texts: list[bytes]) -> list[bytes]:
-        """The ids of each UTF-8 text and the end id, as little-endian 32-bit integers."""
-        if not self._by_word:
-            return [self._ids(text.decode(errors="replace")) + self._end for text in texts]
-        if len(self._known_words) > _CACHED_WORDS:
-            self._known_words.clear()
-        words_by_text = [text.split() for text in texts]
-        new_words = list(set().union(*words_by_text).difference(self._known_words))
-        for start in range(0, len(new_words), _WORDS_PER_CALL):
-            self._learn(new_words[start : start + _WORDS_PER_CALL])
-        ids_of = self._known_words.__getitem__
-        return [b"".join(map(ids_of, words)) + self._end for words in words_by_text]
-
-    def _ids(self, text: str) -> bytes:
-        ids = self._tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, TOKEN_TYPE).tobytes()
-
-    def _learn(self, words: list[bytes]) -> None:
-        decoded = b" ".join(words).decode(errors="replace").split(" ")
-        encoding = self._tokenizer.encode(decoded, is_pretokenized=True, add_special_tokens=False)
-        ids = np.array(encoding.ids, TOKEN_TYPE).tobytes()
-        firsts = np.searchsorted(encoding.word_ids, np.arange(len(words) + 1))
-        bounds = (firsts * TOKEN_TYPE.itemsize).tolist()
-        for word, start, end in zip(words, bounds[:-1], bounds[1:], strict=True):
-            self._known_words[word] = ids[start:end]
-
-    def _sentence_enders(self, end_id: int) -> np.ndarray:
+        self._vocabulary = vocabulary
+        self._forget_words()
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """The ids of each text and the end id, as little-endian 32-bit integers."""
+        end = np.array([self._vocabulary.end_id], TOKEN_TYPE).tobytes()
+        by_word = self._word_end and not self._ids(" \t\n\v\f\r")
+        encoded = self._ids_by_word(texts) if by_word else map(self._ids, decoded(texts))
+        return [np.asarray(ids, TOKEN_TYPE).tobytes() + end for ids in encoded]
+
+    @cached_property
+    def ends_sentence(self) -> np.ndarray:
         """For each id, whether a sentence ends with its token."""
-        enders = np.zeros(max(self._tokenizer.get_vocab_size(), end_id + 1), bool)
-        for token_id in range(self._tokenizer.get_vocab_size()):
+        size = self._tokenizer.get_vocab_size()
+        enders = np.zeros(max(size, self._vocabulary.end_id + 1), bool)
+        for token_id in range(size):
             token = self._tokenizer.decode([token_id])
             if token.endswith(self._word_end):
                 ending = token.removesuffix(self._word_end).rstrip(CLOSERS)
                 enders[token_id] = ending.endswith(SENTENCE_MARKS)
         return enders
+
+    @cached_property
+    def _tokenizer(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_str(self._vocabulary.definition)
+        tokenizer.no_truncation()
+        tokenizer.no_padding()
+        return tokenizer
+
+    @cached_property
+    def _word_end(self) -> str:
+        return getattr(self._tokenizer.model, "end_of_word_suffix", None) or ""
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _ids_by_word(self, texts: pa.Array) -> list[np.ndarray]:
+        words_by_text = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        words = words_by_text.flatten().dictionary_encode()
+        rows = self._rows_of(words.dictionary)[words.indices]
+        ids = self._known_ids.take(rows)
+        text_ends = ids.offsets.take(words_by_text.offsets[1:]).to_numpy()
+        return np.split(ids.values.to_numpy(), text_ends)[:-1]
+
+    def _rows_of(self, distinct: pa.Array) -> np.ndarray:
+        """Where words stand among the known ones, after those that are new have been added."""
+        if len(self._known_words) > _CACHED_WORDS:
+            self._forget_words()
+        places = pc.index_in(self._known_words, distinct)
+        rows = np.full(len(distinct), -1, np.int32)
+        rows[places.drop_null()] = np.flatnonzero(places.is_valid())
+        if len(missing := np.flatnonzero(rows < 0)):
+            rows[missing] = len(self._known_words) + np.arange(len(missing))
+            new_words = distinct.take(missing)
+            self._known_ids, self._known_words = (
+                pa.concat_arrays([self._known_ids, self._tokenize_each(new_words)]),
+                pa.concat_arrays([self._known_words, new_words]),
+            )
+        return rows
+
+    def _tokenize_each(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word. One call takes several, with a separator that is then cut out."""
+        bounds = np.append(np.arange(0, len(words), _WORDS_PER_CALL), len(words))
+        groups = decoded(pc.binary_join(lists(words, bounds), " "))
+        separator, marked = self._ids(_SEPARATOR), array("i")
+        for group in (text.split(" ") for text in groups):
+            ids = self._ids(f" {_SEPARATOR} ".join([*group, ""]))
+            if len(separator) == 1 and ids.count(*separator) == len(group):
+                marked.extend([-1 if one in separator else one for one in ids])
+            else:
+                marked.extend(one for word in group for one in (*self._ids(word), -1))
+        marked = np.asarray(marked)
+        ends = np.flatnonzero(marked < 0) - np.arange(len(words))
+        return lists(marked[marked >= 0].astype(np.uint32), np.append(0, ends))
+
+    def _forget_words(self) -> None:
+        self._known_words = pa.array([], pa.string())
+        self._known_ids = pa.array([], pa.list_(pa.uint32()))

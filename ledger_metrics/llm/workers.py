@@ -29,10 +29,10 @@ def expose_library(spark: SparkSession) -> None:
         environment["PYTHONPATH"] = os.pathsep.join([*paths, home])
 
 
-def slices(texts: pa.Array) -> Iterator[pa.Array]:
-    """Consecutive slices of about SLICE_BYTES. No text is cut, however long it is."""
+def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array]:
+    """Consecutive slices of about `slice_bytes`. No text is cut, however long it is."""
     sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
-    slice_numbers = (np.cumsum(sizes) - sizes) // SLICE_BYTES
+    slice_numbers = (np.cumsum(sizes) - sizes) // slice_bytes
     bounds = [0, *(np.flatnonzero(np.diff(slice_numbers)) + 1).tolist(), len(texts)]
     for start, end in zip(bounds[:-1], bounds[1:], strict=True):
         yield texts.slice(start, end - start)
