@@ -1,13 +1,13 @@
-"""A page as a tree of block elements with text blocks as leaves, and the features of its nodes."""
+"""A page as a tree of block elements, with its text blocks as leaves."""
 
 import re
-from bisect import bisect
 from collections import Counter
 from dataclasses import dataclass
 from functools import lru_cache
 from html.parser import HTMLParser
 
 TEXT = "#text"
+CONTENT = "content"
 
 # Kinds of HTML elements.
 BLOCK_TAGS = frozenset(
@@ -20,6 +20,7 @@ UNSEEN_TAGS = frozenset(
     textarea title video""".split()
 )
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
+PARAGRAPH_TAGS = frozenset("blockquote dd dt figcaption h1 h2 h3 h4 h5 h6 li p pre".split())
 CONTROL_TAGS = frozenset(("button", "input", "select", "textarea"))
 
 # The open elements that a start tag ends, besides a paragraph.
@@ -34,7 +35,7 @@ IMPLIED_ENDS = {
 
 # Words in tags, classes, ids and roles, by the part of a page that they usually mark.
 HINT_WORDS = {
-    "content": "article body content entry main post prose story text",
+    CONTENT: "article body content entry main post prose story text",
     "menu": "breadcrumb breadcrumbs menu menubar nav navbar navigation pager pagination toolbar",
     "header": "banner head header logo masthead topbar",
     "footer": "colophon contentinfo copyright foot footer legal",
@@ -46,6 +47,8 @@ HINT_WORDS = {
     "comments": "comment comments discussion disqus replies reply respond responses thread",
 }
 _HINT_OF = {word: hint for hint, words in HINT_WORDS.items() for word in words.split()}
+# A class name with one of these words, such as has-sidebar, describes a page and marks no part.
+STATE_WORDS = frozenset("category closed enabled free has layout no open tag with without".split())
 
 # Wording typical of notices, adverts, forms and comment threads.
 _STOCK_PHRASES = re.compile(
@@ -55,17 +58,17 @@ _STOCK_PHRASES = re.compile(
 )
 _STOCK_PHRASE_CHARS = 200
 
-# How much more a paragraph counts towards the densest container if it is close to the headline.
-_HEADLINE_WEIGHTS = {"holds": 20, "after 1": 20, "after 2": 3}
-
 
 @dataclass(slots=True)
 class Node:
-    """An element or a text block. The counts cover everything below it."""
+    """An element, with its class `names` and their `hints`, or a text block.
+
+    The counts cover everything below the node.
+    """
 
     tag: str
     parent: int
-    depth: int
+    names: str = ""
     hints: frozenset[str] = frozenset()
     text: str = ""
     chars: int = 0
@@ -98,88 +101,6 @@ class Page:
             parent.blocks += node.blocks
         return cls(builder.nodes, " ".join(builder.title.split()))
 
-    def features(self) -> list[list[str]]:
-        """What the content model sees of each node: its markup, its text and its surroundings."""
-        suspicions = self._suspicions()
-        to_headline = self._relations(self._headline(suspicions))
-        to_core = self._relations(self._densest_container(suspicions, to_headline))
-        prose = max(self.nodes[0].chars - self.nodes[0].link_chars, 1)
-        inherited, rows = [], []
-        for node, near_core, near_headline in zip(self.nodes, to_core, to_headline, strict=True):
-            parent = self.nodes[node.parent]
-            # A wrapper of the whole article may be a form or be named after the sidebar beside it.
-            hints = frozenset() if near_core == "holds" else inherited[node.parent] | node.hints
-            inherited.append(hints)
-            role = "text" if node.tag == TEXT else "group" if node.blocks > 1 else "single"
-            links = bisect((0.01, 0.2, 0.5, 0.8), node.link_chars / max(node.chars, 1))
-            row = [
-                f"role {role}",
-                f"text in {parent.tag}" if node.tag == TEXT else f"tag {node.tag} {role}",
-                f"core {near_core} {role}",
-                f"headline {near_headline} {role}",
-                f"core {near_core} headline {near_headline}",
-                f"links {links} {role}",
-                f"length {bisect((1, 20, 80, 300), node.chars)} {role}",
-                f"share {bisect((0.05, 0.2, 0.5), (node.chars - node.link_chars) / prose)} {role}",
-                *(f"hint {hint} {near_headline == 'holds'}" for hint in sorted(hints)),
-            ]
-            if near_core != "holds":
-                row.append(f"controls {min(node.controls, 1)}")
-                row.append(f"stock {bisect((0.01, 0.3), node.stock_blocks / max(node.blocks, 1))}")
-            rows.append(row)
-        return rows
-
-    def _suspicions(self) -> list[int]:
-        """How many elements from the root down to each node are marked as page furniture."""
-        counts = [0]
-        for node in self.nodes[1:]:
-            counts.append(counts[node.parent] + bool(node.hints - {"content"}))
-        return counts
-
-    def _densest_container(self, suspicions: list[int], to_headline: list[str]) -> int:
-        """The element whose own paragraphs have the most prose, allowing for its markup."""
-        scores = [0.0] * len(self.nodes)
-        for node, suspicion, relation in zip(self.nodes, suspicions, to_headline, strict=True):
-            if node.tag == TEXT:
-                parent = self.nodes[node.parent]
-                is_paragraph = parent.blocks == 1 or parent.tag == "p"
-                container = parent.parent if is_paragraph else node.parent
-                weight = _HEADLINE_WEIGHTS.get(relation, 1) * 0.01**suspicion
-                scores[container] += weight * (node.chars - node.link_chars)
-        return scores.index(max(scores))
-
-    def _headline(self, suspicions: list[int]) -> int | None:
-        """The text of the heading that most likely is the article's own."""
-        ranked = []
-        for number, node in enumerate(self.nodes):
-            tag = self.nodes[node.parent].tag
-            if node.tag == TEXT and tag in ("h1", "h2"):
-                in_title = node.text in self.title
-                if in_title or tag == "h1":
-                    rank = bool(node.link_chars), not in_title, suspicions[number], -node.chars
-                    ranked.append((*rank, number))
-        return min(ranked)[-1] if ranked else None
-
-    def _relations(self, anchor: int | None) -> list[str]:
-        """Whether each node holds the anchor, or on which side of it and how far off it lies."""
-        if anchor is None:
-            return ["none"] * len(self.nodes)
-        heights, height, number = {anchor: 0}, 0, anchor
-        while number:
-            parent = self.nodes[number].parent
-            height += self.nodes[parent].blocks > self.nodes[number].blocks
-            heights[parent], number = min(height, 3), parent
-        relations = []
-        for number, node in enumerate(self.nodes):
-            if number in heights:
-                relations.append("holds")
-            elif node.parent in heights:
-                side = "before" if number < anchor else "after"
-                relations.append(f"{side} {heights[node.parent]}")
-            else:
-                relations.append(relations[node.parent])
-        return relations
-
 
 @dataclass(slots=True)
 class _OpenElement:
@@ -194,7 +115,7 @@ class _TreeBuilder(HTMLParser):
 
     def __init__(self):
         super().__init__()
-        self.nodes = [Node("body", parent=0, depth=0)]
+        self.nodes = [Node("body", parent=0)]
         self.title = ""
         self._open = [_OpenElement("", 0, is_unseen=False, is_link=False)]
         self._open_tags = Counter()
@@ -203,19 +124,21 @@ class _TreeBuilder(HTMLParser):
     def handle_starttag(self, tag, attrs):
         if tag in ("html", "head", "body"):
             return
-        is_block = tag in BLOCK_TAGS
-        if is_block:
+        if tag in BLOCK_TAGS:
             ended = ("p", *IMPLIED_ENDS.get(tag, ()))
             while (open_tag := self.nodes[self._open[-1].node].tag) in ended:
                 self.handle_endtag(open_tag)
         outer, attributes = self._open[-1], dict(attrs)
         self.nodes[outer.node].controls += tag in CONTROL_TAGS
-        if is_block or tag in ("br", "hr"):
-            self._end_text()
         if tag in VOID_TAGS:
+            if tag in ("br", "hr"):
+                self._end_text()
             return
-        names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role"))
-        node = self._add(tag, hints=_hints(f"{tag} {names}")) if is_block else outer.node
+        names = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
+        node, hints = outer.node, _hints(f"{tag} {names}")
+        if tag in BLOCK_TAGS or hints and self._is_between_paragraphs():
+            self._end_text()
+            node = self._add(tag, names=names, hints=hints)
         is_unseen = outer.is_unseen or tag in UNSEEN_TAGS or _is_hidden(attributes)
         is_link = outer.is_link or tag == "a" and "href" in attributes
         self._open.append(_OpenElement(tag, node, is_unseen, is_link))
@@ -225,7 +148,7 @@ class _TreeBuilder(HTMLParser):
         if tag in BLOCK_TAGS:
             self._end_text()
         while self._open_tags[tag]:
-            if self._open[-1].tag in BLOCK_TAGS:
+            if self._open[-1].node != self._open[-2].node:
                 self._end_text()
             closed = self._open.pop().tag
             self._open_tags[closed] -= 1
@@ -234,11 +157,11 @@ class _TreeBuilder(HTMLParser):
 
     def handle_data(self, data):
         element = self._open[-1]
-        if not element.is_unseen:
+        if element.tag == "title" and not self._open_tags["svg"]:
+            self.title += data
+        elif not element.is_unseen and (self._pieces or not data.isspace()):
             self._pieces.append(data)
             self._link_chars += len(data.strip()) * element.is_link
-        elif element.tag == "title" and not self._open_tags["svg"]:
-            self.title += data
 
     def close(self):
         # What is left unparsed and starts like markup is a tag or comment that was cut off.
@@ -246,6 +169,10 @@ class _TreeBuilder(HTMLParser):
             super().close()
         self._end_text()
 
+    def _is_between_paragraphs(self) -> bool:
+        in_paragraph = self.nodes[self._open[-1].node].tag in PARAGRAPH_TAGS
+        return not in_paragraph and not self._pieces
+
     def _end_text(self) -> None:
         if text := " ".join("".join(self._pieces).split()):
             is_stock = len(text) <= _STOCK_PHRASE_CHARS and bool(_STOCK_PHRASES.search(text))
@@ -254,15 +181,18 @@ class _TreeBuilder(HTMLParser):
         self._pieces, self._link_chars = [], 0
 
     def _add(self, tag: str, **details) -> int:
-        parent = self._open[-1].node
-        self.nodes.append(Node(tag, parent, self.nodes[parent].depth + 1, **details))
+        self.nodes.append(Node(tag, self._open[-1].node, **details))
         return len(self.nodes) - 1
 
 
 @lru_cache(maxsize=4096)
 def _hints(names: str) -> frozenset[str]:
-    words = (word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", names))
-    return frozenset(_HINT_OF[word] for word in words if word in _HINT_OF)
+    hints = set()
+    for name in names.split():
+        words = {word.lower() for word in re.findall("[A-Z]?[a-z]+|[A-Z]+", name)}
+        if not words & STATE_WORDS:
+            hints.update(_HINT_OF[word] for word in words if word in _HINT_OF)
+    return frozenset(hints)
 
 
 def _is_hidden(attributes: dict[str, str | None]) -> bool:

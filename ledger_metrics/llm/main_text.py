@@ -10,6 +10,7 @@ The trees of many pages are handled together, one depth at a time. Pages are nev
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -18,15 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_type
 
-from ledger_metrics.llm.dom import TEXT, Node, Page
+from ledger_metrics.llm.dom import Page
+from ledger_metrics.llm.dom_features import Variable, variables
 from ledger_metrics.llm.logistic import sigmoid
 from ledger_metrics.llm.words import offsets_of
 from ledger_metrics.llm.workers import decoded, expose_library, over_texts
 
 MAX_TRAINING_PAGES = 1000
 
-# Edges lead to a text block, to an element with one, or to an element with several.
-EDGE_KINDS = 3
+# An edge leads to an element or to a text block.
+EDGE_KINDS = 2
 
 _TREE = pa.list_(
     pa.struct(
@@ -54,22 +56,22 @@ class Forest:
         self._levels = np.split(by_depth, np.cumsum(np.bincount(depths))[:-1])[1:]
 
     def marginals(self, fields: np.ndarray, couplings: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The probability that each node is content, and that both it and its parent are.
+        """The probability that each node is content, and that it is so although its parent is not.
 
-        A labelling scores `fields[n]` for each content node, and `couplings[n]` more if its parent
-        is content too. Messages are log-odds.
+        A labelling scores `fields[n]` for each content node, and `couplings[n]` less if its parent
+        is furniture. Messages are log-odds.
         """
         below = fields.astype(float)
         for level in reversed(self._levels):
             belief = below[level]
-            message = np.logaddexp(0, belief + couplings[level]) - np.logaddexp(0, belief)
+            message = np.logaddexp(0, belief) - np.logaddexp(0, belief - couplings[level])
             np.add.at(below, self.parents[level], message)
-        alone, together = sigmoid(below), np.zeros(len(below))
+        content, stray = sigmoid(below), np.zeros(len(below))
         for level in self._levels:
-            parent = alone[self.parents[level]]
-            together[level] = parent * sigmoid(below[level] + couplings[level])
-            alone[level] = together[level] + (1 - parent) * alone[level]
-        return alone, together
+            parent = content[self.parents[level]]
+            stray[level] = (1 - parent) * sigmoid(below[level] - couplings[level])
+            content[level] = parent * content[level] + stray[level]
+        return content, stray
 
 
 @dataclass(frozen=True)
@@ -79,23 +81,19 @@ class ContentModel:
     weights: dict[str, float]
     couplings: tuple[float, ...]
 
-    def content_probabilities(self, pages: Sequence[Page]) -> np.ndarray:
-        """The marginal of every node of the pages, in order."""
-        nodes = [node for page in pages for node in page.nodes]
-        forest = Forest(
-            [len(page.nodes) for page in pages],
-            [node.parent for node in nodes],
-            [node.depth for node in nodes],
-        )
-        weight = self.weights.get
-        fields = [sum(weight(name, 0.0) for name in row) for p in pages for row in p.features()]
-        couplings = [self.couplings[_edge_kind(node)] for node in nodes]
+    def content_probabilities(self, trees: Sequence[list[Variable]]) -> np.ndarray:
+        """The marginal of every variable of several pages, in order."""
+        nodes = [node for tree in trees for node in tree]
+        parents, depths = [node.parent for node in nodes], [node.depth for node in nodes]
+        fields = [sum(map(self.weights.get, node.features, repeat(0.0))) for node in nodes]
+        couplings = [self.couplings[bool(node.text)] for node in nodes]
+        forest = Forest(list(map(len, trees)), parents, depths)
         return forest.marginals(np.array(fields), np.array(couplings))[0]
 
     def main_texts(self, htmls: pa.Array) -> pa.Array:
-        pages = [Page.parse(html) for html in decoded(htmls)]
-        is_content = iter(self.content_probabilities(pages) >= 0.5)
-        blocks = ([node.text for node in page.nodes if next(is_content)] for page in pages)
+        trees = [variables(Page.parse(html)) for html in decoded(htmls)]
+        is_content = iter(self.content_probabilities(trees) >= 0.5)
+        blocks = ([node.text for node in tree if next(is_content)] for tree in trees)
         return pa.array(["\n".join(filter(None, texts)) for texts in blocks], pa.string())
 
 
@@ -123,13 +121,13 @@ def fit_content_model(labelled: DataFrame, max_pages: int = MAX_TRAINING_PAGES)
     forest = Forest(trees.value_lengths(), parents, depths)
     names = features.flatten().dictionary_encode()
     owners, indices = np.asarray(pc.list_parent_indices(features)), np.asarray(names.indices, int)
-    both_content = is_content & is_content[forest.parents] & (depths > 0)
 
     def gradient(parameters: np.ndarray) -> np.ndarray:
         couplings, weights = np.split(parameters, [EDGE_KINDS])
-        alone, together = forest.marginals(np.bincount(owners, weights[indices]), couplings[edges])
-        by_edge = np.bincount(edges, both_content - together, EDGE_KINDS)
-        by_feature = np.bincount(indices, (is_content - alone)[owners])
+        content, stray = forest.marginals(np.bincount(owners, weights[indices]), couplings[edges])
+        # No labelled page has content below furniture, so all that is expected of it is error.
+        by_edge = np.bincount(edges, stray, EDGE_KINDS)
+        by_feature = np.bincount(indices, (is_content - content)[owners])
         return np.concatenate([by_edge, by_feature]) - _RIDGE * parameters
 
     fitted = _ascend(gradient, EDGE_KINDS + len(names.dictionary)).tolist()
@@ -151,20 +149,17 @@ def with_main_text(pages: DataFrame, model: ContentModel) -> DataFrame:
     return pages.withColumn("text", text)
 
 
-def _edge_kind(node: Node) -> int:
-    return 0 if node.tag == TEXT else 1 if node.blocks <= 1 else 2
-
-
 def _labelled_nodes(htmls: pa.Array, main_texts: pa.Array) -> pa.Array:
     trees = []
     for html, main_text in zip(decoded(htmls), decoded(main_texts), strict=True):
-        page = Page.parse(html)
         blocks = {" ".join(line.split()) for line in main_text.split("\n")} - {""}
-        is_content = [node.text in blocks for node in page.nodes]
-        for number in reversed(range(len(page.nodes))):
-            is_content[page.nodes[number].parent] |= is_content[number]
-        rows = zip(page.nodes, is_content, page.features(), strict=True)
-        trees.append([(node.parent, node.depth, _edge_kind(node), *rest) for node, *rest in rows])
+        nodes = [
+            {**node._asdict(), "edge": int(bool(node.text)), "is_content": node.text in blocks}
+            for node in variables(Page.parse(html))
+        ]
+        for node in reversed(nodes):
+            nodes[node["parent"]]["is_content"] |= node["is_content"]
+        trees.append(nodes)
     return pa.array(trees, _TREE)
 
 

@@ -53,13 +53,13 @@ def test_marginals_equal_a_sum_over_all_labellings():
     parents = {1: 0, 2: 1, 3: 1, 4: 0, 5: 3, 8: 7}
     fields, couplings = np.random.default_rng(0).normal(size=(2, 9)) * 2
     labellings = np.array(list(product([0, 1], repeat=9)))
-    pairs = np.zeros_like(labellings)
+    strays = np.zeros_like(labellings)
     for child, parent in parents.items():
-        pairs[:, child] = labellings[:, child] * labellings[:, parent]
-    odds = np.exp(labellings @ fields + pairs @ couplings)
-    alone, together = forest.marginals(fields, couplings)
-    assert alone == pytest.approx(odds @ labellings / odds.sum())
-    assert together == pytest.approx(odds @ pairs / odds.sum())
+        strays[:, child] = labellings[:, child] * (1 - labellings[:, parent])
+    odds = np.exp(labellings @ fields - strays @ couplings)
+    content, stray = forest.marginals(fields, couplings)
+    assert content == pytest.approx(odds @ labellings / odds.sum())
+    assert stray == pytest.approx(odds @ strays / odds.sum())
 
 
 @pytest.mark.parametrize(
