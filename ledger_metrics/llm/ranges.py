@@ -35,9 +35,11 @@ class IdRanges:
             if highest is None:
                 return cls(())
             count = min(math.ceil(total / range_bytes), MAX_RANGES)
-            priority = F.shiftrightunsigned(F.xxhash64("doc_id"), 1) / F.col("size")
-            drawn = sizes.orderBy(priority, "doc_id").limit(count * _CANDIDATES_PER_RANGE)
-            ids = sorted(drawn.toArrow()["doc_id"].to_pylist())
+            wanted = count * _CANDIDATES_PER_RANGE
+            priority = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2**53 / F.col("size")
+            likely = sizes.where(priority < 2 * wanted / total)
+            drawn = likely.orderBy(priority, "doc_id").limit(wanted).toArrow()["doc_id"]
+        ids = sorted([*drawn.to_pylist(), highest])
         cuts = {ids[number * len(ids) // count] for number in range(1, count)}
         return cls(tuple(sorted(cuts | {highest})))
 
