@@ -64,13 +64,16 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's documents, storing each result in the shared folder."""
-    *filters, (_, last_stage) = STAGES
-    docs = read_table(spark, sf_dir, "documents")
-    with scratch_scope() as pipeline:
-        for _, stage in filters:
-            with scratch_scope() as step:
-                docs = step.keep(stage(spark, docs, sf_dir))
-        return pipeline.keep(last_stage(spark, docs, sf_dir))
+
+    def result_of(stages: list) -> DataFrame:
+        if not stages:
+            return read_table(spark, sf_dir, "documents")
+        *earlier, (_, stage) = stages
+        # A stage's input is freed as soon as its result is stored.
+        with scratch_scope() as scope:
+            return scope.keep(stage(spark, result_of(earlier), sf_dir))
+
+    return result_of(STAGES)
 
 
 if __name__ == "__main__":
