@@ -1,4 +1,4 @@
-"""The command line: `load`, `compact`, `synthesize`, and one command for each job."""
+"""The command line: `load`, `compact`, and one command for each job."""
 
 import argparse
 import inspect
@@ -9,41 +9,42 @@ import typing
 from collections.abc import Callable, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
-from ledger_metrics.operators.profiling import profile
+from ledger_metrics.plans.loading import load_transactions
 from ledger_metrics.plans.registry import jobs
 from ledger_metrics.schema import PROFILES
 from ledger_metrics.session import build_session
 from ledger_metrics.sources.csv_files import write_csv
 from ledger_metrics.sources.fact_table import clustered, fact_table
-from ledger_metrics.sources.synthetic import synthesize_ledger
 from ledger_metrics.sources.warehouse import Warehouse
-from ledger_metrics.warehousing.loading import load_csv
+from ledger_metrics.warehousing.loading import Outcome, load_csv, load_outcome
 
 log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 50
 
+# Code 2 is for a command line that cannot be understood.
+EXIT_CODES = {Outcome.SUCCEEDED: 0, Outcome.FAILED: 1, Outcome.PARTIAL: 3}
+
 
 def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command, and return 0 if it succeeded and 1 if it did not."""
+    """Run one command, and return the exit code of its outcome."""
     args = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ledger_metrics").setLevel(logging.INFO)
     started = time.monotonic()
     try:
-        ok = args.run(SparkSession.getActiveSession() or build_session(args.master), args)
+        outcome = args.run(SparkSession.getActiveSession() or build_session(args.master), args)
     except Exception:
         log.exception("%s stopped with an error", args.command)
-        ok = False
-    outcome = "succeeded" if ok else "failed"
+        outcome = Outcome.FAILED
     log.info("%s %s in %.1f s", args.command, outcome, time.monotonic() - started)
-    return 0 if ok else 1
+    return EXIT_CODES[outcome]
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="ledger-metrics")
+    parser = argparse.ArgumentParser(prog="ledger-metrics", fromfile_prefix_chars="@")
     parser.add_argument("--master", help="Spark master, if spark-submit does not set it")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
@@ -65,13 +66,6 @@ def _parser() -> argparse.ArgumentParser:
 
     add("compact", _compact).add_argument("target", help="the warehouse folder")
 
-    synthesize = add("synthesize", _synthesize)
-    synthesize.add_argument("output", help="a folder that does not exist yet")
-    synthesize.add_argument("--format", choices=("csv", "parquet"), default="csv")
-    for name, kind in (("rows", int), ("start", str), ("end", str), ("seed", int)):
-        default = inspect.signature(synthesize_ledger).parameters[name].default
-        synthesize.add_argument(f"--{name}", type=kind, default=default, help=f"default: {default}")
-
     for name, job in jobs().items():
         command = add(name, partial(_run_job, job), job)
         command.add_argument("data_dir", help="the folder of input tables")
@@ -101,24 +95,22 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     command.add_argument(flag, default=parameter.default, help="default: %(default)s", **how)
 
 
-def _write(rows: DataFrame, args: argparse.Namespace) -> None:
-    if args.format == "csv":
-        write_csv(rows, args.output)
-    else:
-        rows.write.parquet(args.output)
-
-
-def _run_job(job: Callable[..., DataFrame], spark: SparkSession, args: argparse.Namespace) -> bool:
+def _run_job(job: Callable, spark: SparkSession, args: argparse.Namespace) -> Outcome:
     result = job(spark, args.data_dir, **{p.name: getattr(args, p.name) for p in _options(job)})
-    if args.output:
-        _write(result, args)
-    else:
+    if not args.output:
         result.show(PREVIEW_ROWS, truncate=40)
-    return True
+    elif args.format == "csv":
+        write_csv(result, args.output)
+    else:
+        result.write.parquet(args.output)
+    return load_outcome(result) if job is load_transactions else Outcome.SUCCEEDED
+
 
+def _load(spark: SparkSession, args: argparse.Namespace) -> Outcome:
+    """Replace the fact table from CSV exports.
 
-def _load(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Replace the fact table from CSV exports; fail if any file was rejected."""
+    The exit code is 0 if all files loaded, 3 if only some did, and 1 if the table is untouched.
+    """
     report = load_csv(
         spark,
         args.source,
@@ -129,22 +121,13 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> bool:
         multiline=args.multiline,
     )
     report.files.orderBy("ok", "file_name").show(PREVIEW_ROWS, truncate=False)
-    figures = {name: value for name, value in vars(report).items() if name != "files"}
-    print(json.dumps({"ok": report.ok, **figures}))
-    return report.ok
+    print(json.dumps({name: value for name, value in vars(report).items() if name != "files"}))
+    return report.outcome
 
 
-def _compact(spark: SparkSession, args: argparse.Namespace) -> bool:
+def _compact(spark: SparkSession, args: argparse.Namespace) -> Outcome:
     """Recluster the fact table after many appends, and list the folders that it no longer uses."""
     table = fact_table(Warehouse(spark, args.target))
     table.compact(clustered)
     print(*table.unused_folders(), sep="\n")
-    return True
-
-
-def _synthesize(spark: SparkSession, args: argparse.Namespace) -> bool:
-    """Write an invented ledger to try the jobs on, and show its profile."""
-    ledger = synthesize_ledger(spark, args.rows, args.start, args.end, args.seed)
-    _write(ledger, args)
-    profile(ledger).show()
-    return True
+    return Outcome.SUCCEEDED

@@ -5,7 +5,11 @@ class ControlTotalError(RuntimeError):
     """What a job wrote does not add up to what it read, so nothing was published."""
 
 
-def check_control_total(what: str, expected: int, found: int) -> None:
-    """Stop the job unless a count taken after writing equals the one taken before."""
+class DeliveryError(RuntimeError):
+    """A stream's checkpoint and its table disagree on what has been delivered."""
+
+
+def check_control_total(what: str, expected: object, found: object) -> None:
+    """Stop the job unless a total taken after writing equals the one taken before."""
     if expected != found:
         raise ControlTotalError(f"{what}: expected {expected}, found {found}")

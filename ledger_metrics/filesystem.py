@@ -57,8 +57,13 @@ class Location:
             stream.write(text.encode())
         finally:
             stream.close()
-        if filesystem.exists(path) or not filesystem.rename(pending, path):
-            raise FileExistsError(self.path)
+        Location(self.spark, pending.toString()).move_to(self)
+
+    def move_to(self, target: "Location") -> None:
+        """Give this file or folder another name. An existing target is an error."""
+        (filesystem, path), (_, new_path) = self._resolve(), target._resolve()
+        if filesystem.exists(new_path) or not filesystem.rename(path, new_path):
+            raise FileExistsError(target.path)
 
     def new_subfolder(self, label: str) -> "Location":
         """Make an empty folder with a unique name."""

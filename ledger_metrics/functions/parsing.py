@@ -11,7 +11,9 @@ _TIMESTAMP = (
 )
 
 # Possessive quantifiers keep the matcher's stack flat on fields of any length.
-_CSV_FIELD_AND_COMMA = r'("[^"]*+(?:""[^"]*+)*+"|[^,]*+),'
+_QUOTED_TEXT = r'"[^"]*+(?:""[^"]*+)*+'
+_CSV_FIELD_AND_COMMA = rf'({_QUOTED_TEXT}"|[^,]*+),'
+_CSV_WITH_OPEN_FIELD = rf'\A(?:(?:{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+{_QUOTED_TEXT}\z'
 
 
 def is_blank(text: Column) -> Column:
@@ -45,6 +47,11 @@ def _unquote(field: Column) -> Column:
     return F.when(is_quoted, inner).otherwise(field)
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether the last field of a CSV line starts with a quote that is not closed."""
+    return line.rlike(_CSV_WITH_OPEN_FIELD)
+
+
 def split_csv_line(line: Column) -> Column:
     """The unquoted fields of one CSV record, however many it has."""
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_CSV_FIELD_AND_COMMA), 1)

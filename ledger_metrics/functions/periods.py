@@ -114,14 +114,18 @@ def is_among(day: Column | str, days: Iterable[date]) -> Column:
     return column.isin([F.lit(value.isoformat()).cast("date") for value in days])
 
 
-def enclosing_periods(month: Column | str, grains: tuple[str, ...]) -> Column:
-    """A generator of one (`grain`, `period`) row for each period that contains a month."""
+def enclosing_periods(month: Column | str, grains: tuple[str, ...], start_month: int = 1) -> Column:
+    """A generator of one (`grain`, `period`) row for each period that contains a month.
+
+    Quarters and years are counted from `start_month`.
+    """
     if not grains or not set(grains) <= {"month", "quarter", "year"}:
         raise ValueError(f"grains must be among month, quarter and year, not {grains}")
-    periods = [
-        F.struct(F.lit(grain).alias("grain"), F.trunc(month, grain).alias("period"))
-        for grain in grains
-    ]
+
+    def first_day(grain: str) -> Column:
+        return F.add_months(F.trunc(F.add_months(month, 1 - start_month), grain), start_month - 1)
+
+    periods = (F.struct(F.lit(g).alias("grain"), first_day(g).alias("period")) for g in grains)
     return F.inline(F.array(*periods))
 
 

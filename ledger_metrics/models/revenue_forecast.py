@@ -1,52 +1,63 @@
-"""Forecasting each region's monthly revenue from its recent trend."""
+"""Forecasting each region's monthly revenue from its trend."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledger_metrics.functions.money import total_or_zero
-from ledger_metrics.functions.periods import Instant, as_month, event_month, in_months, months_apart
+from ledger_metrics.functions.money import total, total_or_zero
+from ledger_metrics.functions.periods import Instant, as_month, before, event_month, months_apart
 from ledger_metrics.functions.predicates import is_revenue
-from ledger_metrics.scaling.scratch import small_table
+from ledger_metrics.operators.timeline import month_range
+from ledger_metrics.scaling.scratch import materialize
 from ledger_metrics.schema import REGIONS
 
+HALF_LIFE_MONTHS = 4.0
+
 
 def forecast_revenue(
     transactions: DataFrame,
     first_month: Instant,
     months: int = 3,
-    history_months: int = 12,
+    half_life: float = HALF_LIFE_MONTHS,
     regions: Sequence[str] = REGIONS,
 ) -> DataFrame:
     """Net revenue per region for `months` from `first_month`, forecast and actual.
 
-    The forecast extends a least-squares line through the `history_months` before. A whole year
-    gives every season the same say. Months without revenue count as 0.
+    The forecast extends a weighted least-squares line through all earlier months, in which a
+    month's weight halves every `half_life` months back. Months without revenue count as 0.
     """
-    if months < 1 or history_months < 2:
-        raise ValueError("a forecast needs at least one month ahead and two of history")
-    calendar = small_table(
-        transactions.sparkSession,
-        [(r, as_month(first_month, m)) for r in regions for m in range(-history_months, months)],
-        "region string, month date",
+    if months < 1 or half_life < 1:
+        raise ValueError("months and half_life must each be at least 1")
+    monthly = materialize(
+        transactions.where(is_revenue() & F.col("region").isin(*regions))
+        .where(before(as_month(first_month, months)))
+        .groupBy("region", event_month())
+        .agg(total().alias("amount"))
     )
-    in_calendar = in_months(first_month, -history_months, months)
-    monthly = (
-        transactions.where(is_revenue() & F.col("region").isin(*regions) & in_calendar)
-        .select("region", event_month(), "amount")
-        .unionByName(calendar, allowMissingColumns=True)
-        .groupBy("region", "month")
-        .agg(total_or_zero().alias("actual_revenue"))
-        .withColumn("ahead", months_apart("month", F.lit(as_month(first_month))))
+    opening = F.least(F.min("month"), F.lit(as_month(first_month, -1)))
+    closing = F.lit(as_month(first_month, months - 1))
+    calendar = (
+        monthly.agg(opening.alias("opening"))
+        .select(F.explode(month_range(F.col("opening"), closing)).alias("month"))
+        .withColumn("region", F.explode(F.lit(list(regions))))
     )
-    ahead = F.col("ahead")
+    ahead, revenue = F.col("ahead"), F.col("actual_revenue").cast("double")
+    weight = F.when(ahead < 0, F.pow(2.0, ahead / half_life))
     in_order = Window.partitionBy("region").orderBy(ahead)
     series = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    known = F.when(ahead < 0, F.col("actual_revenue").cast("double"))
-    level, slope = (fit(known, ahead).over(series) for fit in (F.regr_intercept, F.regr_slope))
+
+    def mean(value: Column) -> Column:
+        return F.sum(weight * value).over(series) / F.sum(weight).over(series)
+
+    covariance = mean(ahead * revenue) - mean(ahead) * mean(revenue)
+    slope = F.zeroifnull(F.try_divide(covariance, mean(ahead * ahead) - mean(ahead) ** 2))
     return (
-        monthly.withColumn("forecast_revenue", level + slope * ahead)
+        monthly.unionByName(calendar, allowMissingColumns=True)
+        .groupBy("region", "month")
+        .agg(total_or_zero().alias("actual_revenue"))
+        .withColumn("ahead", months_apart("month", F.lit(as_month(first_month))))
+        .withColumn("forecast_revenue", mean(revenue) + slope * (ahead - mean(ahead)))
         .where(ahead >= 0)
         .select("region", "month", "forecast_revenue", "actual_revenue")
     )

@@ -71,6 +71,9 @@ def active_months(transactions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     eras, era = Window.partitionBy("customer_id", *by).orderBy("era"), F.col("era")
     earlier_months = F.when(F.lag(era).over(eras) == era - 1, F.lag("months").over(eras))
     carried_in = F.shiftright(F.zeroifnull(earlier_months), _MONTHS_PER_BITMAP - 1)
+    months = F.col("months")
+    lowest_bit = F.bit_count(months.bitwiseXOR(months - 1)) - 1
+    highest_bit = F.length(F.bin(months)) - 1
     return (
         bitmaps.withColumns(
             {
@@ -79,7 +82,7 @@ def active_months(transactions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
                 "start": F.make_date(era * (_MONTHS_PER_BITMAP // 12), F.lit(1), F.lit(1)),
             }
         )
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(_MONTHS_PER_BITMAP - 1))))
+        .withColumn("offset", F.explode(F.sequence(lowest_bit, highest_bit)))
         .where(F.getbit("months", "offset") == 1)
         .select(
             *by,

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from ledger_metrics.operators.plan_changes import plan_tier
 from ledger_metrics.scaling.scratch import materialize
 from ledger_metrics.scaling.skew import look_up
-from ledger_metrics.schema import REGIONS
+from ledger_metrics.schema import REGIONS, SEGMENT_COLUMNS
 
 RANK_BITS = 8
 
@@ -45,18 +45,24 @@ def refer_to(
     )
 
 
-def customer_dimension(transactions: DataFrame) -> DataFrame:
+def dimension_members(transactions: DataFrame) -> DataFrame:
+    """What all three dimensions are built from: each customer's labels, when seen and how often."""
+    return transactions.groupBy("customer_id", *SEGMENT_COLUMNS).agg(
+        F.min("timestamp").alias("first_seen"),
+        F.max("timestamp").alias("last_seen"),
+        F.count("*").alias("count"),
+    )
+
+
+def customer_dimension(members: DataFrame) -> DataFrame:
     """One row per customer, with their latest known type and region and when they were seen."""
 
     def latest(label: str) -> Column:
         known = F.when(F.col(label).isNotNull(), F.struct("last_seen", label))
         return F.max(known)[label].alias(label)
 
-    # Picking text needs a sort, so a hash aggregate first reduces each customer to a few rows.
     return (
-        transactions.groupBy("customer_id", "customer_type", "region")
-        .agg(F.min("timestamp").alias("first_seen"), F.max("timestamp").alias("last_seen"))
-        .groupBy("customer_id")
+        members.groupBy("customer_id")
         .agg(
             latest("customer_type"),
             latest("region"),
@@ -67,16 +73,16 @@ def customer_dimension(transactions: DataFrame) -> DataFrame:
     )
 
 
-def plan_dimension(transactions: DataFrame) -> DataFrame:
+def plan_dimension(members: DataFrame) -> DataFrame:
     """One row per plan in use, null included. Unknown plans have no `tier`."""
-    plans = transactions.select("subscription_plan").distinct().withColumn("tier", plan_tier())
+    plans = members.select("subscription_plan").distinct().withColumn("tier", plan_tier())
     return with_surrogate_key(plans, "subscription_plan", "plan_key")
 
 
-def region_dimension(transactions: DataFrame) -> DataFrame:
+def region_dimension(members: DataFrame) -> DataFrame:
     """One row per region in use, null included, and whether it is a known one."""
     is_known = F.col("region").isNotNull() & F.col("region").isin(*REGIONS)
-    regions = transactions.select("region").distinct().withColumn("is_known", is_known)
+    regions = members.select("region").distinct().withColumn("is_known", is_known)
     return with_surrogate_key(regions, "region", "region_key")
 
 

@@ -1,5 +1,7 @@
 """The executive summary."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,20 +12,20 @@ from ledger_metrics.operators.efficiency import monthly_financials
 from ledger_metrics.operators.timeline import with_previous_period
 
 
-def _subscriber_figures(transactions: DataFrame) -> DataFrame:
+def _subscriber_figures(transactions: DataFrame, by: Sequence[str]) -> DataFrame:
     """Everything that needs a customer's history, from one pass over their months."""
     booked, year_ago = F.col("booked"), F.col("booked_year_ago")
     history = {
-        "is_new": F.row_number().over(month_by_month()) == 1,
-        "arrived": months_away("amount", -1).isNull(),
-        "booked_again": booked.isNotNull() & months_away(booked, -1).isNotNull(),
-        "booked_year_ago": months_away(booked, -12),
+        "is_new": F.row_number().over(month_by_month(by)) == 1,
+        "arrived": months_away("amount", -1, by).isNull(),
+        "booked_again": booked.isNotNull() & months_away(booked, -1, by).isNotNull(),
+        "booked_year_ago": months_away(booked, -12, by),
     }
     subscriptions = transactions.where(is_subscription())
     monthly = (
-        customer_months(subscriptions, amount=total(), booked=total(where=is_revenue()))
+        customer_months(subscriptions, by, amount=total(), booked=total(where=is_revenue()))
         .withColumns(history)
-        .groupBy("month")
+        .groupBy("month", *by)
         .agg(
             total().alias("mrr"),
             F.count("*").alias("active_customers"),
@@ -37,20 +39,25 @@ def _subscriber_figures(transactions: DataFrame) -> DataFrame:
         )
     )
     return with_previous_period(
-        monthly, "month", F.add_months("month", 1), "active_customers", "previous_customers"
+        monthly, "month", F.add_months("month", 1), "active_customers", "previous_customers", by
     )
 
 
-def kpi_summary(transactions: DataFrame) -> DataFrame:
+def kpi_summary(transactions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Ten headline metrics for every month with activity, from two scans instead of ten.
 
     Each equals its own report and is null where that report has no row. Net revenue retention is
-    shown in the month in which its year ends.
+    shown in the month in which its year ends. With `by`, each group's rows are taken on their own.
     """
+    # A struct as the key lets null labels match.
+    key = F.struct(*by, "month")
+    subscribers = _subscriber_figures(transactions, by).withColumn("key", key).drop(*by, "month")
     return (
-        monthly_financials(transactions)
-        .join(_subscriber_figures(transactions), "month", "left")
+        monthly_financials(transactions, by=by)
+        .withColumn("key", key)
+        .join(subscribers, "key", "left")
         .select(
+            *by,
             "month",
             "mrr",
             "active_customers",
@@ -63,5 +70,5 @@ def kpi_summary(transactions: DataFrame) -> DataFrame:
             percent("kept_now", "kept_year_ago").alias("net_revenue_retention"),
             "quick_ratio",
         )
-        .orderBy("month")
+        .orderBy(*by, "month")
     )

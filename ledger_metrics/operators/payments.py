@@ -5,6 +5,7 @@ join, so the work stays linear however many rows share a customer or an id.
 """
 
 import string
+from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -35,9 +36,15 @@ from ledger_metrics.functions.predicates import (
 )
 from ledger_metrics.operators.versions import latest_versions
 from ledger_metrics.scaling.scratch import materialize
-from ledger_metrics.scaling.sequences import Sequences, following, previous
+from ledger_metrics.scaling.sequences import (
+    Sequences,
+    following,
+    previous,
+    running_max,
+    running_sum,
+)
 from ledger_metrics.scaling.skew import look_up
-from ledger_metrics.schema import RETRY_PREFIX
+from ledger_metrics.schema import CRITICAL_COLUMNS, RETRY_PREFIX
 
 # A retry counts if it comes this many days after the failure, both ends included.
 MIN_RETRY_DAYS = 1
@@ -133,6 +140,56 @@ def double_charges(transactions: DataFrame, gap_seconds: int = 120) -> DataFrame
     )
 
 
+def unusual_payments(
+    transactions: DataFrame, days: int = 365, min_payments: int = 3, factor: float = 2
+) -> DataFrame:
+    """Payments above `factor` times the largest that their customer completed in the `days` before.
+
+    The history must hold `min_payments`, and leaves out the payment's own instant.
+
+    A sliding window would go over a large customer's history once per payment. Instead time is cut
+    into periods of `days`: a history is the start of its payment's period, up to the payment, and
+    the rest of the period before. Both are running totals.
+    """
+    amount, length = F.col("amount"), days * SECONDS_PER_DAY * MICROS_PER_SECOND
+    shown = (*CRITICAL_COLUMNS, "transaction_type", "payment_status")
+    role, phase = F.col("role"), F.pmod(F.unix_micros("timestamp"), F.lit(length))
+    # The roles sort so that a payment is judged before those of its instant enter the history.
+    roles = F.slice(F.lit(["judged", "older", "recent"]), 1, F.when(is_completed(), 3).otherwise(1))
+    period = F.unix_micros("timestamp") - phase + F.when(role == "older", length).otherwise(0)
+    timeline = (
+        transactions.where(is_payment_attempt())
+        .select(*shown, F.explode(roles).alias("role"))
+        .select(
+            "customer_id",
+            period.alias("period"),
+            phase.alias("phase"),
+            role,
+            amount,
+            F.when(role == "judged", F.struct(*shown)).alias("payment"),
+        )
+    )
+    scans = {}
+    for side, backwards in (("recent", False), ("older", True)):
+        paid = F.when(role == side, amount)
+        scans[f"{side}_payments"] = running_sum((role == side).cast("long"), backwards)
+        scans[f"{side}_amount"] = running_sum(paid, backwards)
+        scans[f"{side}_max"] = running_max(paid, backwards)
+    largest = F.greatest("recent_max", "older_max")
+    stands_out = amount > F.zeroifnull(largest) * Decimal(str(factor))
+    return (
+        Sequences(timeline, ["customer_id", "period"], ["phase", "role"])
+        .scan(timeline, keep=(role == "judged") & stands_out, **scans)
+        .select(
+            "payment.*",
+            (F.col("recent_payments") + F.col("older_payments")).alias("history_payments"),
+            or_zero(F.col("recent_amount") + F.col("older_amount")).alias("history_amount"),
+            largest.alias("history_max"),
+        )
+        .where(F.col("history_payments") >= min_payments)
+    )
+
+
 def attribute_refunds(transactions: DataFrame) -> DataFrame:
     """Every refund with the customer's latest paid charge up to then, and whether another came."""
     is_charge = is_collected_subscription() & (F.col("amount") > 0)

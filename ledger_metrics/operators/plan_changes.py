@@ -7,6 +7,7 @@ from ledger_metrics.functions.money import percent, total, total_or_zero
 from ledger_metrics.functions.periods import event_month
 from ledger_metrics.functions.predicates import (
     has_type,
+    holds,
     is_booked_subscription,
     is_completed,
     is_revenue,
@@ -125,3 +126,30 @@ def plan_history(transactions: DataFrame) -> DataFrame:
         at.alias("last_billed_at"),
         F.col("next").isNull().alias("is_current"),
     )
+
+
+def revenue_by_plan_in_force(transactions: DataFrame) -> DataFrame:
+    """Revenue other than subscriptions, by month, type and the plan its customer held at the time.
+
+    That is the plan of `plan_history` at the row's instant, or null before the customer's first.
+    """
+    plan, is_charge = F.col("subscription_plan"), holds(is_subscription())
+    is_relevant = (is_charge & plan.isNotNull()) | (~is_charge & is_revenue())
+    timeline = transactions.where(is_relevant).select(
+        "customer_id",
+        "timestamp",
+        "transaction_type",
+        "amount",
+        (~is_charge).alias("is_attributed"),
+        F.when(is_charge, plan).alias("plan"),
+    )
+    in_order = Sequences(timeline, ["customer_id"], ["timestamp", "is_attributed", "plan"])
+    return (
+        in_order.scan(timeline, plan_in_force=previous(F.col("plan")), keep=F.col("is_attributed"))
+        .groupBy(event_month(), "plan_in_force", "transaction_type")
+        .agg(
+            F.count("*").alias("transaction_count"),
+            F.count_distinct("customer_id").alias("customer_count"),
+            total().alias("revenue"),
+        )
+    )

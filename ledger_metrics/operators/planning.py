@@ -1,17 +1,17 @@
 """Financial planning: budget against actual, and what-if pricing."""
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledger_metrics.functions.money import percent, ratio, total, total_or_zero
 from ledger_metrics.functions.periods import event_month
 from ledger_metrics.functions.predicates import is_collected_subscription, is_completed
+from ledger_metrics.scaling.scratch import materialize
 from ledger_metrics.scaling.skew import look_up
 
-# Scenario names are parameters that become part of the query, so their number is checked.
-MAX_SCENARIOS = 10_000
-_SCENARIOS_PER_BITMAP = 60
 _CELL = ("month", "customer_type")
+# The full price, in percent, times all the customers, in percent.
+_UNCHANGED = 100 * 100
 
 
 def budget_vs_actual(transactions: DataFrame, budget_lines: DataFrame) -> DataFrame:
@@ -41,52 +41,61 @@ def pricing_scenarios(transactions: DataFrame, scenarios: DataFrame) -> DataFram
     A scenario gives some plans a price change and an assumed loss of customers; other plans keep
     their revenue. `repriced_customers` counts the customers with a charge on one of those plans.
     """
-    found = scenarios.select("scenario").distinct().take(MAX_SCENARIOS + 1)
-    if len(found) > MAX_SCENARIOS:
-        raise ValueError(f"at most {MAX_SCENARIOS} scenarios can be compared in one run")
-    names = F.lit([row.scenario for row in found]).cast("array<string>")
+    charges = transactions.where(is_collected_subscription())
+    listed = scenarios.select("subscription_plan").distinct().withColumn("listed", F.lit(True))
+    groups = materialize(_by_set_of_plans(look_up(charges, listed, "subscription_plan", "left")))
+    amounts = groups.groupBy(*_CELL, "subscription_plan").agg(total().alias("amount"))
 
-    charges = transactions.where(is_collected_subscription()).select("*", event_month())
     price, kept = 100 + F.zeroifnull("price_change_pct"), 100 - F.zeroifnull("customer_loss_pct")
-    revenue = (
-        charges.groupBy(*_CELL, "subscription_plan")
-        .agg(total().alias("amount"))
-        .withColumn("scenario", F.explode(names))
-        .join(scenarios, ["scenario", "subscription_plan"], "left")
-        .select("scenario", *_CELL, "amount", (F.col("amount") * (price * kept)).alias("restated"))
-    )
+    change = (F.col("amount") * (price * kept - _UNCHANGED)).alias("change")
+    changes = amounts.join(scenarios, "subscription_plan").select("scenario", *_CELL, change)
+    restated = total() * _UNCHANGED + F.zeroifnull(F.sum("change"))
     return (
-        revenue.unionByName(_repriced(charges, scenarios, names), allowMissingColumns=True)
+        _baselines(amounts, scenarios)
+        .unionByName(changes, allowMissingColumns=True)
+        .unionByName(_repriced(groups, scenarios), allowMissingColumns=True)
         .groupBy("scenario", *_CELL)
         .agg(
             total().alias("baseline_mrr"),
-            ratio(F.sum("restated"), 100 * 100).alias("scenario_mrr"),
+            ratio(restated, _UNCHANGED).alias("scenario_mrr"),
             F.zeroifnull(F.sum("customers")).alias("repriced_customers"),
         )
     )
 
 
-def _repriced(charges: DataFrame, scenarios: DataFrame, names: Column) -> DataFrame:
-    """Disjoint groups of `customers` that each scenario reprices, per month and customer type.
+def _by_set_of_plans(charges: DataFrame) -> DataFrame:
+    """The `customers` of each cell with one set of listed `plans`, and their `amount` on each plan.
 
-    A customer's scenarios are gathered as a bitmap, so they are shuffled once, not once for each.
+    Plans that no scenario lists count as null. After this step nothing grows with the ledger.
     """
+    plan = F.when(F.col("listed"), F.col("subscription_plan")).alias("subscription_plan")
+    customer = Window.partitionBy("customer_id", *_CELL)
+    return (
+        charges.groupBy("customer_id", event_month(), "customer_type", plan)
+        .agg(total().alias("amount"))
+        .withColumn("plans", F.sort_array(F.collect_list("subscription_plan").over(customer)))
+        .groupBy(*_CELL, "plans", "subscription_plan")
+        .agg(total().alias("amount"), F.count("*").alias("customers"))
+    )
 
-    def place(index: Column) -> tuple[Column, Column]:
-        return F.floor(index / _SCENARIOS_PER_BITMAP), F.pmod(index, _SCENARIOS_PER_BITMAP)
 
-    bitmap, bit = place(F.array_position(names, F.col("scenario")) - 1)
-    by_plan = scenarios.groupBy("subscription_plan", bitmap.alias("bitmap")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("scenarios")
-    )
-    bitmap, bit = place(F.col("index"))
-    return (
-        look_up(charges, by_plan, "subscription_plan")
-        .groupBy(*_CELL, "customer_id", "bitmap")
-        .agg(F.bit_or("scenarios").alias("scenarios"))
-        .groupBy(*_CELL, "bitmap", "scenarios")
-        .agg(F.count("*").alias("customers"))
-        .select("*", F.posexplode(names).alias("index", "scenario"))
-        .where((F.col("bitmap") == bitmap) & (F.getbit("scenarios", bit) == 1))
-        .select("scenario", *_CELL, "customers")
+def _baselines(amounts: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """Every cell's total under every scenario, joined month by month."""
+    cells = amounts.groupBy(*_CELL).agg(total().alias("amount"))
+    months = cells.select(F.collect_set("month")).scalar()
+    calendar = scenarios.select("scenario").distinct().withColumn("months", months)
+    return calendar.select("scenario", F.explode("months").alias("month")).join(cells, "month")
+
+
+def _repriced(groups: DataFrame, scenarios: DataFrame) -> DataFrame:
+    """Disjoint groups of `customers` that each scenario reprices, per month and customer type."""
+    sets = groups.where(F.col("subscription_plan") == F.get("plans", 0))
+    affected = (
+        sets.select("plans")
+        .distinct()
+        .withColumn("subscription_plan", F.explode("plans"))
+        .join(scenarios, "subscription_plan")
+        .select("plans", "scenario")
+        .distinct()
     )
+    return sets.join(affected, "plans").select("scenario", *_CELL, "customers")

@@ -7,7 +7,7 @@ Labels are open-ended, so the valid ones are an input: `domains` is a table of (
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import reduce
-from operator import or_
+from operator import add, or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,7 +22,7 @@ from ledger_metrics.functions.predicates import (
     is_subscription,
 )
 from ledger_metrics.operators.profiling import is_missing
-from ledger_metrics.operators.versions import contested_versions
+from ledger_metrics.operators.versions import RepeatedIds
 from ledger_metrics.schema import (
     CRITICAL_COLUMNS,
     DOCUMENTED,
@@ -41,6 +41,16 @@ Domains = DataFrame | Mapping[str, Sequence[str]]
 MAX_LAG_HOURS = 24
 MAX_INLINE_LABELS = 2_000
 
+# The dimensions of a row's quality, and the rules that make up each.
+QUALITY_FLAGS = {
+    "is_complete": ("completeness",),
+    "is_valid": ("domain", "not_future"),
+    "is_unique": ("unique",),
+    "is_consistent": ("plan_required",),
+    "is_timely": ("timeliness",),
+    "is_accurate": ("non_zero", "sign"),
+}
+
 TRANSACTION_ID_PATTERN = r"\A(REV|EXP|RETRY)_[0-9A-F]{12}\z"
 CUSTOMER_ID_PATTERN = r"\ACUST_[0-9]{6,11}\z"
 
@@ -160,7 +170,11 @@ def rule_violations(
     domains: Domains = DOMAINS,
     max_lag_hours: float = MAX_LAG_HOURS,
 ) -> DataFrame:
-    """The rows behind `quality_report`: one per transaction and row rule that it breaks."""
+    """The rows behind `quality_report`: one per transaction and rule that it breaks.
+
+    Of the rows that share an id, all but the latest version break the rule of uniqueness.
+    """
+    _, surplus = RepeatedIds(transactions.select(*CRITICAL_COLUMNS, "updated_at")).split()
     rules = row_rules(as_of, max_lag_hours)
     names = F.array(*(F.struct(*_rule_columns(rule.name, rule.column)) for rule in rules))
     verdicts = [rule.broken for rule in rules]
@@ -171,6 +185,31 @@ def rule_violations(
         .where("broken")
         .withColumn("name", F.get(names, "index"))
         .select(*CRITICAL_COLUMNS, "name.*")
+        .unionByName(surplus.select(*CRITICAL_COLUMNS, *_rule_columns("unique", "transaction_id")))
+    )
+
+
+def with_quality_scores(
+    transactions: DataFrame,
+    as_of: Instant,
+    domains: Domains = DOMAINS,
+    max_lag_hours: float = MAX_LAG_HOURS,
+) -> DataFrame:
+    """Add the QUALITY_FLAGS, none of them null, and the share of them that hold as `quality_score`.
+
+    A row is unique only if no other row has its id, not even an exact copy.
+    """
+    rules = row_rules(as_of, max_lag_hours)
+    passed = {
+        flag: ~holds(reduce(or_, (rule.broken for rule in rules if rule.name in names)))
+        for flag, names in QUALITY_FLAGS.items()
+        if flag != "is_unique"
+    }
+    score = reduce(add, (F.col(flag).cast("int") for flag in QUALITY_FLAGS)) / len(QUALITY_FLAGS)
+    return (
+        mark_unlisted(RepeatedIds(transactions).marked(), domains)
+        .withColumns(passed)
+        .select(*transactions.columns, *QUALITY_FLAGS, score.alias("quality_score"))
     )
 
 
@@ -242,7 +281,8 @@ def check_domains(transactions: DataFrame, domains: Domains = DOMAINS) -> DataFr
 def check_unique_ids(transactions: DataFrame) -> DataFrame:
     """The ids on several rows. One version means exact copies; more mean that the rows conflict."""
     return (
-        contested_versions(transactions)
+        RepeatedIds(transactions)
+        .versions()
         .groupBy("transaction_id")
         .agg(
             F.sum("copies").alias("row_count"),

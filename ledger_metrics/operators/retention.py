@@ -20,12 +20,15 @@ from ledger_metrics.functions.periods import (
 from ledger_metrics.functions.predicates import (
     holds,
     is_booked_subscription,
+    is_completed,
     is_failed,
     is_refund,
     is_subscription,
 )
 from ledger_metrics.operators.customer_history import active_months, customer_months, months_away
 from ledger_metrics.operators.timeline import last_month, with_previous_period
+from ledger_metrics.operators.yearly_billing import billed_months
+from ledger_metrics.scaling.sequences import Sequences, previous
 
 
 def cohort_retention(
@@ -123,46 +126,74 @@ def churn_rate(transactions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def refund_adjusted_churn(transactions: DataFrame) -> DataFrame:
     """Monthly churn of paying customers, in which getting the month's money back counts as leaving.
 
-    A customer pays in a month if their booked charges that did not fail exceed their refunds. Of
-    last month's payers, those not charged now have lapsed, and those refunded in full are refunded.
+    A customer pays in a month if something is kept of one of their charges. Of last month's payers,
+    those not charged now have lapsed, and those whose charges all went back are refunded. The
+    ledger's last month `is_open`: customers whose billing day is still to come look lapsed in it.
     """
-    charged = total_or_zero(where=is_booked_subscription() & ~holds(is_failed()))
-    pays = charged > total_or_zero(F.abs("amount"), is_refund())
-    charged_next, pays_next = F.col("charged_next"), F.col("pays_next")
-    billing = transactions.where(is_booked_subscription() | is_refund())
+    pays_next = F.col("pays_next")
+    month = F.add_months("month", 1)
     return (
-        customer_months(billing, charged=charged > 0, pays=pays)
-        .withColumns({f"{name}_next": holds(months_away(name, 1)) for name in ("charged", "pays")})
-        .where(F.col("pays") & (F.col("month") < last_month(transactions)))
-        .groupBy(F.add_months("month", 1).alias("month"))
+        customer_months(_charges_after_refunds(transactions), pays=F.bool_or("is_kept"))
+        .withColumns({"pays_next": months_away("pays", 1), "last_month": last_month(transactions)})
+        .where(F.col("pays") & (month <= F.col("last_month")))
+        .groupBy(month.alias("month"))
         .agg(
             F.count("*").alias("previous_customers"),
-            F.count_if(~charged_next).alias("lapsed_customers"),
-            F.count_if(charged_next & ~pays_next).alias("refunded_customers"),
-            percent(F.count_if(~pays_next), F.count("*")).alias("churn_rate_pct"),
+            F.count_if(pays_next.isNull()).alias("lapsed_customers"),
+            F.count_if(~pays_next).alias("refunded_customers"),
+            percent(F.count_if(~holds(pays_next)), F.count("*")).alias("churn_rate_pct"),
+            F.bool_or(month == F.col("last_month")).alias("is_open"),
         )
         .orderBy("month")
     )
 
 
+def _charges_after_refunds(transactions: DataFrame) -> DataFrame:
+    """Each instant at which a customer was charged without failure, and whether any `is_kept`.
+
+    A charge with the status Refunded went back in full. A refund counts once it is Completed or
+    Refunded, against the customer's latest charge up to then, in whichever month that was.
+    """
+    went_back, at = holds(F.col("payment_status") == "Refunded"), F.col("timestamp")
+    is_charge = is_booked_subscription() & (F.col("amount") > 0) & ~holds(is_failed())
+    kept = F.when(is_refund(), -F.abs("amount")).when(~went_back, F.col("amount"))
+    timeline = transactions.where(is_charge | (is_refund() & (is_completed() | went_back))).select(
+        "customer_id", at, is_refund().alias("is_refund"), kept.alias("kept")
+    )
+    refunds = Sequences(timeline, ["customer_id"], ["timestamp", "is_refund"]).scan(
+        timeline, charged_at=previous(F.when(~F.col("is_refund"), at)), keep=F.col("is_refund")
+    )
+    return (
+        refunds.where(F.col("charged_at").isNotNull())
+        .select("customer_id", F.col("charged_at").alias("timestamp"), "kept")
+        .unionByName(timeline.where(~F.col("is_refund")).drop("is_refund"))
+        .groupBy("customer_id", at)
+        .agg((total_or_zero("kept") > 0).alias("is_kept"))
+    )
+
+
 def survival_curves(transactions: DataFrame, month: Instant) -> DataFrame:
     """Per joining year, the Kaplan-Meier chance of outlasting each lifetime, as known in `month`.
 
-    A lifetime runs from the first month billed through the last. Average lifetimes treat current
-    customers as if they had just left; here they only count for as long as they have been seen.
+    A lifetime runs from the first month billed through the last one paid for, which is eleven later
+    after a yearly charge. Whether a current customer leaves after `month` cannot be seen yet, so
+    they are at risk only for the months before it.
     """
-    first, last = utc_month(F.min("timestamp")), utc_month(F.max("timestamp"))
+    paid_ahead = F.when(F.col("yearly").isNull(), 0).otherwise(11)
+    first, last = F.min("month"), F.max(F.add_months("month", paid_ahead))
+    seen_through = F.least(last, F.lit(as_month(month, -1)))
     up_to_here = Window.partitionBy("cohort_year").orderBy("lifetime_months")
     from_here_on = Window.partitionBy("cohort_year").orderBy(F.desc("lifetime_months"))
     stays = 1 - F.col("left_customers") / F.col("customers_at_risk")
     return (
-        transactions.where(is_subscription() & before(as_month(month, 1)))
-        .groupBy("customer_id")
+        billed_months(transactions.where(is_subscription() & before(as_month(month, 1))))
+        .groupBy("customer_hash", "customer_id")
         .agg(
             F.year(first).alias("cohort_year"),
-            (months_apart(last, first) + 1).alias("lifetime_months"),
+            (months_apart(seen_through, first) + 1).alias("lifetime_months"),
             (last < as_month(month)).alias("has_left"),
         )
+        .where(F.col("lifetime_months") > 0)
         .groupBy("cohort_year", "lifetime_months")
         .agg(F.count("*").alias("seen"), F.count_if("has_left").alias("left_customers"))
         .withColumn("customers_at_risk", F.sum("seen").over(from_here_on))

@@ -1,6 +1,6 @@
 """Financial statements and trends by calendar period."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledger_metrics.functions.money import percent, total, total_or_zero
@@ -8,6 +8,7 @@ from ledger_metrics.functions.periods import (
     Instant,
     enclosing_periods,
     event_month,
+    fiscal_period,
     plus_hours,
     utc_date,
     utc_hour,
@@ -57,11 +58,24 @@ def income_statement(
 
     Rows without a known category are `unclassified`, which keeps net income equal to the ledger.
     """
+    return _statement(transactions, enclosing_periods("month", grains))
+
+
+def fiscal_income_statement(transactions: DataFrame, start_month: int) -> DataFrame:
+    """`income_statement` by fiscal quarter and year, labelled like `Q1 2024` and `FY 2024`."""
+    quarter = fiscal_period(utc_midnight("period"), start_month)
+    year = F.concat(F.lit("FY "), F.substring_index(quarter, " ", -1))
+    label = F.when(F.col("grain") == "quarter", quarter).otherwise(year).alias("fiscal_period")
+    lines = _statement(transactions, enclosing_periods("month", ("quarter", "year"), start_month))
+    return lines.select("grain", "period", label, *lines.drop("grain", "period").columns)
+
+
+def _statement(transactions: DataFrame, periods: Column) -> DataFrame:
     category = F.col("category")
     return (
         transactions.groupBy(event_month(), category)
         .agg(total().alias("amount"))
-        .select(enclosing_periods("month", grains), category, "amount")
+        .select(periods, category, "amount")
         .groupBy("grain", "period")
         .agg(
             *(

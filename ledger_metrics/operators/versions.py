@@ -9,10 +9,19 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledger_metrics.functions.periods import event_month
 from ledger_metrics.functions.predicates import holds
 from ledger_metrics.scaling.scratch import materialize
-from ledger_metrics.scaling.skew import count_copies, look_up, repeat_rows
+from ledger_metrics.scaling.sequences import Sequences, count_before, following, previous
+from ledger_metrics.scaling.skew import (
+    count_copies,
+    fingerprint,
+    hot_keys,
+    look_up,
+    possibly_among,
+    repeat_rows,
+    slice_count,
+)
+from ledger_metrics.schema import CORE_COLUMNS, LEDGER_COLUMNS
 
 LEDGER_ORDER = ("updated_at",)
 FEED_ORDER = ("updated_at", "update_id")
@@ -32,51 +41,101 @@ def latest_versions(rows: DataFrame, order: Sequence[str] = LEDGER_ORDER) -> Dat
     )
 
 
-def _repeated_ids(transactions: DataFrame) -> DataFrame:
-    """Found from the ids alone, so that whole rows are shuffled only where there is a choice."""
-    counts = transactions.groupBy("transaction_id").count()
-    return materialize(counts.where(F.col("count") > 1).drop("count"))
+class RepeatedIds:
+    """The ids on several rows, and the `total_rows` of the table.
 
+    They are found from the ids alone, so that whole rows are shuffled only where there is a choice.
+    """
 
-def contested_versions(transactions: DataFrame) -> DataFrame:
-    """The distinct rows of the ids that occur more than once, each with its `copies`."""
-    return count_copies(look_up(transactions, _repeated_ids(transactions), "transaction_id"))
-
+    def __init__(self, transactions: DataFrame):
+        rows = F.col("count")
+        # The ids that occur once are added up under null.
+        counts = materialize(
+            transactions.groupBy("transaction_id")
+            .count()
+            .groupBy(F.when(rows > 1, F.col("transaction_id")).alias("transaction_id"))
+            .agg(F.sum(rows).alias("count"))
+        )
+        self.total_rows = counts.agg(F.sum(rows)).first()[0] or 0
+        self._transactions, self._counts = transactions, counts.dropna()
+        a_slice = self.total_rows // slice_count(transactions.sparkSession)
+        self._hot = hot_keys(self._counts, "transaction_id", "count", at_least=a_slice)
+
+    def marked(self) -> DataFrame:
+        """All rows, each with whether its id `is_unique`."""
+        return self._join("left").withColumn("is_unique", F.col("count").isNull()).drop("count")
+
+    def versions(self) -> DataFrame:
+        """The distinct rows of the repeated ids, each with its `copies`."""
+        return count_copies(self._join("left_semi").select(self._transactions.columns))
+
+    def split(self) -> tuple[DataFrame, DataFrame]:
+        """The `latest_versions`, and all the other rows, surplus copies of the latest included."""
+        columns, versions = self._transactions.columns, materialize(self.versions())
+        winners = latest_versions(versions.drop("copies"))
+        surplus = (
+            versions.unionByName(winners.withColumn("copies", F.lit(-1)))
+            .groupBy(columns)
+            .agg(F.sum("copies").alias("copies"))
+        )
+        latest = self._join("left_anti").unionByName(winners)
+        return latest.select(columns), repeat_rows(surplus, "copies")
 
-def split_superseded(transactions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The `latest_versions`, and all the other rows, surplus copies of the latest included."""
-    repeated = _repeated_ids(transactions)
-    versions = materialize(count_copies(look_up(transactions, repeated, "transaction_id")))
-    winners = latest_versions(versions.drop("copies"))
-    surplus = (
-        versions.unionByName(winners.withColumn("copies", F.lit(-1)))
-        .groupBy(transactions.columns)
-        .agg(F.sum("copies").alias("copies"))
-    )
-    latest = look_up(transactions, repeated, "transaction_id", "left_anti").unionByName(winners)
-    return latest.select(transactions.columns), repeat_rows(surplus, "copies")
+    def _join(self, how: str) -> DataFrame:
+        return look_up(self._transactions, self._counts, "transaction_id", how, self._hot)
 
 
 def effective_updates(
-    stored: DataFrame, updates: DataFrame, order: Sequence[str] = LEDGER_ORDER
+    stored: DataFrame, updates: DataFrame, partition_column: str, order: Sequence[str]
 ) -> DataFrame:
     """Each transaction's winning update, unless a stored row is strictly later in `order`.
 
-    `old_months` lists the months that hold the rows to replace; it is null for a new transaction.
+    `old_partitions` lists where the rows to replace lie; it is null for a new transaction. An
+    update `is_applied` already if it equals the only stored row of its transaction.
     """
     winners = materialize(latest_versions(updates, FEED_ORDER))
-    offers = winners.select("transaction_id", F.struct(*order).alias("offered"))
+    shared = [name for name in updates.columns if name in stored.columns]
+    # Rows with one update_id are copies, so where it is stored no other column has to be read.
+    content = fingerprint(["update_id"] if "update_id" in shared else shared)["high"]
     found = (
-        stored.select("transaction_id", event_month(), F.struct(*order).alias("held"))
-        .transform(look_up, offers, "transaction_id")
+        possibly_among(stored, winners, "transaction_id")
         .groupBy("transaction_id")
         .agg(
-            F.bool_or(F.col("held") > F.col("offered")).alias("is_stale"),
-            F.collect_set("month").alias("old_months"),
+            F.max(F.struct(*order)).alias("held"),
+            F.collect_set(partition_column).alias("old_partitions"),
+            F.when(F.count("*") == 1, F.max(content)).alias("only_content"),
         )
     )
+    is_applied = F.col("only_content").eqNullSafe(content).alias("is_applied")
     return (
         winners.join(found, "transaction_id", "left")
-        .where(~holds(F.col("is_stale")))
-        .select(*updates.columns, "old_months")
+        .where(~holds(F.col("held") > F.struct(*order)))
+        .select(*updates.columns, "old_partitions", is_applied)
+    )
+
+
+def audit_trail(transactions: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every distinct version of each transaction, numbered, with the columns that it changed.
+
+    Versions go by `updated_at`. At one time ledger rows come first, in the order of their other
+    columns, and then the updates by number.
+    """
+    tracked = CORE_COLUMNS[1:]
+    known = transactions.select(*LEDGER_COLUMNS).unionByName(updates, allowMissingColumns=True)
+    in_order = Sequences(known, ["transaction_id"], [*FEED_ORDER, *tracked, "created_at"])
+    versions = in_order.scan(
+        known.distinct(),
+        older=count_before(F.lit(True)),
+        earlier=previous(F.struct(*tracked)),
+        later=following(F.struct("updated_at")),
+    )
+    changed = (F.when(~F.col(name).eqNullSafe(F.col("earlier")[name]), name) for name in tracked)
+    return versions.select(
+        "transaction_id",
+        (F.col("older") + 1).alias("version"),
+        *LEDGER_COLUMNS[1:],
+        "update_id",
+        F.col("later.updated_at").alias("superseded_at"),
+        F.col("later").isNull().alias("is_current"),
+        F.when(F.col("older") > 0, F.concat_ws(",", *changed)).alias("changed_columns"),
     )

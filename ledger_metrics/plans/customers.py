@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledger_metrics.operators import plan_changes, retention, segments, unit_economics
+from ledger_metrics.operators import drill_downs, plan_changes, retention, segments, unit_economics
 from ledger_metrics.plans.defaults import LAST_FULL_MONTH
 from ledger_metrics.sources.inputs import read_input, read_ledger
 
@@ -14,6 +14,14 @@ def cohort_retention_by_first_day(
     return retention.cohort_retention(read_ledger(spark, data_dir), "day", max_months)
 
 
+def cohort_retention_by_segment(
+    spark: SparkSession, data_dir: str, *, max_months: int = 12
+) -> DataFrame:
+    """Retention of monthly cohorts by the customer type, region and plan that they joined with."""
+    ledger = read_ledger(spark, data_dir)
+    return drill_downs.cohort_retention_by_segment(ledger, max_months=max_months)
+
+
 def monthly_retention(spark: SparkSession, data_dir: str, *, by: tuple[str, ...] = ()) -> DataFrame:
     """Subscribers kept from the month before, as a share of this month's and of last month's."""
     return retention.monthly_retention(read_ledger(spark, data_dir), by)

@@ -32,6 +32,13 @@ def income_statement(
     return statements.income_statement(read_ledger(spark, data_dir), grains)
 
 
+def income_statement_by_fiscal_period(
+    spark: SparkSession, data_dir: str, *, fiscal_start_month: int = 2
+) -> DataFrame:
+    """Profit and loss by fiscal quarter and year; a year is named for the one in which it ends."""
+    return statements.fiscal_income_statement(read_ledger(spark, data_dir), fiscal_start_month)
+
+
 def cash_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Money in and out per month and payment status."""
     return statements.cash_flow(read_ledger(spark, data_dir))

@@ -65,10 +65,16 @@ def forecast_customer_value(
 
 
 def forecast_revenue(
-    spark: SparkSession, data_dir: str, *, first_month: str = "2025-02", months: int = 3
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    first_month: str = "2025-02",
+    months: int = 3,
+    half_life: float = revenue_forecast.HALF_LIFE_MONTHS,
 ) -> DataFrame:
     """Each region's monthly revenue a quarter ahead, beside what happened."""
-    return revenue_forecast.forecast_revenue(read_ledger(spark, data_dir), first_month, months)
+    ledger = read_ledger(spark, data_dir)
+    return revenue_forecast.forecast_revenue(ledger, first_month, months, half_life)
 
 
 def project_plan_mix(

@@ -1,19 +1,26 @@
 """Jobs that bring transactions into the warehouse or take them out."""
 
-import logging
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledger_metrics.functions.money import total
+from ledger_metrics.functions.periods import as_utc
 from ledger_metrics.operators import sampling
 from ledger_metrics.operators.conform import with_reporting_columns
 from ledger_metrics.operators.profiling import profile
+from ledger_metrics.operators.quality import is_late
 from ledger_metrics.plans.defaults import BOOKS_AS_OF
 from ledger_metrics.scaling.skew import in_time_order
-from ledger_metrics.schema import CORE_COLUMNS, MONEY_TOTAL, MONTH_COLUMN
-from ledger_metrics.sources.csv_files import CSV_EXPORT, read_exports
+from ledger_metrics.schema import (
+    AUDIT_COLUMNS,
+    CORE_COLUMNS,
+    CRITICAL_COLUMNS,
+    MONEY_TOTAL,
+    MONTH_COLUMN,
+)
+from ledger_metrics.sources.csv_files import read_exports, read_written_csv, write_csv
 from ledger_metrics.sources.fact_table import (
     CLUSTER_COLUMNS,
     FACT_TABLE,
@@ -24,10 +31,9 @@ from ledger_metrics.sources.fact_table import (
 from ledger_metrics.sources.inputs import read_input, read_ledger
 from ledger_metrics.sources.warehouse import Warehouse
 from ledger_metrics.warehousing import marts
+from ledger_metrics.warehousing.lineage import append_load
 from ledger_metrics.warehousing.loading import load_csv, stage_load
 
-log = logging.getLogger(__name__)
-
 LEDGER_EXPORT = "ledger_export"
 
 
@@ -67,6 +73,30 @@ def load_with_quarantine(
     )
 
 
+def load_with_lineage(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    load_ids: tuple[int, ...] = (1, 2),
+    load_times: tuple[str, ...] = ("2025-03-01", BOOKS_AS_OF),
+    target: str | None = None,
+    namespace: str | None = None,
+) -> DataFrame:
+    """Append new staged rows with their load id and audit times; list the rows and which were late.
+
+    A scheduled run gives one id and one time. With several, each but the last replays a load of the
+    rows received before its time.
+    """
+    staging = read_input(spark, data_dir, "ledger_staging")
+    warehouse = Warehouse(spark, target, namespace)
+    *earlier_loads, last_load = zip(load_ids, load_times, strict=True)
+    for load_id, time in earlier_loads:
+        append_load(staging.where(F.col("received_at") < as_utc(time)), warehouse, load_id, time)
+    append_load(staging, warehouse, *last_load)
+    traced = ("row_id", *CRITICAL_COLUMNS, "load_id", "loaded_at", *AUDIT_COLUMNS)
+    return fact_table(warehouse).read().select(*traced, is_late().alias("is_late"))
+
+
 def refresh_warehouse(
     spark: SparkSession, data_dir: str, *, target: str | None = None, namespace: str | None = None
 ) -> DataFrame:
@@ -137,12 +167,13 @@ def scan_ledger_range(
 def export_and_profile_ledger(
     spark: SparkSession, data_dir: str, *, target: str | None = None
 ) -> DataFrame:
-    """Export the ledger as CSV in time order, and summarise the files as read back."""
+    """Export the ledger as CSV in time order, and summarise the files as read back.
+
+    The folder `ledger_export` of the target holds the latest export and nothing else.
+    """
     records = in_time_order(read_ledger(spark, data_dir).select(*CORE_COLUMNS))
-    export = Warehouse(spark, target).table(LEDGER_EXPORT, CSV_EXPORT).stage(records)
-    export.publish()
-    log.info("the current export is in %s", *export.folders())
-    return profile(export.read())
+    folder = Warehouse(spark, target).hand_over(LEDGER_EXPORT, partial(write_csv, records))
+    return profile(read_written_csv(spark, folder, records.schema))
 
 
 def sample_exact(

@@ -7,14 +7,27 @@ from ledger_metrics.errors import check_control_total
 from ledger_metrics.functions.money import or_zero, total
 from ledger_metrics.functions.periods import Instant, as_utc, is_among
 from ledger_metrics.operators.conform import with_reporting_columns
-from ledger_metrics.scaling.skew import look_up
+from ledger_metrics.operators.recurring import monthly_metrics
+from ledger_metrics.operators.timeline import during_months
+from ledger_metrics.operators.versions import audit_trail
 from ledger_metrics.schema import CORE_COLUMNS, LEDGER_COLUMNS, MONTH_COLUMN
-from ledger_metrics.sources.fact_table import clustered, fact_table, write_transactions
+from ledger_metrics.sources.fact_table import (
+    clustered,
+    fact_table,
+    read_transactions,
+    write_transactions,
+)
 from ledger_metrics.sources.inputs import read_input, read_ledger
-from ledger_metrics.sources.warehouse import Delivery, Warehouse
-from ledger_metrics.warehousing import changes, marts, star
+from ledger_metrics.sources.warehouse import Warehouse
+from ledger_metrics.warehousing import changes, marts, restatement, star
 
-_MIGRATION = Delivery("extended schema")
+
+def _with_fact_table(spark: SparkSession, data_dir: str, target: str | None) -> Warehouse:
+    """The target, with the ledger as its fact table unless it has one already."""
+    warehouse = Warehouse(spark, target)
+    if not fact_table(warehouse).exists():
+        write_transactions(read_ledger(spark, data_dir), fact_table(warehouse))
+    return warehouse
 
 
 def _deliveries(ledger: DataFrame, cutoff: Instant) -> tuple[DataFrame, DataFrame]:
@@ -38,15 +51,28 @@ def merge_ledger_updates(
 
     A target that has no fact table yet starts from the ledger.
     """
-    table = fact_table(Warehouse(spark, target))
-    if not table.exists():
-        write_transactions(read_ledger(spark, data_dir), table)
-    outcomes = changes.merge_updates(table, read_input(spark, data_dir, "ledger_updates"))
-    return (
-        table.read()
-        .transform(look_up, outcomes, "transaction_id", "left")
-        .select(*LEDGER_COLUMNS, F.coalesce("outcome", F.lit("unchanged")).alias("outcome"))
-    )
+    table = fact_table(_with_fact_table(spark, data_dir, target))
+    merged = changes.merge_updates(table, read_input(spark, data_dir, "ledger_updates"))
+    return merged.select(*LEDGER_COLUMNS, "outcome")
+
+
+def restate_derived_tables(
+    spark: SparkSession, data_dir: str, *, target: str | None = None
+) -> DataFrame:
+    """Apply the change feed to the fact table and its derived tables; list the restated figures.
+
+    A target that lacks those tables first gets them from the ledger.
+    """
+    warehouse = _with_fact_table(spark, data_dir, target)
+    return restatement.restate(warehouse, read_input(spark, data_dir, "ledger_updates"))
+
+
+def transaction_audit_trail(
+    spark: SparkSession, data_dir: str, *, target: str | None = None, namespace: str | None = None
+) -> DataFrame:
+    """Store every known version of each transaction, in order, with the fields that changed."""
+    trail = audit_trail(read_ledger(spark, data_dir), read_input(spark, data_dir, "ledger_updates"))
+    return Warehouse(spark, target, namespace).table("transaction_audit_trail").replace(trail)
 
 
 def refresh_metrics_for_late_rows(
@@ -61,8 +87,10 @@ def refresh_metrics_for_late_rows(
     earlier, later = _deliveries(ledger, cutoff)
     if not table.exists():
         marts.publish_mart(earlier, warehouse, marts.MONTHLY_METRICS)
-    before = table.read()
     touched = marts.restate_monthly_metrics(ledger, later, warehouse)
+    before = monthly_metrics(during_months(earlier, touched)).unionByName(
+        table.read().where(~is_among("month", touched))
+    )
     return (
         table.read()
         .join(before.toDF("month", "mrr_before", "customers_before"), "month", "left")
@@ -83,15 +111,20 @@ def evolve_ledger_schema(
     """Extend a ten-column fact table with the rows loaded since a cutoff, in the extended schema.
 
     The table must hold the rows loaded before the cutoff; a target without one gets them first.
-    Their files are not rewritten, and their new columns read as null. Returns control totals.
+    Their files are not rewritten, and their new columns read as null. A later run adds the rows
+    loaded since the last one. It fails, changing nothing, unless the table then has as many rows as
+    the ledger. Returns control totals.
     """
-    table = fact_table(Warehouse(spark, target))
-    older, newer = _deliveries(read_ledger(spark, data_dir), cutoff)
+    ledger, table = read_ledger(spark, data_dir), fact_table(Warehouse(spark, target))
+    older, newer = _deliveries(ledger, cutoff)
     if not table.exists():
         write_transactions(older.select(*CORE_COLUMNS), table)
-    elif _MIGRATION.feed not in table.current().deliveries:
-        check_control_total("rows loaded before the cutoff", older.count(), table.read().count())
-    table.append(clustered(with_reporting_columns(newer)), _MIGRATION)
+    loaded = F.unix_micros("created_at")
+    latest = read_transactions(table).agg(F.max(loaded)).first()[0]
+    missing = newer if latest is None else newer.where(loaded > latest)
+    extended = table.stage_append(clustered(with_reporting_columns(missing)))
+    check_control_total("rows of the extended table", ledger.count(), extended.read().count())
+    extended.publish()
     return (
         table.read()
         .groupBy(F.col(MONTH_COLUMN).alias("month"), "fiscal_period", "is_recurring")

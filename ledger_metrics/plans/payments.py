@@ -36,6 +36,13 @@ def detect_double_charges(
     return payments.double_charges(read_ledger(spark, data_dir), gap_seconds)
 
 
+def flag_unusual_payments(
+    spark: SparkSession, data_dir: str, *, days: int = 365, min_payments: int = 3, factor: float = 2
+) -> DataFrame:
+    """Payments far above anything that the same customer paid in the year before."""
+    return payments.unusual_payments(read_ledger(spark, data_dir), days, min_payments, factor)
+
+
 def refund_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each refund with the charge before it, and whether the customer was charged again."""
     return payments.attribute_refunds(read_ledger(spark, data_dir))

@@ -2,10 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledger_metrics.operators import kpis, plan_changes, sketches
-from ledger_metrics.sources.inputs import read_ledger
+from ledger_metrics.operators import drill_downs, kpis, plan_changes, sketches
+from ledger_metrics.sources.inputs import read_domains, read_ledger
 from ledger_metrics.sources.warehouse import Warehouse
-from ledger_metrics.warehousing import marts
+from ledger_metrics.warehousing import extracts, marts
+
+# Public, and so only for trial runs, whose output goes to nobody.
+_TRIAL_SECRET = "trial run"
 
 
 def publish_monthly_metrics(
@@ -40,6 +43,26 @@ def kpi_summary(
     return table.replace(kpis.kpi_summary(read_ledger(spark, data_dir)))
 
 
+def kpi_summary_by_segment(
+    spark: SparkSession, data_dir: str, *, target: str | None = None, namespace: str | None = None
+) -> DataFrame:
+    """Publish the ten headline metrics for every customer type, region and plan."""
+    table = Warehouse(spark, target, namespace).table("kpi_summary_by_segment")
+    return table.replace(drill_downs.kpis_by_segment(read_ledger(spark, data_dir)))
+
+
+def publish_regional_extracts(
+    spark: SparkSession, data_dir: str, *, secret: str | None = None, target: str | None = None
+) -> DataFrame:
+    """Publish each region's transactions in a folder of their own, with customers pseudonymised.
+
+    A run with a target needs a `secret`; `--secret @file` reads it from a file.
+    """
+    secret = _TRIAL_SECRET if secret is None and target is None else secret
+    ledger, domains = read_ledger(spark, data_dir), read_domains(spark, data_dir)
+    return extracts.publish_regional_extracts(ledger, Warehouse(spark, target), secret, domains)
+
+
 def customer_plan_history(
     spark: SparkSession, data_dir: str, *, target: str | None = None, namespace: str | None = None
 ) -> DataFrame:

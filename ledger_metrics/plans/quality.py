@@ -6,7 +6,10 @@ from ledger_metrics.operators import profiling, quality, sketches
 from ledger_metrics.operators.quality import MAX_LAG_HOURS
 from ledger_metrics.plans.defaults import BOOKS_AS_OF
 from ledger_metrics.scaling.scratch import materialize
+from ledger_metrics.schema import CRITICAL_COLUMNS, LEDGER_COLUMNS, MONTH_COLUMN
+from ledger_metrics.sources.fact_table import write_transactions
 from ledger_metrics.sources.inputs import read_domains, read_input, read_ledger
+from ledger_metrics.sources.warehouse import Warehouse
 from ledger_metrics.warehousing.loading import warn_of_nulls
 
 
@@ -34,6 +37,24 @@ def list_rule_violations(
     return quality.rule_violations(read_ledger(spark, data_dir), as_of, domains, max_lag_hours)
 
 
+def score_transaction_quality(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    as_of: str = BOOKS_AS_OF,
+    max_lag_hours: float = MAX_LAG_HOURS,
+    target: str | None = None,
+    namespace: str | None = None,
+) -> DataFrame:
+    """Store every transaction with the quality dimensions that it passes, and a score from them."""
+    ledger = read_ledger(spark, data_dir).select(*LEDGER_COLUMNS)
+    domains = read_domains(spark, data_dir)
+    scored = quality.with_quality_scores(ledger, as_of, domains, max_lag_hours)
+    table = Warehouse(spark, target, namespace).table("scored_transactions", MONTH_COLUMN)
+    stored = write_transactions(scored, table)
+    return stored.select(*CRITICAL_COLUMNS, *quality.QUALITY_FLAGS, "quality_score")
+
+
 def critical_null_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count, and warn of, the staged rows that lack a field which the load requires."""
     staging = read_input(spark, data_dir, "ledger_staging")

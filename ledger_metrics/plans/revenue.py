@@ -2,7 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ledger_metrics.operators import plan_changes, recognition, recurring
+from ledger_metrics.operators import (
+    drill_downs,
+    plan_changes,
+    recognition,
+    recurring,
+    yearly_billing,
+)
 from ledger_metrics.sources.inputs import read_ledger
 
 
@@ -26,6 +32,23 @@ def mrr_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     return recurring.mrr_movements(read_ledger(spark, data_dir))
 
 
+def mrr_movements_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The recurring revenue bridge per customer type, region and plan, with moves between them."""
+    return drill_downs.mrr_movements_by_segment(read_ledger(spark, data_dir))
+
+
+def mrr_with_yearly_billing(
+    spark: SparkSession, data_dir: str, *, plans: tuple[str, ...] = yearly_billing.YEARLY_PLANS
+) -> DataFrame:
+    """Recurring revenue, subscribers and departures, with yearly charges spread over their year."""
+    return yearly_billing.mrr_with_yearly_billing(read_ledger(spark, data_dir), plans)
+
+
+def revenue_by_plan_in_force(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue other than subscriptions, by the plan that the customer held at that instant."""
+    return plan_changes.revenue_by_plan_in_force(read_ledger(spark, data_dir))
+
+
 def paying_mrr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recurring revenue and subscribers without free trials, and the trials that convert."""
     return recurring.paying_mrr(read_ledger(spark, data_dir))

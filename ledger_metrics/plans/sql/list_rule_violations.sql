@@ -29,3 +29,9 @@ WITH dictionary AS (
   FROM (SELECT *, (SELECT allowed FROM dictionary) AS allowed FROM ledger)
 )
 SELECT * EXCLUDE (broken) FROM checks WHERE broken
+UNION ALL
+SELECT transaction_id, timestamp, customer_id, amount, 'unique', 'transaction_id'
+FROM ledger
+QUALIFY row_number() OVER (
+  PARTITION BY transaction_id
+  ORDER BY updated_at DESC NULLS LAST, timestamp DESC, customer_id DESC, amount DESC) > 1

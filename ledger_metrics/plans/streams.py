@@ -13,7 +13,7 @@ from ledger_metrics.plans.defaults import ANOMALY_CENTERS
 from ledger_metrics.schema import LEDGER_COLUMNS, MONTH_COLUMN
 from ledger_metrics.sources.inputs import read_domains, stream_input
 from ledger_metrics.sources.warehouse import Warehouse
-from ledger_metrics.streaming import ingest, monitors
+from ledger_metrics.streaming import ingest, monitors, recoveries
 
 
 def stream_load_transactions(
@@ -54,10 +54,11 @@ def stream_apply_updates(
     target: str | None = None,
     interval: str | None = None,
     files_per_batch: int | None = None,
+    buckets: int | None = None,
 ) -> DataFrame:
     """Keep the current version of each changed transaction from the change feed."""
     updates = stream_input(spark, data_dir, "ledger_updates", files_per_batch)
-    table = ingest.maintain_current_versions(updates, Warehouse(spark, target), interval)
+    table = ingest.maintain_current_versions(updates, Warehouse(spark, target), interval, buckets)
     return table.read().select(*LEDGER_COLUMNS, "update_id")
 
 
@@ -71,7 +72,7 @@ def stream_match_retries(
 ) -> DataFrame:
     """Report each recovered payment once its failure and its retry have both arrived."""
     ledger = stream_input(spark, data_dir, "ledger", files_per_batch)
-    return monitors.report_recoveries(ledger, Warehouse(spark, target), interval).read()
+    return recoveries.report_recoveries(ledger, Warehouse(spark, target), interval).read()
 
 
 def stream_failure_rates(

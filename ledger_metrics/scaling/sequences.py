@@ -14,6 +14,8 @@ Without a large key only the plain window runs.
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import add
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -57,13 +59,23 @@ def following(value: Column) -> Scan:
     return Scan(value, _nearest, F.coalesce, descending=True)
 
 
+def running_sum(value: Column, descending: bool = False) -> Scan:
+    """The sum over the earlier rows, or over the later ones; 0 if there are none."""
+    return Scan(value, F.sum, lambda *sums: reduce(add, map(F.zeroifnull, sums)), descending)
+
+
+def running_max(value: Column, descending: bool = False) -> Scan:
+    """The greatest value among the earlier rows, or among the later ones."""
+    return Scan(value, F.max, lambda *maxima: reduce(F.greatest, maxima), descending)
+
+
 def count_before(condition: Column) -> Scan:
     """How many earlier rows meet a condition."""
-    return Scan(condition.cast("long"), F.sum, lambda *counts: sum(map(F.zeroifnull, counts)))
+    return running_sum(condition.cast("long"))
 
 
 class Sequences:
-    """The rows of each key in a given order. Creating it counts and samples `rows`."""
+    """The rows of each key in a given order. Creating it samples `rows`."""
 
     def __init__(self, rows: DataFrame, keys: Sequence[str], order: Sequence[str]):
         self.keys = keys
@@ -74,8 +86,9 @@ class Sequences:
         """Add a column for each scan, and return the rows that meet `keep`.
 
         `rows` may be derived from the sampled ones, as cuts affect the balance and never the
-        result. `keep` may use the columns from `previous` and `following`, but not counts. Rows
-        that tie in the order come in any order.
+        result. `keep` may use the columns from `previous` and `following`. It is first applied
+        within a slice, so it may only put an upper limit on counts and maxima. Rows that tie in the
+        order come in any order.
         """
         keep = F.lit(True) if keep is None else keep
         if not self.most_cuts:
@@ -105,7 +118,7 @@ class Sequences:
     def _find_cuts(self, rows: DataFrame) -> tuple[DataFrame, int]:
         """The large keys with their sorted cuts, and the most cuts that any of them has.
 
-        The sample's ceiling bounds the cuts by twice `skew.MAX_SLICES`, so they can be broadcast.
+        The sample's ceiling bounds the cuts by `skew.MAX_SLICES`, so they can be broadcast.
         """
         sample = skew_sample(rows.withColumns(self._place()))
         positions = F.sort_array(F.collect_list("_position"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ledger_metrics.session import estimated_source_rows, fits_broadcast, shuffle_partitions
 
 COPIES_PER_BLOCK = 10_000
+KEY_BITMAP_BITS = 2**26
 
 # A slice is a fraction of one task's fair share of rows, and a key that fills one is hot.
 SLICES_PER_TASK = 4
@@ -53,8 +54,7 @@ def look_up(
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
     if hot is None:
-        sampled = skew_sample(rows.select(key)).groupBy(key).count()
-        hot = hot_keys(sampled, key, "count", at_least=SAMPLES_PER_SLICE)
+        hot = sampled_hot_keys(rows, key)
     if not hot:
         return rows.join(table, key, how)
     is_hot = F.xxhash64(key).isin(hot)
@@ -64,6 +64,12 @@ def look_up(
     return spread.join(copied, [key, "_salt"], how).drop("_salt")
 
 
+def sampled_hot_keys(rows: DataFrame, key: str) -> list[int]:
+    """`hot_keys` for rows that have not been counted."""
+    sampled = skew_sample(rows.select(key)).groupBy(key).count()
+    return hot_keys(sampled, key, "count", at_least=SAMPLES_PER_SLICE)
+
+
 def hot_keys(counts: DataFrame, key: str, count: str, at_least: int) -> list[int]:
     """The hashes of the commonest keys with `at_least` rows: as many as could each fill a slice."""
     commonest = counts.where(F.col(count) >= at_least).orderBy(F.desc(count), key)
@@ -71,6 +77,21 @@ def hot_keys(counts: DataFrame, key: str, count: str, at_least: int) -> list[int
     return [row[0] for row in hashes.collect()]
 
 
+def possibly_among(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Drop, without a shuffle, most of the rows whose key is not in a table, and no others.
+
+    The keys are hashed into a bitmap of a fixed size, so the broadcast is bounded. The more keys
+    there are, the fewer rows are dropped.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(KEY_BITMAP_BITS))
+    word, bit = F.shiftright(place, 6), place.bitwiseAND(63).cast("int")
+    bitmap = table.groupBy(word.alias("_word")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_bits")
+    )
+    is_set = (word == F.col("_word")) & (F.getbit("_bits", bit) == 1)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def number_copies(rows: DataFrame, times: str, block_size: int = COPIES_PER_BLOCK) -> DataFrame:
     """Each row as often as its column `times` says, with that column replaced by `copy`, from 0.
 
@@ -106,6 +127,13 @@ def fingerprint(columns: Sequence[str]) -> Column:
     return F.struct(*(F.xxhash64(F.lit(half), *values).alias(half) for half in ("high", "low")))
 
 
+def content_digest(rows: DataFrame) -> str:
+    """A short name for a table's rows that does not depend on their order."""
+    hashes = fingerprint(rows.columns)["high"].cast("decimal(38, 0)")
+    count, summed = rows.agg(F.count("*"), F.sum(hashes)).first()
+    return f"{count}-{int(summed or 0) % 2**64:016x}"
+
+
 def in_time_order(transactions: DataFrame) -> DataFrame:
     """Sort by timestamp. Ties go by source partition, so a crowded instant spans several tasks."""
     return transactions.orderBy("timestamp", F.spark_partition_id())

@@ -5,6 +5,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+_SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -22,7 +23,11 @@ def build_session(
     builder = SparkSession.builder.appName("ledger-metrics")
     if master:
         builder = builder.master(master)
-    return builder.config(map={**_DEFAULTS, **(options or {})}).getOrCreate()
+    spark = builder.config(map={**_DEFAULTS, **(options or {})}).getOrCreate()
+    if is_local(spark) and spark.conf.get(_SHUFFLE_PARTITIONS, None) is None:
+        # A stream's stateful stages are never coalesced, and each partition costs a state store.
+        spark.conf.set(_SHUFFLE_PARTITIONS, spark.sparkContext.defaultParallelism)
+    return spark
 
 
 def is_local(spark: SparkSession) -> bool:
@@ -32,7 +37,7 @@ def is_local(spark: SparkSession) -> bool:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """How many tasks the session spreads a shuffle over."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_SHUFFLE_PARTITIONS))
 
 
 def fits_broadcast(table: DataFrame) -> bool:
@@ -57,6 +62,15 @@ def estimated_source_rows(rows: DataFrame) -> int:
     return max(estimates)
 
 
+def with_fixed_splits(scan: DataFrame) -> DataFrame:
+    """A file scan that every later query cuts into the same tasks, without storing its rows.
+
+    Spark plans the splits anew for each query, from the number of cores that it has at the time.
+    """
+    spark, rows = scan.sparkSession, scan._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(rows.rdd(), rows.schema()), spark)
+
+
 @contextmanager
 def session_options(spark: SparkSession, options: Mapping[str, str]) -> Iterator[None]:
     """Apply SQL settings for the length of a block, then give the caller's settings back."""

@@ -24,10 +24,10 @@ def replace_view(
     spark: SparkSession,
     view: Sequence[str],
     schema: StructType,
-    month_column: str | None,
+    partition_column: str | None,
     parts: Sequence[tuple[str, Sequence[str], Sequence[str] | None]],
 ) -> None:
-    """Point the view (namespace, name) at Parquet parts, each (path, its columns, its months).
+    """Point the view (namespace, name) at Parquet parts, each (path, columns, partitions).
 
     Swapping a view's definition is one catalog operation, so SQL readers too never see a mix of
     two versions. Column descriptions become the view's comments.
@@ -43,11 +43,12 @@ def replace_view(
         return f"SELECT {', '.join(values)}"
 
     selects = []
-    for path, columns, months in parts:
+    for path, columns, partitions in parts:
         query = f"{select(columns)} FROM parquet.{_name(path)}"
-        if month_column:
-            dates = ", ".join(f"DATE {_text(month)}" for month in months)
-            query += f" WHERE {_name(month_column)} IN ({dates})"
+        if partition_column:
+            kind = schema[partition_column].dataType.simpleString()
+            values = ", ".join(f"CAST({_text(value)} AS {kind})" for value in partitions)
+            query += f" WHERE {_name(partition_column)} IN ({values})"
         selects.append(query)
     body = " UNION ALL ".join(selects) or f"{select(())} WHERE false"
     described = ", ".join(

@@ -10,15 +10,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from ledger_metrics.filesystem import Location
-from ledger_metrics.functions.parsing import split_csv_line
+from ledger_metrics.functions.parsing import ends_inside_quotes, split_csv_line
 from ledger_metrics.scaling.scratch import materialize
-from ledger_metrics.scaling.sequences import Sequences, count_before, following
+from ledger_metrics.scaling.sequences import Sequences, count_before, following, previous
 from ledger_metrics.scaling.skew import look_up
 from ledger_metrics.schema import LEDGER_COLUMNS
+from ledger_metrics.session import with_fixed_splits
 from ledger_metrics.sources.inputs import read_input
-from ledger_metrics.sources.warehouse import Layout
 
 # RFC 4180 quoting, with nothing trimmed and times in UTC to the microsecond.
 _DIALECT = {
@@ -34,10 +35,6 @@ _DIALECT = {
 # Null is written as nothing and empty text as "". Spark only keeps the two apart on reading if its
 # null marker is something else, so it is given one that no export contains.
 _READ_BACK = {**_DIALECT, "multiLine": "true", "nullValue": "\0null\0", "mode": "FAILFAST"}
-CSV_EXPORT = Layout(file_format="csv", write_options=_DIALECT, read_options=_READ_BACK)
-
-# A quote that stays open for longer is a stray one. Its lines stay apart and are judged one by one.
-MAX_LINES_PER_RECORD = 10_000
 
 
 @dataclass(frozen=True)
@@ -58,6 +55,11 @@ def write_csv(rows: DataFrame, path: str) -> None:
     rows.write.options(**_DIALECT).csv(path)
 
 
+def read_written_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """Read back exactly what `write_csv` wrote."""
+    return spark.read.schema(schema).options(**_READ_BACK).csv(path)
+
+
 def read_exports(
     spark: SparkSession,
     source: str,
@@ -71,26 +73,27 @@ def read_exports(
     location = Location(spark, source)
     if not location.exists():
         raise FileNotFoundError(f"no CSV exports at {source}")
-    landed = not location.is_file() and (location / "export_lines.parquet").exists()
-    lines = read_input(spark, source, "export_lines") if landed else read_lines(spark, source)
+    if not location.is_file() and (location / "export_lines.parquet").exists():
+        lines = read_input(spark, source, "export_lines")
+        return parse_lines(join_continued_lines(lines) if multiline else lines, columns)
+    lines, first_lines = read_lines(spark, source)
     if multiline:
-        lines = join_continued_lines(lines)
-    if not landed:
-        # Only now, so that a carriage return inside a quoted field stays.
-        text = F.col("line_text")
-        bare = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-        lines = lines.withColumn("line_text", bare)
-    return parse_lines(lines, columns)
+        lines = first_lines = join_continued_lines(lines)
+    # Only now, so that a carriage return inside a quoted field stays.
+    text = F.col("line_text")
+    bare = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
+    return parse_lines(
+        lines.withColumn("line_text", bare), columns, first_lines.withColumn("line_text", bare)
+    )
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Every line under a path: `file_name` relative to the path, `line_no` from 1, `line_text`.
+def read_lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Every line under a path, and each file's first: `file_name`, `line_no`, `line_text`.
 
-    Lines end at a line feed. Each split numbers its own, and the sizes of the file's earlier splits
-    give the offset.
+    Names are relative to the path. Lines end at a line feed and count from 1. Each split numbers
+    its own, and the sizes of the file's earlier splits, from a first pass, give the offset.
     """
-    # Stored once, because another scan could cut the files differently.
-    text = materialize(
+    text = with_fixed_splits(
         spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
             F.col("_metadata.file_path").alias("url"),
             F.col("_metadata.file_block_start").alias("split"),
@@ -104,36 +107,40 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     through_split = F.sum("lines").over(Window.partitionBy("url").orderBy("split"))
     splits = materialize(
         text.groupBy("url", "split")
-        .agg(F.count("*").alias("lines"), F.max("row").alias("last_row"))
-        .select(
-            "url",
-            "split",
-            F.url_decode(F.replace(relative_url, F.lit("+"), F.lit("%2B"))).alias("file_name"),
-            (through_split - F.col("last_row")).alias("offset"),
+        .agg(
+            F.count("*").alias("lines"),
+            F.max("row").alias("last_row"),
+            F.min_by(F.when(F.col("split") == 0, F.col("line_text")), "row").alias("first_line"),
+        )
+        .withColumns(
+            {
+                "file_name": F.url_decode(F.replace(relative_url, F.lit("+"), F.lit("%2B"))),
+                "offset": through_split - F.col("last_row"),
+            }
         )
     )
-    return text.join(splits, ["url", "split"]).select(
+    lines = text.join(splits, ["url", "split"]).select(
         "file_name", (F.col("row") + F.col("offset")).alias("line_no"), "line_text"
     )
+    first_lines = splits.where("split = 0").select(
+        "file_name", F.lit(1).alias("line_no"), F.col("first_line").alias("line_text")
+    )
+    return lines, first_lines
 
 
 def join_continued_lines(lines: DataFrame) -> DataFrame:
-    """Merge the lines of each record that has a line break in a quoted field into its first line.
+    """Merge the lines of each record that has line breaks in quoted fields into its first line.
 
-    Such a record starts and ends on a line with an odd number of quotes. Only those lines are
-    paired up, so the bulk of a file is never sorted.
+    A quote opens a field only at the field's start. A field that is still open at the end of its
+    file was never a quoted one, so the lines after it stay apart.
     """
-    text = F.col("line_text")
-    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
-    odd_lines = lines.where(quotes % 2 == 1).select("file_name", F.col("line_no").alias("first"))
     first, last = F.col("first"), F.col("last")
-    spans = materialize(
-        Sequences(odd_lines, ["file_name"], ["first"])
-        .scan(odd_lines, last=following(first), earlier=count_before(F.lit(True)))
-        .where((F.col("earlier") % 2 == 0) & (last - first < MAX_LINES_PER_RECORD))
-        .select("file_name", first, F.explode(F.sequence(first, last)).alias("line_no"))
+    spans = materialize(_continued_records(lines)).select(
+        "file_name", first, F.explode(F.sequence(first, last)).alias("line_no")
     )
-    pieces = F.sort_array(F.collect_list(F.struct("line_no", text)))["line_text"]
+    if spans.isEmpty():
+        return lines
+    pieces = F.sort_array(F.collect_list(F.struct("line_no", "line_text")))["line_text"]
     merged = (
         lines.join(spans, ["file_name", "line_no"])
         .groupBy("file_name", "first")
@@ -143,11 +150,44 @@ def join_continued_lines(lines: DataFrame) -> DataFrame:
     return lines.join(spans, ["file_name", "line_no"], "left_anti").unionByName(merged)
 
 
-def parse_lines(lines: DataFrame, columns: Sequence[str] = LEDGER_COLUMNS) -> Exports:
-    """Bind the fields of numbered lines by exact name to the header, each file's lowest line."""
+def _continued_records(lines: DataFrame) -> DataFrame:
+    """The `first` and `last` line of each record that has several.
+
+    Each line is read both as if it began outside and inside a quoted field. If it ends the same way
+    in both cases, it settles the state; otherwise it flips the state or, like any line without a
+    quote, leaves it alone. So the state is the last settled one, flipped as often as it was since.
+    """
+    text, opens, stays = F.col("line_text"), F.col("opens"), F.col("stays")
+    turns = materialize(
+        lines.where(text.contains('"'))
+        .select(
+            "file_name",
+            F.col("line_no").alias("first"),
+            ends_inside_quotes(text).alias("opens"),
+            ends_inside_quotes(F.concat(F.lit('"'), text)).alias("stays"),
+        )
+        .where(opens | ~stays)
+    )
+    in_order, flips = Sequences(turns, ["file_name"], ["first"]), F.col("flips")
+    counted = in_order.scan(turns, flips=count_before(opens & ~stays))
+    settles_at = F.when(opens == stays, flips + opens.cast("int"))
+    settled = in_order.scan(counted, base=previous(settles_at))
+    began_inside = (F.zeroifnull("base") + flips) % 2 == 1
+    edges = settled.where(F.when(began_inside, ~stays).otherwise(opens))
+    return in_order.scan(edges, last=following(F.col("first")), keep=~began_inside)
+
+
+def parse_lines(
+    lines: DataFrame, columns: Sequence[str] = LEDGER_COLUMNS, first_lines: DataFrame | None = None
+) -> Exports:
+    """Bind the fields of numbered lines by exact name to the header, each file's lowest line.
+
+    The headers are sought among `first_lines`, if a few lines are known to include them.
+    """
     header = split_csv_line(F.min_by("line_text", "line_no"))
     files = materialize(
-        lines.groupBy("file_name")
+        (lines if first_lines is None else first_lines)
+        .groupBy("file_name")
         .agg(F.min("line_no").alias("header_line"), header.alias("header"))
         .withColumns(
             {

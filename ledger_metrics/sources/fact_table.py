@@ -8,32 +8,34 @@ from pyspark.sql import functions as F
 from ledger_metrics.functions.periods import Instant, utc_month
 from ledger_metrics.operators.timeline import during
 from ledger_metrics.schema import AUDIT_COLUMNS, MONTH_COLUMN, typed_schema
-from ledger_metrics.sources.warehouse import Layout, Table, Warehouse
+from ledger_metrics.sources.warehouse import Table, Warehouse
 
 FACT_TABLE = "fact_transactions"
 CLUSTER_COLUMNS = ("region", "customer_type", "transaction_type")
-MONTHLY = Layout(month_column=MONTH_COLUMN)
+
+# Adaptive execution splits a partition by its compressed size, which overlooks a flood of identical
+# rows. So each segment of a month is dealt to several tasks in any case.
+_TASKS_PER_SEGMENT = 4
 
 
 def fact_table(warehouse: Warehouse) -> Table:
     """A warehouse's table of transactions."""
-    return warehouse.table(FACT_TABLE, MONTHLY)
+    return warehouse.table(FACT_TABLE, MONTH_COLUMN)
 
 
 def clustered(transactions: DataFrame, by: Sequence[str] = CLUSTER_COLUMNS) -> DataFrame:
-    """Add the month column and arrange rows so each file covers a narrow range of the `by` columns.
+    """Add the month column and arrange rows so each file has few values of `by`, in sorted order.
 
-    Parquet statistics then skip most files for a filter on those columns. The source partition
-    comes last in the range key, so a month or segment of any size is shared among tasks, even if
-    its rows are identical.
+    Parquet statistics then skip most of the data for a filter on those columns. A rebalance splits
+    a segment of any size among tasks and, unlike range partitioning, reads the rows only once.
     """
-    dated = transactions.withColumn(MONTH_COLUMN, utc_month())
-    return in_file_order(dated.repartitionByRange(MONTH_COLUMN, *by, F.spark_partition_id()), by)
-
-
-def in_file_order(transactions: DataFrame, by: Sequence[str] = CLUSTER_COLUMNS) -> DataFrame:
-    """`clustered` without the shuffle, for rows from files that are clustered already."""
-    return transactions.sortWithinPartitions(MONTH_COLUMN, *by, "timestamp")
+    share = F.spark_partition_id() % _TASKS_PER_SEGMENT
+    return (
+        transactions.withColumns({MONTH_COLUMN: utc_month(), "_share": share})
+        .hint("rebalance", MONTH_COLUMN, *by, "_share")
+        .drop("_share")
+        .sortWithinPartitions(MONTH_COLUMN, *by, "timestamp")
+    )
 
 
 def write_transactions(transactions: DataFrame, table: Table) -> DataFrame:

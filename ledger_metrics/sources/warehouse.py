@@ -4,7 +4,7 @@ Overwriting a folder in place destroys the table if the job dies halfway. Here S
 change to a new folder, the job may audit it, and a small numbered file then names the folders that
 make up the table:
 
-    <table>/data/write=<id>/[<month column>=<date>/]part-*
+    <table>/data/write=<id>/[<partition column>=<value>/]part-*
     <table>/versions/<number>.json
 
 Nothing is overwritten or deleted, so a stopped job can simply be run again. A table takes one
@@ -17,7 +17,7 @@ import re
 import uuid
 from collections.abc import Callable, Iterable, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, replace
 from datetime import date
 from typing import NamedTuple
 
@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from ledger_metrics.errors import DeliveryError
 from ledger_metrics.filesystem import Location
 from ledger_metrics.scaling.scratch import shared_folder
 from ledger_metrics.session import session_options
@@ -36,33 +37,38 @@ log = logging.getLogger(__name__)
 TRIAL_NAMESPACE = "ledger_trial"
 
 # Spark's default encoding, INT96, carries no statistics for a time filter to use.
-_TIMESTAMP_ENCODING = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+TIMESTAMP_ENCODING = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
 
 class Delivery(NamedTuple):
-    """Names a set of rows, so that it is appended only once. Numbers rise within a feed."""
+    """Names a set of rows, so that it is appended only once. Numbers rise within a feed.
+
+    A feed whose numbers could start over, such as a stream's batches, also names their `origin`.
+    """
 
     feed: str
     number: int = 0
+    origin: str | None = None
 
+    def is_new_after(self, last: "Delivery | None") -> bool:
+        """Whether a table needs this delivery, given the last one that it has from the feed.
 
-@dataclass(frozen=True)
-class Layout:
-    """How a table's files are written: their format and the date column that partitions them."""
-
-    month_column: str | None = None
-    file_format: str = "parquet"
-    write_options: Mapping[str, str] = field(default_factory=dict)
-    read_options: Mapping[str, str] = field(default_factory=dict)
+        With an origin, anything but that last delivery or its successor would lose rows.
+        """
+        if last is None:
+            return True
+        if self.origin != last.origin or (self.origin and self.number - last.number not in (0, 1)):
+            raise DeliveryError(f"{self} cannot follow {last}: the checkpoint is not this table's")
+        return self.number > last.number
 
 
 @dataclass(frozen=True)
 class Write:
-    """The output of one Spark write, and which of its months are still part of the table."""
+    """The output of one Spark write, and which of its partitions are still part of the table."""
 
     folder: str
     columns: list[str]
-    months: list[str] | None
+    partitions: list[str] | None
 
 
 @dataclass(frozen=True)
@@ -71,18 +77,18 @@ class Version:
 
     location: Location
     number: int
-    layout: Layout
+    partition_column: str | None
     schema: StructType
     writes: list[Write]
-    deliveries: Mapping[str, int]
+    deliveries: Mapping[str, Delivery]
     view: list[str] | None
 
     def folders(self) -> list[str]:
         """The folders that hold this version's files."""
-        data, column = self.location / "data", self.layout.month_column
+        data, column = self.location / "data", self.partition_column
         if column is None:
             return [f"{data}/{write.folder}" for write in self.writes]
-        return [f"{data}/{w.folder}/{column}={month}" for w in self.writes for month in w.months]
+        return [f"{data}/{w.folder}/{column}={part}" for w in self.writes for part in w.partitions]
 
     def read(self) -> DataFrame:
         """The rows. Columns added after a row was written read as null."""
@@ -90,17 +96,20 @@ class Version:
         if not folders:
             nulls = [F.lit(None).cast(c.dataType).alias(c.name) for c in self.schema]
             return spark.range(0).select(nulls)
-        reader = spark.read.format(self.layout.file_format).schema(self.schema)
-        reader = reader.options(basePath=(self.location / "data").path, **self.layout.read_options)
-        return reader.load(folders).drop("write")
+        reader = spark.read.schema(self.schema).option("basePath", (self.location / "data").path)
+        return reader.parquet(*folders).drop("write")
+
+    def added_since(self, earlier: "Version") -> DataFrame:
+        """The rows that were appended after an earlier version."""
+        return replace(self, writes=[w for w in self.writes if w not in earlier.writes]).read()
 
     def publish(self) -> None:
         """Make this the table's current version, and point its catalog view at it."""
         record = {
-            "layout": asdict(self.layout),
+            "partition_column": self.partition_column,
             "schema": self.schema.jsonValue(),
             "writes": [asdict(write) for write in self.writes],
-            "deliveries": self.deliveries,
+            "deliveries": list(self.deliveries.values()),
             "view": self.view,
         }
         spark = self.location.spark
@@ -108,32 +117,33 @@ class Version:
             catalog.ensure_namespace(spark, self.view[0], self.location.path.rpartition("/")[0])
         (self.location / f"versions/{self.number:010d}.json").create_text(json.dumps(record))
         if self.view:
-            parts = [(f"{self.location}/data/{w.folder}", w.columns, w.months) for w in self.writes]
-            catalog.replace_view(spark, self.view, self.schema, self.layout.month_column, parts)
+            data = self.location / "data"
+            parts = [(f"{data}/{w.folder}", w.columns, w.partitions) for w in self.writes]
+            catalog.replace_view(spark, self.view, self.schema, self.partition_column, parts)
         log.info("published version %d of %s", self.number, self.location)
 
 
 class Table:
-    """A stored table. `layout` applies to what is written; readers learn it from the table."""
+    """A stored table. `partition_column` applies to writes; readers learn it from the table."""
 
-    def __init__(self, location: Location, layout: Layout, view: list[str] | None = None):
+    def __init__(self, location: Location, partition_column: str | None, view: list[str] | None):
         self.location = location
-        self.layout = layout
+        self.partition_column = partition_column
         self.view = view
 
     def current(self) -> Version:
         """The latest published version; number 0, with no columns, if there is none."""
         name = (self.location / "versions").last_name("*.json")
         if name is None:
-            return Version(self.location, 0, self.layout, StructType(), [], {}, self.view)
+            return Version(self.location, 0, self.partition_column, StructType(), [], {}, self.view)
         record = json.loads((self.location / "versions" / name).read_text())
         return Version(
             location=self.location,
             number=int(name.removesuffix(".json")),
-            layout=Layout(**record["layout"]),
+            partition_column=record["partition_column"],
             schema=StructType.fromJson(record["schema"]),
             writes=[Write(**write) for write in record["writes"]],
-            deliveries=record["deliveries"],
+            deliveries={feed: Delivery(feed, *rest) for feed, *rest in record["deliveries"]},
             view=self.view or record["view"],
         )
 
@@ -158,20 +168,28 @@ class Table:
         version.publish()
         return version.read()
 
+    def needs(self, delivery: Delivery) -> bool:
+        """Whether a delivery has yet to be appended."""
+        return delivery.is_new_after(self.current().deliveries.get(delivery.feed))
+
+    def stage_append(self, rows: DataFrame, delivery: Delivery | None = None) -> Version:
+        """Write rows, and any new columns they have, as an addition to be checked and published."""
+        base = self.current()
+        noted = {delivery.feed: delivery} if delivery else {}
+        return self._stage(rows, replace(base, deliveries={**base.deliveries, **noted}))
+
     def append(self, rows: DataFrame, delivery: Delivery) -> bool:
         """Add rows and any new columns they have; False if the delivery was added before."""
-        base = self.current()
-        if base.deliveries.get(delivery.feed, -1) >= delivery.number:
+        if not self.needs(delivery):
             log.info("%s already holds %s", self.location, delivery)
             return False
-        deliveries = {**base.deliveries, delivery.feed: delivery.number}
-        self._stage(rows, replace(base, deliveries=deliveries)).publish()
+        self.stage_append(rows, delivery).publish()
         return True
 
-    def replace_months(self, rows: DataFrame, months: Iterable[date]) -> None:
-        """Put rows in place of the given months. The other months' files are left as they are."""
-        base, dropped = self.current(), {month.isoformat() for month in months}
-        kept = [replace(w, months=sorted(set(w.months) - dropped)) for w in base.writes]
+    def replace_partitions(self, rows: DataFrame, partitions: Iterable[date | int]) -> None:
+        """Put rows in place of the given partitions. The others' files are left as they are."""
+        base, dropped = self.current(), set(map(str, partitions))
+        kept = [replace(w, partitions=sorted(set(w.partitions) - dropped)) for w in base.writes]
         self._stage(rows, replace(base, writes=kept)).publish()
 
     def compact(self, arrange: Callable[[DataFrame], DataFrame]) -> None:
@@ -179,32 +197,39 @@ class Table:
         self._stage(arrange(self.read()), replace(self.current(), writes=[])).publish()
 
     def unused_folders(self) -> list[str]:
-        """Writes that the current version no longer reads, for a retention policy to expire."""
-        used, data = {write.folder for write in self.current().writes}, self.location / "data"
-        return [f"{data}/{name}" for name in data.names("write=*") if name not in used]
+        """Writes and partitions that the current version no longer reads, and that may expire."""
+        current, data = self.current(), self.location / "data"
+        partly_used, folders = {w.folder for w in current.writes if w.partitions}, []
+        for name in data.names("write=*"):
+            if name in partly_used:
+                parts = (data / name).names(f"{current.partition_column}=*")
+                folders += (f"{data}/{name}/{part}" for part in parts)
+            else:
+                folders.append(f"{data}/{name}")
+        return sorted(set(folders) - set(current.folders()))
 
     def _stage(self, rows: DataFrame, base: Version) -> Version:
-        if base.writes and base.layout != self.layout:
-            raise ValueError(f"{self.location} is stored as {base.layout}, not {self.layout}")
-        schema, month_column = _widen(base.schema, rows.schema), self.layout.month_column
-        name = f"write={uuid.uuid4()}"
+        column = self.partition_column
+        if base.writes and base.partition_column != column:
+            raise ValueError(f"{self.location} is split by {base.partition_column}, not {column}")
+        schema, name = _widen(base.schema, rows.schema), f"write={uuid.uuid4()}"
         folder = self.location / "data" / name
-        with session_options(rows.sparkSession, _TIMESTAMP_ENCODING):
-            writer = rows.write.format(self.layout.file_format).options(**self.layout.write_options)
-            writer.save(folder.path, partitionBy=month_column)
-        months = None
-        if month_column:
-            months = [entry.partition("=")[2] for entry in folder.names(f"{month_column}=*")]
-        writes = [w for w in (*base.writes, Write(name, rows.columns, months)) if w.months != []]
+        with session_options(rows.sparkSession, TIMESTAMP_ENCODING):
+            rows.write.parquet(folder.path, partitionBy=column)
+        partitions = None
+        if column:
+            partitions = [entry.partition("=")[2] for entry in folder.names(f"{column}=*")]
+        written = Write(name, rows.columns, partitions)
+        writes = [write for write in (*base.writes, written) if write.partitions != []]
         return replace(
-            base, number=base.number + 1, layout=self.layout, schema=schema, writes=writes
+            base, number=base.number + 1, partition_column=column, schema=schema, writes=writes
         )
 
 
 def stage_together(*changes: tuple[Table, DataFrame]) -> list[Version]:
     """`Table.stage` for several tables at once, so small writes fill the gaps of large ones."""
     spark = changes[0][1].sparkSession
-    with session_options(spark, _TIMESTAMP_ENCODING), ThreadPoolExecutor(len(changes)) as pool:
+    with session_options(spark, TIMESTAMP_ENCODING), ThreadPoolExecutor(len(changes)) as pool:
         staging = [
             pool.submit(inheritable_thread_target(spark)(table.stage), rows)
             for table, rows in changes
@@ -226,7 +251,7 @@ def _widen(stored: StructType, incoming: StructType) -> StructType:
 class Warehouse:
     """A folder of tables; without `root`, a new one in the cluster's shared folder.
 
-    With a `namespace`, each Parquet table is also a view in the catalog, for SQL users.
+    With a `namespace`, each table is also a view in the catalog, for SQL users.
     """
 
     def __init__(self, spark: SparkSession, root: str | None = None, namespace: str | None = None):
@@ -245,7 +270,21 @@ class Warehouse:
             namespace = re.sub(r"[^a-z0-9]", "_", folder.lower())
         return cls(spark, root, namespace)
 
-    def table(self, name: str, layout: Layout | None = None) -> Table:
-        layout = layout or Layout()
-        listed = self.namespace and layout.file_format == "parquet"
-        return Table(self.location / name, layout, [self.namespace, name] if listed else None)
+    def table(self, name: str, partition_column: str | None = None) -> Table:
+        view = [self.namespace, name] if self.namespace else None
+        return Table(self.location / name, partition_column, view)
+
+    def hand_over(self, name: str, write: Callable[[str], object]) -> str:
+        """Replace a plain folder that other tools read, and return its path, which never changes.
+
+        `write` fills and checks a new folder, which then takes the name. The earlier content is
+        moved to `<name>.archive`, for a retention policy to expire.
+        """
+        folder, archive = self.location / name, self.location / f"{name}.archive"
+        run = archive.new_subfolder("run")
+        write((run / "new").path)
+        if folder.exists():
+            folder.move_to(run / "replaced")
+        (run / "new").move_to(folder)
+        log.info("replaced %s", folder)
+        return folder.path

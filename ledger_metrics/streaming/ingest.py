@@ -7,10 +7,11 @@ from ledger_metrics.operators.conform import split_valid, validate
 from ledger_metrics.operators.versions import FEED_ORDER, latest_versions
 from ledger_metrics.scaling.scratch import materialize
 from ledger_metrics.schema import CORE_COLUMNS
-from ledger_metrics.sources.fact_table import MONTHLY, clustered, fact_table, write_transactions
+from ledger_metrics.session import shuffle_partitions
+from ledger_metrics.sources.fact_table import clustered, fact_table
 from ledger_metrics.sources.warehouse import Delivery, Table, Warehouse
 from ledger_metrics.streaming.runner import first_arrivals, run_stream
-from ledger_metrics.warehousing.changes import merge_updates
+from ledger_metrics.warehousing.changes import ID_BUCKET_PREFIX, Partitioning, merge_updates
 from ledger_metrics.warehousing.loading import QUARANTINE
 from ledger_metrics.warehousing.marts import MONTHLY_METRICS, add_to_monthly_metrics
 
@@ -32,7 +33,7 @@ def load_continuously(
     records = (
         validate(staging)
         .withColumn("_digest", F.unhex(F.sha2(F.to_json(identity), 256)))
-        .transform(first_arrivals, ["_digest"])
+        .transform(first_arrivals, "_digest")
         .drop("_digest")
     )
 
@@ -59,20 +60,27 @@ def maintain_monthly_metrics(
 
 
 def maintain_current_versions(
-    updates: DataFrame, warehouse: Warehouse, interval: str | None = None
+    updates: DataFrame,
+    warehouse: Warehouse,
+    interval: str | None = None,
+    buckets: int | None = None,
 ) -> Table:
     """Keep one row per transaction from an unordered, at-least-once change feed.
 
     The table is its own state: a version that is late or repeated loses to, or equals, the stored
-    one.
+    one. It is partitioned by a hash of the id, so a batch reads only the buckets of its own ids and
+    rewrites only those that change. A new table gets `buckets`, or one per shuffle partition.
     """
-    table = warehouse.table(CURRENT_VERSIONS, MONTHLY)
+    if stored_column := warehouse.table(CURRENT_VERSIONS).current().partition_column:
+        buckets = int(stored_column.removeprefix(ID_BUCKET_PREFIX))
+    by_id = Partitioning.id_buckets(buckets or shuffle_partitions(warehouse.spark))
+    table = warehouse.table(CURRENT_VERSIONS, by_id.column)
 
     def upsert(batch: DataFrame, _: Delivery) -> None:
         if table.exists():
-            merge_updates(table, batch, FEED_ORDER)
+            merge_updates(table, batch, FEED_ORDER, by_id)
         else:
-            write_transactions(latest_versions(batch, FEED_ORDER), table)
+            table.replace(by_id.arrange(latest_versions(batch, FEED_ORDER)))
 
     run_stream(updates, table, upsert, interval=interval)
     return table

@@ -1,61 +1,20 @@
 """Streams that watch payments and data quality."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_metrics.functions.money import total_or_zero
-from ledger_metrics.functions.periods import SECONDS_PER_DAY, plus_hours
 from ledger_metrics.functions.predicates import is_failed, is_payment_attempt
 from ledger_metrics.operators.anomalies import Centers, score_failed_payments
-from ledger_metrics.operators.payments import (
-    MAX_RETRY_DAYS,
-    MIN_RETRY_DAYS,
-    is_successful_retry,
-    retry_id,
-)
 from ledger_metrics.operators.quality import Domains, daily_quality
 from ledger_metrics.schema import CRITICAL_COLUMNS
 from ledger_metrics.sources.warehouse import Table, Warehouse
-from ledger_metrics.streaming.runner import append_stream, first_arrivals, mirror_stream
+from ledger_metrics.streaming.runner import append_stream, mirror_stream
 
 ALERT_MIN_ATTEMPTS = 10
 ALERT_FAILURE_PCT = 20
 
 
-def recovered_payments(transactions: DataFrame, max_days: int = MAX_RETRY_DAYS) -> DataFrame:
-    """Each distinct failure with each distinct timely retry of it, whichever arrives first.
-
-    The join is on the id and on a span of days as long as the retry window, so a failure meets only
-    the retries near it in time, and an id that is reused without end is spread over tasks.
-    """
-
-    def span(timestamp: Column) -> Column:
-        return F.floor(F.unix_seconds(timestamp) / (max_days * SECONDS_PER_DAY))
-
-    def distinct(rows: DataFrame) -> DataFrame:
-        return first_arrivals(rows, rows.columns)
-
-    at, recovered_at = F.col("timestamp"), F.col("recovered_at")
-    earliest = plus_hours("failed_at", 24 * MIN_RETRY_DAYS)
-    latest = plus_hours("failed_at", 24 * max_days)
-    payment = ("transaction_id", "customer_id", "amount")
-    failures = (
-        distinct(transactions.where(is_failed()).select(*payment, at.alias("failed_at")))
-        .withColumn("retry_id", retry_id())
-        .withColumn("span", F.explode(F.sequence(span(earliest), span(latest))))
-    )
-    retries = distinct(
-        transactions.where(is_successful_retry()).select(
-            F.col("transaction_id").alias("retry_id"), at.alias("recovered_at")
-        )
-    ).withColumn("span", span(recovered_at))
-    return (
-        failures.join(retries, ["retry_id", "span"])
-        .where(recovered_at.between(earliest, latest))
-        .select(*payment, "failed_at", "retry_id", "recovered_at")
-    )
-
-
 def failure_rates(
     transactions: DataFrame,
     length: str = "24 hours",
@@ -77,15 +36,6 @@ def failure_rates(
     )
 
 
-def report_recoveries(
-    transactions: DataFrame, warehouse: Warehouse, interval: str | None = None
-) -> Table:
-    """Append each recovered payment to a table as soon as both of its rows have arrived."""
-    table = warehouse.table("recovered_payments")
-    append_stream(recovered_payments(transactions), table, large_state=True, interval=interval)
-    return table
-
-
 def watch_failure_rates(
     transactions: DataFrame, warehouse: Warehouse, interval: str | None = None
 ) -> Table:

@@ -4,13 +4,15 @@ Ledger rows can arrive months late and none may be dropped, so no stream has a w
 that grows with the data is therefore kept in RocksDB, on disk rather than on the heap.
 """
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Iterable, Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ledger_metrics.scaling.scratch import scratch_scope
-from ledger_metrics.session import is_local, session_options, shuffle_partitions
+from ledger_metrics.session import session_options
 from ledger_metrics.sources.warehouse import Delivery, Table
 
 BatchHandler = Callable[[DataFrame, Delivery], object]
@@ -38,27 +40,23 @@ def run_stream(
 
     Without `interval` the stream stops once it has caught up, which suits a scheduled job. With one
     such as "5 minutes" it runs until it is stopped. After a stop the last batch may be handed over
-    again, as the same delivery.
+    again, as the same delivery. A table that was fed under another checkpoint refuses the batches.
     """
+    checkpoint = table.location / "checkpoint"
 
     def process(batch: DataFrame, number: int) -> None:
+        query_id = json.loads((checkpoint / "metadata").read_text())["id"]
         with scratch_scope():
-            handle(batch, Delivery("stream", number))
-
-    spark = stream.sparkSession
-    options = dict(LARGE_STATE) if large_state else {}
-    if is_local(spark):
-        # Stateful stages are never coalesced, and each partition costs a store and its files.
-        partitions = min(shuffle_partitions(spark), spark.sparkContext.defaultParallelism)
-        options["spark.sql.shuffle.partitions"] = str(partitions)
+            handle(batch, Delivery("stream", number, origin=query_id))
+
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = (
         stream.writeStream.outputMode(output_mode)
-        .option("checkpointLocation", (table.location / "checkpoint").path)
+        .option("checkpointLocation", checkpoint.path)
         .trigger(**trigger)
         .foreachBatch(process)
     )
-    with session_options(spark, options):
+    with session_options(stream.sparkSession, LARGE_STATE if large_state else {}):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -84,15 +82,15 @@ def mirror_stream(aggregate: DataFrame, table: Table, **options) -> None:
     )
 
 
-def first_arrivals(stream: DataFrame, columns: list[str]) -> DataFrame:
-    """Drop the rows whose `columns` have been seen before, however long ago.
+def first_arrivals(stream: DataFrame, key: str) -> DataFrame:
+    """Drop the rows whose `key` has been seen before, however long ago.
 
-    Copies are dropped within each source partition first, so a flood of one record does not all
-    go to the task that holds its state.
+    Copies that are read together are dropped on the spot, without state, so a flood of one record
+    does not all go to the task that holds its state. Spark has no such step for streams.
     """
-    return (
-        stream.withColumn("_source", F.spark_partition_id())
-        .dropDuplicates([*columns, "_source"])
-        .drop("_source")
-        .dropDuplicates(columns)
-    )
+
+    def drop_neighbouring_copies(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.take(pc.index_in(pc.unique(batch[key]), batch[key]))
+
+    return stream.mapInArrow(drop_neighbouring_copies, stream.schema).dropDuplicates([key])

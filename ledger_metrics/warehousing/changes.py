@@ -1,69 +1,115 @@
 """Correcting a stored fact table: removing repeated ids and applying a change feed."""
 
-from collections.abc import Sequence
+import hashlib
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledger_metrics.errors import check_control_total
 from ledger_metrics.functions.periods import utc_month
-from ledger_metrics.operators.timeline import during_months
-from ledger_metrics.operators.versions import LEDGER_ORDER, effective_updates, split_superseded
-from ledger_metrics.scaling.scratch import materialize
-from ledger_metrics.scaling.skew import look_up
+from ledger_metrics.operators.versions import LEDGER_ORDER, RepeatedIds, effective_updates
+from ledger_metrics.scaling.scratch import materialize, scratch_scope
+from ledger_metrics.scaling.skew import content_digest, look_up, sampled_hot_keys
 from ledger_metrics.schema import MONTH_COLUMN
 from ledger_metrics.session import fits_broadcast
-from ledger_metrics.sources.fact_table import (
-    clustered,
-    fact_table,
-    in_file_order,
-    read_transactions,
-)
-from ledger_metrics.sources.warehouse import Table, Warehouse, stage_together
+from ledger_metrics.sources.fact_table import clustered, fact_table, read_transactions
+from ledger_metrics.sources.warehouse import Delivery, Table, Warehouse
 
 REMOVED_DUPLICATES = "removed_duplicates"
+ID_BUCKET_PREFIX = "id_bucket_of_"
+
+
+@dataclass(frozen=True)
+class Partitioning:
+    """A table's partition column, how a row's `value` in it is computed, and how rows are laid out.
+
+    A table that is partitioned `by_id` has one row per id, which never changes its partition.
+    """
+
+    column: str
+    value: Callable[[], Column]
+    arrange: Callable[[DataFrame], DataFrame]
+    by_id: bool = False
+
+    @classmethod
+    def id_buckets(cls, buckets: int) -> "Partitioning":
+        """By a hash of the id. The column's name records the number of buckets."""
+        column = f"{ID_BUCKET_PREFIX}{buckets}"
+
+        def bucket() -> Column:
+            return F.pmod(F.xxhash64("transaction_id"), F.lit(buckets)).cast("int")
+
+        def arrange(rows: DataFrame) -> DataFrame:
+            dealt = rows.withColumn(column, bucket()).hint("rebalance", column)
+            return dealt.sortWithinPartitions(column, "transaction_id")
+
+        return cls(column, bucket, arrange, by_id=True)
+
+
+BY_MONTH = Partitioning(MONTH_COLUMN, utc_month, clustered)
 
 
 def deduplicate(transactions: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Store each transaction's latest version as the fact table, and all other rows for audit."""
-    latest, superseded = split_superseded(transactions)
-    kept, removed = stage_together(
-        (fact_table(warehouse), clustered(latest)),
-        (warehouse.table(REMOVED_DUPLICATES), superseded.hint("rebalance")),
-    )
-    written = kept.read().unionByName(removed.read(), allowMissingColumns=True)
-    check_control_total("rows kept or removed", transactions.count(), written.count())
-    removed.publish()
-    kept.publish()
+    """Store each transaction's latest version as the fact table, and all other rows for audit.
+
+    The audit only grows. What is removed from one version of the source is added to it once.
+    """
+    audit = warehouse.table(REMOVED_DUPLICATES)
+    with scratch_scope():
+        repeated = RepeatedIds(transactions)
+        latest, superseded = repeated.split()
+        removed = materialize(superseded.hint("rebalance"))
+        kept = fact_table(warehouse).stage(clustered(latest))
+        written = kept.read().count() + removed.count()
+        check_control_total("rows kept or removed", repeated.total_rows, written)
+
+        source = "\n".join([*sorted(transactions.inputFiles()), content_digest(removed)])
+        audit.append(removed, Delivery(hashlib.sha256(source.encode()).hexdigest()))
+        kept.publish()
     return kept.read().drop(MONTH_COLUMN)
 
 
 def merge_updates(
-    table: Table, updates: DataFrame, order: Sequence[str] = LEDGER_ORDER
+    table: Table,
+    updates: DataFrame,
+    order: Sequence[str] = LEDGER_ORDER,
+    partitioning: Partitioning = BY_MONTH,
 ) -> DataFrame:
-    """Upsert a change feed into a month-partitioned table; return each changed id's `outcome`.
+    """Upsert a change feed into a table, and return its rows with each one's `outcome`.
 
     An update replaces every row of its transaction unless one of them is later in `order`. Only
-    months that lose or gain a row are rewritten, and they are published together, so a transaction
-    that moves is never in two months or in none. Applying the feed again changes no row.
+    partitions that lose or gain a row are rewritten, and they are published together, so a
+    transaction that moves is never in two months or in none. A replayed feed writes nothing.
     """
-    stored = read_transactions(table)
-    changes = materialize(effective_updates(stored, updates, order))
-    old_months = F.coalesce("old_months", F.array().cast("array<date>"))
-    touched = changes.select(F.explode(F.array_append(old_months, utc_month())).alias("month"))
-    months = [row.month for row in touched.distinct().collect()]
-    if months:
-        table.replace_months(_apply(changes, during_months(stored, months)), months)
-    outcome = F.when(F.col("old_months").isNull(), "inserted").otherwise("updated")
-    return changes.select("transaction_id", outcome.alias("outcome"))
-
-
-def _apply(changes: DataFrame, stored: DataFrame) -> DataFrame:
-    """The stored rows with the changes made, arranged for writing."""
-    changed_ids = changes.select("transaction_id")
-    untouched = look_up(stored, changed_ids, "transaction_id", "left_anti")
-    incoming = changes.select(*(name for name in changes.columns if name in stored.columns))
-    if fits_broadcast(changed_ids):
-        # The untouched rows were not shuffled, so they still have the layout of their files.
-        return in_file_order(untouched.unionByName(clustered(incoming), allowMissingColumns=True))
-    return clustered(untouched.unionByName(incoming, allowMissingColumns=True))
+    stored, key = read_transactions(table), "transaction_id"
+    searched = stored
+    if partitioning.by_id:
+        searched = _within(stored, partitioning, _values(updates, partitioning.value()))
+    changes = materialize(effective_updates(searched, updates, partitioning.column, order))
+    is_balanced = partitioning.by_id or fits_broadcast(changes)
+    hot = [] if is_balanced else sampled_hot_keys(stored, key)
+
+    pending, old = changes.where(~F.col("is_applied")), F.col("old_partitions")
+    new = F.array(partitioning.value())
+    if touched := _values(pending, F.explode(F.coalesce(F.concat(old, new), new))):
+        rewritten = _within(stored, partitioning, touched)
+        staying = look_up(rewritten, pending.select(key), key, "left_anti", hot)
+        incoming = pending.select(*(name for name in pending.columns if name in stored.columns))
+        merged = staying.unionByName(incoming, allowMissingColumns=True)
+        table.replace_partitions(partitioning.arrange(merged), touched)
+
+    outcome = F.when(old.isNull(), "inserted").otherwise("updated").alias("outcome")
+    marked = look_up(read_transactions(table), changes.select(key, outcome), key, "left", hot)
+    return marked.fillna("unchanged", "outcome")
+
+
+def _values(rows: DataFrame, partition: Column) -> list:
+    return [value for (value,) in rows.select(partition).distinct().collect()]
+
+
+def _within(stored: DataFrame, partitioning: Partitioning, partitions: list) -> DataFrame:
+    kind = stored.schema[partitioning.column].dataType
+    values = [F.lit(str(partition)).cast(kind) for partition in partitions]
+    return stored.where(F.col(partitioning.column).isin(values))

@@ -3,6 +3,7 @@
 import logging
 import time
 from dataclasses import dataclass
+from enum import StrEnum
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from ledger_metrics.errors import check_control_total
 from ledger_metrics.functions.money import or_zero, total
 from ledger_metrics.operators.conform import split_valid, to_typed, validate
-from ledger_metrics.scaling.scratch import materialize
+from ledger_metrics.scaling.scratch import materialize, scratch_scope
 from ledger_metrics.scaling.skew import look_up
 from ledger_metrics.schema import CRITICAL_COLUMNS, LOADER, Profile
 from ledger_metrics.sources.csv_files import Exports, read_exports
@@ -23,6 +24,14 @@ QUARANTINE = "quarantine"
 _NULL_COUNTS = tuple(f"null_{name}" for name in CRITICAL_COLUMNS)
 
 
+class Outcome(StrEnum):
+    """How a job ended. A load that failed has left the table as it was."""
+
+    SUCCEEDED = "succeeded"
+    PARTIAL = "partly succeeded"
+    FAILED = "failed"
+
+
 @dataclass(frozen=True)
 class LoadReport:
     """What a CSV load did. `files` has the figures for each file.
@@ -32,7 +41,7 @@ class LoadReport:
     """
 
     files: DataFrame
-    published: bool
+    outcome: Outcome
     files_rejected: int
     rows_read: int
     rows_loaded: int
@@ -40,9 +49,10 @@ class LoadReport:
     absent_columns: dict[str, int]
     seconds: float
 
-    @property
-    def ok(self) -> bool:
-        return self.published and not self.files_rejected
+
+def load_outcome(files: DataFrame) -> Outcome:
+    """The outcome of the load that gave a `LoadReport.files`."""
+    return _outcome(_totals(files), strict=False)
 
 
 def warn_of_nulls(counts: Row) -> dict[str, int]:
@@ -74,36 +84,34 @@ def load_csv(
     """Replace the fact table with the CSV files at `source` that have no bad record.
 
     A file loads whole or not at all; with `by_folder`, so does each folder of part files in the
-    source. The table is left as it was if no file is loadable or, with `strict`, if any is not.
+    source. If files are rejected, the load is partial. It fails, and leaves the table as it was, if
+    the others have no row to load, if it is `strict`, or if there is no file at all.
     """
     started = time.monotonic()
-    exports = read_exports(spark, source, multiline, profile.columns)
-    if by_folder:
-        exports = _as_folders(exports)
-    records = materialize(_check_records(exports.records, profile))
-    files = materialize(_report_files(exports.files, records))
-    totals = files.agg(
-        F.count_if("ok").alias("accepted"),
-        F.count_if(~F.col("ok")).alias("rejected"),
-        *(F.zeroifnull(F.sum(n)).alias(n) for n in ("rows_read", "rows_loaded", *_NULL_COUNTS)),
-    ).first()
-    null_counts = warn_of_nulls(totals)
-    absent_columns = _warn_of_absent_columns(exports.files, profile)
-
-    rows_loaded, publish = 0, totals.accepted > 0 and not (strict and totals.rejected)
-    if publish:
-        loadable = look_up(records, files.where("ok"), "file_name", "left_semi")
-        staged = fact_table(warehouse).stage(clustered(loadable.select(*profile.columns)))
-        rows_loaded = staged.read().count()
-        check_control_total("rows loaded", totals.rows_loaded, rows_loaded)
-        staged.publish()
-    else:
-        nothing = {"rows_loaded": F.lit(0).cast("long"), "amount_loaded": or_zero(0)}
-        files = files.withColumns(nothing)
+    with scratch_scope() as scope:
+        exports = read_exports(spark, source, multiline, profile.columns)
+        if by_folder:
+            exports = _as_folders(exports)
+        records = materialize(_check_records(exports.records, profile))
+        files = scope.keep(_report_files(exports.files, records))
+        totals = _totals(files)
+        null_counts = warn_of_nulls(totals)
+        absent_columns = _warn_of_absent_columns(exports.files, profile)
+
+        rows_loaded, outcome = 0, _outcome(totals, strict)
+        if outcome is Outcome.FAILED:
+            nothing = {"rows_loaded": F.lit(0).cast("long"), "amount_loaded": or_zero(0)}
+            files = files.withColumns(nothing)
+        else:
+            loadable = look_up(records, files.where("ok"), "file_name", "left_semi")
+            staged = fact_table(warehouse).stage(clustered(loadable.select(*profile.columns)))
+            rows_loaded = staged.read().count()
+            check_control_total("rows loaded", totals.rows_loaded, rows_loaded)
+            staged.publish()
 
     report = LoadReport(
         files=files,
-        published=publish,
+        outcome=outcome,
         files_rejected=totals.rejected,
         rows_read=totals.rows_read,
         rows_loaded=rows_loaded,
@@ -112,17 +120,31 @@ def load_csv(
         seconds=round(time.monotonic() - started, 3),
     )
     log.log(
-        logging.INFO if report.ok else logging.WARNING,
-        "loaded %d of %d rows in %.2f s; %d files rejected; table %s",
+        logging.INFO if outcome is Outcome.SUCCEEDED else logging.WARNING,
+        "the load %s: %d of %d rows in %.2f s; %d files rejected",
+        outcome,
         rows_loaded,
         totals.rows_read,
         report.seconds,
         totals.rejected,
-        "replaced" if publish else "left as it was",
     )
     return report
 
 
+def _totals(files: DataFrame) -> Row:
+    return files.agg(
+        F.count_if("ok").alias("accepted"),
+        F.count_if(~F.col("ok")).alias("rejected"),
+        *(F.zeroifnull(F.sum(n)).alias(n) for n in ("rows_read", "rows_loaded", *_NULL_COUNTS)),
+    ).first()
+
+
+def _outcome(totals: Row, strict: bool) -> Outcome:
+    if totals.accepted and not totals.rejected:
+        return Outcome.SUCCEEDED
+    return Outcome.PARTIAL if totals.rows_loaded and not strict else Outcome.FAILED
+
+
 def _as_folders(exports: Exports) -> Exports:
     folder = F.substring_index("file_name", "/", 1)
     return Exports(

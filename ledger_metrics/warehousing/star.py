@@ -10,11 +10,14 @@ from ledger_metrics.errors import check_control_total
 from ledger_metrics.operators.dimensions import (
     broken_keys,
     customer_dimension,
+    dimension_members,
     plan_dimension,
     refer_to,
     region_dimension,
 )
-from ledger_metrics.sources.fact_table import MONTHLY, clustered
+from ledger_metrics.scaling.scratch import materialize, scratch_scope
+from ledger_metrics.schema import MONTH_COLUMN
+from ledger_metrics.sources.fact_table import clustered
 from ledger_metrics.sources.warehouse import Warehouse, stage_together
 
 STAR_FACTS = "fact_ledger"
@@ -41,19 +44,22 @@ def publish_star_schema(transactions: DataFrame, warehouse: Warehouse) -> None:
     Nothing is published unless every row arrived and every key finds exactly one dimension row.
     The facts keep `customer_type` as it was at the time; the dimension has the latest.
     """
-    changes = [(warehouse.table(d.table), d.build(transactions)) for d in _DIMENSIONS]
-    staged = stage_together(*changes)
-    stored = [(d, version.read()) for d, version in zip(_DIMENSIONS, staged, strict=True)]
-
-    facts = transactions
-    for dimension, rows in stored:
-        facts = refer_to(facts, rows, dimension.natural_key, dimension.key)
-    layout = clustered(facts, by=("region_key", "customer_type", "transaction_type"))
-    staged_facts = warehouse.table(STAR_FACTS, MONTHLY).stage(layout)
-
-    written = staged_facts.read()
-    broken = [broken_keys(written, rows, dimension.key) for dimension, rows in stored]
-    check_control_total("fact rows", transactions.count(), written.count())
-    check_control_total("broken keys", 0, reduce(DataFrame.union, broken).count())
+    with scratch_scope():
+        members = materialize(dimension_members(transactions))
+        changes = [(warehouse.table(d.table), d.build(members)) for d in _DIMENSIONS]
+        staged = stage_together(*changes)
+        stored = [(d, version.read()) for d, version in zip(_DIMENSIONS, staged, strict=True)]
+
+        facts = transactions
+        for dimension, rows in stored:
+            facts = refer_to(facts, rows, dimension.natural_key, dimension.key)
+        layout = clustered(facts, by=("region_key", "customer_type", "transaction_type"))
+        staged_facts = warehouse.table(STAR_FACTS, MONTH_COLUMN).stage(layout)
+
+        used = materialize(staged_facts.read().groupBy(*(d.key for d in _DIMENSIONS)).count())
+        read, written = (rows.groupBy().sum("count").first()[0] for rows in (members, used))
+        check_control_total("fact rows", read, written)
+        broken = [broken_keys(used, rows, dimension.key) for dimension, rows in stored]
+        check_control_total("broken keys", 0, reduce(DataFrame.union, broken).count())
     for version in (*staged, staged_facts):
         version.publish()
