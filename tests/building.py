@@ -1,5 +1,7 @@
 """Building small inputs and reading small results."""
 
+import gzip
+from collections import Counter
 from datetime import datetime
 from decimal import Decimal
 from pathlib import Path
@@ -34,10 +36,18 @@ def txn(at: str, amount: str | int | Decimal = 10, customer: str = "A", **fields
     return row | {name: as_utc(row[name]) for name in times if row[name]}
 
 
-def staged(row_id: int, **fields) -> dict:
+def refund(at: str, amount: int, customer: str = "A", **fields) -> dict:
+    return txn(at, -amount, customer, transaction_type="Refund", **fields)
+
+
+def expense(at: str, amount: int, category: str, **fields) -> dict:
+    return txn(at, -amount, transaction_type="Downgrade", category=category, **fields)
+
+
+def staged(row_id: int, received: str = "2024-02-01", **fields) -> dict:
     """A staged row that loads, unless the fields say otherwise."""
     text = {"timestamp": "2024-01-05 09:00:00", "amount": "10.00"}
-    receipt = {"row_id": row_id, "received_at": as_utc("2024-02-01")}
+    receipt = {"row_id": row_id, "received_at": as_utc(received)}
     return txn("2024-01-05") | text | receipt | fields
 
 
@@ -83,3 +93,17 @@ def tuples(result: DataFrame, *columns: str) -> list[tuple]:
         return value.isoformat() if hasattr(value, "isoformat") else value
 
     return [tuple(plain(row[c]) for c in columns or result.columns) for row in records(result)]
+
+
+def bag(result: DataFrame, *columns: str) -> Counter:
+    """`tuples` without an order."""
+    return Counter(tuples(result, *columns))
+
+
+def write_exports(tmp_path: Path, files: dict[str, str], name: str = "exports") -> str:
+    """Write CSV files by their relative paths, and return their folder."""
+    for relative, text in files.items():
+        path = tmp_path / name / relative
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_bytes(gzip.compress(text.encode()) if path.suffix == ".gz" else text.encode())
+    return str(tmp_path / name)

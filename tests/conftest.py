@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from ledger_metrics.plans.registry import jobs
 from ledger_metrics.session import build_session
 from ledger_metrics.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
@@ -23,6 +24,7 @@ def spark(tmp_path_factory):
             "spark.driver.extraJavaOptions": QUICK_JIT,
             "spark.buffer.pageSize": "1m",
             "spark.default.parallelism": "8",
+            "spark.stage.maxConsecutiveAttempts": "1000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.warehouse.dir": str(scratch / "catalog"),
@@ -39,6 +41,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_data() -> Path:
     """The folder that holds the sample tables in three sizes."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder with sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -65,3 +69,16 @@ def empty_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def run_job(spark, tmp_path_factory):
+    """Runs a job on a folder, on tables given by name, or on the rows of a ledger."""
+
+    def run(name: str, source: str | dict[str, list] | list, **options):
+        if not isinstance(source, str):
+            tables = source if isinstance(source, dict) else {"ledger": source}
+            source = write_tables(tmp_path_factory.mktemp("tables"), **tables)
+        return jobs()[name](spark, source, **options)
+
+    return run

@@ -4,14 +4,20 @@ import pytest
 
 from ledger_metrics.cli import main
 from ledger_metrics.plans.registry import jobs
+from tests.building import write_exports
 
+HEADER = "transaction_id,timestamp,customer_id,amount,category\n"
+GOOD = HEADER + "".join(f"REV_{n},2023-0{n % 3 + 1}-05 09:00:00,A,10,Revenue\n" for n in range(300))
+# Made up for the tests: the record lacks its customer.
+BAD = HEADER + "REV_1,2023-01-05 09:00:00,,10,Revenue\n"
 
-def test_synthesize_load_and_report(spark, tmp_path, capsys):
-    exports, books, report = (str(tmp_path / name) for name in ("exports", "books", "report"))
-    assert main(["synthesize", exports, "--rows", "300", "--end", "2023-04-01"]) == 0
-    assert main(["load", exports, books, "--strict"]) == 0
+
+def test_load_and_report(spark, tmp_path, capsys):
+    books, report = str(tmp_path / "books"), str(tmp_path / "report")
+    assert main(["load", write_exports(tmp_path, {"good.csv": GOOD}), books, "--strict"]) == 0
     summary = json.loads(capsys.readouterr().out.splitlines()[-1])
-    assert summary["ok"] and summary["rows_loaded"] == 300 and summary["seconds"] > 0
+    assert summary["outcome"] == "succeeded"
+    assert summary["rows_loaded"] == 300 and summary["seconds"] > 0
     assert spark.table("books.fact_transactions").count() == 300
 
     assert main(["compact", books]) == 0
@@ -32,6 +38,17 @@ def test_a_failure_is_reported_in_the_exit_code(spark, tmp_path, caplog):
     assert "load failed in" in caplog.text
 
 
+@pytest.mark.parametrize("command", [("load",), ("load_transactions", "--target")])
+def test_both_loads_fail_exactly_when_the_table_is_untouched(spark, tmp_path, command):
+    def load(name: str, files: dict[str, str]) -> int:
+        source = write_exports(tmp_path, files, name)
+        return main([command[0], source, *command[1:], str(tmp_path / "books")])
+
+    assert load("partly bad", {"good.csv": GOOD, "bad.csv": BAD}) == 3
+    assert load("all bad", {"header.csv": HEADER, "bad.csv": BAD}) == 1
+    assert spark.table("books.fact_transactions").count() == 300
+
+
 def test_help_lists_every_job(capsys):
     with pytest.raises(SystemExit):
         main(["--help"])

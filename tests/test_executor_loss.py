@@ -1,34 +1,11 @@
 """Jobs give the same result when shuffle output vanishes, as it does with a lost executor."""
 
-import threading
-from contextlib import contextmanager
-
 import pytest
 
 from ledger_metrics.plans.registry import jobs
 from ledger_metrics.plans.sql import definitions
 from tests.comparing import assert_matches_sql
-
-# Spark gives up on a stage after four failed attempts in a row.
-LOSSES = 3
-
-
-@contextmanager
-def losing_shuffle_output(spark):
-    environment, done = spark.sparkContext._jsc.sc().env(), threading.Event()
-
-    def lose() -> None:
-        for _ in range(LOSSES):
-            if not done.wait(0.5):
-                environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-
-    thread = threading.Thread(target=lose)
-    thread.start()
-    try:
-        yield
-    finally:
-        done.set()
-        thread.join()
+from tests.faults import losing_shuffle_output
 
 
 @pytest.mark.parametrize("name", ["refund_attribution", "deduplicate_ledger"])

@@ -1,6 +1,7 @@
 import csv
-import gzip
+import io
 import logging
+import random
 from collections import Counter
 
 import pytest
@@ -9,16 +10,18 @@ from pyspark.errors import PySparkException
 from ledger_metrics.errors import ControlTotalError
 from ledger_metrics.operators.conform import conform, validate, with_reporting_columns
 from ledger_metrics.plans import loading, quality
+from ledger_metrics.scaling.scratch import shared_folder
 from ledger_metrics.schema import CORE_COLUMNS, DOCUMENTED, EXTENDED
 from ledger_metrics.session import session_options
-from ledger_metrics.sources.csv_files import read_lines
+from ledger_metrics.sources.csv_files import read_lines, read_written_csv
 from ledger_metrics.sources.fact_table import fact_table
 from ledger_metrics.sources.inputs import read_ledger
 from ledger_metrics.sources.warehouse import Version, Warehouse
 from ledger_metrics.warehousing import loading as loader
 from ledger_metrics.warehousing import marts
+from ledger_metrics.warehousing.loading import Outcome
 from tests.awkward import DIRTY_LABELS
-from tests.building import frame, staged, tuples, txn, write_tables
+from tests.building import frame, staged, tuples, txn, write_exports, write_tables
 
 HEADER = "transaction_id,timestamp,customer_id,amount\n"
 GOOD = HEADER + "REV_1,2024-01-05 09:00:00,A,10\nREV_2,2024-02-05T09:00:00Z,B,0.005\n"
@@ -26,20 +29,13 @@ GOOD = HEADER + "REV_1,2024-01-05 09:00:00,A,10\nREV_2,2024-02-05T09:00:00Z,B,0.
 BAD = HEADER + "REV_3,2024-03-05 09:00:00,C,7\nREV_4,2024-03-05 09:00:00,,7\n"
 
 
-def exports(tmp_path, files: dict[str, str], name: str = "exports") -> str:
-    for relative, text in files.items():
-        path = tmp_path / name / relative
-        path.parent.mkdir(parents=True, exist_ok=True)
-        path.write_bytes(gzip.compress(text.encode()) if path.suffix == ".gz" else text.encode())
-    return str(tmp_path / name)
-
-
 def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
     lines = [f"line {number}" if number % 7 else "" for number in range(1, 3001)]
-    source = exports(tmp_path, {"a b+c%.csv": "\n".join(lines), "deep/er.csv.gz": "x\ny\n"})
+    source = write_exports(tmp_path, {"a b+c%.csv": "\n".join(lines), "deep/er.csv.gz": "x\ny\n"})
     with session_options(spark, {"spark.sql.files.maxPartitionBytes": "2000"}):
-        found = sorted(tuples(read_lines(spark, source)))
-    assert found == [
+        numbered, first_lines = read_lines(spark, source)
+    assert sorted(tuples(first_lines, "line_text")) == [("line 1",), ("x",)]
+    assert sorted(tuples(numbered)) == [
         *(("a b+c%.csv", number, line) for number, line in enumerate(lines, start=1)),
         ("deep/er.csv.gz", 1, "x"),
         ("deep/er.csv.gz", 2, "y"),
@@ -47,7 +43,7 @@ def test_lines_are_numbered_across_the_splits_of_a_file(spark, tmp_path):
 
 
 def test_fields_bind_by_each_files_own_header(spark, tmp_path):
-    source = exports(
+    source = write_exports(
         tmp_path,
         {
             "a.csv": '﻿amount,memo,"region"\n5,"x, y",NA\n\n6\n7,,"",extra\n',
@@ -66,16 +62,42 @@ def test_fields_bind_by_each_files_own_header(spark, tmp_path):
     assert set(tuples(one_file, "file_name")) == {("b.csv",)}
 
 
+def test_records_of_several_lines_are_read_as_the_csv_module_reads_them(spark, tmp_path):
+    chance = random.Random(0)
+    fields = ["", "a", '5" disk', '"b,c"', '"d\ne"', '"\n""\n"', '",\n,"', '"""f"""', '"\n\n"']
+    lines = [",".join(chance.choices(fields, k=3)) for _ in range(600)]
+    long_field = '"' + "line\n" * 10_001 + '"'
+    text = "\n".join(["amount,region,category", *lines, f"x,{long_field},y", "last,,"])
+    source = write_exports(tmp_path, {"a.csv": text})
+    found = loading.read_transactions_csv(spark, source, multiline=True)
+    _, *expected = csv.reader(io.StringIO(text))
+    rows = tuples(found.orderBy("line_no").fillna(""), "amount", "region", "category")
+    assert rows == list(map(tuple, expected))
+
+
+def test_a_quote_that_never_closes_swallows_no_record(spark, tmp_path):
+    source = write_exports(tmp_path, {"a.csv": 'amount,region\n1,"cut off\n2,EU\n'})
+    found = loading.read_transactions_csv(spark, source, multiline=True)
+    assert sorted(tuples(found, "amount", "region")) == [("1", '"cut off'), ("2", "EU")]
+
+
+def test_a_load_keeps_no_scratch_but_its_report(spark, tmp_path, warehouse):
+    before = set(shared_folder(spark).names("scratch-*"))
+    report = loader.load_csv(spark, write_exports(tmp_path, {"good.csv": GOOD}), warehouse)
+    [kept] = set(shared_folder(spark).names("scratch-*")) - before
+    assert kept in report.files.inputFiles()[0]
+
+
 def test_a_missing_source_is_an_error(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         loading.load_transactions(spark, str(tmp_path / "nowhere"))
 
 
 def test_files_load_whole_or_not_at_all(spark, tmp_path, warehouse, caplog):
-    source = exports(tmp_path, {"good.csv": GOOD, "bad.csv": BAD, "header.csv": HEADER})
+    source = write_exports(tmp_path, {"good.csv": GOOD, "bad.csv": BAD, "header.csv": HEADER})
     with caplog.at_level(logging.WARNING):
         report = loader.load_csv(spark, source, warehouse)
-    assert report.published and not report.ok
+    assert report.outcome is Outcome.PARTIAL
     assert (report.rows_read, report.rows_loaded) == (4, 2)
     assert sorted(tuples(report.files, "file_name", "ok", "amount_loaded")) == [
         ("bad.csv", False, 0),
@@ -92,14 +114,15 @@ def test_files_load_whole_or_not_at_all(spark, tmp_path, warehouse, caplog):
     ("files", "options"),
     [
         ({"bad.csv": BAD}, {}),
+        ({"bad.csv": BAD, "header.csv": HEADER}, {}),
         ({"good.csv": GOOD.replace("10", "99"), "bad.csv": BAD}, {"strict": True}),
         ({"x/1.csv": GOOD.replace("10", "99"), "x/y/2.csv": BAD}, {"by_folder": True}),
     ],
 )
 def test_a_failed_load_leaves_the_earlier_table(spark, tmp_path, warehouse, files, options):
-    assert loader.load_csv(spark, exports(tmp_path, {"good.csv": GOOD}), warehouse).ok
-    report = loader.load_csv(spark, exports(tmp_path, files, "second"), warehouse, **options)
-    assert not report.published
+    loader.load_csv(spark, write_exports(tmp_path, {"good.csv": GOOD}), warehouse)
+    report = loader.load_csv(spark, write_exports(tmp_path, files, "second"), warehouse, **options)
+    assert report.outcome is Outcome.FAILED
     assert set(tuples(report.files, "rows_loaded", "amount_loaded")) == {(0, 0)}
     assert sorted(tuples(fact_table(warehouse).read(), "amount")) == [(0.01,), (10,)]
 
@@ -116,17 +139,19 @@ def test_an_export_is_ordered_standard_csv_that_loads_again(spark, tmp_path, war
         with session_options(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
             loading.export_and_profile_ledger(spark, data_dir, target=target)
 
-    export = warehouse.table(loading.LEDGER_EXPORT).current()
+    export = tmp_path / "warehouse" / loading.LEDGER_EXPORT
     original = read_ledger(spark, data_dir).select(*CORE_COLUMNS)
-    assert Counter(tuples(export.read())) == Counter(tuples(original))
+    read_back = read_written_csv(spark, str(export), original.schema)
+    assert Counter(tuples(read_back)) == Counter(tuples(original))
 
-    files = sorted(tmp_path.rglob(f"{export.writes[0].folder}/*.csv"))
+    files = sorted(export.rglob("*.csv"))
     parsed = [list(csv.reader(file.open(newline="", encoding="utf-8"))) for file in files]
     assert len(files) > 1 and all(tuple(lines[0]) == CORE_COLUMNS for lines in parsed)
     plans = [line[5] for lines in parsed for line in lines[1:]]
     assert plans == [label or "" for label in reversed(labels)]
 
-    assert loader.load_csv(spark, export.folders()[0], warehouse, multiline=True).ok
+    report = loader.load_csv(spark, str(export), warehouse, multiline=True)
+    assert report.outcome is Outcome.SUCCEEDED
     reloaded = tuples(fact_table(warehouse).read(), *CORE_COLUMNS)
     assert Counter(reloaded) == Counter(tuples(original.replace("", None)))
 

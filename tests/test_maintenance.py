@@ -8,11 +8,11 @@ from ledger_metrics.operators import dimensions
 from ledger_metrics.plans import maintenance
 from ledger_metrics.scaling.scratch import small_table
 from ledger_metrics.schema import CORE_COLUMNS, LEDGER_COLUMNS
-from ledger_metrics.sources.fact_table import fact_table, write_transactions
+from ledger_metrics.sources.fact_table import clustered, fact_table, write_transactions
 from ledger_metrics.sources.inputs import read_ledger
 from ledger_metrics.sources.warehouse import Delivery, Table, Version
 from ledger_metrics.warehousing import changes, marts, star
-from tests.building import frame, tuples, txn, write_tables
+from tests.building import bag, frame, tuples, txn, write_tables
 from tests.comparing import assert_matches_sql
 
 
@@ -25,7 +25,19 @@ def test_kept_and_removed_rows_make_up_the_ledger(spark, warehouse, awkward_dir)
     kept = changes.deduplicate(ledger, warehouse)
     removed = warehouse.table(changes.REMOVED_DUPLICATES).read()
     assert Counter(tuples(kept) + tuples(removed)) == Counter(tuples(ledger))
-    assert Counter(tuples(changes.deduplicate(kept, warehouse))) == Counter(tuples(kept))
+    for source in (kept, ledger):
+        assert bag(changes.deduplicate(source, warehouse)) == bag(kept)
+        assert bag(warehouse.table(changes.REMOVED_DUPLICATES).read()) == bag(removed)
+
+
+def test_a_copy_that_returns_is_audited_again(spark, warehouse):
+    books, table = warehouse.location.path, fact_table(warehouse)
+    row = frame(spark, [txn("2024-01-10")])
+    write_transactions(row, table)
+    for number in (1, 2):
+        table.append(clustered(row), Delivery("feed", number))
+        assert maintenance.deduplicate_ledger(spark, books, target=books).count() == 1
+        assert warehouse.table(changes.REMOVED_DUPLICATES).read().count() == number
 
 
 def test_a_merge_moves_rows_survives_a_stop_and_can_be_repeated(spark, warehouse, monkeypatch):
@@ -53,6 +65,7 @@ def test_a_merge_moves_rows_survives_a_stop_and_can_be_repeated(spark, warehouse
             ("moves", "2024-02-01", 2),
             ("newer", "2024-03-01", 3),
         ]
+        assert table.current().number == 2
     assert march < set(table.read().inputFiles())
 
 
@@ -94,13 +107,13 @@ def test_late_rows_restate_only_their_months(spark, warehouse):
     late = txn("2024-02-11", 5, created_at="2024-03-01")
     # January's row is left out, so recounting that month would show.
     write_transactions(frame(spark, [known[1], late]), fact_table(warehouse))
-    for before in (10, 15):
+    for _ in range(2):
         change = maintenance.refresh_metrics_for_late_rows(
             spark, books, cutoff="2024-03-01", target=books
         )
         assert sorted(tuples(change)) == [
             ("2024-01-01", 10, 1, 10, 1, False),
-            ("2024-02-01", before, 1, 15, 1, True),
+            ("2024-02-01", 10, 1, 15, 1, True),
         ]
 
 
@@ -119,6 +132,19 @@ def test_the_schema_is_extended_once_and_in_place(spark, warehouse, tmp_path):
     assert set(older.inputFiles()) < set(table.read().inputFiles())
 
 
+def test_an_extended_table_takes_new_rows_or_fails(run_job, warehouse):
+    def evolve(*loaded: str | None) -> int:
+        rows = [txn("2024-01-10", created_at=at) for at in loaded]
+        totals = run_job("evolve_ledger_schema", rows, target=warehouse.location.path)
+        return sum(count for (count,) in tuples(totals, "row_count"))
+
+    assert evolve(None, "2024-08-01") == 2
+    assert evolve(None, "2024-08-01", "2024-09-01") == 3
+    with pytest.raises(ControlTotalError):
+        evolve(None, "2024-08-01", "2024-08-15", "2024-09-01")
+    assert fact_table(warehouse).read().count() == 3
+
+
 def test_the_star_schema_joins_back_to_the_ledger(spark, warehouse, awkward_dir):
     customers = maintenance.build_star_schema(spark, awkward_dir, target=warehouse.location.path)
     assert_matches_sql(customers.drop("customer_key"), maintenance.CUSTOMER_TOTALS_SQL, awkward_dir)
@@ -133,7 +159,7 @@ def test_the_star_schema_joins_back_to_the_ledger(spark, warehouse, awkward_dir)
     ledger = read_ledger(spark, awkward_dir)
     assert Counter(tuples(joined, *LEDGER_COLUMNS)) == Counter(tuples(ledger))
 
-    again = dimensions.customer_dimension(ledger.repartition(5))
+    again = dimensions.customer_dimension(dimensions.dimension_members(ledger.repartition(5)))
     keys = ("customer_id", "customer_key")
     assert sorted(tuples(again, *keys)) == sorted(tuples(customers, *keys))
 

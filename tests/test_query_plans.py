@@ -1,6 +1,7 @@
 """The properties of the physical plans that decide whether a job scales."""
 
 import inspect
+import random
 import re
 from collections import Counter
 
@@ -11,12 +12,13 @@ from ledger_metrics.operators.planning import pricing_scenarios
 from ledger_metrics.operators.quality import mark_unlisted
 from ledger_metrics.plans.registry import jobs
 from ledger_metrics.plans.sql import definitions
+from ledger_metrics.scaling.intervals import interval_join
 from ledger_metrics.scaling.scratch import materialize, small_table
-from ledger_metrics.scaling.skew import in_time_order, look_up
+from ledger_metrics.scaling.skew import in_time_order, look_up, possibly_among
 from ledger_metrics.session import session_options
 from ledger_metrics.sources.fact_table import clustered
 from ledger_metrics.sources.inputs import read_input, read_ledger
-from tests.building import frame, tuples, txn
+from tests.building import bag, frame, tuples, txn
 from tests.comparing import assert_matches_sql
 
 JOBS = jobs()
@@ -111,6 +113,23 @@ def test_jobs_are_right_when_nothing_fits_a_broadcast(spark, as_on_large_data, a
     assert_matches_sql(JOBS[name](spark, awkward_dir), definitions()[name], awkward_dir)
 
 
+def test_the_key_filter_keeps_every_match_and_shuffles_no_row(spark, as_on_large_data, capsys):
+    kept = possibly_among(spark.range(100_000), spark.range(0, 100_000, 100), "id")
+    assert set(range(0, 100_000, 100)) <= {key for (key,) in tuples(kept)} and kept.count() < 1_020
+    kept.explain()
+    assert "hashpartitioning(id" not in capsys.readouterr().out
+
+
+def test_an_interval_join_equals_a_range_join(spark, as_on_large_data):
+    chance = random.Random(0)
+    spans = [(n % 7 // 5, n, at := chance.randrange(200), at + n % 9) for n in range(400)]
+    instants = [(n % 5 // 2, n, chance.randrange(200)) for n in range(400)]
+    intervals = small_table(spark, spans, "key int, interval int, start int, end int")
+    points = small_table(spark, instants, "key int, point int, at int")
+    plain = intervals.join(points, "key").where("at BETWEEN start AND end")
+    assert bag(interval_join(intervals, points)) == bag(plain, "interval", "point")
+
+
 def test_a_large_dictionary_is_joined_to_the_same_effect(spark, awkward_dir):
     ledger = read_ledger(spark, awkward_dir)
     domains = read_input(spark, awkward_dir, "field_domains")
@@ -118,11 +137,11 @@ def test_a_large_dictionary_is_joined_to_the_same_effect(spark, awkward_dir):
     assert Counter(tuples(joined)) == Counter(tuples(mark_unlisted(ledger, domains)))
 
 
-def test_more_scenarios_than_one_bitmap_holds(spark):
+def test_the_number_of_scenarios_has_no_limit(spark):
     plans = ("Basic", "Pro", "Team")
     rows = [
-        {"scenario": f"{n:03d}", "subscription_plan": plans[n % 3], "price_change_pct": n}
-        for n in range(130)
+        {"scenario": f"{n:05d}", "subscription_plan": plans[n % 3], "price_change_pct": n % 900}
+        for n in range(10_001)
     ]
     ledger = [txn("2024-01-01", 100, name, subscription_plan="Pro") for name in "AB"]
     restated = pricing_scenarios(
@@ -130,5 +149,5 @@ def test_more_scenarios_than_one_bitmap_holds(spark):
     )
     repriced = (1, 2, 0)
     assert sorted(tuples(restated, "scenario", "scenario_mrr", "repriced_customers")) == [
-        (f"{n:03d}", 300 + n * repriced[n % 3], repriced[n % 3]) for n in range(130)
+        (f"{n:05d}", 300 + n % 900 * repriced[n % 3], repriced[n % 3]) for n in range(10_001)
     ]

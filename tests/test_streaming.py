@@ -1,6 +1,9 @@
 """Streams give the batch answer however rows are batched and wherever a run is stopped."""
 
 import os
+import shutil
+import time
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -12,9 +15,10 @@ from ledger_metrics.plans.sql import definitions
 from ledger_metrics.session import session_options
 from ledger_metrics.sources.inputs import read_input
 from ledger_metrics.sources.warehouse import Version
+from ledger_metrics.streaming.ingest import CURRENT_VERSIONS
 from ledger_metrics.warehousing.loading import QUARANTINE
 from tests.awkward import awkward_tables
-from tests.building import add_file, tuples, txn, write_tables
+from tests.building import add_file, staged, tuples, txn, write_tables
 from tests.comparing import assert_matches_sql
 
 STREAMS = {name: job for name, job in jobs().items() if name.startswith("stream_")}
@@ -70,3 +74,56 @@ def test_a_file_that_arrives_with_an_old_modification_time_is_read(spark, tmp_pa
     run()
     os.utime(add_file(tmp_path, "ledger", [txn("2024-01-11", 5, "B")]), (0, 0))
     assert tuples(run()) == [("2024-01-01", 15, 2)]
+
+
+@pytest.mark.parametrize("name", ["stream_score_failed_payments", "stream_match_retries"])
+def test_a_table_restored_without_its_checkpoint_is_refused(spark, tmp_path, name):
+    add_file(tmp_path, "ledger", [txn("2024-01-10", payment_status="Failed")])
+    STREAMS[name](spark, str(tmp_path), target=str(tmp_path / "out"))
+    restored = shutil.copytree(
+        tmp_path / "out", tmp_path / "restored", ignore=shutil.ignore_patterns("checkpoint")
+    )
+    add_file(tmp_path, "ledger", [txn("2024-01-11", payment_status="Failed")])
+    for _ in range(2):
+        with pytest.raises(StreamingQueryException, match="checkpoint is not this table's"):
+            STREAMS[name](spark, str(tmp_path), target=str(restored))
+
+
+def test_failures_and_retries_of_one_id_are_never_paired_in_vain(run_job):
+    failure = {"transaction_id": "REV_1", "payment_status": "Failed"}
+    moments = [f"00:00.{micros:06d}" for micros in range(20_000)]
+    rows = [
+        *(txn(f"2024-01-10 00:{at}", **failure) for at in moments),
+        *(txn(f"2024-01-10 23:{at}", transaction_id="RETRY_1") for at in moments),
+        txn("2024-01-11 00:00:00.000002", transaction_id="RETRY_1"),
+    ]
+    started = time.monotonic()
+    assert run_job("stream_match_retries", rows).count() == 3
+    assert time.monotonic() - started < 90
+
+
+def test_a_batch_of_updates_reads_and_rewrites_only_its_buckets(run_job, tmp_path, warehouse):
+    def apply(*updates: tuple[str, int]) -> set[str]:
+        rows = [
+            txn("2024-01-10", transaction_id=name, update_id=number, updated_at="2024-02-01")
+            for name, number in updates
+        ]
+        add_file(tmp_path, "ledger_updates", rows)
+        run_job("stream_apply_updates", str(tmp_path), target=warehouse.location.path, buckets=4)
+        return set(warehouse.table(CURRENT_VERSIONS).current().folders())
+
+    first = apply(*((f"REV_{number}", number) for number in range(40)))
+    second = apply(("REV_0", 40))
+    assert len(first) == 4 and len(first & second) == 3
+    for folder in first & second:
+        for path in Path(folder.removeprefix("file:")).glob("*.parquet"):
+            # Deliberately corrupted for the test: opening this file would fail the batch.
+            path.write_text("not parquet")
+    assert apply(("REV_0", 40), ("REV_0", 0)) == second
+
+
+def test_the_load_keeps_a_single_state_store(run_job, tmp_path):
+    flood = {"ledger_staging": [staged(row_id) for row_id in range(500)]}
+    loaded = run_job("stream_load_transactions", flood, target=str(tmp_path))
+    assert tuples(loaded, "rows_loaded") == [(1,)]
+    assert [path.name for path in tmp_path.glob("*/checkpoint/state/[0-9]*")] == ["0"]

@@ -7,6 +7,7 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from ledger_metrics.errors import DeliveryError
 from ledger_metrics.plans import finance, revenue
 from ledger_metrics.scaling import scratch
 from ledger_metrics.session import session_options
@@ -68,9 +69,11 @@ def test_a_writer_that_was_overtaken_cannot_publish(spark, table):
 def test_replacing_months_keeps_the_files_of_the_others(spark, table):
     march = [path for path in table.read().inputFiles() if "2024-03-01" in path]
     rows = clustered(frame(spark, [txn("2024-02-20", 9)]))
-    table.replace_months(rows, [date(2024, 1, 1), date(2024, 2, 1)])
+    table.replace_partitions(rows, [date(2024, 1, 1), date(2024, 2, 1)])
     assert amounts(table.read()) == [3, 9]
     assert set(march) < set(table.read().inputFiles())
+    unused = [Path(folder).name for folder in table.unused_folders()]
+    assert unused == ["txn_month=2024-01-01", "txn_month=2024-02-01"]
 
 
 def test_a_delivery_is_appended_once_and_may_add_columns(spark, table):
@@ -82,6 +85,14 @@ def test_a_delivery_is_appended_once_and_may_add_columns(spark, table):
     assert old_files < set(table.read().inputFiles())
 
 
+@pytest.mark.parametrize("next_batch", [(5, "another query"), (3, "query"), (6, "query")])
+def test_a_stream_must_continue_where_its_table_stands(next_batch):
+    last = Delivery("stream", 4, "query")
+    assert not last.is_new_after(last) and Delivery("stream", 5, "query").is_new_after(last)
+    with pytest.raises(DeliveryError):
+        Delivery("stream", *next_batch).is_new_after(last)
+
+
 def test_compaction_keeps_the_rows_and_the_record_of_deliveries(spark, table):
     rows = clustered(frame(spark, [txn("2024-03-20", 9)]))
     table.append(rows, Delivery("feed"))
@@ -150,7 +161,7 @@ def test_the_catalog_view_follows_every_change(spark, tmp_path):
     table = fact_table(Warehouse(spark, root))
     write_transactions(frame(spark, [txn("2024-01-10", 1), txn("2024-02-10", 2)]), table)
     rows = frame(spark, [txn("2024-02-20", 9)]).withColumn("memo", F.lit("new"))
-    table.replace_months(clustered(rows), [date(2024, 2, 1)])
+    table.replace_partitions(clustered(rows), [date(2024, 2, 1)])
     assert sorted(tuples(spark.table(view), "amount", "memo")) == [(1, None), (9, "new")]
     comments = {column.name: column.description for column in spark.catalog.listColumns(view)}
     assert "USD" in comments["amount"]
@@ -165,10 +176,11 @@ def test_scratch_goes_to_the_folder_that_the_cluster_names(spark, tmp_path):
 
 def test_a_scope_frees_only_its_own_scratch(spark):
     outside = scratch.materialize(spark.range(3))
-    with scratch.scratch_scope():
-        files = scratch.materialize(outside).inputFiles()
+    with scratch.scratch_scope() as scope:
+        inside = scratch.materialize(outside)
+        files, kept = inside.inputFiles(), scope.keep(inside)
     assert not any(Path(urlparse(url).path).exists() for url in files)
-    assert outside.count() == 3
+    assert outside.count() == kept.count() == 3
 
 
 def test_jobs_leave_the_session_settings_alone(spark, table):
