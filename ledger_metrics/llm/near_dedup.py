@@ -9,8 +9,9 @@
    sets. A block reports which of its nodes are connected, never its pairs.
 5. The connected components of those reports are the classes.
 
-A group too large for one block is first linked to its most central node, in linear time. Only
-nodes that this leaves unconnected are compared with the group's other blocks.
+A group too large for one block is first linked to its most central node, and then loses the nodes
+that have too many shingles of their own to be linked at all. Both steps take linear time. Only the
+nodes that they leave undecided are compared with the group's other blocks.
 """
 
 import numpy as np
@@ -23,7 +24,7 @@ from ledger_metrics.llm.minhash import MinHashScheme
 from ledger_metrics.llm.rows import frequent_values, keep_rows, row_key
 from ledger_metrics.llm.workers import over_texts
 from ledger_metrics.scaling.scratch import materialize, scratch_scope
-from ledger_metrics.scaling.skew import look_up, number_copies
+from ledger_metrics.scaling.skew import look_up, number_copies, possibly_among
 from ledger_metrics.session import shuffle_partitions
 
 BLOCK_NODES = 2048
@@ -134,7 +135,7 @@ def _with_sets(
 ) -> DataFrame:
     """Add each member's `signature` and `shingles`, which are computed again from its text."""
     memberships = F.collect_list(F.struct("group", "buckets")).alias("memberships")
-    wanted = (
+    wanted = materialize(
         groups.groupBy("node")
         .agg(memberships)
         .join(nodes, "node")
@@ -142,11 +143,12 @@ def _with_sets(
     )
     shingles = over_texts(docs.sparkSession, scheme.shingle_sets, "array<bigint>")
     return (
-        docs.select(row_key().alias("row_key"), "text")
+        possibly_among(docs.select(row_key().alias("row_key"), "text"), wanted, "row_key")
+        .dropDuplicates(["row_key"])
         .join(wanted, "row_key")
         .withColumn("shingles", shingles)
         .withColumn("room", F.ceil(F.col("n_shingles") / _SHINGLES_PER_NODE))
-        .select("node", "room", "signature", "shingles", F.inline_outer("memberships"))
+        .select("node", "n_shingles", "room", "signature", "shingles", F.inline("memberships"))
     )
 
 
@@ -156,7 +158,8 @@ def _links(members: DataFrame, scheme: MinHashScheme, block_nodes: int) -> DataF
         F.ceil(F.sum("room") / block_nodes).cast("int").alias("blocks"),
         F.max_by("node", "buckets").alias("center"),
     )
-    planned = look_up(members, materialize(plans), "group")
+    plans = materialize(plans)
+    planned = look_up(members, plans, "group")
     is_center = F.col("node") == F.col("center")
     own_block = _block("blocks")
     blocks = F.when(is_center, F.sequence(F.lit(0), F.col("blocks") - 1))
@@ -164,13 +167,42 @@ def _links(members: DataFrame, scheme: MinHashScheme, block_nodes: int) -> DataF
         {"in_core": is_center, "left": F.lit(True), "right": F.lit(True)}
     ).withColumn("tile", F.explode(blocks.otherwise(F.array(own_block))))
     first_pass = materialize(_join_tiles(around_center, scheme))
+    if plans.where("blocks > 1").isEmpty():
+        return first_pass
 
     in_core = first_pass.select("group", "node", "in_core").distinct()
-    unfinished = planned.where("blocks > 1").join(in_core, ["group", "node"])
+    unfinished = _linkable(planned.where("blocks > 1"), scheme).join(in_core, ["group", "node"])
     second_pass = _join_tiles(_fringe_tiles(materialize(unfinished), block_nodes), scheme)
     return first_pass.unionByName(materialize(second_pass))
 
 
+def _linkable(members: DataFrame, scheme: MinHashScheme) -> DataFrame:
+    """Leave out members with so many shingles of their own that none of their group can be similar.
+
+    Sets of a and b shingles are linked only if they share t * (a + b) / (1 + t), where t is the
+    threshold. So what a member shares with anyone limits the size of its largest possible partner.
+    """
+    size, percent, key = F.col("n_shingles"), scheme.min_percent, ["group", "node"]
+    unshared = (
+        members.select(*key, F.explode("shingles").alias("shingle"))
+        .groupBy("group", "shingle")
+        .agg(F.count("*").alias("holders"), F.max("node").alias("node"))
+        .where("holders = 1")
+        .groupBy(key)
+        .count()
+    )
+    # This is the size of that partner, times `percent`.
+    reach = (size - F.zeroifnull("count")) * (100 + percent) - size * percent
+    hopeful = materialize(
+        members.join(unshared, key, "left")
+        .select(*key, size, reach.alias("reach"))
+        .where(100 * F.col("reach") >= size * percent**2)
+    )
+    smallest = materialize(hopeful.groupBy("group").agg(F.min(size).alias("smallest")))
+    linkable = look_up(hopeful, smallest, "group").where(f"reach >= smallest * {percent}")
+    return members.join(linkable, key, "left_semi")
+
+
 def _fringe_tiles(members: DataFrame, block_nodes: int) -> DataFrame:
     """Pair each block of a group's fringe with itself, the later ones and the blocks of its core.
 

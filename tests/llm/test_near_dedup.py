@@ -12,6 +12,7 @@ from ledger_metrics.llm.minhash import MinHashScheme
 from ledger_metrics.llm.near_dedup import near_duplicates
 from ledger_metrics.scaling.scratch import small_table
 from tests.building import tuples
+from tests.faults import losing_shuffle_output
 from tests.llm.corpora import documents, edited, jaccard, prose, read_rows, shingles
 
 STRICT = MinHashScheme(shingle_words=3, min_percent=85)
@@ -77,10 +78,10 @@ def test_classes_equal_brute_force(spark, without_broadcasts, scheme, block_node
     assert sorted(tuples(found, *RESULT)) == brute_force(texts, scheme)
 
 
-def test_a_large_group_of_close_copies_needs_no_pairs_of_blocks(spark, monkeypatch):
+def test_a_large_group_of_close_and_distant_copies_needs_no_pairs_of_blocks(spark, monkeypatch):
     base, rows_joined, join_tiles = prose(400, 0), [], near_dedup._join_tiles
-    texts = [edited(base, 1, seed) for seed in range(300)]
-    assert jaccard(shingles(texts[0], 3), shingles(texts[1], 3)) > 0.9
+    texts = [edited(base, 1 if seed < 200 else 15, seed) for seed in range(300)]
+    assert 0.75 < jaccard(shingles(texts[0], 3), shingles(texts[-1], 3)) < 0.85
 
     def counting(tiles, scheme):
         rows_joined.append(tiles.count())
@@ -88,13 +89,14 @@ def test_a_large_group_of_close_copies_needs_no_pairs_of_blocks(spark, monkeypat
 
     monkeypatch.setattr(near_dedup, "_join_tiles", counting)
     found = near_duplicates(documents(spark, texts), STRICT, block_nodes=20)
-    assert set(tuples(found, "component_id")) == {(0,)}
+    assert set(tuples(found, "component_id")) == set(zip([0, *range(200, 300)]))
     assert sum(rows_joined) < 1.1 * len(texts)
 
 
-def test_the_job_matches_brute_force_on_the_sample(spark, sample_dir):
+def test_the_job_matches_brute_force_even_if_shuffle_output_is_lost(spark, sample_dir):
     texts = [row["text"] for row in read_rows(sample_dir, "documents")]
-    found = jobs.find_near_duplicates(spark, sample_dir)
+    with losing_shuffle_output(spark):
+        found = jobs.find_near_duplicates(spark, sample_dir)
     assert sorted(tuples(found)) == brute_force(texts, STRICT)
 
 
