@@ -4,6 +4,7 @@ Rows are salted with the number of their source partition. Unlike a random salt,
 a lost task is run again, so a retry cannot lose or repeat rows.
 """
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -41,7 +42,7 @@ def look_up(
     table: DataFrame,
     key: str,
     how: str = "inner",
-    hot: Sequence[int] | None = None,
+    hot: Sequence[int] | str | None = None,
 ) -> DataFrame:
     """Join rows, among which a key may be hot, to a table with few rows per key.
 
@@ -49,19 +50,23 @@ def look_up(
     shuffle. Otherwise each hot key is salted: its rows are spread over the tasks and its entry is
     copied to them. Adaptive execution is no substitute, as it goes by compressed size and so
     overlooks a flood of identical rows. The rows are sampled for hot keys unless `hot` has them
-    from `hot_keys`.
+    from `hot_keys`, or names a column of the table that counts each key's rows.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), key, how)
     if hot is None:
         hot = sampled_hot_keys(rows, key)
+    elif isinstance(hot, str):
+        a_slice = table.select(F.sum(hot) / slice_count(rows.sparkSession)).scalar()
+        hot = hot_keys(table, key, hot, at_least=a_slice)
     if not hot:
         return rows.join(table, key, how)
     is_hot = F.xxhash64(key).isin(hot)
     salts = F.when(is_hot, shuffle_partitions(rows.sparkSession)).otherwise(1)
-    spread = rows.withColumn("_salt", F.spark_partition_id() % salts)
-    copied = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copied, [key, "_salt"], how).drop("_salt")
+    salt = f"_salt_{uuid.uuid4().hex}"
+    spread = rows.withColumn(salt, F.spark_partition_id() % salts)
+    copied = table.withColumn(salt, F.explode(F.sequence(F.lit(0), salts - 1)))
+    return spread.join(copied, [key, salt], how).drop(salt)
 
 
 def sampled_hot_keys(rows: DataFrame, key: str) -> list[int]:
@@ -70,7 +75,7 @@ def sampled_hot_keys(rows: DataFrame, key: str) -> list[int]:
     return hot_keys(sampled, key, "count", at_least=SAMPLES_PER_SLICE)
 
 
-def hot_keys(counts: DataFrame, key: str, count: str, at_least: int) -> list[int]:
+def hot_keys(counts: DataFrame, key: str, count: str, at_least: int | Column) -> list[int]:
     """The hashes of the commonest keys with `at_least` rows: as many as could each fill a slice."""
     commonest = counts.where(F.col(count) >= at_least).orderBy(F.desc(count), key)
     hashes = commonest.limit(slice_count(counts.sparkSession)).select(F.xxhash64(key))

@@ -78,20 +78,23 @@ def read_exports(
         return parse_lines(join_continued_lines(lines) if multiline else lines, columns)
     lines, first_lines = read_lines(spark, source)
     if multiline:
-        lines = first_lines = join_continued_lines(lines)
-    # Only now, so that a carriage return inside a quoted field stays.
+        # In this order, so that a carriage return inside a quoted field stays.
+        return parse_lines(_without_final_returns(join_continued_lines(lines)), columns)
+    return parse_lines(_without_final_returns(lines), columns, _without_final_returns(first_lines))
+
+
+def _without_final_returns(lines: DataFrame) -> DataFrame:
     text = F.col("line_text")
     bare = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)
-    return parse_lines(
-        lines.withColumn("line_text", bare), columns, first_lines.withColumn("line_text", bare)
-    )
+    return lines.withColumn("line_text", bare)
 
 
 def read_lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """Every line under a path, and each file's first: `file_name`, `line_no`, `line_text`.
 
     Names are relative to the path. Lines end at a line feed and count from 1. Each split numbers
-    its own, and the sizes of the file's earlier splits, from a first pass, give the offset.
+    its own, and the sizes of the file's earlier splits, from a first pass, give the offset. The
+    first lines also have their file's number of `lines`.
     """
     text = with_fixed_splits(
         spark.read.text(path, lineSep="\n", recursiveFileLookup=True).select(
@@ -116,6 +119,7 @@ def read_lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
             {
                 "file_name": F.url_decode(F.replace(relative_url, F.lit("+"), F.lit("%2B"))),
                 "offset": through_split - F.col("last_row"),
+                "lines": F.sum("lines").over(Window.partitionBy("url")),
             }
         )
     )
@@ -123,7 +127,7 @@ def read_lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
         "file_name", (F.col("row") + F.col("offset")).alias("line_no"), "line_text"
     )
     first_lines = splits.where("split = 0").select(
-        "file_name", F.lit(1).alias("line_no"), F.col("first_line").alias("line_text")
+        "file_name", F.lit(1).alias("line_no"), F.col("first_line").alias("line_text"), "lines"
     )
     return lines, first_lines
 
@@ -182,13 +186,14 @@ def parse_lines(
 ) -> Exports:
     """Bind the fields of numbered lines by exact name to the header, each file's lowest line.
 
-    The headers are sought among `first_lines`, if a few lines are known to include them.
+    The `first_lines` from `read_lines` save a pass.
     """
-    header = split_csv_line(F.min_by("line_text", "line_no"))
+    if first_lines is None:
+        first_lines = lines.withColumn("lines", F.lit(1))
+    header = split_csv_line(F.min_by("line_text", "line_no")).alias("header")
     files = materialize(
-        (lines if first_lines is None else first_lines)
-        .groupBy("file_name")
-        .agg(F.min("line_no").alias("header_line"), header.alias("header"))
+        first_lines.groupBy("file_name")
+        .agg(F.min("line_no").alias("header_line"), header, F.sum("lines").alias("lines"))
         .withColumns(
             {
                 "width": F.size("header"),
@@ -205,7 +210,7 @@ def parse_lines(
     surplus = (F.size("fields") > F.col("width")).alias("surplus_fields")
     records = (
         lines.where(F.col("line_text") != "")
-        .transform(look_up, files, "file_name")
+        .transform(look_up, files, "file_name", hot="lines")
         .where(F.col("line_no") > F.col("header_line"))
         .withColumn("fields", fields)
         .select("file_name", "line_no", *named, surplus)

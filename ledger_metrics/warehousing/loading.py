@@ -103,7 +103,7 @@ def load_csv(
             nothing = {"rows_loaded": F.lit(0).cast("long"), "amount_loaded": or_zero(0)}
             files = files.withColumns(nothing)
         else:
-            loadable = look_up(records, files.where("ok"), "file_name", "left_semi")
+            loadable = look_up(records, files, "file_name", hot="rows_read").where("ok")
             staged = fact_table(warehouse).stage(clustered(loadable.select(*profile.columns)))
             rows_loaded = staged.read().count()
             check_control_total("rows loaded", totals.rows_loaded, rows_loaded)
