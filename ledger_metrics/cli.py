@@ -6,10 +6,10 @@ import json
 import logging
 import time
 import typing
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from ledger_metrics.plans.loading import load_transactions
 from ledger_metrics.plans.registry import jobs
@@ -28,9 +28,9 @@ PREVIEW_ROWS = 50
 EXIT_CODES = {Outcome.SUCCEEDED: 0, Outcome.FAILED: 1, Outcome.PARTIAL: 3}
 
 
-def main(argv: Sequence[str] | None = None) -> int:
+def main(argv: Sequence[str] | None = None, parser: argparse.ArgumentParser | None = None) -> int:
     """Run one command, and return the exit code of its outcome."""
-    args = _parser().parse_args(argv)
+    args = (parser or _ledger_parser()).parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ledger_metrics").setLevel(logging.INFO)
     started = time.monotonic()
@@ -43,18 +43,33 @@ def main(argv: Sequence[str] | None = None) -> int:
     return EXIT_CODES[outcome]
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="ledger-metrics", fromfile_prefix_chars="@")
+def job_parser(
+    program: str, by_name: Mapping[str, Callable[..., DataFrame]]
+) -> tuple[argparse.ArgumentParser, Callable[..., argparse.ArgumentParser]]:
+    """A parser with a command for each job, and a function that adds further commands."""
+    parser = argparse.ArgumentParser(prog=program, fromfile_prefix_chars="@")
     parser.add_argument("--master", help="Spark master, if spark-submit does not set it")
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
     def add(name: str, run: Callable, job: Callable | None = None) -> argparse.ArgumentParser:
         description = inspect.getdoc(job or run)
-        summary = description.splitlines()[0]
+        summary = description.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=description)
         command.set_defaults(run=run)
         return command
 
+    for name, job in by_name.items():
+        command = add(name, partial(_run_job, job), job)
+        command.add_argument("data_dir", help="the folder of input tables")
+        command.add_argument("--output", help="write the result to this new folder")
+        command.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+        for parameter in _options(job):
+            _add_option(command, parameter)
+    return parser, add
+
+
+def _ledger_parser() -> argparse.ArgumentParser:
+    parser, add = job_parser("ledger-metrics", jobs())
     load = add("load", _load)
     load.add_argument("source", help="a CSV file or a folder of them")
     load.add_argument("target", help="the warehouse folder")
@@ -65,14 +80,6 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--multiline", action="store_true", help="fields may hold line breaks")
 
     add("compact", _compact).add_argument("target", help="the warehouse folder")
-
-    for name, job in jobs().items():
-        command = add(name, partial(_run_job, job), job)
-        command.add_argument("data_dir", help="the folder of input tables")
-        command.add_argument("--output", help="write the result to this new folder")
-        command.add_argument("--format", choices=("parquet", "csv"), default="parquet")
-        for parameter in _options(job):
-            _add_option(command, parameter)
     return parser
 
 
