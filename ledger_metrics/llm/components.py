@@ -12,29 +12,29 @@ from ledger_metrics.scaling.skew import look_up
 def connected_components(edges: DataFrame) -> DataFrame:
     """A `label` for each `node` of the edges `node`-`neighbor`, equal exactly within a component.
 
-    In each round every node merges into the first of itself and its neighbors. Rounds alternate
+    In each step every node merges into the first of itself and its neighbors. Steps alternate
     between the order of the ids, which collapses stars at once, and a hashed order, which shrinks
     any graph by a constant factor on average. A node without an edge to another gets no row.
     """
     with scratch_scope() as scope:
         edges = edges.select("node", "neighbor").where(F.col("node") != F.col("neighbor"))
-        rounds = []
-        for number in count():
-            rounds.append(materialize(_merges(edges, number)))
-            edges = materialize(_contract(edges, rounds[-1]))
+        merges_by_step = []
+        for step in count():
+            merges_by_step.append(materialize(_merges(edges, step)))
+            edges = materialize(_contract(edges, merges_by_step[-1]))
             if edges.isEmpty():
                 break
-        labels = rounds.pop()
-        while rounds:
-            labels = materialize(_relabel(rounds.pop(), "label", labels))
+        labels = merges_by_step.pop()
+        while merges_by_step:
+            labels = materialize(_relabel(merges_by_step.pop(), "label", labels))
         return scope.keep(labels.select("node", "label"))
 
 
-def _merges(edges: DataFrame, round_number: int) -> DataFrame:
+def _merges(edges: DataFrame, step: int) -> DataFrame:
     """The `label` that each `node` merges into."""
 
     def rank(node: str) -> Column:
-        return F.xxhash64(F.lit(round_number), node) if round_number % 2 else F.col(node)
+        return F.xxhash64(F.lit(step), node) if step % 2 else F.col(node)
 
     first = F.when(rank("node") < rank("neighbor"), F.col("node")).otherwise(F.col("neighbor"))
     return (

@@ -7,10 +7,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledger_metrics.llm.exact_dedup import exact_duplicates, normalized_text
+from ledger_metrics.llm.fingerprints import with_fingerprints
 from ledger_metrics.llm.license_templates import LICENSE_NAMES
 from ledger_metrics.llm.licenses import build_license_index, with_license_matches
+from ledger_metrics.llm.main_text import fit_content_model, with_main_text
 from ledger_metrics.llm.minhash import MinHashScheme
-from ledger_metrics.llm.mixing import with_mixing_decisions
+from ledger_metrics.llm.mixing import Mixture, with_mixing_decisions
 from ledger_metrics.llm.near_dedup import near_duplicates
 from ledger_metrics.llm.packing import pack
 from ledger_metrics.llm.pii import with_personal_data
@@ -18,6 +20,7 @@ from ledger_metrics.llm.pii_labelers import RULE_KINDS
 from ledger_metrics.llm.quality import QualityModel, fit_quality_model, with_quality_scores
 from ledger_metrics.llm.rows import read_table, row_key
 from ledger_metrics.llm.tokenizing import Vocabulary
+from ledger_metrics.llm.url_filters import with_url_verdicts
 from ledger_metrics.scaling.scratch import materialize
 from ledger_metrics.scaling.skew import look_up
 
@@ -52,20 +55,46 @@ def scan_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Draw half of the tokens with flatter shares of source, language and topic.
+def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `pages` with their main text in place of their html, as `labelled_pages` teach it."""
+    model = fit_content_model(read_table(spark, data_dir, "labelled_pages"))
+    return with_main_text(read_table(spark, data_dir, "pages"), model).drop("html")
+
+
+def filter_urls(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The `captures`, each with whether the `url_lists` blocked it when it was fetched."""
+    captures, entries = (read_table(spark, data_dir, name) for name in ("captures", "url_lists"))
+    return with_url_verdicts(captures, entries)
+
+
+def fingerprint_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's fingerprint."""
+    docs = read_table(spark, data_dir, "documents")
+    return with_fingerprints(docs).select("doc_id", "fingerprint")
+
+
+def mix_sources(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    keep_share: float = Mixture.keep_share,
+    exponent: float = Mixture.exponent,
+    seed: int = Mixture.seed,
+) -> DataFrame:
+    """Draw a share of the tokens with flatter shares of source, language and topic.
 
     Every document is listed with its probability and whether it is `selected`.
     """
-    decided = with_mixing_decisions(read_table(spark, data_dir, "documents"))
-    return decided.select(
+    mixture = Mixture(keep_share=keep_share, exponent=exponent, seed=seed)
+    return with_mixing_decisions(read_table(spark, data_dir, "documents"), mixture).select(
         "doc_id", "source", "lang", "topic", "n_tokens", "probability", "selected"
     )
 
 
-def pack_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
+def pack_sequences(spark: SparkSession, data_dir: str, *, with_ids: bool = False) -> DataFrame:
     """The pieces of all documents in sequences of 4,096 tokens, with a checksum of their ids."""
-    return packed_pieces(read_table(spark, data_dir, "documents")).drop("ids")
+    pieces = packed_pieces(read_table(spark, data_dir, "documents"))
+    return pieces if with_ids else pieces.drop("ids")
 
 
 def find_personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -111,12 +140,28 @@ def find_exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     return look_up(exact_duplicates(docs), digests, "row_key").drop("row_key")
 
 
-def find_near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's class of texts whose three-word shingles are at least 85% alike."""
-    scheme = MinHashScheme(shingle_words=3, min_percent=85)
+def find_near_duplicates(
+    spark: SparkSession, data_dir: str, *, shingle_words: int = 3, min_percent: int = 85
+) -> DataFrame:
+    """Each document's class of texts whose word shingles are at least `min_percent` alike."""
+    scheme = MinHashScheme(shingle_words, min_percent)
     return near_duplicates(read_table(spark, data_dir, "documents"), scheme).drop("row_key")
 
 
+JOBS = (
+    extract_pages,
+    filter_urls,
+    scan_licenses,
+    find_personal_data,
+    score_quality,
+    fingerprint_documents,
+    find_exact_duplicates,
+    find_near_duplicates,
+    mix_sources,
+    pack_sequences,
+)
+
+
 def quality_model(docs: DataFrame, data_dir: str) -> QualityModel:
     """A model of the folder's `labels`. A quarter of them is held out, to measure it with."""
     labels = read_table(docs.sparkSession, data_dir, "labels")

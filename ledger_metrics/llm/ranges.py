@@ -38,8 +38,8 @@ class IdRanges:
             wanted = count * _CANDIDATES_PER_RANGE
             priority = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2**53 / F.col("size")
             likely = sizes.where(priority < 2 * wanted / total)
-            drawn = likely.orderBy(priority, "doc_id").limit(wanted).toArrow()["doc_id"]
-        ids = sorted([*drawn.to_pylist(), highest])
+            drawn = likely.orderBy(priority, "doc_id").limit(wanted).select("doc_id").collect()
+        ids = sorted([*(doc_id for (doc_id,) in drawn), highest])
         cuts = {ids[number * len(ids) // count] for number in range(1, count)}
         return cls(tuple(sorted(cuts | {highest})))
 
