@@ -1,3 +1,3 @@
 """Loading, checking and analysing the transaction ledger of a subscription business on Spark."""
 
-__version__ = "0.1.0"
+__version__ = "0.2.0"
