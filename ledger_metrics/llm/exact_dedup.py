@@ -13,7 +13,14 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledger_metrics.llm.rows import frequent_values, keep_rows, row_key, salt, text_or_empty
+from ledger_metrics.llm.rows import (
+    frequent_values,
+    keep_rows,
+    precedence,
+    row_key,
+    salt,
+    text_or_empty,
+)
 from ledger_metrics.scaling.scratch import materialize, scratch_scope
 from ledger_metrics.scaling.skew import number_copies
 from ledger_metrics.session import shuffle_partitions
@@ -47,11 +54,10 @@ def exact_duplicates(docs: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFra
     named = _identities(docs.select("doc_id", "text"), block_bytes)
     named = named.withColumn("salt", salt(spark, "row_key"))
 
-    precedence = F.struct(F.col("row_key.doc_id").isNull().alias("unnumbered"), "row_key")
     group = Window.partitionBy("identity")
     groups = (
         named.groupBy("identity", "salt")
-        .agg(F.min(precedence).alias("first"), F.sum("copies").alias("rows"))
+        .agg(F.min(precedence()).alias("first"), F.sum("copies").alias("rows"))
         .select(
             "identity",
             "salt",

@@ -21,13 +21,15 @@ from pyspark.sql import functions as F
 
 from ledger_metrics.llm.components import connected_components
 from ledger_metrics.llm.minhash import MinHashScheme
-from ledger_metrics.llm.rows import frequent_values, keep_rows, row_key
+from ledger_metrics.llm.rows import frequent_values, keep_rows, precedence, row_key
 from ledger_metrics.llm.workers import over_texts
 from ledger_metrics.scaling.scratch import materialize, scratch_scope
 from ledger_metrics.scaling.skew import look_up, number_copies, possibly_among
 from ledger_metrics.session import shuffle_partitions
 
-BLOCK_NODES = 2048
+# A block is a task's fair share of the nodes, within these limits.
+MIN_BLOCK_NODES = 64
+MAX_BLOCK_NODES = 2048
 
 # A longer text takes the room of several nodes, which bounds a block's bytes as well as its pairs.
 _SHINGLES_PER_NODE = 512
@@ -36,12 +38,12 @@ _SAMPLED_PER_TASK = 8
 
 
 def near_duplicates(
-    docs: DataFrame, scheme: MinHashScheme = MinHashScheme(), block_nodes: int = BLOCK_NODES
+    docs: DataFrame, scheme: MinHashScheme = MinHashScheme(), block_nodes: int | None = None
 ) -> DataFrame:
     """Group documents that are linked, directly or through others, and keep the lowest id of each.
 
     Returns one row per input row: `doc_id`, `n_shingles`, `component_id` (the id that is kept),
-    `kept` and `row_key`. `block_nodes` sizes the units of work and does not affect the result.
+    `kept` and `row_key`. `block_nodes` fixes the size of the blocks, which affects no result.
 
     A null text or one without words has no shingles and is linked with nothing. A repeated row is
     kept at most once; rows that share only their id are separate documents. A null id is kept only
@@ -56,7 +58,8 @@ def near_duplicates(
         sketches = materialize(sketched.select("row_key", "sketch.*"))
         nodes = materialize(_distinct_sets(sketches))
         members = materialize(_with_sets(_groups(nodes, scheme), nodes, docs, scheme))
-        labels = connected_components(_links(members, scheme, block_nodes))
+        links = _links(members, scheme, block_nodes or _fair_block_nodes(members))
+        labels = connected_components(links)
         return scope.keep(_decisions(sketches, nodes, labels))
 
 
@@ -67,11 +70,10 @@ def drop_near_duplicates(docs: DataFrame, scheme: MinHashScheme = MinHashScheme(
 
 def _distinct_sets(sketches: DataFrame) -> DataFrame:
     """One numbered `node` for each non-empty shingle set, with its `first` document."""
-    precedence = F.struct(F.col("row_key.doc_id").isNull().alias("unnumbered"), "row_key")
     return (
         sketches.where("n_shingles > 0")
         .groupBy("set_digest", "n_shingles")
-        .agg(F.min(precedence).alias("first"), F.first("signature").alias("signature"))
+        .agg(F.min(precedence()).alias("first"), F.first("signature").alias("signature"))
         .withColumn("node", F.monotonically_increasing_id())
     )
 
@@ -79,24 +81,25 @@ def _distinct_sets(sketches: DataFrame) -> DataFrame:
 def _buckets(nodes: DataFrame, scheme: MinHashScheme) -> DataFrame:
     """The members of all buckets with several nodes, as `node` and the bucket's `pivot` node.
 
-    Buckets with the same pivot are united, and `buckets` counts them. The pivots of frequent keys
-    are broadcast, so those keys are never gathered in one task.
+    Buckets with the same pivot are united, and a node's `centrality` is the sum of their sizes. The
+    pivots of frequent keys are broadcast, so those keys are never gathered in one task.
     """
     probe_keys = F.arrow_udf(lambda signatures: scheme.probe_keys(signatures), "array<bigint>")
 
     def post(rows: DataFrame) -> DataFrame:
         return rows.select("node", F.explode_outer(probe_keys("signature")).alias("key"))
 
-    partitions = shuffle_partitions(nodes.sparkSession)
+    sampled_rows = _SAMPLED_PER_TASK * shuffle_partitions(nodes.sparkSession)
     frequent = frequent_values(
         nodes,
         post,
         "key",
-        sampled_rows=_SAMPLED_PER_TASK * partitions,
+        sampled_rows,
         most=_MOST_FREQUENT_KEYS,
-        aggregates=[F.min("node").alias("known_pivot")],
+        aggregates=[F.min("node").alias("known_pivot"), F.count("*").alias("in_sample")],
     )
     is_frequent = F.col("known_pivot").isNotNull()
+    estimated_size = F.col("in_sample") * max(nodes.count() // sampled_rows, 1)
     bucket = Window.partitionBy("key")
     return (
         post(nodes)
@@ -105,11 +108,11 @@ def _buckets(nodes: DataFrame, scheme: MinHashScheme) -> DataFrame:
         .select(
             "node",
             F.coalesce("known_pivot", F.min("node").over(bucket)).alias("pivot"),
-            (is_frequent | (F.count("*").over(bucket) > 1)).alias("is_shared"),
+            F.coalesce(estimated_size, F.count("*").over(bucket)).alias("size"),
         )
-        .where("is_shared")
+        .where("size > 1")
         .groupBy("pivot", "node")
-        .agg(F.count("*").alias("buckets"))
+        .agg(F.sum("size").alias("centrality"))
     )
 
 
@@ -126,7 +129,7 @@ def _groups(nodes: DataFrame, scheme: MinHashScheme) -> DataFrame:
     owners = sized.withColumn("home", home).groupBy("pivot").agg(F.max("home").alias("home"))
     united = look_up(buckets, materialize(owners), "pivot")
     return united.groupBy(F.col("home.pivot").alias("group"), "node").agg(
-        F.sum("buckets").alias("buckets")
+        F.sum("centrality").alias("centrality")
     )
 
 
@@ -134,7 +137,7 @@ def _with_sets(
     groups: DataFrame, nodes: DataFrame, docs: DataFrame, scheme: MinHashScheme
 ) -> DataFrame:
     """Add each member's `signature` and `shingles`, which are computed again from its text."""
-    memberships = F.collect_list(F.struct("group", "buckets")).alias("memberships")
+    memberships = F.collect_list(F.struct("group", "centrality")).alias("memberships")
     wanted = materialize(
         groups.groupBy("node")
         .agg(memberships)
@@ -152,20 +155,26 @@ def _with_sets(
     )
 
 
+def _fair_block_nodes(members: DataFrame) -> int:
+    share = (members.agg(F.sum("room")).first()[0] or 0) // shuffle_partitions(members.sparkSession)
+    return min(max(share, MIN_BLOCK_NODES), MAX_BLOCK_NODES)
+
+
 def _links(members: DataFrame, scheme: MinHashScheme, block_nodes: int) -> DataFrame:
     """Edges `node`-`neighbor` that connect the same nodes as all links within the groups do."""
-    plans = members.groupBy("group").agg(
-        F.ceil(F.sum("room") / block_nodes).cast("int").alias("blocks"),
-        F.max_by("node", "buckets").alias("center"),
+    plans = materialize(
+        members.groupBy("group").agg(
+            F.ceil(F.sum("room") / block_nodes).cast("int").alias("blocks"),
+            F.max_by("node", "centrality").alias("center"),
+        )
     )
-    plans = materialize(plans)
     planned = look_up(members, plans, "group")
     is_center = F.col("node") == F.col("center")
-    own_block = _block("blocks")
-    blocks = F.when(is_center, F.sequence(F.lit(0), F.col("blocks") - 1))
-    around_center = planned.withColumns(
+    all_blocks = F.sequence(F.lit(0), F.col("blocks") - 1)
+    own_blocks = F.when(is_center, all_blocks).otherwise(F.array(_block("blocks")))
+    around_center = planned.withColumn("tile", F.explode(own_blocks)).withColumns(
         {"in_core": is_center, "left": F.lit(True), "right": F.lit(True)}
-    ).withColumn("tile", F.explode(blocks.otherwise(F.array(own_block))))
+    )
     first_pass = materialize(_join_tiles(around_center, scheme))
     if plans.where("blocks > 1").isEmpty():
         return first_pass

@@ -29,6 +29,11 @@ def row_key() -> Column:
     return F.struct(F.col("doc_id"), F.xxhash64(text_or_empty()).alias("text_hash"))
 
 
+def precedence() -> Column:
+    """Orders rows by which is kept first, and holds their `row_key`: the lowest id, null last."""
+    return F.struct(F.col("row_key.doc_id").isNull().alias("unnumbered"), "row_key")
+
+
 def keep_rows(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     """The documents whose `row_key` is `kept` in `decisions`, with all their columns.
 
