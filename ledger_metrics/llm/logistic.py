@@ -9,6 +9,10 @@ def sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(0.5 * log_odds)
 
 
+def logit(probability: np.ndarray | float) -> np.ndarray:
+    return np.log(probability / (1 - probability))
+
+
 def fit_logistic(
     design: np.ndarray,
     targets: np.ndarray,

@@ -17,19 +17,19 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledger_metrics.llm.logistic import fit_logistic, sigmoid
+from ledger_metrics.llm.logistic import fit_logistic, logit, sigmoid
 from ledger_metrics.llm.pii_labelers import KINDS, LABELERS, RULE_KINDS, Kind
 from ledger_metrics.llm.workers import decoded, over_texts
 
 MIN_PROBABILITY = 0.6
 
-# Beliefs before any data: how often a candidate is personal data, and how often a labeler votes
-# against, abstains and votes for a false and a true one. They weigh as much as a few candidates
-# plus a share of all, which keeps the estimates sane where labelers seldom overlap.
+# Beliefs before any data: how often a candidate is personal data, and how often a vote is right.
+# They weigh as much as a few cases plus a share of all, which keeps the estimates sane where
+# labelers seldom overlap.
 _PRIOR_PREVALENCE = 0.4
-_PRIOR_VOTES = np.array([[0.35, 0.6, 0.05], [0.02, 0.48, 0.5]])
-_PRIOR_CANDIDATES = 20
-_PRIOR_SHARE = 0.25
+_PRIOR_RELIABILITY = 0.85
+_PRIOR_CASES = 20
+_PRIOR_SHARE = 0.05
 _MAX_ITERATIONS = 200
 
 _SHAPES = ("is_long", "has_digit", "has_letter", "has_separator", "is_monotonous")
@@ -39,31 +39,26 @@ _CANDIDATE = "kind string, start int, end int, by_rule boolean, features array<i
 
 @dataclass(frozen=True)
 class LabelModel:
-    """How often each kind of candidate is true, and how each labeler votes on false and true ones.
+    """How often each kind of candidate is true, and `reliability[kind, labeler]` of the votes.
 
-    `vote_rates[labeler, truth, vote + 1]` is the probability of that vote.
+    Labelers are taken to err independently, and an abstention says nothing.
     """
 
     prevalence: np.ndarray
-    vote_rates: np.ndarray
+    reliability: np.ndarray
 
     @classmethod
     def fit(cls, kinds: np.ndarray, votes: np.ndarray, counts: np.ndarray) -> "LabelModel":
         """The most probable model for `counts` candidates of each kind and row of votes."""
-        labelers = votes.shape[1]
-        cast = votes[:, :, None] == np.array([-1, 0, 1])
-        per_kind = np.bincount(kinds, counts, len(KINDS))
-        belief = _PRIOR_CANDIDATES + _PRIOR_SHARE * per_kind
-        model = cls(np.full(len(KINDS), _PRIOR_PREVALENCE), np.tile(_PRIOR_VOTES, (labelers, 1, 1)))
+        by_kind = (kinds == np.arange(len(KINDS))[:, None]) * counts
+        candidates, cast = by_kind.sum(axis=1), by_kind @ (votes != 0)
+        model = cls(np.full(len(KINDS), _PRIOR_PREVALENCE), np.full(cast.shape, _PRIOR_RELIABILITY))
         truth = model.posterior(kinds, votes)
         for _ in range(_MAX_ITERATIONS):
-            by_truth = np.column_stack([1 - truth, truth]) * counts[:, None]
-            true_per_kind = np.bincount(kinds, by_truth[:, 1], len(KINDS))
-            imagined = _PRIOR_CANDIDATES + _PRIOR_SHARE * by_truth.sum(axis=0)
-            tallies = np.einsum("rt,rlv->ltv", by_truth, cast) + imagined[:, None] * _PRIOR_VOTES
+            right = (votes == 1) * truth[:, None] + (votes == -1) * (1 - truth[:, None])
             model = cls(
-                (true_per_kind + belief * _PRIOR_PREVALENCE) / (per_kind + belief),
-                tallies / tallies.sum(axis=2, keepdims=True),
+                _estimate(by_kind @ truth, candidates, _PRIOR_PREVALENCE),
+                _estimate(by_kind @ right, cast, _PRIOR_RELIABILITY),
             )
             before, truth = truth, model.posterior(kinds, votes)
             if np.allclose(before, truth, rtol=0, atol=1e-9):
@@ -72,9 +67,8 @@ class LabelModel:
 
     def posterior(self, kinds: np.ndarray, votes: np.ndarray) -> np.ndarray:
         """The probability that each candidate is personal data."""
-        evidence = np.log(self.vote_rates[:, 1] / self.vote_rates[:, 0])
-        base = np.log(self.prevalence / (1 - self.prevalence))[kinds]
-        return sigmoid(base + evidence[np.arange(votes.shape[1]), votes + 1].sum(axis=1))
+        evidence = (votes * logit(self.reliability)[kinds]).sum(axis=1)
+        return sigmoid(logit(self.prevalence)[kinds] + evidence)
 
 
 @dataclass(frozen=True)
@@ -113,7 +107,7 @@ def fit_span_classifier(docs: DataFrame) -> SpanClassifier:
 
     label_model = LabelModel.fit(kinds, votes, counts)
     targets = label_model.posterior(kinds, votes)
-    weights = fit_logistic(design, targets, counts, prior=_as_weights(label_model))
+    weights = fit_logistic(design, targets, counts, prior=_prior_weights())
     return SpanClassifier(weights, label_model)
 
 
@@ -168,9 +162,13 @@ def _describe(kind: Kind, text: str, start: int, end: int) -> dict:
     }
 
 
-def _as_weights(model: LabelModel) -> np.ndarray:
-    """The label model's own log-odds as feature weights, for combinations the corpus lacks."""
-    against, abstaining, in_favor = np.log(model.vote_rates[:, 1] / model.vote_rates[:, 0]).T
-    kinds = np.log(model.prevalence / (1 - model.prevalence)) + abstaining.sum()
-    votes = np.column_stack([in_favor - abstaining, against - abstaining]).ravel()
+def _estimate(hits: np.ndarray, cases: np.ndarray, prior: float) -> np.ndarray:
+    imagined = _PRIOR_CASES + _PRIOR_SHARE * cases
+    return (hits + prior * imagined) / (cases + imagined)
+
+
+def _prior_weights() -> np.ndarray:
+    """The beliefs as feature weights, which decide the combinations that a corpus lacks."""
+    votes = np.tile([1, -1], len(LABELERS)) * logit(_PRIOR_RELIABILITY)
+    kinds = np.full(len(KINDS), logit(_PRIOR_PREVALENCE))
     return np.concatenate([kinds, votes, np.zeros(len(_SHAPES))])
