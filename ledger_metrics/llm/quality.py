@@ -139,12 +139,16 @@ def keep_good_documents(docs: DataFrame, model: QualityModel, min_score: float)
 
 
 def fit_machine(rows: list[np.ndarray], good: np.ndarray, cost: float) -> QualityModel:
-    """Log-count ratios, and the hinge-loss model on the indicators that they scale."""
-    counts = np.ones((2, FEATURES), np.float32)
+    """Log-count ratios, and the hinge-loss model on the indicators that they scale.
+
+    A ratio compares the smoothed shares of good and of bad texts that have an n-gram. It is 0 for
+    one that no text has, or else unknown words would count for the smaller class.
+    """
+    counts = np.zeros((2, FEATURES))
     for row, label in zip(rows, good.astype(int), strict=True):
         counts[label, row] += 1
-    shares = counts / counts.sum(axis=1, keepdims=True)
-    ratios = np.log(shares[1] / shares[0])
+    shares = (counts + 1) / (np.bincount(good, minlength=2)[:, None] + 2)
+    ratios = (np.log(shares[1] / shares[0]) * counts.any(axis=0)).astype(np.float32)
     values = [_scaled(row, ratios) for row in rows]
     weights, bias = dual_coordinate_descent(rows, values, np.where(good, 1.0, -1.0), cost)
     return QualityModel(ratios, weights.astype(np.float32), bias)

@@ -47,7 +47,8 @@ def test_descent_reaches_the_minimum_of_the_hinge_loss():
 def test_ratios_compare_smoothed_shares_of_the_two_classes():
     rows = [np.array([0, 1]), np.array([0]), np.array([1, 2])]
     ratios = quality.fit_machine(rows, np.array([True, True, False]), cost=1).ratios
-    assert ratios[:4] == pytest.approx(np.log([3, 1, 1 / 2, 1]), abs=1e-4)
+    good, bad = np.array([3, 2, 1]) / 4, np.array([1, 2, 2]) / 3
+    assert ratios[:3] == pytest.approx(np.log(good / bad)) and not ratios[3:].any()
 
 
 def test_unseen_texts_of_any_length_are_told_apart(model):
