@@ -5,7 +5,7 @@ or, for a penalty, where a sentence ends. The cuts minimise padding plus penalti
 earlier cut is the minimum of a sliding window, which a monotone queue gives in constant time.
 
 The corpus is split into ranges of ids that are packed independently, so the text is shuffled once
-and only the last sequence of each range is padded more than it might be.
+and only one sequence in several hundred is padded more than it might be.
 """
 
 import math
@@ -34,8 +34,8 @@ PIECE_SCHEMA = (
 )
 
 # A range with more tokens is packed in several runs, which bounds a task's memory.
-_RUN_TOKENS = 2**23
-_ENCODED_BYTES = 2**23
+_RUN_TOKENS = 2**21
+_ENCODED_BYTES = 2**22
 _SEQUENCES_PER_RANGE = 2**32
 # A long sentence offers a cut after every so many tokens.
 _TOKEN_CUT_STRIDE = 8

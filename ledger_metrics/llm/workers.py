@@ -36,6 +36,8 @@ def slices(texts: pa.Array, slice_bytes: int = SLICE_BYTES) -> Iterator[pa.Array
     bounds = [0, *(np.flatnonzero(np.diff(slice_numbers)) + 1).tolist(), len(texts)]
     for start, end in zip(bounds[:-1], bounds[1:], strict=True):
         yield texts.slice(start, end - start)
+    # Workers outlive their tasks, and Arrow would keep what the slices needed for good.
+    pa.default_memory_pool().release_unused()
 
 
 def over_texts(
