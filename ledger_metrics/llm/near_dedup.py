@@ -14,6 +14,9 @@ that have too many shingles of their own to be linked at all. Both steps take li
 nodes that they leave undecided are compared with the group's other blocks.
 """
 
+from collections.abc import Callable
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
@@ -24,7 +27,7 @@ from ledger_metrics.llm.minhash import MinHashScheme
 from ledger_metrics.llm.rows import frequent_values, keep_rows, precedence, row_key
 from ledger_metrics.llm.workers import over_texts
 from ledger_metrics.scaling.scratch import materialize, scratch_scope
-from ledger_metrics.scaling.skew import look_up, number_copies, possibly_among
+from ledger_metrics.scaling.skew import look_up, number_copies, possibly_among, sampled_hot_keys
 from ledger_metrics.session import shuffle_partitions
 
 # A block is a task's fair share of the nodes, within these limits.
@@ -35,6 +38,10 @@ MAX_BLOCK_NODES = 2048
 _SHINGLES_PER_NODE = 512
 _MOST_FREQUENT_KEYS = 2**16
 _SAMPLED_PER_TASK = 8
+_MEMBER = ["group", "node"]
+
+# Joins rows to a table with one row per group.
+_GroupJoin = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def near_duplicates(
@@ -123,14 +130,18 @@ def _groups(nodes: DataFrame, scheme: MinHashScheme) -> DataFrame:
     once and not repeated, so loosely related texts cannot chain into one giant group.
     """
     buckets = materialize(_buckets(nodes, scheme))
-    sized = look_up(buckets, materialize(buckets.groupBy("pivot").count()), "pivot")
+    with_pivot = partial(look_up, buckets, key="pivot", hot=sampled_hot_keys(buckets, "pivot"))
     # A node has at most one row per probe key, which bounds this window.
     home = F.max(F.struct("count", "pivot")).over(Window.partitionBy("node"))
-    owners = sized.withColumn("home", home).groupBy("pivot").agg(F.max("home").alias("home"))
-    united = look_up(buckets, materialize(owners), "pivot")
-    return united.groupBy(F.col("home.pivot").alias("group"), "node").agg(
-        F.sum("centrality").alias("centrality")
+    owners = (
+        with_pivot(buckets.groupBy("pivot").count())
+        .withColumn("home", home)
+        .groupBy("pivot")
+        .agg(F.max("home")["pivot"].alias("group"))
     )
+    # One shuffle by node serves this aggregate and the steps after it.
+    united = with_pivot(owners).repartition("node").groupBy("group", "node")
+    return united.agg(F.sum("centrality").alias("centrality"))
 
 
 def _with_sets(
@@ -168,51 +179,54 @@ def _links(members: DataFrame, scheme: MinHashScheme, block_nodes: int) -> DataF
             F.max_by("node", "centrality").alias("center"),
         )
     )
-    planned = look_up(members, plans, "group")
+    by_group = partial(look_up, key="group", hot=sampled_hot_keys(members, "group"))
     is_center = F.col("node") == F.col("center")
     all_blocks = F.sequence(F.lit(0), F.col("blocks") - 1)
     own_blocks = F.when(is_center, all_blocks).otherwise(F.array(_block("blocks")))
-    around_center = planned.withColumn("tile", F.explode(own_blocks)).withColumns(
-        {"in_core": is_center, "left": F.lit(True), "right": F.lit(True)}
+    around_center = (
+        by_group(members, plans)
+        .withColumn("tile", F.explode(own_blocks))
+        .withColumns({"in_core": is_center, "left": F.lit(True), "right": F.lit(True)})
     )
     first_pass = materialize(_join_tiles(around_center, scheme))
-    if plans.where("blocks > 1").isEmpty():
+    large_groups = plans.where("blocks > 1")
+    if large_groups.isEmpty():
         return first_pass
 
-    in_core = first_pass.select("group", "node", "in_core").distinct()
-    unfinished = _linkable(planned.where("blocks > 1"), scheme).join(in_core, ["group", "node"])
-    second_pass = _join_tiles(_fringe_tiles(materialize(unfinished), block_nodes), scheme)
+    in_core = first_pass.groupBy(*_MEMBER).agg(F.bool_or("in_core").alias("in_core"))
+    hopeful = materialize(_reaches(by_group(members, large_groups), scheme).join(in_core, _MEMBER))
+    smallest = hopeful.groupBy("group").agg(F.min("n_shingles").alias("smallest"))
+    linkable = by_group(hopeful, smallest).where("reach >= smallest")
+    second_pass = _join_tiles(_fringe_tiles(members, linkable, by_group, block_nodes), scheme)
     return first_pass.unionByName(materialize(second_pass))
 
 
-def _linkable(members: DataFrame, scheme: MinHashScheme) -> DataFrame:
-    """Leave out members with so many shingles of their own that none of their group can be similar.
+def _reaches(members: DataFrame, scheme: MinHashScheme) -> DataFrame:
+    """Each member's `reach`, the size of its largest possible partner, unless it can have none.
 
     Sets of a and b shingles are linked only if they share t * (a + b) / (1 + t), where t is the
-    threshold. So what a member shares with anyone limits the size of its largest possible partner.
+    threshold, and a member cannot share the shingles that no other in its group has.
     """
-    size, percent, key = F.col("n_shingles"), scheme.min_percent, ["group", "node"]
+    size, percent = F.col("n_shingles"), scheme.min_percent
     unshared = (
-        members.select(*key, F.explode("shingles").alias("shingle"))
+        members.select(*_MEMBER, F.explode("shingles").alias("shingle"))
         .groupBy("group", "shingle")
         .agg(F.count("*").alias("holders"), F.max("node").alias("node"))
         .where("holders = 1")
-        .groupBy(key)
+        .groupBy(*_MEMBER)
         .count()
     )
-    # This is the size of that partner, times `percent`.
-    reach = (size - F.zeroifnull("count")) * (100 + percent) - size * percent
-    hopeful = materialize(
-        members.join(unshared, key, "left")
-        .select(*key, size, reach.alias("reach"))
-        .where(100 * F.col("reach") >= size * percent**2)
+    reach = F.floor((size - F.zeroifnull("count")) * (100 + percent) / percent) - size
+    return (
+        members.join(unshared, _MEMBER, "left")
+        .select(*_MEMBER, size, "room", reach.alias("reach"))
+        .where(100 * F.col("reach") >= percent * size)
     )
-    smallest = materialize(hopeful.groupBy("group").agg(F.min(size).alias("smallest")))
-    linkable = look_up(hopeful, smallest, "group").where(f"reach >= smallest * {percent}")
-    return members.join(linkable, key, "left_semi")
 
 
-def _fringe_tiles(members: DataFrame, block_nodes: int) -> DataFrame:
+def _fringe_tiles(
+    members: DataFrame, linkable: DataFrame, by_group: _GroupJoin, block_nodes: int
+) -> DataFrame:
     """Pair each block of a group's fringe with itself, the later ones and the blocks of its core.
 
     The core, the nodes already connected with the center, need not be compared with itself.
@@ -222,13 +236,14 @@ def _fringe_tiles(members: DataFrame, block_nodes: int) -> DataFrame:
     def blocks_for(condition: Column) -> Column:
         return F.ceil(F.sum(F.col("room") * condition.cast("int")) / block_nodes).cast("int")
 
-    plans = members.groupBy("group").agg(
+    plans = linkable.groupBy("group").agg(
         blocks_for(~in_core).alias("fringe"), blocks_for(in_core).alias("core")
     )
     fringe, own, other = F.col("fringe"), F.col("own"), F.col("other")
     partners = F.when(in_core, fringe).otherwise(fringe + F.col("core"))
     return (
-        look_up(members, materialize(plans.where("fringe > 0")), "group")
+        by_group(linkable, plans.where("fringe > 0"))
+        .join(members.select(*_MEMBER, "signature", "shingles"), _MEMBER)
         .withColumn("own", F.when(in_core, fringe + _block("core")).otherwise(_block("fringe")))
         .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
         .withColumn("tile", F.array(F.least(own, other), F.greatest(own, other)))
@@ -276,13 +291,13 @@ def _join_tile(scheme: MinHashScheme, tile: pa.Table) -> pa.Table:
 def _decisions(sketches: DataFrame, nodes: DataFrame, labels: DataFrame) -> DataFrame:
     """Hand each class's first document down to its nodes, and from them to all their documents."""
     linked = materialize(nodes.select("node", "set_digest", "first").join(labels, "node"))
-    classes = materialize(linked.groupBy("label").agg(F.min("first").alias("class_first")))
+    classes = linked.groupBy("label").agg(F.min("first").alias("class_first"))
     of_linked = look_up(linked, classes, "label").select("set_digest", "class_first")
     keepers = nodes.join(of_linked, "set_digest", "left").select(
         "set_digest", F.coalesce("class_first", "first")["row_key"].alias("keeper")
     )
     rows = sketches.groupBy("row_key", "set_digest", "n_shingles").count()
-    decided = look_up(rows, materialize(keepers), "set_digest", "left")
+    decided = look_up(rows, keepers, "set_digest", "left", sampled_hot_keys(sketches, "set_digest"))
     keeper = F.coalesce("keeper", "row_key")
     return number_copies(decided, "count").select(
         F.col("row_key.doc_id").alias("doc_id"),
