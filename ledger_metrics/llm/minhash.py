@@ -147,3 +147,11 @@ class MinHashScheme:
     @property
     def _symbol_type(self) -> str:
         return f"<u{self.bits // 8}"
+
+
+def jaccard_distances(sets: pa.ListArray, origin: int) -> np.ndarray:
+    """The exact Jaccard distance of each of some non-empty sets from the one at `origin`."""
+    sizes = sets.value_lengths().to_numpy().astype(np.int64)
+    is_shared = pc.is_in(sets.flatten(), sets[origin].values).to_numpy(zero_copy_only=False)
+    common = np.add.reduceat(is_shared, offsets_of(sizes)[:-1], dtype=np.int64)
+    return 1 - common / (sizes[origin] + sizes - common)

@@ -8,21 +8,15 @@
 4. Each group is joined in blocks of bounded size: by Hamming distance first, then on the full
    sets. A block reports which of its nodes are connected, never its pairs.
 5. The connected components of those reports are the classes.
-
-A group too large for one block is first linked to its most central node, and then loses the nodes
-that have too many shingles of their own to be linked at all. Both steps take linear time. Only the
-nodes that they leave undecided are compared with the group's other blocks.
 """
 
-from collections.abc import Callable
 from functools import partial
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledger_metrics.llm.components import connected_components
+from ledger_metrics.llm.group_links import links_within_groups
 from ledger_metrics.llm.minhash import MinHashScheme
 from ledger_metrics.llm.rows import frequent_values, keep_rows, precedence, row_key
 from ledger_metrics.llm.workers import over_texts
@@ -30,18 +24,8 @@ from ledger_metrics.scaling.scratch import materialize, scratch_scope
 from ledger_metrics.scaling.skew import look_up, number_copies, possibly_among, sampled_hot_keys
 from ledger_metrics.session import shuffle_partitions
 
-# A block is a task's fair share of the nodes, within these limits.
-MIN_BLOCK_NODES = 64
-MAX_BLOCK_NODES = 2048
-
-# A longer text takes the room of several nodes, which bounds a block's bytes as well as its pairs.
-_SHINGLES_PER_NODE = 512
 _MOST_FREQUENT_KEYS = 2**16
 _SAMPLED_PER_TASK = 8
-_MEMBER = ["group", "node"]
-
-# Joins rows to a table with one row per group.
-_GroupJoin = Callable[[DataFrame, DataFrame], DataFrame]
 
 
 def near_duplicates(
@@ -65,8 +49,7 @@ def near_duplicates(
         sketches = materialize(sketched.select("row_key", "sketch.*"))
         nodes = materialize(_distinct_sets(sketches))
         members = materialize(_with_sets(_groups(nodes, scheme), nodes, docs, scheme))
-        links = _links(members, scheme, block_nodes or _fair_block_nodes(members))
-        labels = connected_components(links)
+        labels = connected_components(links_within_groups(members, scheme, block_nodes))
         return scope.keep(_decisions(sketches, nodes, labels))
 
 
@@ -161,130 +144,7 @@ def _with_sets(
         .dropDuplicates(["row_key"])
         .join(wanted, "row_key")
         .withColumn("shingles", shingles)
-        .withColumn("room", F.ceil(F.col("n_shingles") / _SHINGLES_PER_NODE))
-        .select("node", "n_shingles", "room", "signature", "shingles", F.inline("memberships"))
-    )
-
-
-def _fair_block_nodes(members: DataFrame) -> int:
-    share = (members.agg(F.sum("room")).first()[0] or 0) // shuffle_partitions(members.sparkSession)
-    return min(max(share, MIN_BLOCK_NODES), MAX_BLOCK_NODES)
-
-
-def _links(members: DataFrame, scheme: MinHashScheme, block_nodes: int) -> DataFrame:
-    """Edges `node`-`neighbor` that connect the same nodes as all links within the groups do."""
-    plans = materialize(
-        members.groupBy("group").agg(
-            F.ceil(F.sum("room") / block_nodes).cast("int").alias("blocks"),
-            F.max_by("node", "centrality").alias("center"),
-        )
-    )
-    by_group = partial(look_up, key="group", hot=sampled_hot_keys(members, "group"))
-    is_center = F.col("node") == F.col("center")
-    all_blocks = F.sequence(F.lit(0), F.col("blocks") - 1)
-    own_blocks = F.when(is_center, all_blocks).otherwise(F.array(_block("blocks")))
-    around_center = (
-        by_group(members, plans)
-        .withColumn("tile", F.explode(own_blocks))
-        .withColumns({"in_core": is_center, "left": F.lit(True), "right": F.lit(True)})
-    )
-    first_pass = materialize(_join_tiles(around_center, scheme))
-    large_groups = plans.where("blocks > 1")
-    if large_groups.isEmpty():
-        return first_pass
-
-    in_core = first_pass.groupBy(*_MEMBER).agg(F.bool_or("in_core").alias("in_core"))
-    hopeful = materialize(_reaches(by_group(members, large_groups), scheme).join(in_core, _MEMBER))
-    smallest = hopeful.groupBy("group").agg(F.min("n_shingles").alias("smallest"))
-    linkable = by_group(hopeful, smallest).where("reach >= smallest")
-    second_pass = _join_tiles(_fringe_tiles(members, linkable, by_group, block_nodes), scheme)
-    return first_pass.unionByName(materialize(second_pass))
-
-
-def _reaches(members: DataFrame, scheme: MinHashScheme) -> DataFrame:
-    """Each member's `reach`, the size of its largest possible partner, unless it can have none.
-
-    Sets of a and b shingles are linked only if they share t * (a + b) / (1 + t), where t is the
-    threshold, and a member cannot share the shingles that no other in its group has.
-    """
-    size, percent = F.col("n_shingles"), scheme.min_percent
-    unshared = (
-        members.select(*_MEMBER, F.explode("shingles").alias("shingle"))
-        .groupBy("group", "shingle")
-        .agg(F.count("*").alias("holders"), F.max("node").alias("node"))
-        .where("holders = 1")
-        .groupBy(*_MEMBER)
-        .count()
-    )
-    reach = F.floor((size - F.zeroifnull("count")) * (100 + percent) / percent) - size
-    return (
-        members.join(unshared, _MEMBER, "left")
-        .select(*_MEMBER, size, "room", reach.alias("reach"))
-        .where(100 * F.col("reach") >= percent * size)
-    )
-
-
-def _fringe_tiles(
-    members: DataFrame, linkable: DataFrame, by_group: _GroupJoin, block_nodes: int
-) -> DataFrame:
-    """Pair each block of a group's fringe with itself, the later ones and the blocks of its core.
-
-    The core, the nodes already connected with the center, need not be compared with itself.
-    """
-    in_core = F.col("in_core")
-
-    def blocks_for(condition: Column) -> Column:
-        return F.ceil(F.sum(F.col("room") * condition.cast("int")) / block_nodes).cast("int")
-
-    plans = linkable.groupBy("group").agg(
-        blocks_for(~in_core).alias("fringe"), blocks_for(in_core).alias("core")
-    )
-    fringe, own, other = F.col("fringe"), F.col("own"), F.col("other")
-    partners = F.when(in_core, fringe).otherwise(fringe + F.col("core"))
-    return (
-        by_group(linkable, plans.where("fringe > 0"))
-        .join(members.select(*_MEMBER, "signature", "shingles"), _MEMBER)
-        .withColumn("own", F.when(in_core, fringe + _block("core")).otherwise(_block("fringe")))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), partners - 1)))
-        .withColumn("tile", F.array(F.least(own, other), F.greatest(own, other)))
-        .withColumns({"left": own <= other, "right": own >= other})
-    )
-
-
-def _block(blocks: str) -> Column:
-    return F.pmod(F.xxhash64("node"), F.col(blocks)).cast("int")
-
-
-def _join_tiles(tiles: DataFrame, scheme: MinHashScheme) -> DataFrame:
-    columns = ["group", "tile", "node", "signature", "shingles", "in_core", "left", "right"]
-    return (
-        tiles.select(*columns)
-        .repartition(shuffle_partitions(tiles.sparkSession), "group", "tile")
-        .groupBy("group", "tile")
-        .applyInArrow(
-            lambda tile: _join_tile(scheme, tile),
-            "group long, node long, neighbor long, in_core boolean",
-        )
-    )
-
-
-def _join_tile(scheme: MinHashScheme, tile: pa.Table) -> pa.Table:
-    """For each node of one or two blocks, the lowest node that it is connected with there."""
-    tile = tile.sort_by("node")
-    nodes, in_core, left, right = (
-        tile[name].to_numpy() for name in ("node", "in_core", "left", "right")
-    )
-    labels = np.where(in_core, -1, np.arange(len(tile)))
-    symbols, sets = scheme.symbols(tile["signature"]), tile["shingles"].combine_chunks()
-    labels = scheme.link(symbols, sets, left, right, labels)
-    _, firsts, classes = np.unique(labels, return_index=True, return_inverse=True)
-    return pa.table(
-        {
-            "group": tile["group"],
-            "node": nodes,
-            "neighbor": nodes[firsts[classes]],
-            "in_core": np.isin(labels, labels[in_core][:1]),
-        }
+        .select("node", "n_shingles", "signature", "shingles", F.inline("memberships"))
     )
 
 

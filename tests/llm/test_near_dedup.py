@@ -6,9 +6,9 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from ledger_metrics.llm import jobs, near_dedup
+from ledger_metrics.llm import group_links, jobs
 from ledger_metrics.llm.components import connected_components
-from ledger_metrics.llm.minhash import MinHashScheme
+from ledger_metrics.llm.minhash import MinHashScheme, jaccard_distances
 from ledger_metrics.llm.near_dedup import near_duplicates
 from ledger_metrics.scaling.scratch import small_table
 from tests.building import tuples
@@ -78,21 +78,55 @@ def test_classes_equal_brute_force(spark, without_broadcasts, scheme, block_node
     assert sorted(tuples(found, *RESULT)) == brute_force(texts, scheme)
 
 
-def test_a_large_group_of_close_and_distant_copies_needs_no_pairs_of_blocks(spark, monkeypatch):
-    base, rows_joined, join_tiles = prose(400, 0), [], near_dedup._join_tiles
-    texts = [edited(base, 1 if seed < 200 else 15, seed) for seed in range(300)]
-    assert 0.75 < jaccard(shingles(texts[0], 3), shingles(texts[-1], 3)) < 0.85
+@pytest.fixture
+def rows_joined(monkeypatch) -> list[int]:
+    """How many rows each join of blocks has been given."""
+    counts, join_tiles = [], group_links._join_tiles
 
     def counting(tiles, scheme):
-        rows_joined.append(tiles.count())
+        counts.append(tiles.count())
         return join_tiles(tiles, scheme)
 
-    monkeypatch.setattr(near_dedup, "_join_tiles", counting)
+    monkeypatch.setattr(group_links, "_join_tiles", counting)
+    return counts
+
+
+def test_a_large_group_of_close_and_distant_copies_needs_no_pairs_of_blocks(spark, rows_joined):
+    base = prose(400, 0)
+    texts = [edited(base, 1 if seed < 200 else 15, seed) for seed in range(300)]
+    assert 0.75 < jaccard(shingles(texts[0], 3), shingles(texts[-1], 3)) < 0.85
     found = near_duplicates(documents(spark, texts), STRICT, block_nodes=20)
     assert set(tuples(found, "component_id")) == set(zip([0, *range(200, 300)]))
     assert sum(rows_joined) < 1.1 * len(texts)
 
 
+def test_large_clusters_that_are_half_alike_are_not_compared_with_each_other(spark, rows_joined):
+    bases = [f"{prose(300, 0)} {prose(100, seed)}" for seed in (1, 2, 3)]
+    texts = [edited(bases[seed % 3], 1, seed) for seed in range(900)]
+    found = near_duplicates(documents(spark, texts), STRICT, block_nodes=20)
+    assert sorted(tuples(found, "doc_id", "component_id")) == [(n, n % 3) for n in range(900)]
+    assert sum(rows_joined) < 2.5 * len(texts)
+
+
+@pytest.mark.parametrize("few_blocks", [2, 1000])
+def test_links_across_the_border_of_the_core_are_kept(spark, monkeypatch, few_blocks):
+    monkeypatch.setattr(group_links, "_FEW_BLOCKS", few_blocks)
+    # Each window shares exactly 85% with the next, so the chain breaks if any link is missed.
+    chain = [numbered_words(start, start + 187) for start in range(0, 75, 15)]
+    bases = [chain[0], chain[-1], f"{numbered_words(30, 170)} {prose(50, 0)}"]
+    texts = [*(edited(bases[seed % 3], 1, seed) for seed in range(90)), *chain]
+    expected = brute_force(texts, STRICT)
+    assert {label for _, _, label, _ in expected} == {0, 2}
+    found = near_duplicates(documents(spark, texts), STRICT, block_nodes=6)
+    assert sorted(tuples(found, *RESULT)) == expected
+
+
+def test_distances_are_those_of_the_plain_sets():
+    texts = [edited(prose(60, 0), edits, edits) for edits in range(12)] + ["one"]
+    expected = [1 - jaccard(shingles(texts[4], 3), shingles(text, 3)) for text in texts]
+    assert jaccard_distances(STRICT.shingle_sets(pa.array(texts)), 4) == pytest.approx(expected)
+
+
 def test_the_job_matches_brute_force_even_if_shuffle_output_is_lost(spark, sample_dir):
     texts = [row["text"] for row in read_rows(sample_dir, "documents")]
     with losing_shuffle_output(spark):
