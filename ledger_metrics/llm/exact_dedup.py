@@ -124,7 +124,8 @@ def _name_blocks(docs: DataFrame, block_bytes: int) -> DataFrame:
     ranks = in_order.select(F.posexplode("blocks").alias("frequent_rank", "block"))
 
     is_rare = F.col("frequent_rank").isNull()
-    bucket = F.when(is_rare, _bucket("block")).otherwise(_bucket("row_key", "position"))
+    anywhere = _bucket("row_key", "position", F.spark_partition_id())
+    bucket = F.when(is_rare, _bucket("block")).otherwise(anywhere)
     return (
         _blocks(docs, block_bytes)
         .join(F.broadcast(ranks), "block", "left")
@@ -161,7 +162,7 @@ def _name_pairs(names: DataFrame) -> DataFrame:
     )
 
 
-def _bucket(*values: str) -> Column:
+def _bucket(*values: Column | str) -> Column:
     return F.pmod(F.xxhash64(*values), F.lit(_BUCKETS))
 
 

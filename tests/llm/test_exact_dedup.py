@@ -50,6 +50,15 @@ def test_a_flood_of_copies_is_named_by_all_tasks(spark):
     assert max(Counter(task for _, task in names).values()) < 300
 
 
+def test_a_flood_of_one_repeated_row_is_named_by_several_tasks(spark):
+    rows = spark.range(1600, numPartitions=16)
+    docs = rows.select(F.lit(7).alias("doc_id"), F.lit("the same").alias("text"))
+    with session_options(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        names = exact_dedup._name_blocks(docs, 64).select("name", F.spark_partition_id()).collect()
+    assert len(names) == 1600 and len({name for name, _ in names}) == 1
+    assert max(Counter(task for _, task in names).values()) < 800
+
+
 def test_the_job_matches_brute_force_on_the_sample(spark, sample_dir, without_broadcasts):
     texts = [row["text"] for row in read_rows(sample_dir, "documents")]
     digests = [hashlib.sha256(normalized(text).encode()).hexdigest() for text in texts]
