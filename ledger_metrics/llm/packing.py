@@ -107,15 +107,17 @@ def pack(
 
     A piece holds the `length` token `ids` (little-endian 32-bit) from `start` of the `doc_tokens`
     of `doc_id`, and lies at `offset` of `sequence_id`. Sequence ids ascend with the document ids
-    but are not consecutive. The result does not depend on how the input is partitioned.
+    but are not consecutive.
 
     A null or empty text is the end id alone, and a text of any length is kept whole. Each input row
     is packed, repeated ones too; null ids come first and rows that share an id go by their text.
-    Other columns are ignored, and an empty table gives no pieces.
+    If those exceed `range_bytes` they are dealt out over several tasks, and only then does their
+    order depend on how the input is partitioned. Other columns are ignored, and an empty table
+    gives no pieces.
     """
     expose_library(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), text_or_empty().alias("text"))
-    ranges = IdRanges.of(docs, range_bytes)
+    ranges = IdRanges.of(docs, range_bytes, share_ids=True)
     # A worker unpacks a broadcast once, so its tasks share the words that the encoder remembers.
     shared_encoder = docs.sparkSession.sparkContext.broadcast(Encoder(vocabulary))
 
@@ -129,7 +131,7 @@ def pack(
                 yield pieces
 
     return (
-        docs.withColumn("range", ranges.number(F.col("doc_id")))
+        docs.withColumn("range", ranges.dealt_number(F.col("doc_id"), F.col("text")))
         .repartitionById(ranges.count, "range")
         .sortWithinPartitions("doc_id", "text")
         .mapInArrow(pack_ranges, PIECE_SCHEMA)

@@ -2,6 +2,7 @@
 
 import json
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -13,49 +14,88 @@ from ledger_metrics.scaling.scratch import materialize, scratch_scope
 # Beyond this many ranges, each range grows instead.
 MAX_RANGES = 2**16
 _CANDIDATES_PER_RANGE = 16
+_LOWEST_ID = -(2**63)
 
 
 @dataclass(frozen=True)
 class IdRanges:
-    """Range `r` ends with the document `last_ids[r]`. Null ids fall into the first range."""
+    """Range `r` ends with the id `last_ids[r]`. Null counts as the lowest id.
+
+    An id that ends several ranges is shared between them.
+    """
 
     last_ids: tuple[int, ...]
 
     @classmethod
-    def of(cls, docs: DataFrame, range_bytes: int) -> "IdRanges":
+    def of(cls, docs: DataFrame, range_bytes: int, share_ids: bool = False) -> "IdRanges":
         """Ranges of about `range_bytes` of text.
 
-        Cuts are drawn by a hash of the id, with odds in proportion to a document's size. So they
-        depend on the rows alone, and not on how they are partitioned or on the session.
+        With `share_ids`, an id whose rows together have more than that gets as many ranges as they
+        fill. The ranges depend on the rows alone, not on how they are partitioned.
         """
-        size = (F.octet_length(text_or_empty()) + 1).alias("size")
+        by_id = docs.groupBy(_or_lowest(F.col("doc_id")).alias("id")).agg(
+            F.sum(F.octet_length(text_or_empty()) + 1).alias("size"), F.count("*").alias("rows")
+        )
         with scratch_scope():
-            sizes = materialize(docs.where(F.col("doc_id").isNotNull()).select("doc_id", size))
-            total, highest = sizes.agg(F.sum("size"), F.max("doc_id")).first()
+            sizes = materialize(by_id)
+            total, highest = sizes.agg(F.sum("size"), F.max("id")).first()
             if highest is None:
                 return cls(())
-            count = min(math.ceil(total / range_bytes), MAX_RANGES)
-            wanted = count * _CANDIDATES_PER_RANGE
-            priority = F.shiftrightunsigned(F.xxhash64("doc_id"), 11) / 2**53 / F.col("size")
-            likely = sizes.where(priority < 2 * wanted / total)
-            drawn = likely.orderBy(priority, "doc_id").limit(wanted).select("doc_id").collect()
-        ids = sorted([*(doc_id for (doc_id,) in drawn), highest])
-        cuts = {ids[number * len(ids) // count] for number in range(1, count)}
-        return cls(tuple(sorted(cuts | {highest})))
+            range_bytes = max(range_bytes, math.ceil(total / MAX_RANGES))
+            is_crowded = (F.col("rows") > 1) & (F.col("size") > range_bytes)
+            crowded = dict(sizes.where(is_crowded).select("id", "size").collect())
+            cuts = _cuts(sizes.where(~is_crowded), total - sum(crowded.values()), range_bytes)
+        last_ids = [*{*cuts, *crowded, highest}]
+        if share_ids:
+            last_ids += [one for one, size in crowded.items() for _ in range(size // range_bytes)]
+        return cls(tuple(sorted(last_ids)))
 
     @property
     def count(self) -> int:
         return max(len(self.last_ids), 1)
 
     def number(self, doc_id: Column) -> Column:
-        """The range that holds an id, found by binary search."""
+        """The first range that holds an id."""
+        return self._count_while(lambda last_id: last_id < doc_id)
+
+    def dealt_number(self, doc_id: Column, text: Column) -> Column:
+        """The range of a row. Those of a shared id are dealt out by text and source partition."""
+        first = self.number(doc_id)
+        if len(set(self.last_ids)) == len(self.last_ids):
+            return first
+        sharing = self._count_while(lambda last_id: last_id <= _or_lowest(doc_id)) - first
+        draw = F.hash(text, F.spark_partition_id())
+        return first + F.pmod(draw, F.greatest(sharing, F.lit(1)))
+
+    def is_last(self, doc_id: Column, number: Column) -> Column:
+        """Whether an id is the highest of a range."""
+        return _or_lowest(doc_id) == self._last_id(number)
+
+    def _last_id(self, number: Column) -> Column:
+        return F.get(F.from_json(F.lit(json.dumps(self.last_ids)), "array<bigint>"), number)
+
+    def _count_while(self, holds: Callable[[Column], Column]) -> Column:
+        """For how many leading ranges a condition on their last id holds, by binary search."""
         steps = F.lit([1 << bit for bit in reversed(range(self.count.bit_length()))])
 
         def advance(passed: Column, step: Column) -> Column:
-            return F.when(self.last_id(passed + step - 1) < doc_id, passed + step).otherwise(passed)
+            further = passed + step
+            return F.when(holds(self._last_id(further - 1)), further).otherwise(passed)
 
         return F.aggregate(steps, F.lit(0), advance)
 
-    def last_id(self, number: Column) -> Column:
-        """The highest id of a range."""
-        return F.get(F.from_json(F.lit(json.dumps(self.last_ids)), "array<bigint>"), number)
+
+def _cuts(sizes: DataFrame, total: int, range_bytes: int) -> list[int]:
+    """Ids that divide `total` bytes evenly, drawn by a hash with odds in proportion to size."""
+    count = math.ceil(total / range_bytes)
+    if count < 2:
+        return []
+    wanted = count * _CANDIDATES_PER_RANGE
+    priority = F.shiftrightunsigned(F.xxhash64("id"), 11) / 2**53 / F.col("size")
+    drawn = sizes.where(priority < 2 * wanted / total).orderBy(priority, "id").limit(wanted)
+    ids = sorted(one for (one,) in drawn.select("id").collect())
+    return [ids[number * len(ids) // count] for number in range(1, count) if ids]
+
+
+def _or_lowest(doc_id: Column) -> Column:
+    return F.coalesce(doc_id, F.lit(_LOWEST_ID))

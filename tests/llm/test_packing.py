@@ -8,12 +8,14 @@ import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from ledger_metrics.llm import jobs, packing, tokenizing
 from ledger_metrics.llm.packing import Windows, pack
 from ledger_metrics.llm.ranges import IdRanges
 from ledger_metrics.llm.tokenizing import Encoder, Vocabulary
+from ledger_metrics.scaling.scratch import small_table
 from tests.building import records, tuples
 from tests.llm.corpora import ODD_ROWS, documents, junk, prose, read_rows
 
@@ -117,6 +119,22 @@ def test_ranges_hold_similar_amounts_of_text(spark):
     assert all(low < high for low, high in pairwise(ranges.last_ids))
 
 
+def test_null_ids_and_a_repeated_row_are_spread_over_tasks(spark, vocabulary):
+    rows = [
+        *((None, prose(40, -seed)) for seed in range(300)),
+        *((seed, prose(40, seed)) for seed in range(300)),
+        *[(150, prose(40, 0))] * 300,
+    ]
+    docs = small_table(spark, rows, "doc_id long, text string").repartition(32)
+    packed = pack(docs, vocabulary, range_bytes=15_000)
+    pieces = records(packed.withColumn("task", F.spark_partition_id()))
+    doc_ids, texts = zip(*rows)
+    assert Counter(unpacked(pieces)) == Counter(zip(doc_ids, plain_ids(vocabulary, texts)))
+    assert [doc_id for doc_id, _ in unpacked(pieces)] == [None] * 300 + sorted(doc_ids[300:])
+    assert max(Counter(piece["task"] for piece in pieces).values()) < 160
+    assert max(sequence_lengths(pieces)) <= 4096
+
+
 def test_the_job_gives_checksums_of_the_true_ids(spark, vocabulary, sample_dir):
     ids = plain_ids(vocabulary, [row["text"] for row in read_rows(sample_dir, "documents")])
     pieces = records(jobs.pack_sequences(spark, sample_dir))
