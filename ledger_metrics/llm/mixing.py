@@ -4,11 +4,13 @@ Tokens are totalled by source, language and topic. Raking gives every source, la
 factor, such that keeping each document with the product of its factors as its probability meets
 the targets for all three at once. Documents are then drawn by a hash.
 
-Only the totals are shuffled. The factors are applied where the documents lie, so a dominant
-source costs nothing extra.
+Every value has its own target and factor, however rare it is. Few totals are raked in memory and
+many on the cluster, by the same steps. Few factors are applied where the documents lie; otherwise
+the probabilities are joined to them, with the documents of a dominant source spread over the tasks.
 """
 
 import json
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 from functools import reduce
@@ -23,7 +25,8 @@ from pyspark.sql import functions as F
 from ledger_metrics.llm.rows import row_key
 from ledger_metrics.llm.words import ALPHANUMERIC, Words
 from ledger_metrics.llm.workers import over_texts, record
-from ledger_metrics.scaling.scratch import materialize, scratch_scope
+from ledger_metrics.scaling.scratch import iterate, materialize, scratch_scope
+from ledger_metrics.scaling.skew import look_up, sampled_hot_keys
 
 TOPICS = 8
 
@@ -32,6 +35,9 @@ _MAX_SWEEPS = 500
 _TOLERANCE = 1e-9
 # Targets that cannot all be met would drive factors to zero or infinity.
 _FACTOR_LIMIT = 1e9
+# These two decide where the work is done, and never its result.
+_CELLS_IN_MEMORY = 250_000
+_VALUES_IN_PLAN = 500
 
 
 @dataclass(frozen=True)
@@ -40,19 +46,17 @@ class Mixture:
 
     `targets` maps a dimension to the weights of its values; values that it omits get nothing. A
     dimension without targets gets its present shares raised to `exponent`, which lifts the small
-    values. There, all values under `min_share` are treated as one, which bounds the raked table
-    however many sources there are.
+    values.
     """
 
     targets: Mapping[str, Mapping[str | None, float]] = field(default_factory=dict)
     keep_share: float = 0.5
     exponent: float = 0.5
-    min_share: float = 0.002
     seed: int = 0
 
     def __post_init__(self):
-        if not 0 < self.keep_share <= 1 or not 0 < self.min_share <= 1:
-            raise ValueError("keep_share and min_share must be above 0 and at most 1")
+        if not 0 < self.keep_share <= 1:
+            raise ValueError("keep_share must be above 0 and at most 1")
         if any(weight < 0 for weights in self.targets.values() for weight in weights.values()):
             raise ValueError("target weights must not be negative")
 
@@ -89,14 +93,17 @@ def with_mixing_decisions(
     Columns named like the added ones are replaced, and an empty table stays empty.
     """
     strata = strata or Strata.of(docs)
-    probability = _probability(docs, mixture, strata)
-    decisions = {"probability": probability, "selected": _draw(mixture) < probability}
-    return docs.withColumns({**strata.dimensions, "n_tokens": strata.tokens, **decisions})
+    draw = _unused_name()
+    added = {**strata.dimensions, "n_tokens": strata.tokens, draw: _draw(mixture)}
+    rated = _with_probability(docs, mixture, strata, "probability", added)
+    return rated.withColumn("selected", F.col(draw) < F.col("probability")).drop(draw)
 
 
 def mix(docs: DataFrame, mixture: Mixture = Mixture(), strata: Strata | None = None) -> DataFrame:
     """The rows that `with_mixing_decisions` selects, unchanged and with all their columns."""
-    return docs.where(_draw(mixture) < _probability(docs, mixture, strata or Strata.of(docs)))
+    probability = _unused_name()
+    rated = _with_probability(docs, mixture, strata or Strata.of(docs), probability, {})
+    return rated.where(_draw(mixture) < F.col(probability)).drop(probability)
 
 
 def rake(
@@ -134,39 +141,131 @@ def attainable_totals(available: np.ndarray, weights: np.ndarray, budget: float)
         exhausted |= totals > available
 
 
-def _probability(docs: DataFrame, mixture: Mixture, strata: Strata) -> Column:
+def _with_probability(
+    docs: DataFrame, mixture: Mixture, strata: Strata, column: str, added: Mapping[str, Column]
+) -> DataFrame:
+    """The documents with the `added` columns, and with their probability in `column`."""
     if unknown := mixture.targets.keys() - strata.dimensions.keys():
         raise ValueError(f"targets name unknown dimensions: {sorted(unknown)}")
-    values = {name: column.cast("string") for name, column in strata.dimensions.items()}
-    with scratch_scope():
-        keys = [value.alias(name) for name, value in values.items()]
-        counted = docs.select(F.struct(*keys).alias("cell"), strata.tokens.alias("tokens"))
+    values = {
+        name: F.make_valid_utf8(value.cast("string")) for name, value in strata.dimensions.items()
+    }
+    cell = F.struct(*(value.alias(name) for name, value in values.items()))
+    with scratch_scope() as scope:
+        counted = docs.select(cell.alias("cell"), strata.tokens.alias("tokens"))
         totals = counted.groupBy("cell").agg(F.sum("tokens").cast("double").alias("tokens"))
         totals = materialize(totals.where("tokens > 0"))
-        named = {name: _named_values(totals, name, mixture) for name in values}
-        pooled = [_level(F.col("cell")[name], named[name]).alias(name) for name in values]
-        cells = totals.groupBy(*pooled).sum("tokens").toArrow()
-
-    cells = cells.sort_by([(name, "ascending") for name in values])
-    *levels, tokens = (column.to_numpy() for column in cells.columns)
-    factors = rake(tokens, levels, _wanted(tokens, levels, named, mixture))
-    chosen = (
-        _constant(own.tolist(), "array<double>")[_level(values[name], named[name])]
-        for name, own in zip(values, factors, strict=True)
-    )
-    return F.when(strata.tokens > 0, F.least(reduce(mul, chosen), F.lit(1.0))).otherwise(0.0)
-
-
-def _named_values(totals: DataFrame, dimension: str, mixture: Mixture) -> list[str | None]:
-    """The values that have a level of their own: those with targets, or 1 / `min_share` at most."""
-    if dimension in mixture.targets:
-        return [None if value is None else str(value) for value in mixture.targets[dimension]]
-    by_value = totals.groupBy(F.col("cell")[dimension].alias("value")).agg(
-        F.sum("tokens").alias("tokens")
-    )
-    least = totals.select(F.sum("tokens") * mixture.min_share).scalar()
-    large = by_value.where(F.col("tokens") >= least).collect()
-    return sorted((row.value for row in large), key=lambda value: (value is not None, value))
+        is_wanted = F.lit(True)
+        for name, weights in mixture.targets.items():
+            is_wanted &= _weight(F.col("cell")[name], weights) > 0
+        n_cells, n_tokens = totals.agg(F.count_if(is_wanted), F.sum("tokens")).first()
+        cells, budget = totals.where(is_wanted), mixture.keep_share * (n_tokens or 0.0)
+        if n_cells > _CELLS_IN_MEMORY:
+            table = _rake_on_cluster(cells, mixture, budget)
+        else:
+            raked, factors = _rake_in_memory(cells, mixture, budget)
+            if all(len(own) <= _VALUES_IN_PLAN for own in factors.values()):
+                product = reduce(mul, (_weight(values[name], factors[name]) for name in values))
+                probability = F.when(strata.tokens > 0, F.least(product, F.lit(1.0))).otherwise(0.0)
+                return docs.withColumns({**added, column: probability})
+            table = docs.sparkSession.createDataFrame(raked)
+        key, found = _unused_name(), _unused_name()
+        table = scope.keep(table.toDF(key, found))
+
+    keyed = docs.withColumns({**added, key: F.when(strata.tokens > 0, cell)})
+    joined = look_up(keyed, table, key, "left")
+    return joined.withColumn(column, F.coalesce(found, F.lit(0.0))).drop(key, found)
+
+
+def _rake_in_memory(
+    cells: DataFrame, mixture: Mixture, budget: float
+) -> tuple[pa.Table, dict[str, dict[str | None, float]]]:
+    """Each `cell` with its `probability`, and for each dimension the factors of its values."""
+    names = cells.schema["cell"].dataType.names
+    table = cells.toArrow().sort_by([(pc.field("cell", name), "ascending") for name in names])
+    keys, tokens = table["cell"].combine_chunks(), table["tokens"].to_numpy()
+    values, levels, wanted = [], [], []
+    for name in names:
+        encoded = keys.field(name).dictionary_encode(null_encoding="encode")
+        values.append(encoded.dictionary.to_pylist())
+        levels.append(np.asarray(encoded.indices, int))
+        available = np.bincount(levels[-1], tokens)
+        if name in mixture.targets:
+            targets = _by_text(mixture.targets[name])
+            weights = np.array([targets[value] for value in values[-1]])
+        else:
+            weights = available**mixture.exponent
+        wanted.append(attainable_totals(available, weights, min(budget, tokens.sum())))
+    factors = rake(tokens, levels, wanted)
+    products = reduce(mul, (own[level] for own, level in zip(factors, levels, strict=True)))
+    by_value = {
+        name: dict(zip(named, own.tolist(), strict=True))
+        for name, named, own in zip(names, values, factors, strict=True)
+    }
+    return pa.table({"cell": keys, "probability": np.minimum(products, 1)}), by_value
+
+
+def _rake_on_cluster(cells: DataFrame, mixture: Mixture, budget: float) -> DataFrame:
+    """Each `cell` with its `probability`, by the steps of `rake` and for any number of cells."""
+    names = cells.schema["cell"].dataType.names
+    # A level is a struct, so that null joins like any other value.
+    levels = {
+        f"level{d}": F.struct(F.col("cell")[name].alias("value")) for d, name in enumerate(names)
+    }
+    cells = start = cells.withColumns(levels)
+    hot = {level: sampled_hot_keys(cells, level) for level in levels}
+    for name, level in zip(names, levels, strict=True):
+        if name in mixture.targets:
+            weight = _weight(F.col(level)["value"], mixture.targets[name])
+        else:
+            weight = F.col("available") ** mixture.exponent
+        margin = cells.groupBy(level).agg(F.sum("tokens").alias("available"))
+        margin = materialize(margin.withColumn("weight", weight))
+        wanted = margin.select(level, _attainable(margin, budget).alias(f"{level}_wanted"))
+        start = look_up(start, wanted, level, hot=hot[level])
+    factors = {f"{level}_factor": F.lit(1.0) for level in levels}
+    probability = F.least(reduce(mul, map(F.col, factors)), F.lit(1.0))
+
+    def sweep(rows: DataFrame) -> DataFrame:
+        rows = rows.withColumn("before", probability)
+        for level, factor in zip(levels, factors, strict=True):
+            kept = rows.groupBy(level).agg(F.sum(F.col("tokens") * probability).alias("kept"))
+            ratio = F.coalesce(F.try_divide(f"{level}_wanted", "kept"), F.lit(1.0))
+            adjusted = F.greatest(F.col(factor) * ratio, F.lit(1 / _FACTOR_LIMIT))
+            rows = look_up(rows, materialize(kept), level, hot=hot[level])
+            rows = rows.withColumn(factor, F.least(adjusted, F.lit(_FACTOR_LIMIT))).drop("kept")
+        return rows
+
+    def is_settled(rows: DataFrame) -> bool:
+        return rows.where(F.abs(probability - F.col("before")) > _TOLERANCE).isEmpty()
+
+    raked = iterate(materialize(start.withColumns(factors)), sweep, is_settled, _MAX_SWEEPS)
+    return raked.select("cell", probability.alias("probability"))
+
+
+def _attainable(margin: DataFrame, budget: float) -> Column:
+    """`attainable_totals` for a table of levels with their `available` tokens and `weight`."""
+    rate = 0.0
+    while True:
+        exhausted = F.col("weight") * rate > F.col("available")
+        given, open_weight = margin.agg(
+            F.sum(F.when(exhausted, F.col("available")).otherwise(0.0)),
+            F.sum(F.when(~exhausted, F.col("weight"))),
+        ).first()
+        if open_weight:
+            rate = max(rate, (budget - given) / open_weight)
+        if margin.where(~exhausted & (F.col("weight") * rate > F.col("available"))).isEmpty():
+            return F.least(F.col("weight") * rate, F.col("available"))
+
+
+def _weight(value: Column, weights: Mapping[str | None, float]) -> Column:
+    """A value's weight, or 0 if it has none."""
+    weights = _by_text(weights)
+    return _constant([*weights.values(), 0.0], "array<double>")[_level(value, list(weights))]
+
+
+def _by_text(weights: Mapping[str | None, float]) -> dict[str | None, float]:
+    return {None if value is None else str(value): float(own) for value, own in weights.items()}
 
 
 def _level(value: Column, named: list[str | None]) -> Column:
@@ -177,21 +276,8 @@ def _level(value: Column, named: list[str | None]) -> Column:
     return F.when(value.isNull(), of_null).otherwise(F.coalesce(place, F.lit(len(named))))
 
 
-def _wanted(
-    tokens: np.ndarray, levels: list[np.ndarray], named: dict[str, list], mixture: Mixture
-) -> list[np.ndarray]:
-    """The tokens to keep of each level. Every dimension adds up to the same budget."""
-    budget, weights = mixture.keep_share * tokens.sum(), {}
-    for name, level in zip(named, levels, strict=True):
-        if name in mixture.targets:
-            weights[name] = np.array([*mixture.targets[name].values(), 0.0])
-            tokens = np.where(weights[name][level] > 0, tokens, 0.0)
-    wanted = []
-    for name, level in zip(named, levels, strict=True):
-        available = np.bincount(level, tokens, len(named[name]) + 1)
-        own = weights.get(name, available**mixture.exponent)
-        wanted.append(attainable_totals(available, own, min(budget, tokens.sum())))
-    return wanted
+def _unused_name() -> str:
+    return f"_mixing_{uuid.uuid4().hex}"
 
 
 def _draw(mixture: Mixture) -> Column:

@@ -1,7 +1,7 @@
 """Intermediate results in the cluster's shared folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
@@ -64,6 +64,27 @@ def scratch_scope() -> Iterator[ScratchScope]:
             folder.remove()
 
 
+def iterate(
+    rows: DataFrame,
+    step: Callable[[DataFrame], DataFrame],
+    is_final: Callable[[DataFrame], bool],
+    max_steps: int,
+) -> DataFrame:
+    """Repeat a step until its result is final. Each result is freed once the next is stored."""
+    latest = []
+    try:
+        for _ in range(max_steps):
+            with scratch_scope():
+                _scoped_folders.get().extend(latest)
+                latest = []
+                rows = _store(step(rows), latest)
+            if is_final(rows):
+                break
+    finally:
+        _scoped_folders.get([]).extend(latest)
+    return rows
+
+
 def _store(rows: DataFrame, owner: list[TemporaryFolder]) -> DataFrame:
     spark = rows.sparkSession
     folder = TemporaryFolder(shared_folder(spark), "scratch")

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from ledger_metrics.llm import jobs
+from ledger_metrics.llm import jobs, mixing
 from ledger_metrics.llm.mixing import (
     Mixture,
     Strata,
@@ -76,11 +76,58 @@ def test_all_targets_are_met_in_expectation_and_nearly_in_the_draw(corpus, strat
     assert all(0 <= row["probability"] <= 1 for row in rows)
 
 
-def test_rare_values_are_weighed_as_one(corpus, strata):
+def test_every_rare_value_meets_its_own_target(corpus, strata):
     rows = records(with_mixing_decisions(corpus, Mixture(keep_share=0.2), strata))
-    pooled = [row | {"source": (row["source"] or "none")[:4]} for row in rows]
-    flattened = {value: total**0.5 for value, total in tokens_by(pooled, "source").items()}
-    assert shares(tokens_by(pooled, "source", "probability")) == pytest.approx(shares(flattened))
+    for name in TARGETS:
+        totals = tokens_by(rows, name)
+        available = np.array(list(totals.values()), float)
+        wanted = attainable_totals(available, available**0.5, 0.2 * available.sum())
+        assert tokens_by(rows, name, "probability") == pytest.approx(dict(zip(totals, wanted)))
+
+
+@pytest.mark.parametrize("on_cluster", [False, True])
+def test_a_long_tail_is_lifted_above_a_hot_source(
+    spark, monkeypatch, without_broadcasts, on_cluster
+):
+    if on_cluster:
+        monkeypatch.setattr(mixing, "_CELLS_IN_MEMORY", 0)
+    docs = spark.range(1500).selectExpr(
+        "id AS doc_id", "'a b' AS text", "if(id < 500, 'hot', string(id)) AS source", "'en' AS lang"
+    )
+    small = 750 / (500**0.5 + 1000)
+    expected = [small / 500**0.5] * 500 + [small] * 1000
+    found = sorted(tuples(with_mixing_decisions(docs), "doc_id", "probability"))
+    assert [probability for _, probability in found] == pytest.approx(expected)
+
+
+def test_raking_on_the_cluster_equals_raking_in_memory(spark, monkeypatch):
+    sizes = {"web": (900, 400, 50), None: (200, 100, 7), "blog": (2, 1, 0), "idle": (0, 0, 9)}
+    rows = [
+        (size, f"{source} {lang}", source, lang, size)
+        for source, own in sizes.items()
+        for lang, size in zip(("en", None, "fr"), own)
+    ]
+    docs = small_table(spark, rows, "doc_id long, text string, source string, lang string, n long")
+    strata = Strata(F.col("n"), {name: F.col(name) for name in ("source", "lang")})
+    mixture = Mixture({"lang": {"en": 3, None: 2, "absent": 1}}, keep_share=0.3)
+
+    def probabilities() -> dict:
+        return dict(tuples(with_mixing_decisions(docs, mixture, strata), "text", "probability"))
+
+    expected = probabilities()
+    assert [expected["blog en"], expected["web fr"]] == pytest.approx([1, 0])
+    monkeypatch.setattr(mixing, "_CELLS_IN_MEMORY", 0)
+    assert probabilities() == pytest.approx(expected, abs=1e-9)
+
+
+def test_joined_probabilities_leave_odd_rows_the_same(odd_docs, monkeypatch, without_broadcasts):
+    def outcome() -> list:
+        results = with_mixing_decisions(odd_docs), mix(odd_docs)
+        return [(rows.dtypes, sorted(tuples(rows), key=str)) for rows in results]
+
+    expected = outcome()
+    monkeypatch.setattr(mixing, "_VALUES_IN_PLAN", 0)
+    assert outcome() == expected
 
 
 def test_the_draw_depends_on_the_seed_and_not_on_partitioning(corpus, strata, plan_of):
