@@ -16,9 +16,13 @@ from ledger_metrics.operators.customer_history import customer_months, per_custo
 from ledger_metrics.operators.kpis import kpi_summary
 from ledger_metrics.operators.timeline import last_month
 from ledger_metrics.schema import SEGMENT_COLUMNS
+from ledger_metrics.session import tasks_for
 
 _SEGMENT = ("dimension", "segment")
 
+# Goes by a low estimate of the ledger's rows, so a task may get several times as many.
+_EXPANDED_ROWS_PER_TASK = 150_000
+
 
 def kpis_by_segment(
     transactions: DataFrame, dimensions: Sequence[str] = SEGMENT_COLUMNS
@@ -97,10 +101,11 @@ def mrr_movements_by_segment(
 def _beside_last_month(charges: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """What a customer pays in a segment `now` and paid a month `earlier`, where either is not 0."""
     customer, shift = ("customer_hash", "customer_id"), F.col("shift")
+    tasks = tasks_for(charges, _EXPANDED_ROWS_PER_TASK, expansion=2 * len(dimensions))
     return (
         customer_months(charges, dimensions, amount=total())
         # One shuffle by customer, ahead of the sixfold expansion, serves all the later steps.
-        .repartition(*customer)
+        .repartition(tasks, *customer)
         .select(*customer, _segments(dimensions), "month", "amount")
         .withColumn("shift", F.explode(F.lit([0, 1])))
         .groupBy(*customer, *_SEGMENT, F.add_months("month", shift).alias("month"))

@@ -1,11 +1,14 @@
 """Building a Spark session and working with its settings."""
 
+import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 _SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+# Keeps a huge shuffle from falling into tiny blocks. The session's setting may still ask for more.
+_MAX_DERIVED_TASKS = 32_768
 _DEFAULTS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
@@ -62,6 +65,17 @@ def estimated_source_rows(rows: DataFrame) -> int:
     return max(estimates)
 
 
+def tasks_for(rows: DataFrame, rows_per_task: int, expansion: int) -> int:
+    """How many tasks a shuffle needs if each of its rows then turns into `expansion` rows.
+
+    Adaptive execution merges tasks by the compressed size of what they read, and so overlooks what
+    they make of it. This count grows with `estimated_source_rows` instead. It is never below the
+    session's setting, which is all there is to go by for a source of unknown size.
+    """
+    needed = math.ceil(estimated_source_rows(rows) * expansion / rows_per_task)
+    return max(min(needed, _MAX_DERIVED_TASKS), shuffle_partitions(rows.sparkSession))
+
+
 def with_fixed_splits(scan: DataFrame) -> DataFrame:
     """A file scan that every later query cuts into the same tasks, without storing its rows.
 

@@ -8,6 +8,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from ledger_metrics.operators.drill_downs import _beside_last_month, mrr_movements_by_segment
 from ledger_metrics.operators.planning import pricing_scenarios
 from ledger_metrics.operators.quality import mark_unlisted
 from ledger_metrics.plans.registry import jobs
@@ -15,6 +16,7 @@ from ledger_metrics.plans.sql import definitions
 from ledger_metrics.scaling.intervals import interval_join
 from ledger_metrics.scaling.scratch import materialize, small_table
 from ledger_metrics.scaling.skew import in_time_order, look_up, possibly_among
+from ledger_metrics.schema import MONEY, SEGMENT_COLUMNS
 from ledger_metrics.session import session_options
 from ledger_metrics.sources.fact_table import clustered
 from ledger_metrics.sources.inputs import read_input, read_ledger
@@ -92,6 +94,24 @@ def test_top_customers_are_cut_before_the_shuffle(plan_of):
     assert "row_number(), 10, Partial" in plan_of("top_customers_by_segment")
 
 
+def test_a_larger_ledger_gives_the_segment_bridge_more_tasks_and_not_larger_ones(spark):
+    def ledger(customers: int):
+        charge = {name: F.lit(value) for name, value in txn("2024-01-01").items()}
+        own = {"customer_id": F.col("id").cast("string"), "amount": F.lit(10).cast(MONEY)}
+        return spark.range(customers).withColumns(charge | own)
+
+    def largest_task(customers: int) -> int:
+        expanded = _beside_last_month(ledger(customers), SEGMENT_COLUMNS)
+        return expanded.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+
+    with session_options(spark, {"spark.sql.shuffle.partitions": "2"}):
+        assert largest_task(200_000) < 1.2 * largest_task(50_000)
+        bridge = mrr_movements_by_segment(ledger(100_000))
+        assert bag(bridge, "segment", "new_mrr", "closing_mrr") == Counter(
+            (segment, 1_000_000, 1_000_000) for segment in ("SMB", "US", "Basic")
+        )
+
+
 @pytest.mark.parametrize("arrange", [clustered, in_time_order])
 def test_a_flood_of_copies_is_written_by_several_tasks(as_on_large_data, flooded, arrange):
     assert largest_share(arrange(flooded)) < 0.45
