@@ -46,21 +46,34 @@ def months_away(value: Column | str, offset: int, by: Sequence[str] = ()) -> Col
     return F.when(adjacent, F.lead(value, offset).over(month_by_month(by)))
 
 
-def month_bitmaps(transactions: DataFrame, by: Sequence[str] = (), **figures: Column) -> DataFrame:
+def month_bitmaps(
+    transactions: DataFrame, by: Sequence[str] = (), where: Column | None = None, **figures: Column
+) -> DataFrame:
     """One row per customer and five-year `era`, with a bit in `months` for each active month.
 
     Where a metric needs to know in which months a customer was active, but not for how much, this
-    shuffles about one row per customer instead of one per customer and month.
+    shuffles about one row per customer instead of one per customer and month. With `where`, only
+    the rows that meet it make a month active; the figures still see all rows.
     """
     number = month_number(utc_date())
     era = F.floor(number / _MONTHS_PER_BITMAP).cast("int")
     bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.pmod(number, _MONTHS_PER_BITMAP))
     return transactions.groupBy(*by, "customer_id", era.alias("era")).agg(
-        F.bit_or(bit).alias("months"),
+        F.bit_or(bit if where is None else F.when(where, bit)).alias("months"),
         *(figure.alias(name) for name, figure in figures.items()),
     )
 
 
+def each_month(bitmaps: DataFrame) -> DataFrame:
+    """Each row of `month_bitmaps` once per active `month`, or once with null if it has none."""
+    return (
+        bitmaps.withColumn("start", _era_start())
+        .withColumn("offset", F.explode_outer(_spanned_offsets()))
+        .where(F.col("offset").isNull() | (F.getbit("months", "offset") == 1))
+        .select(*bitmaps.columns, F.add_months("start", "offset").alias("month"))
+    )
+
+
 def active_months(transactions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One row per customer and `month` with a transaction, unpacked from `month_bitmaps`.
 
@@ -71,18 +84,15 @@ def active_months(transactions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     eras, era = Window.partitionBy("customer_id", *by).orderBy("era"), F.col("era")
     earlier_months = F.when(F.lag(era).over(eras) == era - 1, F.lag("months").over(eras))
     carried_in = F.shiftright(F.zeroifnull(earlier_months), _MONTHS_PER_BITMAP - 1)
-    months = F.col("months")
-    lowest_bit = F.bit_count(months.bitwiseXOR(months - 1)) - 1
-    highest_bit = F.length(F.bin(months)) - 1
     return (
         bitmaps.withColumns(
             {
                 "first_at": F.first("first_at").over(eras),
                 "preceded": F.shiftleft("months", 1).bitwiseOR(carried_in),
-                "start": F.make_date(era * (_MONTHS_PER_BITMAP // 12), F.lit(1), F.lit(1)),
+                "start": _era_start(),
             }
         )
-        .withColumn("offset", F.explode(F.sequence(lowest_bit, highest_bit)))
+        .withColumn("offset", F.explode(_spanned_offsets()))
         .where(F.getbit("months", "offset") == 1)
         .select(
             *by,
@@ -92,3 +102,15 @@ def active_months(transactions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
             (F.getbit("preceded", "offset") == 1).alias("retained"),
         )
     )
+
+
+def _era_start() -> Column:
+    return F.make_date(F.col("era") * (_MONTHS_PER_BITMAP // 12), F.lit(1), F.lit(1))
+
+
+def _spanned_offsets() -> Column:
+    """The places in a bitmap from its first active month to its last."""
+    months = F.col("months")
+    lowest_bit = F.bit_count(months.bitwiseXOR(months - 1)) - 1
+    highest_bit = F.length(F.bin(months)) - 1
+    return F.sequence(lowest_bit, highest_bit)

@@ -7,13 +7,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledger_metrics.functions.money import total
-from ledger_metrics.functions.periods import event_month, is_among
-from ledger_metrics.functions.predicates import is_subscription
-from ledger_metrics.operators.customer_history import customer_months
+from ledger_metrics.functions.periods import event_month, is_among, utc_midnight, utc_month
+from ledger_metrics.functions.predicates import is_revenue, is_subscription
+from ledger_metrics.operators.customer_history import customer_months, each_month, month_bitmaps
 from ledger_metrics.operators.recurring import monthly_metrics
 from ledger_metrics.operators.retention import cohort_retention
 from ledger_metrics.operators.segments import customer_segments
 from ledger_metrics.operators.timeline import during_months
+from ledger_metrics.scaling.scratch import materialize, scratch_scope
+from ledger_metrics.session import tasks_for
 from ledger_metrics.sources.warehouse import Delivery, Version, Warehouse, stage_together
 
 MONTHLY_METRICS = "monthly_metrics"
@@ -27,6 +29,9 @@ MARTS = {
     CUSTOMER_SEGMENTS: partial(customer_segments, sales_only=False),
 }
 
+# Goes by a low estimate of the fact table's rows, so a task may stand for several times as many.
+_TRANSACTIONS_PER_TASK = 30_000
+
 
 def publish_mart(transactions: DataFrame, warehouse: Warehouse, name: str) -> DataFrame:
     """Rebuild one derived table and read it back."""
@@ -35,8 +40,10 @@ def publish_mart(transactions: DataFrame, warehouse: Warehouse, name: str) -> Da
 
 def stage_marts(transactions: DataFrame, warehouse: Warehouse) -> dict[str, Version]:
     """Write the next version of every derived table without publishing any."""
-    changes = [(warehouse.table(name), build(transactions)) for name, build in MARTS.items()]
-    return dict(zip(MARTS, stage_together(*changes), strict=True))
+    with scratch_scope():
+        inputs = _condensed_inputs(transactions)
+        changes = [(warehouse.table(name), build(inputs[name])) for name, build in MARTS.items()]
+        return dict(zip(MARTS, stage_together(*changes), strict=True))
 
 
 def publish_marts(transactions: DataFrame, warehouse: Warehouse) -> None:
@@ -83,6 +90,49 @@ def add_to_monthly_metrics(arrived: DataFrame, warehouse: Warehouse, delivery: D
     _replace_metrics(months, recounted, warehouse)
 
 
+def _summary(transactions: DataFrame) -> DataFrame:
+    """All that the derived tables need to know, from one scan, in about one row per customer.
+
+    A customer's row in a segment has their revenue and the months in which they subscribed. A row
+    that `is_total` has no customer, and holds the segment's subscription amount of one month.
+    """
+    is_total = F.col("is_total")
+    counted_twice = (
+        transactions.where(is_subscription() | is_revenue())
+        .withColumn("is_total", F.explode(F.lit([False, True])))
+        .withColumn("customer_id", F.when(~is_total, F.col("customer_id")))
+        .withColumn("month", F.when(is_total, utc_month()))
+    )
+    return month_bitmaps(
+        counted_twice,
+        ["is_total", "month", "customer_type", "region"],
+        where=is_subscription(),
+        has_subscription=F.bool_or(is_subscription()),
+        has_revenue=F.bool_or(is_revenue()),
+        amount=total(where=F.when(is_total, is_subscription()).otherwise(is_revenue())),
+    ).drop("month")
+
+
+def _condensed_inputs(transactions: DataFrame) -> dict[str, DataFrame]:
+    """For each derived table, the stored `_summary` as transactions that give the same table."""
+    is_total = F.col("is_total")
+    summary = (
+        materialize(_summary(transactions))
+        # With a customer's rows in one task, their months are counted without being shuffled.
+        .repartition(tasks_for(transactions, _TRANSACTIONS_PER_TASK, expansion=1), "customer_id")
+        .withColumn("transaction_type", F.when(F.col("has_subscription"), "Subscription"))
+        .withColumn("category", F.when(F.col("has_revenue"), "Revenue"))
+    )
+    charges = each_month(summary).withColumns(
+        {"timestamp": utc_midnight("month"), "amount": F.when(is_total, F.col("amount"))}
+    )
+    return {
+        MONTHLY_METRICS: charges,
+        COHORT_RETENTION: charges.where(~is_total),
+        CUSTOMER_SEGMENTS: summary.where(~is_total),
+    }
+
+
 def _billed_months(transactions: DataFrame) -> list[date]:
     months = transactions.where(is_subscription()).select(event_month()).distinct()
     return sorted(row.month for row in months.collect())
