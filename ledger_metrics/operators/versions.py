@@ -13,9 +13,11 @@ from ledger_metrics.functions.predicates import holds
 from ledger_metrics.scaling.scratch import materialize
 from ledger_metrics.scaling.sequences import Sequences, count_before, following, previous
 from ledger_metrics.scaling.skew import (
+    SAMPLES_PER_SLICE,
     count_copies,
     fingerprint,
     hot_keys,
+    is_drawn,
     look_up,
     possibly_among,
     repeat_rows,
@@ -88,29 +90,36 @@ class RepeatedIds:
 def effective_updates(
     stored: DataFrame, updates: DataFrame, partition_column: str, order: Sequence[str]
 ) -> DataFrame:
-    """Each transaction's winning update, unless a stored row is strictly later in `order`.
+    """Each transaction's winning update that `is_effective`: no stored row is later in `order`.
 
     `old_partitions` lists where the rows to replace lie; it is null for a new transaction. An
     update `is_applied` already if it equals the only stored row of its transaction.
+
+    The same pass samples the stored rows. An id with enough `draws` to be hot is listed even if it
+    has no effective update.
     """
-    winners = materialize(latest_versions(updates, FEED_ORDER))
+    winners = latest_versions(updates, FEED_ORDER).withColumn("is_update", F.lit(True))
+    marked, drawn = stored.withColumn("is_drawn", is_drawn(stored)), F.col("is_drawn")
     shared = [name for name in updates.columns if name in stored.columns]
     # Rows with one update_id are copies, so where it is stored no other column has to be read.
     content = fingerprint(["update_id"] if "update_id" in shared else shared)["high"]
     found = (
-        possibly_among(stored, winners, "transaction_id")
+        possibly_among(marked, updates, "transaction_id", keep=drawn)
         .groupBy("transaction_id")
         .agg(
             F.max(F.struct(*order)).alias("held"),
             F.collect_set(partition_column).alias("old_partitions"),
             F.when(F.count("*") == 1, F.max(content)).alias("only_content"),
+            F.count_if(drawn).alias("draws"),
         )
     )
     is_applied = F.col("only_content").eqNullSafe(content).alias("is_applied")
+    is_stale = holds(F.col("held") > F.struct(*order))
     return (
-        winners.join(found, "transaction_id", "left")
-        .where(~holds(F.col("held") > F.struct(*order)))
-        .select(*updates.columns, "old_partitions", is_applied)
+        winners.join(found, "transaction_id", "full")
+        .withColumn("is_effective", holds(F.col("is_update")) & ~is_stale)
+        .where(F.col("is_effective") | (F.col("draws") >= SAMPLES_PER_SLICE))
+        .select(*updates.columns, "old_partitions", is_applied, "is_effective", "draws")
     )
 
 

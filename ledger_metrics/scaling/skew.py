@@ -37,6 +37,15 @@ def skew_sample(rows: DataFrame) -> DataFrame:
     return drawn.orderBy("_draw").limit(size).drop("_draw")
 
 
+def is_drawn(table: DataFrame) -> Column:
+    """Whether a row is in a sample for `sampled_hot_keys`, drawn on a pass that is made anyway.
+
+    The table's rows are estimated low, so a slice can expect SAMPLES_PER_SLICE draws or more.
+    """
+    size = slice_count(table.sparkSession) * SAMPLES_PER_SLICE
+    return F.rand(seed=0) * estimated_source_rows(table) < size
+
+
 def look_up(
     rows: DataFrame,
     table: DataFrame,
@@ -69,9 +78,13 @@ def look_up(
     return spread.join(copied, [key, salt], how).drop(salt)
 
 
-def sampled_hot_keys(rows: DataFrame, key: str) -> list[int]:
-    """`hot_keys` for rows that have not been counted."""
-    sampled = skew_sample(rows.select(key)).groupBy(key).count()
+def sampled_hot_keys(rows: DataFrame, key: str, sampled: DataFrame | None = None) -> list[int]:
+    """`hot_keys` for rows that have not been counted.
+
+    The rows are not read if `sampled` has each key's `count` of rows that met `is_drawn`.
+    """
+    if sampled is None:
+        sampled = skew_sample(rows.select(key)).groupBy(key).count()
     return hot_keys(sampled, key, "count", at_least=SAMPLES_PER_SLICE)
 
 
@@ -82,19 +95,24 @@ def hot_keys(counts: DataFrame, key: str, count: str, at_least: int | Column) ->
     return [row[0] for row in hashes.collect()]
 
 
-def possibly_among(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+def possibly_among(
+    rows: DataFrame, table: DataFrame, key: str, keep: Column | None = None
+) -> DataFrame:
     """Drop, without a shuffle, most of the rows whose key is not in a table, and no others.
 
     The keys are hashed into a bitmap of a fixed size, so the broadcast is bounded. The more keys
-    there are, the fewer rows are dropped.
+    there are, the fewer rows are dropped. Rows that meet `keep` stay in any case.
     """
     place = F.pmod(F.xxhash64(key), F.lit(KEY_BITMAP_BITS))
     word, bit = F.shiftright(place, 6), place.bitwiseAND(63).cast("int")
     bitmap = table.groupBy(word.alias("_word")).agg(
         F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit)).alias("_bits")
     )
-    is_set = (word == F.col("_word")) & (F.getbit("_bits", bit) == 1)
-    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+    in_word, is_set = word == F.col("_word"), F.getbit("_bits", bit) == 1
+    if keep is None:
+        return rows.join(F.broadcast(bitmap), in_word & is_set, "left_semi")
+    probed = rows.join(F.broadcast(bitmap), in_word, "left")
+    return probed.where(is_set | keep).drop(*bitmap.columns)
 
 
 def number_copies(rows: DataFrame, times: str, block_size: int = COPIES_PER_BLOCK) -> DataFrame:

@@ -87,9 +87,11 @@ def merge_updates(
     searched = stored
     if partitioning.by_id:
         searched = _within(stored, partitioning, _values(updates, partitioning.value()))
-    changes = materialize(effective_updates(searched, updates, partitioning.column, order))
+    compared = materialize(effective_updates(searched, updates, partitioning.column, order))
+    changes = compared.where("is_effective")
+    sampled = compared.select(key, F.col("draws").alias("count"))
     is_balanced = partitioning.by_id or fits_broadcast(changes)
-    hot = [] if is_balanced else sampled_hot_keys(stored, key)
+    hot = [] if is_balanced else sampled_hot_keys(stored, key, sampled)
 
     pending, old = changes.where(~F.col("is_applied")), F.col("old_partitions")
     new = F.array(partitioning.value())

@@ -2,13 +2,21 @@
 
 import itertools
 import random
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from ledger_metrics.warehousing import marts
+from ledger_metrics.session import session_options
+from ledger_metrics.sources.fact_table import fact_table, read_transactions, write_transactions
+from ledger_metrics.warehousing import changes, marts
 from tests.building import bag, frame, txn
 
+AS_ON_LARGE_DATA = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 
 @pytest.fixture
 def metered(spark):
@@ -59,3 +67,54 @@ def test_derived_tables_built_together_equal_those_built_alone(warehouse, odd_le
         stored, alone = warehouse.table(name), build(ledger)
         assert bag(stored.read()) == bag(alone)
         assert stored.current().schema == alone.schema
+
+
+def feed(spark, *ids: str | None):
+    rows = [
+        txn("2024-01-20", 7, transaction_id=name, update_id=number, updated_at="2024-06-01")
+        for number, name in enumerate(ids)
+    ]
+    return frame(spark, rows * 2, "ledger_updates")
+
+
+def test_a_merge_reads_the_table_only_to_compare_and_to_rewrite(
+    spark, warehouse, metered, monkeypatch
+):
+    table, stored = fact_table(warehouse), [txn("2024-01-10", transaction_id=c) for c in "abcde"]
+    write_transactions(frame(spark, stored), table)
+    monkeypatch.setattr(changes, "read_transactions", lambda t: metered(read_transactions(t)))
+    with session_options(spark, AS_ON_LARGE_DATA):
+        changes.merge_updates(table, feed(spark, "a"))
+    assert metered.rows.value == 2 * len(stored)
+
+
+@pytest.mark.parametrize(
+    ("hot_id", "updated_at", "in_feed", "outcomes"),
+    [
+        ("hot", None, False, {"unchanged": 3000}),
+        ("hot", None, True, {"updated": 1}),
+        ("hot", "2024-09-01", True, {"unchanged": 3000}),
+        (None, None, True, {"unchanged": 3001}),
+    ],
+)
+def test_a_merge_finds_a_hot_id_whatever_the_feed_says_of_it(
+    spark, warehouse, monkeypatch, hot_id, updated_at, in_feed, outcomes
+):
+    flood = [txn("2024-01-10", transaction_id=hot_id, updated_at=updated_at)] * 3000
+    others = [txn("2024-01-10", transaction_id=str(n)) for n in range(1000)]
+    table, salted = fact_table(warehouse), []
+    write_transactions(frame(spark, flood + others), table)
+
+    def look_up(rows, entries, key, how, hot, join=changes.look_up):
+        salted.append(hot)
+        return join(rows, entries, key, how, hot)
+
+    monkeypatch.setattr(changes, "look_up", look_up)
+    with session_options(spark, AS_ON_LARGE_DATA):
+        merged = changes.merge_updates(table, feed(spark, "0", *[hot_id] * in_feed))
+        assert bag(merged, "transaction_id", "outcome") == Counter(
+            {(hot_id, outcome): rows for outcome, rows in outcomes.items()}
+            | {(str(n), "unchanged" if n else "updated"): 1 for n in range(1000)}
+        )
+    hot_hash = frame(spark, flood[:1]).select(F.xxhash64("transaction_id")).first()[0]
+    assert salted == [[hot_hash]] * 2
