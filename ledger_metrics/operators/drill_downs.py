kpi_summary_by_segment: shuffle customers before expanding them

Symptom: The report shuffled about four times the size of the ledger.
Evidence: Subscription rows were copied to all three dimensions first, so both shuffles by customer carried 4.4 million rows, 108 and 170 MB, for a ledger of 2.0 million.
Fix: Reduce to customer-months and shuffle those, then copy them to each dimension inside the task. The customer's sort hash is derived after the shuffle, the task count grows with the ledger, and no broadcast is added.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 532 -> 489 s, shuffle 3.11 -> 0.94 GB, spill 0.00 -> 0.00 GB, read 0.45 -> 0.45 GB, longest task 12 -> 7 s, peak JVM execution memory of a task 805 -> 268 MB; at 6 GB of input CPU 3268 -> 1812 s, shuffle 14.08 -> 5.65 GB, spill 3.29 -> 0.00 GB, read 2.68 -> 2.68 GB, longest task 42 -> 8 s, peak JVM execution memory of a task 1007 -> 872 MB; with hot keys, at 1 GB of input CPU 502 -> 490 s, shuffle 2.60 -> 0.79 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 705 -> 235 MB.

@@ -10,9 +10,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledger_metrics.functions.money import percent, total, total_or_zero
-from ledger_metrics.functions.periods import months_apart
-from ledger_metrics.functions.predicates import is_booked_subscription, is_subscription
-from ledger_metrics.operators.customer_history import customer_months, per_customer
+from ledger_metrics.functions.periods import month_number, months_apart
+from ledger_metrics.functions.predicates import is_booked_subscription, is_revenue, is_subscription
+from ledger_metrics.operators.customer_history import customer_months, month_by_month, per_customer
 from ledger_metrics.operators.kpis import kpi_summary
 from ledger_metrics.operators.timeline import last_month
 from ledger_metrics.schema import SEGMENT_COLUMNS
@@ -28,7 +28,8 @@ def kpis_by_segment(
     transactions: DataFrame, dimensions: Sequence[str] = SEGMENT_COLUMNS
 ) -> DataFrame:
     """`kpi_summary` over each segment's rows alone, so a customer who moves in counts as new."""
-    return kpi_summary(transactions.select("*", _segments(dimensions)), by=_SEGMENT)
+    months = _subscriber_months(transactions.where(is_subscription()), dimensions)
+    return kpi_summary(transactions.select("*", _segments(dimensions)), _SEGMENT, months)
 
 
 def cohort_retention_by_segment(
@@ -98,6 +99,33 @@ def mrr_movements_by_segment(
     )
 
 
+def _subscriber_months(charges: DataFrame, dimensions: Sequence[str]) -> DataFrame:
+    """A customer's monthly `amount` in each segment, and the part of it that is `booked`."""
+    tasks = tasks_for(charges, _EXPANDED_ROWS_PER_TASK, expansion=len(dimensions))
+    marked = charges.withColumn("is_booked", is_revenue())
+    # Cheaper to derive again than to shuffle, since a hash does not compress.
+    sort_keys = {"customer_hash": F.xxhash64("customer_id"), "month_number": month_number("month")}
+    # A month's rows are added up in the sort that the later windows need anyway. An aggregate
+    # would hold them in memory twice more.
+    in_order = month_by_month(_SEGMENT)
+    same_month = in_order.rangeBetween(Window.currentRow, Window.currentRow)
+    added_up = {
+        "amount": F.sum("part").over(same_month),
+        "booked": F.sum(F.when(F.col("is_booked"), F.col("part"))).over(same_month),
+        "is_first": F.row_number().over(in_order) == F.rank().over(in_order),
+    }
+    return (
+        customer_months(marked, [*dimensions, "is_booked"], part=total())
+        # One shuffle by customer, ahead of the expansion, serves every dimension.
+        .repartition(tasks, "customer_id")
+        .withColumns(sort_keys)
+        .select("*", _segments(dimensions))
+        .withColumns(added_up)
+        .where("is_first")
+        .select("customer_id", *_SEGMENT, "month", *sort_keys, "amount", "booked")
+    )
+
+
 def _beside_last_month(charges: DataFrame, dimensions: Sequence[str]) -> DataFrame:
     """What a customer pays in a segment `now` and paid a month `earlier`, where either is not 0."""
     customer, shift = ("customer_hash", "customer_id"), F.col("shift")

@@ -12,7 +12,7 @@ from ledger_metrics.operators.efficiency import monthly_financials
 from ledger_metrics.operators.timeline import with_previous_period
 
 
-def _subscriber_figures(transactions: DataFrame, by: Sequence[str]) -> DataFrame:
+def _subscriber_figures(subscriber_months: DataFrame, by: Sequence[str]) -> DataFrame:
     """Everything that needs a customer's history, from one pass over their months."""
     booked, year_ago = F.col("booked"), F.col("booked_year_ago")
     history = {
@@ -21,10 +21,8 @@ def _subscriber_figures(transactions: DataFrame, by: Sequence[str]) -> DataFrame
         "booked_again": booked.isNotNull() & months_away(booked, -1, by).isNotNull(),
         "booked_year_ago": months_away(booked, -12, by),
     }
-    subscriptions = transactions.where(is_subscription())
     monthly = (
-        customer_months(subscriptions, by, amount=total(), booked=total(where=is_revenue()))
-        .withColumns(history)
+        subscriber_months.withColumns(history)
         .groupBy("month", *by)
         .agg(
             total().alias("mrr"),
@@ -43,15 +41,25 @@ def _subscriber_figures(transactions: DataFrame, by: Sequence[str]) -> DataFrame
     )
 
 
-def kpi_summary(transactions: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+def kpi_summary(
+    transactions: DataFrame, by: Sequence[str] = (), subscriber_months: DataFrame | None = None
+) -> DataFrame:
     """Ten headline metrics for every month with activity, from two scans instead of ten.
 
     Each equals its own report and is null where that report has no row. Net revenue retention is
     shown in the month in which its year ends. With `by`, each group's rows are taken on their own.
+
+    A caller that has a cheaper way to them may pass the `subscriber_months`: each group's
+    `customer_months` of subscription rows, with their `amount` and the part that is `booked`.
     """
+    if subscriber_months is None:
+        amounts = {"amount": total(), "booked": total(where=is_revenue())}
+        subscriber_months = customer_months(transactions.where(is_subscription()), by, **amounts)
     # A struct as the key lets null labels match.
     key = F.struct(*by, "month")
-    subscribers = _subscriber_figures(transactions, by).withColumn("key", key).drop(*by, "month")
+    subscribers = (
+        _subscriber_figures(subscriber_months, by).withColumn("key", key).drop(*by, "month")
+    )
     return (
         monthly_financials(transactions, by=by)
         .withColumn("key", key)

@@ -2,11 +2,15 @@
 
 import itertools
 import random
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from ledger_metrics.operators.drill_downs import kpis_by_segment
+from ledger_metrics.operators.kpis import kpi_summary
+from ledger_metrics.schema import SEGMENT_COLUMNS
 from ledger_metrics.session import session_options
 from ledger_metrics.sources.fact_table import fact_table, read_transactions, write_transactions
 from ledger_metrics.warehousing import changes, marts
@@ -118,3 +122,19 @@ def test_a_merge_finds_a_hot_id_whatever_the_feed_says_of_it(
         )
     hot_hash = frame(spark, flood[:1]).select(F.xxhash64("transaction_id")).first()[0]
     assert salted == [[hot_hash]] * 2
+
+
+def test_customers_are_shuffled_before_they_are_copied_to_each_dimension(odd_ledger, capsys):
+    kpis_by_segment(odd_ledger).explain()
+    plan = capsys.readouterr().out
+    by_customer = re.findall(r"Exchange hashpartitioning.*customer_id.*", plan)
+    assert len(by_customer) == 2 and not any("segment" in keys for keys in by_customer)
+    assert len(re.findall(r"Sort .*customer_id", plan)) == 1
+
+
+@pytest.mark.parametrize("dimensions", [SEGMENT_COLUMNS, ("category",)])
+def test_segment_kpis_equal_the_summary_of_each_dimension_alone(odd_ledger, dimensions):
+    alone = Counter()
+    for name in dimensions:
+        alone += bag(kpi_summary(odd_ledger, [name]).select(F.lit(name).alias("dimension"), "*"))
+    assert bag(kpis_by_segment(odd_ledger, dimensions)) == alone
