@@ -94,13 +94,17 @@ def _summary(transactions: DataFrame) -> DataFrame:
     """All that the derived tables need to know, from one scan, in about one row per customer.
 
     A customer's row in a segment has their revenue and the months in which they subscribed. A row
-    that `is_total` has no customer, and holds the segment's subscription amount of one month.
+    that `is_total` has neither customer nor segment, and holds one month's subscription amount.
     """
     is_total = F.col("is_total")
+    blank_in_totals = {
+        c.name: F.when(~is_total, F.col(c.name)).alias(c.name, metadata=c.metadata)
+        for c in transactions.select("customer_id", "customer_type", "region").schema
+    }
     counted_twice = (
         transactions.where(is_subscription() | is_revenue())
         .withColumn("is_total", F.explode(F.lit([False, True])))
-        .withColumn("customer_id", F.when(~is_total, F.col("customer_id")))
+        .withColumns(blank_in_totals)
         .withColumn("month", F.when(is_total, utc_month()))
     )
     return month_bitmaps(

@@ -73,6 +73,11 @@ def test_derived_tables_built_together_equal_those_built_alone(warehouse, odd_le
         assert stored.current().schema == alone.schema
 
 
+def test_monthly_totals_do_not_multiply_with_the_segments(spark):
+    ledger = frame(spark, [txn("2024-01-10", 1, str(n), region=str(n)) for n in range(50)])
+    assert bag(marts._summary(ledger).where("customer_id IS NULL"), "amount") == {(50,): 1}
+
+
 def feed(spark, *ids: str | None):
     rows = [
         txn("2024-01-20", 7, transaction_id=name, update_id=number, updated_at="2024-06-01")
